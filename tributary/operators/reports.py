@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tributary.functions.money import exact_sum_cents, mean_per_row, to_cents
+from tributary.streaming.workspace import shared_folder
 
 
 def group_totals(
@@ -186,6 +187,7 @@ def one_pass_report(
     Unlike the other operators this runs a job when called: the checkpoint
     is written eagerly.
     """
+    shared_folder(df.sparkSession)  # checkpoint() needs the folder set
     in_period = F.col(period).isin(list(periods))
     per_key = df.groupBy(key).agg(
         exact_sum_cents(amount).alias("_total_cents"),

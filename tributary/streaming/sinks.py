@@ -214,6 +214,29 @@ def preview_batches(
     return with_trigger(writer, trigger).start()
 
 
+def preview_table(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    rows: int = 10,
+    trigger: str | None = "available-now",
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Print and keep the first ``rows`` rows of every micro-batch.
+
+    Each batch's preview is shown on the driver's console and written to
+    ``path/batch_id=N``, so it can be read back after the stream stops.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        head = batch.limit(rows)
+        head.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        head.show(rows, truncate=False)
+
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    return with_trigger(writer, trigger).start()
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for a bounded (``available-now``) query and raise its error if any."""
     query.awaitTermination()

@@ -8,24 +8,30 @@ to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def _configured_folder(spark: SparkSession) -> str | None:
+    folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+    return folder or None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    Raises when the session has none, because a local fallback would be lost
-    with the machine that holds it.
+    In ``local`` mode, where driver and executors share one machine, an unset
+    folder is replaced by a new temporary one. On a cluster an unset folder
+    raises, because a machine-local fallback would be lost with the machine.
     """
-    folder = None
-    try:
-        folder = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        folder = None
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = _configured_folder(spark)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tributary-checkpoints-"))
+        folder = _configured_folder(spark)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder that every "
