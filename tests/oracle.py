@@ -23,21 +23,17 @@ def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def normalise(value, digits: int = 9):
+def normalise(value):
     if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        if value == 0:
-            return 0.0
-        return float(f"{value:.{digits}g}")
+        return value
     if isinstance(value, (list, tuple)):
-        return tuple(normalise(v, digits) for v in value)
+        return tuple(normalise(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normalise(v, digits)) for k, v in value.items()))
+        return tuple(sorted((k, normalise(v)) for k, v in value.items()))
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
     if hasattr(value, "asDict"):
-        return tuple(normalise(v, digits) for v in value)
+        return tuple(normalise(v) for v in value)
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
         return value.replace(tzinfo=None)
     if type(value).__name__ == "Decimal":
@@ -45,19 +41,39 @@ def normalise(value, digits: int = 9):
     return value
 
 
+def _exact_part(row):
+    return tuple("<float>" if isinstance(v, float) else repr(v) for v in row)
+
+
+def _float_part(row):
+    return tuple(v for v in row if isinstance(v, float))
+
+
+def _close(a, b, rel):
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+
+
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     rows = df.collect()
     return df.columns, [tuple(r) for r in rows]
 
 
-def assert_same(spark_df, sql: str, tables_dir: str, digits: int = 9) -> int:
+def assert_same(spark_df, sql: str, tables_dir: str, rel: float = 1e-9) -> int:
+    """Same columns and the same multiset of rows; floats equal within ``rel``."""
     s_cols, s_rows = spark_rows(spark_df)
     d_cols, d_rows = duck_rows(sql, tables_dir)
     assert s_cols == d_cols, (s_cols, d_cols)
-    s = Counter(tuple(normalise(v, digits) for v in r) for r in s_rows)
-    d = Counter(tuple(normalise(v, digits) for v in r) for r in d_rows)
-    if s != d:
-        only_s = list((s - d).items())[:5]
-        only_d = list((d - s).items())[:5]
-        raise AssertionError(f"rows differ: spark-only {only_s} duckdb-only {only_d} (spark {len(s_rows)}, duckdb {len(d_rows)})")
-    return len(s_rows)
+    s = sorted((normalise(r) for r in s_rows), key=lambda r: (_exact_part(r), _float_part(r)))
+    d = sorted((normalise(r) for r in d_rows), key=lambda r: (_exact_part(r), _float_part(r)))
+    if len(s) != len(d):
+        only_s = list((Counter(map(_exact_part, s)) - Counter(map(_exact_part, d))).items())[:5]
+        only_d = list((Counter(map(_exact_part, d)) - Counter(map(_exact_part, s))).items())[:5]
+        raise AssertionError(f"row counts differ: spark {len(s)}, duckdb {len(d)}; spark-only {only_s} duckdb-only {only_d}")
+    for a, b in zip(s, d):
+        if _exact_part(a) != _exact_part(b) or not all(
+            _close(x, y, rel) for x, y in zip(_float_part(a), _float_part(b))
+        ):
+            raise AssertionError(f"rows differ: spark {a} duckdb {b}")
+    return len(s)
