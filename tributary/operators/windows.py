@@ -179,3 +179,29 @@ def fill_missing_windows(counts: DataFrame, key: str, slide: int, value: str = "
     )
     joined = grid.join(counts, ["window_end", key], "left")
     return joined.select("window_end", key, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value))
+
+
+def sliding_totals_panes(
+    df: DataFrame,
+    ts: str,
+    keys: Sequence[str],
+    size: int,
+    slide: int,
+    metrics: dict[str, Column],
+) -> DataFrame:
+    """Per sliding window and key: the sum of each metric expression.
+
+    ``metrics`` maps output names to per-row expressions (use ``F.lit(1)`` for
+    a row count). Sums are taken per pane first, then per window, and only
+    windows holding at least one row appear.
+    """
+    pane_cols = [F.sum(expr).alias("_p_" + name) for name, expr in metrics.items()]
+    panes = df.groupBy(pane_index(ts, slide).alias("_pane"), *keys).agg(*pane_cols)
+    spread = panes.select(
+        F.explode(pane_window_ends("_pane", size, slide)).alias("window_end"),
+        *keys,
+        *["_p_" + name for name in metrics],
+    )
+    return spread.groupBy("window_end", *keys).agg(
+        *[F.sum("_p_" + name).alias(name) for name in metrics]
+    )
