@@ -84,8 +84,8 @@ def test_one_pass_report_reads_parquet_once(spark):
 
 def test_report_job_writes_one_row(spark, tmp_path):
     src = tmp_path / "records"
-    from tributary.sources.json_files import write_json_array_document
-    write_json_array_document(spark.read.parquet(tables("sf0.001") + "/investments.parquet"), str(src))
+    from tributary.sources.json_files import write_json_array_documents
+    write_json_array_documents(spark.read.parquet(tables("sf0.001") + "/investments.parquet"), str(src))
     out = inv.run_investment_report(spark, str(src), str(tmp_path / "report"))
     expected = inv.investment_report(spark, tables("sf0.001")).collect()
     assert out.collect() == expected

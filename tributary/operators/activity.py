@@ -158,3 +158,8 @@ def unset_clock(arrival_ms: str = "Arrival_Time", creation_ns: str = "Creation_T
     Compared in integer nanoseconds, so there is no rounding.
     """
     return F.col(creation_ns) < (F.col(arrival_ms) - F.lit(max_ms)) * F.lit(1_000_000)
+
+
+def magnitude(x: str = "x", y: str = "y", z: str = "z") -> Column:
+    """Length of the acceleration vector, which does not depend on how the phone is held."""
+    return F.sqrt(F.col(x) * F.col(x) + F.col(y) * F.col(y) + F.col(z) * F.col(z))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.functions.timing import epoch_millis_to_timestamp, tumbling_start_millis
-from tributary.operators import activity, sketches
+from tributary.operators import activity, learning, sketches
 from tributary.sources import json_files
 from tributary.sources.schemas import ACTIVITY
 from tributary.sources.streams import infer_file_schema, read_file_drop
@@ -29,6 +29,7 @@ MINUTE = 60
 TEN_SECONDS = 10
 LATENESS = "10 minutes"
 LATEST_ORDER = ("Arrival_Time", "Creation_Time", "Index", "Device")
+HOLD_OUT_EVERY = 5  # readings whose Index is a multiple of this are held out
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,6 +134,32 @@ def activity_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.activity_transitions(_distinct(spark, tables_dir))
 
 
+def labelled_readings(df: DataFrame) -> DataFrame:
+    """Distinct readings with a label and all three axes, plus their magnitude."""
+    labelled = activity.distinct_readings(df).where(
+        F.col("gt").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull()
+    )
+    return labelled.withColumn("magnitude", activity.magnitude())
+
+
+def activity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted activity of held-out readings from acceleration and phone model.
+
+    Labelled readings whose Index is a multiple of 5 are held out; a random
+    forest learns from the rest. Features are x, y, z, the magnitude of the
+    acceleration and the phone model - never the user, the label or times.
+    The device name is left out: its count grows with the fleet and a
+    categorical feature must fit the forest's bins.
+    """
+    labelled = labelled_readings(_readings(spark, tables_dir))
+    held_out = (F.col("Index") % HOLD_OUT_EVERY) == 0
+    model, to_text = learning.label_classifier(
+        labelled.where(~held_out), "gt", ["x", "y", "z", "magnitude"], ["Model"]
+    )
+    predicted = to_text.transform(model.transform(labelled.where(held_out)))
+    return predicted.select("Device", "Index", "predicted")
+
+
 def latest_activity_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current activity of each user, kept by the upsert stream job."""
     out, ckpt = _run(spark, "latest_activity_per_user")

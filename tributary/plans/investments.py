@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import reports, sketches
+from tributary.sources import json_files
 from tributary.sources.schemas import INVESTMENTS
 from tributary.sources.tables import read_table
+from tributary.streaming.workspace import new_run_folder
 
 TABLE = "investments"
 KEY = "municipio_ibge"
@@ -93,6 +95,53 @@ def approx_investment_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return sketches.quantiles(records, [YEAR], AMOUNT, {"p50": 0.5, "p90": 0.9}, count_name="n_amounts")
 
 
+def usable_records(df: DataFrame) -> DataFrame:
+    """Every record typed for use, with ``ok`` and the ``reason`` it cannot be used.
+
+    ``year`` is the label with surrounding spaces removed when exactly four
+    ASCII digits remain, else null. A record is ``ok`` when it has a year and
+    a municipality; otherwise ``reason`` is ``bad_year`` (checked first) or
+    ``no_municipality``. Amounts pass through, nulls included.
+    """
+    trimmed = F.btrim(F.col(YEAR), F.lit(" "))
+    year = F.when(trimmed.rlike(r"\A[0-9]{4}\z"), trimmed.cast("int"))
+    typed = df.select(year.alias("year"), F.col(KEY), F.col(AMOUNT))
+    ok = F.col("year").isNotNull() & F.col(KEY).isNotNull()
+    reason = F.when(F.col("year").isNull(), F.lit("bad_year")).when(F.col(KEY).isNull(), F.lit("no_municipality"))
+    return typed.select("year", KEY, AMOUNT, ok.alias("ok"), reason.alias("reason"))
+
+
+def clean_investments_job(spark: SparkSession, records: DataFrame, output_path: str) -> DataFrame:
+    """Write usable records to ``output_path/ok=true`` and the quarantine to ``ok=false``.
+
+    One partitioned write does both, so the records are read once; each
+    quarantined row keeps its reason. Returns both tables read back, with
+    ``ok`` restored from the folder names.
+    """
+    usable_records(records).write.mode("error").partitionBy("ok").parquet(output_path)
+    back = spark.read.parquet(output_path)
+    return back.select("year", KEY, AMOUNT, F.col("ok").cast("boolean").alias("ok"), "reason")
+
+
+def clean_investments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed records with a readable year, split into clean rows and a quarantine."""
+    folder = new_run_folder(spark, "clean_investments")
+    return clean_investments_job(spark, _records(spark, tables_dir), folder)
+
+
+def investments_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records written as multi-line JSON array documents and read back with an inferred schema.
+
+    Columns come back as ``ano``, ``municipio_ibge``, ``valor``; a column that
+    is null in every record is absent from the inferred schema and is
+    restored as nulls of its declared type.
+    """
+    folder = new_run_folder(spark, "investments_json")
+    json_files.write_json_array_documents(_records(spark, tables_dir), folder)
+    back = json_files.read_json_document(spark, folder)
+    return json_files.align_to_schema(back, INVESTMENTS)
+
+
 def run_investment_report(
     spark: SparkSession,
     input_path: str,

@@ -1,13 +1,18 @@
 """JSON documents and JSON-lines folders.
 
 Spark writes JSON as JSON lines, one object per line, split over many files
-that are read back in parallel. Some producers instead hand over one JSON
-document holding a top-level array; such a document is written and read by
-a single task, because a multi-line JSON file cannot be split.
+that are read back in parallel. Some producers instead hand over JSON
+documents holding a top-level array. A multi-line JSON file cannot be split,
+so one document is written and read by one task; a table is therefore kept
+as a folder of such documents, one per partition, so that the work stays
+spread over the cluster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,27 +30,37 @@ def read_json_document(spark: SparkSession, path: str, schema: StructType | None
     return reader.json(path)
 
 
-def write_json_array_document(df: DataFrame, path: str) -> None:
-    """Write all rows as one JSON document: a top-level array, one object per line.
+def write_json_array_documents(df: DataFrame, path: str) -> None:
+    """Write the rows as JSON array documents, one per partition, in folder ``path``.
 
-    The rows are numbered inside a single partition so that every object but
-    the first is preceded by a comma; the bracket lines close the array.
-    Columns whose value is null are left out of an object, as Spark's JSON
-    writer does.
+    Each file is a single JSON document: a top-level array spread over many
+    lines, one object per line. The objects are made by ``to_json`` in the
+    JVM; a pandas step per partition only adds the brackets and commas, so
+    the write runs as parallel tasks however many rows there are, and the
+    documents are read back in parallel too (one task per document). Columns
+    whose value is null are left out of an object, as Spark's JSON writer
+    does.
     """
-    spark = df.sparkSession
-    objects = (
-        df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("j"))
-        .coalesce(1)
-        .select(
-            F.when(F.monotonically_increasing_id() == 0, F.col("j"))
-            .otherwise(F.concat(F.lit(","), F.col("j")))
-            .alias("value")
-        )
-    )
-    opening = spark.createDataFrame([("[",)], "value string")
-    closing = spark.createDataFrame([("]",)], "value string")
-    opening.unionAll(objects).unionAll(closing).coalesce(1).write.mode("error").text(path)
+
+    def bracket(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One partition's objects become the lines of one array document: "["
+        # before the first object, a comma before every other one, and a
+        # closing "]" line ("[]" for a partition without rows). Defined here
+        # so that it ships to the Python workers by value.
+        opened = False
+        for batch in batches:
+            objects = batch["j"]
+            if objects.empty:
+                continue
+            lead = pd.Series(",", index=objects.index)
+            if not opened:
+                lead.iloc[0] = "["
+                opened = True
+            yield pd.DataFrame({"value": lead + objects})
+        yield pd.DataFrame({"value": ["]" if opened else "[]"]})
+
+    objects = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("j"))
+    objects.mapInPandas(bracket, "value string").write.mode("error").text(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
