@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tests.oracle import assert_same
@@ -129,3 +130,20 @@ def test_latest_reading_is_not_replaced_by_late_one(spark):
     rows = [("u", "sit", 5000, "d1", 7), ("u", "walk", 3000, "d1", 9), ("u", "run", 5000, "d0", 7)]
     got = ops.latest_per_key(_readings(spark, rows), "User", activity.LATEST_ORDER, ("Device", "gt")).collect()
     assert [(r.User, r.Device, r.gt) for r in got] == [("u", "d1", "sit")]
+
+
+def test_classifier_beats_majority_label_on_held_out_readings(spark):
+    readings = spark.read.parquet(tables("sf0.01") + "/activity_readings.parquet")
+    predicted = activity.activity_classifier(spark, tables("sf0.01"))
+    truth = activity.labelled_readings(readings).where("Index % 5 = 0").select("Device", "Index", "gt")
+    joined = truth.join(predicted, ["Device", "Index"], "left")
+    rows = joined.groupBy("gt").agg(
+        F.count(F.lit(1)).alias("n"), F.sum((F.col("predicted") == F.col("gt")).cast("int")).alias("hits")
+    ).collect()
+    n = sum(r.n for r in rows)
+    assert predicted.count() == n and predicted.select("Device", "Index").distinct().count() == n
+    accuracy = sum(r.hits or 0 for r in rows) / n
+    majority = max(r.n for r in rows) / n
+    assert accuracy >= majority + 0.2, (accuracy, majority)
+    labels = {r.predicted for r in predicted.select("predicted").distinct().collect()}
+    assert labels <= {"stand", "sit", "walk", "bike", "stairsup", "stairsdown"}

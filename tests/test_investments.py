@@ -18,6 +18,8 @@ QUERIES = [
     "yearly_top_municipality",
     "state_investment_totals",
     "investment_report",
+    "clean_investments",
+    "investments_json_roundtrip",
 ]
 
 
@@ -101,3 +103,63 @@ def test_state_codes_floor(spark):
     df = spark.createDataFrame([("y", 3550308, 1.0), ("y", 3509502, 2.0), ("y", None, 4.0)], "ano string, municipio_ibge bigint, valor double")
     rows = reports.prefix_totals(df, "municipio_ibge", "valor", 100000, "state_code").collect()
     assert [(r.state_code, r.n_municipalities, r.n_records, r.total_valor) for r in rows] == [(35, 2, 2, 3.0)]
+
+
+def test_clean_records_trim_only_spaces(spark):
+    df = spark.createDataFrame(
+        [(" 2011 ", 1, 1.0), ("2010.0", 2, 2.0), ("2011\n", 3, 3.0), ("20111", 4, None),
+         ("0999", None, 5.0), (None, None, 6.0), ("２０１１", 5, 7.0)],
+        "ano string, municipio_ibge bigint, valor double",
+    )
+    rows = [tuple(r) for r in inv.usable_records(df).collect()]
+    assert rows == [
+        (2011, 1, 1.0, True, None),
+        (None, 2, 2.0, False, "bad_year"),
+        (None, 3, 3.0, False, "bad_year"),
+        (None, 4, None, False, "bad_year"),
+        (999, None, 5.0, False, "no_municipality"),
+        (None, None, 6.0, False, "bad_year"),
+        (None, 5, 7.0, False, "bad_year"),
+    ]
+
+
+def test_clean_job_splits_tables_by_ok(spark, tmp_path):
+    out = str(tmp_path / "clean")
+    records = spark.read.parquet(tables("odd") + "/investments.parquet")
+    both = inv.clean_investments_job(spark, records, out)
+    clean = spark.read.parquet(out + "/ok=true")
+    quarantine = spark.read.parquet(out + "/ok=false")
+    assert clean.count() + quarantine.count() == records.count() == both.count()
+    assert clean.where("reason is not null or year is null or municipio_ibge is null").count() == 0
+    assert quarantine.where("reason is null").count() == 0
+
+
+def test_json_roundtrip_is_bit_exact(spark):
+    back = inv.investments_json_roundtrip(spark, tables("odd"))
+    src = spark.read.parquet(tables("odd") + "/investments.parquet")
+    assert back.schema.simpleString() == "struct<ano:string,municipio_ibge:bigint,valor:double>"
+    # Text of the double keeps -0.0 apart from 0.0, which value comparison would not.
+    exact = "ano, municipio_ibge, cast(valor as string) as valor"
+    assert back.selectExpr(*exact.split(", ")).exceptAll(src.selectExpr(*exact.split(", "))).count() == 0
+    assert src.selectExpr(*exact.split(", ")).exceptAll(back.selectExpr(*exact.split(", "))).count() == 0
+    assert back.count() == src.count()
+
+
+def test_json_documents_are_arrays_one_per_partition(spark, tmp_path):
+    from tributary.sources.json_files import write_json_array_documents
+
+    src = spark.read.parquet(tables("odd") + "/investments.parquet").repartition(3)
+    path = str(tmp_path / "docs")
+    write_json_array_documents(src, path)
+    import json
+    import os
+
+    parts = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(parts) == 3
+    total = 0
+    for f in parts:
+        with open(os.path.join(path, f), encoding="utf-8") as fh:
+            text = fh.read()
+        assert text.startswith("[") and text.rstrip().endswith("]") and text.count("\n") > 1
+        total += len(json.loads(text))
+    assert total == src.count()

@@ -2,6 +2,12 @@
 
 Training runs as distributed Spark jobs (``pyspark.ml``); nothing is
 collected to the driver but the fitted model's parameters.
+
+Fitting passes over its input many times (one pass per k-means iteration,
+per indexer and per tree level). The input is therefore checkpointed once to
+the session's shared checkpoint folder before fitting: every later pass reads
+the written rows instead of recomputing the scan, deduplication and parsing
+behind them, and a lost executor costs a re-read, not a recomputation.
 """
 
 from __future__ import annotations
@@ -12,17 +18,35 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.streaming.workspace import shared_folder
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, its lineage cut there."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def kmeans_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int = 7) -> DataFrame:
-    """Each row with ``cluster``, its k-means cluster over standardised ``features``."""
+    """Each row with ``cluster``, its k-means cluster over standardised ``features``.
+
+    The assembled rows are checkpointed; the standardised copy the iterations
+    read is kept in executor memory (spilling to disk) only while fitting.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol="_raw")
-    scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
-    kmeans = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed)
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(df)
-    return model.transform(df).drop("_raw", "_features").withColumn("cluster", F.col("cluster").cast("int"))
+    base = checkpointed(assembler.transform(df))
+    scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(base)
+    scaled = scaler.transform(base).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed).fit(scaled)
+    finally:
+        scaled.unpersist()
+    clustered = model.transform(scaler.transform(base))
+    return clustered.drop("_raw", "_features").withColumn("cluster", F.col("cluster").cast("int"))
 
 
 def label_classifier(
@@ -30,8 +54,8 @@ def label_classifier(
     label: str,
     numeric: Sequence[str],
     categorical: Sequence[str] = (),
-    trees: int = 40,
-    depth: int = 10,
+    trees: int = 20,
+    depth: int = 8,
     seed: int = 11,
 ):
     """Fit a random forest predicting ``label`` from numeric and categorical columns.

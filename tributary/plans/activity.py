@@ -151,7 +151,7 @@ def activity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     The device name is left out: its count grows with the fleet and a
     categorical feature must fit the forest's bins.
     """
-    labelled = labelled_readings(_readings(spark, tables_dir))
+    labelled = learning.checkpointed(labelled_readings(_readings(spark, tables_dir)))
     held_out = (F.col("Index") % HOLD_OUT_EVERY) == 0
     model, to_text = learning.label_classifier(
         labelled.where(~held_out), "gt", ["x", "y", "z", "magnitude"], ["Model"]

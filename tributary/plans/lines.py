@@ -206,8 +206,20 @@ def ingest_text_lines_job(
     return sinks.append_files(_feed(spark, source, file_format, file_glob), table_path, checkpoint, trigger=trigger)
 
 
-def _window_job(rows: DataFrame, keys, size, slide, output, checkpoint, trigger, lateness) -> StreamingQuery:
-    counts = windows.sliding_counts_stream(rows, "ts", keys, size, slide, lateness=lateness)
+def _timed_feed(
+    spark: SparkSession, source: str, file_format: str, file_glob: str | None, lateness: str | None
+) -> DataFrame:
+    """The line feed with its event-time watermark set on every line.
+
+    The watermark sits before any filter, so lines that match nothing still
+    move the feed's clock forward and close windows.
+    """
+    feed = _feed(spark, source, file_format, file_glob)
+    return feed.withWatermark("ts", lateness) if lateness else feed
+
+
+def _window_job(rows: DataFrame, keys, size, slide, output, checkpoint, trigger) -> StreamingQuery:
+    counts = windows.sliding_counts_stream(rows, "ts", keys, size, slide, lateness=None)
     return sinks.changelog_table(counts, output, checkpoint, output_mode="update", trigger=trigger)
 
 
@@ -217,8 +229,8 @@ def club_window_counts_job(
     lateness: str | None = STREAM_LATENESS,
 ) -> StreamingQuery:
     """Stream job: club-name window counts, updated windows written after each batch."""
-    rows = _club_tokens(_feed(spark, source, file_format, file_glob))
-    return _window_job(rows, ["token"], *CLUB_WINDOW, output, checkpoint, trigger, lateness)
+    rows = _club_tokens(_timed_feed(spark, source, file_format, file_glob, lateness))
+    return _window_job(rows, ["token"], *CLUB_WINDOW, output, checkpoint, trigger)
 
 
 def info_window_counts_job(
@@ -227,8 +239,8 @@ def info_window_counts_job(
     lateness: str | None = STREAM_LATENESS, keyword: str = INFO_KEYWORD,
 ) -> StreamingQuery:
     """Stream job: keyword window counts per spelling, updated after each batch."""
-    rows = _info_tokens(_feed(spark, source, file_format, file_glob), keyword)
-    return _window_job(rows, ["token"], *INFO_WINDOW, output, checkpoint, trigger, lateness)
+    rows = _info_tokens(_timed_feed(spark, source, file_format, file_glob, lateness), keyword)
+    return _window_job(rows, ["token"], *INFO_WINDOW, output, checkpoint, trigger)
 
 
 def number_window_mean_job(
@@ -237,8 +249,8 @@ def number_window_mean_job(
     lateness: str | None = STREAM_LATENESS,
 ) -> StreamingQuery:
     """Stream job: windowed count and exact sum of integer tokens, updated after each batch."""
-    rows = _number_tokens(_feed(spark, source, file_format, file_glob))
-    sums = windows.sliding_sum_stream(rows, "ts", "number", *NUMBER_WINDOW, lateness=lateness)
+    rows = _number_tokens(_timed_feed(spark, source, file_format, file_glob, lateness))
+    sums = windows.sliding_sum_stream(rows, "ts", "number", *NUMBER_WINDOW, lateness=None)
     return sinks.changelog_table(sums, output, checkpoint, output_mode="update", trigger=trigger)
 
 
@@ -258,9 +270,9 @@ def watermarked_window_counts_job(
     ``lateness``) passes its end; lines arriving later than that are dropped
     and the window's state is evicted, so state stays bounded.
     """
-    rows = _club_tokens(_feed(spark, source, file_format, file_glob))
+    rows = _club_tokens(_timed_feed(spark, source, file_format, file_glob, lateness))
     size, slide = CLUB_WINDOW
-    counts = windows.sliding_counts_stream(rows, "ts", ["token"], size, slide, lateness=lateness)
+    counts = windows.sliding_counts_stream(rows, "ts", ["token"], size, slide, lateness=None)
     return sinks.append_files(counts, output, checkpoint, trigger=trigger)
 
 
