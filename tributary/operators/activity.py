@@ -9,10 +9,11 @@ user's readings into one task:
   task, then merged).
 * ``activity_bouts`` finds runs of equal labels in two levels. Readings are
   cut into short time buckets per user and runs are found inside each
-  bucket by a window partitioned by (user, bucket); only one summary row per
-  run then reaches the second level, which joins runs across bucket edges
-  with a window partitioned by user. The second level holds at most one row
-  per label change or bucket, never one per reading.
+  bucket by a window partitioned by (user, bucket). The second level joins
+  runs across bucket edges with a window partitioned by user over one
+  summary row per bucket, so its size follows the time span, never the
+  number of readings or label changes; the runs then take their bout
+  numbers by a join on (user, bucket).
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tributary.streaming.workspace import checkpointed
+
 READING_KEY = ("Device", "Index")
 DEFAULT_BUCKET_MS = 1_000
 
@@ -56,7 +59,11 @@ def latest_per_key(
 def _local_runs(
     df: DataFrame, user: str, label: str, time_ms: str, tiebreak: Sequence[str], bucket_ms: int
 ) -> DataFrame:
-    """Runs of equal labels inside each (user, time bucket), one row per run."""
+    """Runs of equal labels inside each (user, time bucket), one row per run.
+
+    ``_run`` numbers the runs of a bucket from 1, and ``_prev_in_bucket`` is
+    the label of the run before (null for a bucket's first run).
+    """
     bucket = F.floor(F.col(time_ms) / F.lit(bucket_ms)).cast("bigint")
     order = [F.col(time_ms), *[F.col(c) for c in tiebreak]]
     in_bucket = Window.partitionBy(user, "_bucket").orderBy(*order)
@@ -72,19 +79,60 @@ def _local_runs(
         F.min(time_ms).alias("_start"),
         F.max(time_ms).alias("_end"),
         F.count(F.lit(1)).alias("_n"),
+        F.max(F.when(F.col("_starts") == 1, F.col("_prev"))).alias("_prev_in_bucket"),
     )
 
 
-def _stitched_runs(local: DataFrame, user: str, label: str) -> DataFrame:
-    """Local runs numbered into bouts per user; adjacent runs with equal labels share a bout."""
-    along = Window.partitionBy(user).orderBy("_bucket", "_run")
-    return (
-        local.withColumn("_prev_label", F.lag(label).over(along))
-        .withColumn(
-            "_new_bout",
-            F.when(F.col("_prev_label").isNull() | (F.col("_prev_label") != F.col(label)), 1).otherwise(0),
-        )
-        .withColumn("_bout", F.sum("_new_bout").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+def _checkpointed_runs(
+    df: DataFrame, user: str, label: str, time_ms: str, tiebreak: Sequence[str], bucket_ms: int
+) -> DataFrame:
+    """Local runs of the readings with a user and a label, computed once.
+
+    Both the per-bucket summaries and the runs themselves are read from the
+    checkpoint, so the sort behind the runs is done once.
+    """
+    clean = df.where(F.col(user).isNotNull() & F.col(label).isNotNull())
+    return checkpointed(_local_runs(clean, user, label, time_ms, tiebreak, bucket_ms))
+
+
+def _numbered_runs(local: DataFrame, user: str, label: str) -> DataFrame:
+    """Local runs with their bout number per user and the label of the run before.
+
+    Consecutive runs inside a bucket always differ, so only a bucket's first
+    run can continue the bout of the previous bucket. One summary row per
+    (user, bucket) - its run count and first and last labels - is enough to
+    number the bouts: a window per user over these summaries (one row per
+    bucket, however many readings the user has) gives each bucket the number
+    of bouts started before it, and the runs take their numbers from their
+    bucket's row.
+    """
+    summary = local.groupBy(user, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n_runs"),
+        F.min_by(label, "_run").alias("_first_label"),
+        F.max_by(label, "_run").alias("_last_label"),
+    )
+    along = Window.partitionBy(user).orderBy("_bucket")
+    before = F.lag("_last_label").over(along)
+    summary = summary.withColumn("_before", before).withColumn(
+        "_continues", F.col("_before").isNotNull() & (F.col("_before") == F.col("_first_label"))
+    )
+    opened = F.col("_n_runs") - F.when(F.col("_continues"), 1).otherwise(0)
+    summary = summary.withColumn(
+        "_offset",
+        F.coalesce(F.sum(opened).over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select(user, "_bucket", "_before", "_continues", "_offset")
+
+    first_run = F.col("_run") == 1
+    bout = F.col("_offset") + F.col("_run") - F.when(F.col("_continues"), 1).otherwise(0)
+    return local.join(summary, [user, "_bucket"]).select(
+        user,
+        label,
+        "_start",
+        "_end",
+        "_n",
+        bout.cast("bigint").alias("_bout"),
+        (~first_run | ~F.col("_continues")).alias("_opens"),
+        F.when(first_run, F.col("_before")).otherwise(F.col("_prev_in_bucket")).alias("_prev_label"),
     )
 
 
@@ -98,24 +146,23 @@ def activity_bouts(
 ) -> DataFrame:
     """Maximal runs of consecutive readings with the same label, per user.
 
-    Readings are ordered by ``time_ms`` then ``tiebreak``; rows with a null
+    Runs a job when called: the local runs are checkpointed. Readings are
+    ordered by ``time_ms`` then ``tiebreak``; rows with a null
     user or label are left out. Returns the user, label, ``bout_start`` and
     ``bout_end`` (first and last time) and ``n_readings``, plus ``bout_no``
     (1, 2, ... per user in time order).
 
     ``bucket_ms`` sets the first-level buckets: small enough that one user's
-    readings in one bucket fit a task, large enough that the second level,
-    one row per run and bucket, stays small.
+    readings in one bucket fit a task; the per-user numbering then works on
+    one row per bucket.
     """
-    clean = df.where(F.col(user).isNotNull() & F.col(label).isNotNull())
-    local = _local_runs(clean, user, label, time_ms, tiebreak, bucket_ms)
-    stitched = _stitched_runs(local, user, label)
-    return stitched.groupBy(user, "_bout").agg(
+    runs = _numbered_runs(_checkpointed_runs(df, user, label, time_ms, tiebreak, bucket_ms), user, label)
+    return runs.groupBy(user, "_bout").agg(
         F.first(label).alias(label),
         F.min("_start").alias("bout_start"),
         F.max("_end").alias("bout_end"),
         F.sum("_n").cast("bigint").alias("n_readings"),
-    ).select(user, label, "bout_start", "bout_end", "n_readings", F.col("_bout").cast("bigint").alias("bout_no"))
+    ).select(user, label, "bout_start", "bout_end", "n_readings", F.col("_bout").alias("bout_no"))
 
 
 def activity_transitions(
@@ -128,14 +175,13 @@ def activity_transitions(
 ) -> DataFrame:
     """Counts of label changes between consecutive bouts of the same user.
 
-    A bout's first local run knows the label of the run before it, which is
-    the previous bout's label, so transitions come straight from the stitched
-    runs without a join. Returns ``from_gt``, ``to_gt``, ``n_transitions`` and
-    ``n_users``.
+    The run that opens a bout knows the label of the run before it, which is
+    the previous bout's label, so transitions come straight from the
+    numbered runs without a join of bouts. Returns ``from_gt``, ``to_gt``,
+    ``n_transitions`` and ``n_users``.
     """
-    clean = df.where(F.col(user).isNotNull() & F.col(label).isNotNull())
-    stitched = _stitched_runs(_local_runs(clean, user, label, time_ms, tiebreak, bucket_ms), user, label)
-    changes = stitched.where((F.col("_new_bout") == 1) & F.col("_prev_label").isNotNull())
+    runs = _numbered_runs(_checkpointed_runs(df, user, label, time_ms, tiebreak, bucket_ms), user, label)
+    changes = runs.where(F.col("_opens") & F.col("_prev_label").isNotNull())
     return changes.groupBy(F.col("_prev_label").alias("from_gt"), F.col(label).alias("to_gt")).agg(
         F.count(F.lit(1)).alias("n_transitions"), F.count_distinct(user).alias("n_users")
     )

@@ -22,13 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.streaming.workspace import shared_folder
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, its lineage cut there."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+from tributary.streaming.workspace import checkpointed
 
 
 def kmeans_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int = 7) -> DataFrame:

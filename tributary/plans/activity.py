@@ -19,7 +19,7 @@ from tributary.sources.schemas import ACTIVITY
 from tributary.sources.streams import infer_file_schema, read_file_drop
 from tributary.sources.tables import read_table
 from tributary.streaming import sinks
-from tributary.streaming.workspace import new_run_folder
+from tributary.streaming.workspace import checkpointed, new_run_folder
 
 TABLE = "activity_readings"
 TABLE_GLOB = "activity_readings.parquet"
@@ -151,7 +151,7 @@ def activity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     The device name is left out: its count grows with the fleet and a
     categorical feature must fit the forest's bins.
     """
-    labelled = learning.checkpointed(labelled_readings(_readings(spark, tables_dir)))
+    labelled = checkpointed(labelled_readings(_readings(spark, tables_dir)))
     held_out = (F.col("Index") % HOLD_OUT_EVERY) == 0
     model, to_text = learning.label_classifier(
         labelled.where(~held_out), "gt", ["x", "y", "z", "magnitude"], ["Model"]

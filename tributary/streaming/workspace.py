@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _configured_folder(spark: SparkSession) -> str | None:
@@ -43,3 +43,14 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the shared checkpoint folder for one run."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    The returned DataFrame reads the written rows, so plans that use it more
+    than once do not recompute it, and a lost executor costs a re-read rather
+    than a recomputation of the lineage behind it.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
