@@ -63,7 +63,10 @@ def classify_integer_fields(
 
     The payload is parsed once into a VARIANT column; field types and values
     are read from it in a second projection, which Spark keeps apart because
-    the parse is too costly to repeat per use.
+    the parse is too costly to repeat per use. Filter the result on
+    ``reason`` only past an aggregate, a persisted batch or a written table:
+    a filter placed straight on it is pushed below the parse, and its
+    conditional branches then repeat the parse for every use.
     """
     parsed = df.withColumn("_obj", parse_json_object(utf8_text(payload)))
     probes = []

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from tributary.functions.text import (
     ends_with_digit,
+    is_unsigned_integer,
     nonspace_length,
     split_on,
     split_tokens,
@@ -87,10 +88,11 @@ def top_tokens(df: DataFrame, text: str = "value", k: int = 20) -> DataFrame:
 
 def numeric_tokens(df: DataFrame, text: str = "value", keep: tuple[str, ...] = ("ts",)) -> DataFrame:
     """Every all-digit token (at most 38 digits) with its value as ``decimal(38,0)``."""
+    # The digit test runs first, so the conversion runs only on number tokens.
     return (
         tokens(df, text, keep)
+        .where(is_unsigned_integer("token"))
         .select(*keep, "token", unsigned_integer_value("token").alias("number"))
-        .where(F.col("number").isNotNull())
     )
 
 

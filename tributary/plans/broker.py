@@ -84,8 +84,14 @@ def flatten_measure_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_measures(df: DataFrame) -> DataFrame:
-    """Distinct measurement records with ``reason`` (null when valid) and typed fields."""
-    return messages.classify_integer_fields(messages.distinct_records(df), MEASURE_RANGES)
+    """Distinct measurement records with ``reason`` (null when valid) and typed fields.
+
+    Payloads are classified before repeated deliveries are dropped (copies
+    classify alike). A filter on ``reason`` then applies to the dedup
+    aggregate's output, which Spark cannot push below the JSON parse and
+    expand into conditions that would parse each payload many times.
+    """
+    return messages.distinct_records(messages.classify_integer_fields(df, MEASURE_RANGES))
 
 
 def typed_measures(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tributary.functions.text import contains_ignoring_case, in_vocabulary_ignoring_case, unsigned_integer_value
+from tributary.functions.text import contains_ignoring_case, in_vocabulary_ignoring_case
 from tributary.functions.timing import tumbling_start
 from tributary.operators import sketches, text, windows
 from tributary.sources import streams as stream_sources
@@ -96,7 +96,7 @@ def _info_tokens(df: DataFrame, keyword: str = INFO_KEYWORD) -> DataFrame:
 
 
 def _number_tokens(df: DataFrame) -> DataFrame:
-    return text.tokens(df, keep=("ts",)).select("ts", unsigned_integer_value("token").alias("number"))
+    return text.numeric_tokens(df).select("ts", "number")
 
 
 def club_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
