@@ -204,3 +204,49 @@ def test_payload_rules(spark):
     for i, (_, want_decoded, want_reason) in enumerate(CASES):
         assert decoded[i] == want_decoded, (i, CASES[i])
         assert reasons[i] == want_reason, (i, CASES[i])
+
+
+def test_published_measures_decode_to_the_records(spark):
+    source = broker.typed_measures(spark.read.parquet(tables("odd") + "/measure_messages.parquet"))
+    published = broker.publish_measure_messages(spark, tables("odd"))
+    assert published.count() == source.count() > 0
+    assert published.where("key is not null or topic <> 'topic'").count() == 0
+    texts = [bytes(r.value).decode("utf-8") for r in published.select("value").collect()]
+    assert all(" " not in t and t.startswith('{"idade":') for t in texts)
+    back = messages.classify_integer_fields(published, broker.MEASURE_RANGES)
+    assert back.where("reason is not null").count() == 0
+    cols = ["partition", "offset", "idade", "altura", "peso"]
+    got = Counter(tuple(r) for r in back.select(*cols).collect())
+    assert got == Counter(tuple(r) for r in source.select(*cols).collect())
+
+
+def test_generated_measures_are_seeded_uniform_and_decodable(spark):
+    first = broker.generate_measure_messages(spark, tables("sf0.01"))
+    again = broker.generate_measure_messages(spark, tables("sf0.01"))
+    other = broker.generate_measure_messages(spark, tables("sf0.01"), seed=7)
+    slots = spark.read.parquet(tables("sf0.01") + "/measure_messages.parquet").select("partition", "offset").distinct()
+    assert first.count() == slots.count() == first.select("partition", "offset").distinct().count()
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    assert first.join(other, ["partition", "offset", "idade", "altura", "peso"]).count() < first.count() / 10
+    rows = first.collect()
+    for name, (lo, hi) in broker.MEASURE_RANGES.items():
+        counts = Counter(getattr(r, name) for r in rows)
+        assert set(counts) == set(range(lo, hi + 1)), name
+        expected = len(rows) / (hi - lo + 1)
+        assert max(counts.values()) < 2 * expected and min(counts.values()) > expected / 3, name
+    for r in rows[:200]:
+        assert json.loads(bytes(r.value)) == {"idade": r.idade, "altura": r.altura, "peso": r.peso}
+
+
+def test_uniform_integer_depends_only_on_seed_field_and_id(spark):
+    from pyspark.sql import functions as F
+
+    from tributary.functions.seeded import uniform_integer
+
+    ids = spark.range(60_000).repartition(7)
+    draws = ids.select("id", uniform_integer(3, "die", F.col("id"), 1, 6).alias("v"))
+    counts = {r.v: r["count"] for r in draws.groupBy("v").count().collect()}
+    assert set(counts) == {1, 2, 3, 4, 5, 6}
+    assert all(abs(c / 60_000 - 1 / 6) < 0.01 for c in counts.values())
+    same = spark.range(60_000).select("id", uniform_integer(3, "die", F.col("id"), 1, 6).alias("v"))
+    assert sorted(map(tuple, draws.collect())) == sorted(map(tuple, same.collect()))

@@ -62,3 +62,12 @@ def variant_field_kind(obj: Column, field: str) -> Column:
 def variant_integer(obj: Column, field: str, sql_type: str = "int") -> Column:
     """The field as an integer of ``sql_type`` when it is a JSON integer."""
     return F.try_variant_get(obj, "$." + field, sql_type)
+
+
+def json_payload(*columns: Column | str) -> Column:
+    """The columns as one JSON object, UTF-8 encoded bytes, for a message payload.
+
+    Field names are the column names; the text has no spaces, and a null
+    value leaves its field out, as Spark's JSON writer does.
+    """
+    return F.encode(F.to_json(F.struct(*[_col(c) for c in columns])), "UTF-8")

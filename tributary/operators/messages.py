@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tributary.functions.payload import byte_length, parse_json_object, utf8_text, variant_field_kind
+from tributary.functions.payload import byte_length, json_payload, parse_json_object, utf8_text, variant_field_kind
+from tributary.functions.seeded import uniform_integer
 
 RECORD_KEY = ("topic", "partition", "offset")
 
@@ -134,3 +135,35 @@ def offset_ranges(df: DataFrame) -> DataFrame:
 def payload_bytes(payload: str = "value") -> Column:
     """Payload size in bytes, 0 for a null payload."""
     return byte_length(payload)
+
+
+def generate_records(
+    ids: DataFrame,
+    id_columns: Sequence[str],
+    ranges: Mapping[str, tuple[int, int]],
+    seed: int | str,
+) -> DataFrame:
+    """One record per row of ``ids``: the id columns and a uniform integer per field.
+
+    Each field of ``ranges`` is drawn from its inclusive range, independently
+    of the others, from the seed and the row's id columns only (see
+    ``tributary.functions.seeded``), so the rows are the same however the ids
+    are partitioned or retried.
+    """
+    row_id = F.concat_ws("/", *[F.col(c).cast("string") for c in id_columns])
+    fields = [uniform_integer(seed, name, row_id, lo, hi).alias(name) for name, (lo, hi) in ranges.items()]
+    return ids.select(*id_columns, *fields)
+
+
+def broker_rows(df: DataFrame, topic: str, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Rows in the shape Spark's Kafka sink writes: null ``key``, JSON ``value``, ``topic``.
+
+    ``value`` is the named fields as a JSON object in UTF-8; ``keep`` columns
+    are passed in front (drop them before writing to a topic).
+    """
+    return df.select(
+        *keep,
+        F.lit(None).cast("binary").alias("key"),
+        json_payload(*fields).alias("value"),
+        F.lit(topic).alias("topic"),
+    )

@@ -36,6 +36,8 @@ MEASURE_RANGES = {"idade": (10, 50), "altura": (100, 200), "peso": (30, 100)}
 # Tag put before each social post, by the topic it was published on.
 NETWORK_TAGS = {"twitter": "<T> ", "facebook": "<F> ", "instagram": "<I> "}
 
+GENERATOR_SEED = 2024  # seed of the synthetic measurement generator
+
 MEASURE_WINDOW = (30, 10)  # seconds: window size, slide
 TOPIC_WINDOW = (60, 10)
 LATENESS = "15 minutes"
@@ -205,6 +207,57 @@ def measure_kmeans(spark: SparkSession, tables_dir: str, k: int = 4, seed: int =
     )
 
 
+def publish_measure_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid measurement records encoded back into messages for the measurement topic.
+
+    Each distinct valid record becomes a broker row with a null key and its
+    age, height and weight as a compact JSON object in UTF-8, alongside the
+    partition and offset it came from. Decoding the payloads gives the records
+    back.
+    """
+    valid = typed_measures(_measures(spark, tables_dir))
+    return messages.broker_rows(valid, MEASURE_TOPIC, list(MEASURE_RANGES), keep=("partition", "offset"))
+
+
+def generate_measure_messages(spark: SparkSession, tables_dir: str, seed: int = GENERATOR_SEED) -> DataFrame:
+    """A synthetic measurement message for every message slot delivered on the topic.
+
+    For each distinct (partition, offset) of the measurement records, an age,
+    height and weight are drawn uniformly from their valid ranges, from the
+    seed and the slot only, and encoded as the producer publishes them.
+    Returns the slot, the drawn values and the broker row (key, value, topic).
+    """
+    slots = _measures(spark, tables_dir).select("partition", "offset").distinct()
+    records = messages.generate_records(slots, ["partition", "offset"], MEASURE_RANGES, seed)
+    return messages.broker_rows(records, MEASURE_TOPIC, list(MEASURE_RANGES), keep=("partition", "offset", *MEASURE_RANGES))
+
+
+def publish_measure_messages_job(
+    spark: SparkSession, source: str, bootstrap_servers: str, checkpoint: str,
+    trigger: str | None = None, file_glob: str | None = None, lateness: str = LATENESS,
+) -> StreamingQuery:
+    """Stream job: re-publish each distinct valid measurement record to the measurement topic.
+
+    Each micro-batch is classified, kept in executor memory, and its valid
+    records are written to the topic; a batch that runs again after a
+    failure is published again (the topic is at-least-once).
+    """
+    stream = broker_source(spark, source, [MEASURE_TOPIC], file_glob)
+    distinct = stream.withWatermark("timestamp", lateness).dropDuplicates([*messages.RECORD_KEY, "timestamp"])
+    classified = messages.classify_integer_fields(distinct, MEASURE_RANGES)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            valid = batch.where(F.col("reason").isNull())
+            sinks.publish_table(messages.broker_rows(valid, MEASURE_TOPIC, list(MEASURE_RANGES)), bootstrap_servers)
+        finally:
+            batch.unpersist()
+
+    writer = classified.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return sinks.with_trigger(writer, trigger).start()
+
+
 # ---------------------------------------------------------------- social posts
 
 def posts_table_rows(df: DataFrame, session_time_zone: str) -> DataFrame:

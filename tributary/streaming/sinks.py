@@ -237,6 +237,38 @@ def preview_table(
     return with_trigger(writer, trigger).start()
 
 
+KAFKA_COLUMNS = ("key", "value", "topic")
+
+
+def publish_stream(
+    df: DataFrame,
+    bootstrap_servers: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Publish a stream of ``key``, ``value``, ``topic`` rows with Spark's Kafka sink.
+
+    The sink delivers at least once: after a failure the last micro-batch may
+    be sent again, so readers deduplicate on their record identity. Needs the
+    ``spark-sql-kafka`` package on the classpath.
+    """
+    writer = (
+        df.select(*KAFKA_COLUMNS)
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("checkpointLocation", checkpoint)
+    )
+    if query_name:
+        writer = writer.queryName(query_name)
+    return with_trigger(writer, trigger).start()
+
+
+def publish_table(df: DataFrame, bootstrap_servers: str) -> None:
+    """Publish a table of ``key``, ``value``, ``topic`` rows once, from all partitions in parallel."""
+    df.select(*KAFKA_COLUMNS).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for a bounded (``available-now``) query and raise its error if any."""
     query.awaitTermination()
