@@ -229,9 +229,10 @@ def preview_table(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        head = batch.limit(rows)
-        head.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
-        head.show(rows, truncate=False)
+        # Show the rows that were written: a limit evaluated twice may pick others.
+        folder = f"{path}/{BATCH_COLUMN}={batch_id}"
+        batch.limit(rows).write.mode("overwrite").parquet(folder)
+        batch.sparkSession.read.parquet(folder).show(rows, truncate=False)
 
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     return with_trigger(writer, trigger).start()
