@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB and compare results with Spark's."""
+"""Run the expected-result SQL with DuckDB and compare results with Spark's."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from tests.conftest import tables
 from tests.oracle import assert_same
 from tributary.operators import activity as ops
 from tributary.plans import activity
-from tributary.plans.sql import reference_sql
+from tributary.plans.sql import expected_sql
 
 EXACT = [
     "infer_activity_schema",
@@ -27,9 +27,9 @@ EXACT = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     df = getattr(activity, name)(spark, tables(scale))
-    assert assert_same(df, reference_sql(name), tables(scale)) > 0
+    assert assert_same(df, expected_sql(name), tables(scale)) > 0
 
 
 def test_json_lines_roundtrip_is_bit_exact(spark):

@@ -9,16 +9,16 @@ from tests.conftest import tables
 from tests.oracle import assert_same
 from tributary.operators import messages
 from tributary.plans import broker
-from tributary.plans.sql import reference_sql
+from tributary.plans.sql import expected_sql
 
 EXACT = ["dedup_broker_records", "partition_offset_ranges", "topic_running_counts", "topic_window_counts"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     df = getattr(broker, name)(spark, tables(scale))
-    assert assert_same(df, reference_sql(name), tables(scale)) > 0
+    assert assert_same(df, expected_sql(name), tables(scale)) > 0
 
 
 def _records(scale, table, distinct=False):

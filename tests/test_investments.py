@@ -5,7 +5,7 @@ from tests.conftest import tables
 from tests.oracle import assert_same
 from tributary.operators import reports
 from tributary.plans import investments as inv
-from tributary.plans.sql import reference_sql
+from tributary.plans.sql import expected_sql
 
 QUERIES = [
     "period_mean_investment",
@@ -25,9 +25,9 @@ QUERIES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     df = getattr(inv, name)(spark, tables(scale))
-    assert assert_same(df, reference_sql(name), tables(scale)) > 0
+    assert assert_same(df, expected_sql(name), tables(scale)) > 0
 
 
 # Small hand-built rows: null amounts, a null code, ties, labels with spaces.

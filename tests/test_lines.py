@@ -12,7 +12,7 @@ from tests.oracle import assert_same
 from tributary.functions import text as tf
 from tributary.operators import text, windows
 from tributary.plans import lines
-from tributary.plans.sql import reference_sql
+from tributary.plans.sql import expected_sql
 
 EXACT = [
     "line_tokens",
@@ -32,9 +32,9 @@ EXACT = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     df = getattr(lines, name)(spark, tables(scale))
-    assert assert_same(df, reference_sql(name), tables(scale)) > 0
+    assert assert_same(df, expected_sql(name), tables(scale)) > 0
 
 
 def _feed_rows(scale):
