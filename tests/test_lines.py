@@ -84,7 +84,8 @@ def test_number_window_mean_matches_python_model(spark, scale):
     for end, r in got.items():
         assert r.n_numbers == counts[end]
         assert int(r.sum_value) == sums[end]
-        assert r.mean_value == pytest.approx(sums[end] / counts[end], rel=1e-14)
+        # Python's integer division is correctly rounded: the nearest double.
+        assert r.mean_value == sums[end] / counts[end]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -180,3 +181,18 @@ def test_club_vocabulary_case_kept(spark):
     df = _line_df(spark, [("Flamengo flamengo são paulo atletico-mg GRÊMIO santos,", 0)])
     got = Counter(r.token for r in text.tokens(df).where(tf.in_vocabulary_ignoring_case("token", lines.CLUB_NAMES)).collect())
     assert got == Counter({"Flamengo": 1, "flamengo": 1, "GRÊMIO": 1})
+
+
+def test_nearest_double_quotient_is_correctly_rounded(spark):
+    from decimal import Decimal
+
+    from tributary.functions.money import nearest_double_quotient
+
+    # Made-up totals and counts: large, tiny, exact, negative and near-tie quotients.
+    pairs = [(16, 3), (1, 3), (2, 3), (10**17 + 1, 7), (99999999999999999, 3), (10**37 + 123456789, 9),
+             (2**53 + 1, 2), (2**54 + 3, 2), (-7, 2), (0, 5), (123456789012345678901234567890, 97),
+             (9007199254740993, 1), (45, 6), (10**38 - 1, 1), (10**38 - 1, 3), (10**38 - 1, 9223372036854775807),
+             (12345678901234567890123456789012345678, 1234567)]
+    df = spark.createDataFrame([(Decimal(t), n) for t, n in pairs], "t decimal(38,0), n bigint")
+    got = [r.q for r in df.select(nearest_double_quotient(F.col("t"), F.col("n")).alias("q")).collect()]
+    assert got == [t / n for t, n in pairs]

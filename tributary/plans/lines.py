@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tributary.functions.money import nearest_double_quotient
 from tributary.functions.text import contains_ignoring_case, in_vocabulary_ignoring_case
 from tributary.functions.timing import tumbling_start
 from tributary.operators import sketches, text, windows
@@ -142,24 +143,10 @@ def _number_means(sums: DataFrame) -> DataFrame:
         "window_end",
         F.col("n").alias("n_numbers"),
         total.alias("sum_value"),
-        exact_mean(total, F.col("n")).alias("mean_value"),
+        nearest_double_quotient(total, F.col("n")).alias("mean_value"),
     )
 
 
-def exact_mean(total, n):
-    """``total / n`` as a double within one ulp of the exact quotient.
-
-    Decimal division in Spark keeps only six decimal places at this
-    precision, so the integer quotient and the remainder are divided apart:
-    ``q + r / n`` with ``0 <= r < n``. If the quotient does not fit, the
-    double quotient of the doubles is used.
-    """
-    remainder = F.pmod(total, n.cast("decimal(20,0)"))
-    quotient = F.try_divide(total - remainder, n.cast("decimal(20,0)"))
-    precise = quotient.cast("double") + remainder.cast("double") / n.cast("double")
-    return F.coalesce(precise, total.cast("double") / n.cast("double"))
-
-
 # ---------------------------------------------------------------- stream jobs
 
 def digit_suffix_tokens_job(
