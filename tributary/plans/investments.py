@@ -154,11 +154,12 @@ def run_investment_report(
     ``input_format`` is ``json`` (a multi-line document by default, as the
     records are usually delivered) or ``parquet``. The schema is declared, so
     there is no inference pass, and the report reads the records once.
+    ``output_path`` must not exist yet; the job never replaces a folder.
     """
     reader = spark.read.schema(INVESTMENTS).format(input_format)
     if input_format == "json":
         reader = reader.option("multiLine", multi_line)
     records = reader.load(input_path)
     report = reports.one_pass_report(records, KEY, AMOUNT, YEAR, REPORT_YEARS)
-    report.coalesce(1).write.mode("overwrite").parquet(output_path)
+    report.coalesce(1).write.mode("error").parquet(output_path)
     return spark.read.parquet(output_path)
