@@ -291,3 +291,23 @@ def test_broker_dedup_and_running_counts_resume(spark, tmp_path):
     assert _rows(dedup) == _rows(broker.dedup_broker_records(spark, whole_dir))
     assert _rows(counts) == _rows(broker.topic_running_counts(spark, whole_dir))
     assert _rows(dedup_again) == _rows(dedup) and _rows(counts_again) == _rows(counts)
+
+
+@pytest.mark.parametrize(
+    "table, query",
+    [
+        ("text_lines", lines.digit_suffix_tokens),
+        ("text_lines", lines.vowel_histogram),
+        ("activity_readings", activity.dedup_activity_readings),
+        ("activity_readings", activity.filter_activity_stream),
+        ("activity_readings", activity.infer_activity_schema),
+        ("measure_messages", broker.measure_messages_typed),
+        ("network_posts", broker.tag_network_posts),
+    ],
+)
+def test_stream_queries_read_tables_stored_as_folders(spark, tmp_path, table, query):
+    folder_tables = str(tmp_path / "tables")
+    spark.read.parquet(os.path.join(tables("odd"), f"{table}.parquet")).repartition(3).write.parquet(
+        os.path.join(folder_tables, f"{table}.parquet")
+    )
+    assert _rows(query(spark, folder_tables)) == _rows(query(spark, tables("odd")))

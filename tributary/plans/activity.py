@@ -17,12 +17,11 @@ from tributary.operators import activity, learning, sketches
 from tributary.sources import json_files
 from tributary.sources.schemas import ACTIVITY
 from tributary.sources.streams import infer_file_schema, read_file_drop
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
 from tributary.streaming.workspace import checkpointed, new_run_folder
 
 TABLE = "activity_readings"
-TABLE_GLOB = "activity_readings.parquet"
 USER = "a"
 ACTIVITIES = ("walk", "stand")
 MINUTE = 60
@@ -49,7 +48,8 @@ def _run(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def infer_activity_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns of the readings as stored: position, name and Spark SQL type name."""
-    schema = infer_file_schema(spark, tables_dir, "parquet", TABLE_GLOB)
+    src, glob = stream_source(spark, tables_dir, TABLE)
+    schema = infer_file_schema(spark, src, "parquet", glob)
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "position int, name string, type string")
 
@@ -65,7 +65,8 @@ def activity_json_lines_roundtrip(spark: SparkSession, tables_dir: str) -> DataF
 def dedup_activity_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (Device, Index), written by the dedup stream job."""
     out, ckpt = _run(spark, "dedup_activity_readings")
-    sinks.run_to_end(dedup_readings_job(spark, tables_dir, out, ckpt, file_format="parquet", file_glob=TABLE_GLOB))
+    src, glob = stream_source(spark, tables_dir, TABLE)
+    sinks.run_to_end(dedup_readings_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return spark.read.parquet(out)
 
 
@@ -163,7 +164,8 @@ def activity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_activity_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current activity of each user, kept by the upsert stream job."""
     out, ckpt = _run(spark, "latest_activity_per_user")
-    sinks.run_to_end(latest_activity_job(spark, tables_dir, out, ckpt, file_format="parquet", file_glob=TABLE_GLOB))
+    src, glob = stream_source(spark, tables_dir, TABLE)
+    sinks.run_to_end(latest_activity_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return sinks.read_latest_snapshot(spark, out).select("User", "Device", "gt", "Arrival_Time")
 
 
@@ -171,8 +173,9 @@ def filter_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User a's walk and stand readings, via the file-drop stream into a named table."""
     out, ckpt = _run(spark, "filter_activity_stream")
     table = "activity_" + out.rsplit("-", 1)[-1].split("/")[0]
+    src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(
-        filter_activity_job(spark, tables_dir, table, out, ckpt, file_format="parquet", file_glob=TABLE_GLOB)
+        filter_activity_job(spark, src, table, out, ckpt, file_format="parquet", file_glob=glob)
     )
     return spark.table(table)
 

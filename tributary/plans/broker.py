@@ -19,15 +19,13 @@ from tributary.functions.timing import utc_text
 from tributary.operators import messages, text, windows
 from tributary.sources.schemas import MEASURES_AS_TEXT
 from tributary.sources.streams import broker_source
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
 from tributary.streaming.workspace import new_run_folder
 
 MEASURES = "measure_messages"
-MEASURES_GLOB = "measure_messages.parquet"
 MEASURE_TOPIC = "topic"
 POSTS = "network_posts"
-POSTS_GLOB = "network_posts.parquet"
 
 # Inclusive ranges of a valid body measurement: age in years, height in
 # centimetres, weight in kilograms.
@@ -75,7 +73,8 @@ def decode_measure_messages_job(
 def decode_measure_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered measurement message decoded, via the stream job."""
     out, ckpt = _run(spark, "decode_measure_messages")
-    sinks.run_to_end(decode_measure_messages_job(spark, tables_dir, out, ckpt, file_glob=MEASURES_GLOB))
+    src, glob = stream_source(spark, tables_dir, MEASURES)
+    sinks.run_to_end(decode_measure_messages_job(spark, src, out, ckpt, file_glob=glob))
     return spark.read.parquet(out)
 
 
@@ -113,14 +112,16 @@ def quarantined_measures(df: DataFrame) -> DataFrame:
 def measure_messages_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid measurement records, one per distinct message, via the validation job."""
     out, ckpt = _run(spark, "measure_messages_typed")
-    sinks.run_to_end(validate_measures_job(spark, tables_dir, out, ckpt, file_glob=MEASURES_GLOB))
+    src, glob = stream_source(spark, tables_dir, MEASURES)
+    sinks.run_to_end(validate_measures_job(spark, src, out, ckpt, file_glob=glob))
     return spark.read.parquet(f"{out}/typed").drop(sinks.BATCH_COLUMN)
 
 
 def quarantine_measure_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid measurement records and their reasons, via the validation job."""
     out, ckpt = _run(spark, "quarantine_measure_messages")
-    sinks.run_to_end(validate_measures_job(spark, tables_dir, out, ckpt, file_glob=MEASURES_GLOB))
+    src, glob = stream_source(spark, tables_dir, MEASURES)
+    sinks.run_to_end(validate_measures_job(spark, src, out, ckpt, file_glob=glob))
     return spark.read.parquet(f"{out}/quarantine").drop(sinks.BATCH_COLUMN)
 
 
@@ -170,7 +171,8 @@ def comma_token_counts_job(
 def comma_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of comma-separated payload pieces over all deliveries."""
     out, ckpt = _run(spark, "comma_token_counts")
-    sinks.run_to_end(comma_token_counts_job(spark, tables_dir, out, ckpt, file_glob=MEASURES_GLOB))
+    src, glob = stream_source(spark, tables_dir, MEASURES)
+    sinks.run_to_end(comma_token_counts_job(spark, src, out, ckpt, file_glob=glob))
     return sinks.read_changelog_latest(spark, out, ["word"])
 
 
@@ -285,7 +287,8 @@ def network_posts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The subscription table of the tagging job over the exported posts."""
     out, ckpt = _run(spark, "network_posts_table")
     table = _table_name("network_posts", out)
-    sinks.run_to_end(network_posts_table_job(spark, tables_dir, table, out, ckpt, file_glob=POSTS_GLOB))
+    src, glob = stream_source(spark, tables_dir, POSTS)
+    sinks.run_to_end(network_posts_table_job(spark, src, table, out, ckpt, file_glob=glob))
     return spark.table(table)
 
 
@@ -307,7 +310,8 @@ def tag_network_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tagged posts of the three networks, via the tagging stream job."""
     out, ckpt = _run(spark, "tag_network_posts")
     table = _table_name("tagged_posts", out)
-    sinks.run_to_end(tag_network_posts_job(spark, tables_dir, table, out, ckpt, file_glob=POSTS_GLOB))
+    src, glob = stream_source(spark, tables_dir, POSTS)
+    sinks.run_to_end(tag_network_posts_job(spark, src, table, out, ckpt, file_glob=glob))
     return spark.table(table)
 
 
@@ -329,7 +333,8 @@ def dedup_records_job(
 def dedup_broker_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Social post records once each, via the dedup stream job."""
     out, ckpt = _run(spark, "dedup_broker_records")
-    sinks.run_to_end(dedup_records_job(spark, tables_dir, out, ckpt, file_glob=POSTS_GLOB))
+    src, glob = stream_source(spark, tables_dir, POSTS)
+    sinks.run_to_end(dedup_records_job(spark, src, out, ckpt, file_glob=glob))
     return spark.read.parquet(out)
 
 
@@ -386,7 +391,8 @@ def read_topic_running_counts(spark: SparkSession, output: str) -> DataFrame:
 def topic_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: deliveries, distinct records and their payload bytes, via the stream jobs."""
     out, ckpt = _run(spark, "topic_running_counts")
-    for query in topic_running_counts_job(spark, tables_dir, out, ckpt, file_glob=POSTS_GLOB):
+    src, glob = stream_source(spark, tables_dir, POSTS)
+    for query in topic_running_counts_job(spark, src, out, ckpt, file_glob=glob):
         sinks.run_to_end(query)
     return read_topic_running_counts(spark, out)
 

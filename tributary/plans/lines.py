@@ -19,12 +19,11 @@ from tributary.functions.timing import tumbling_start
 from tributary.operators import sketches, text, windows
 from tributary.sources import streams as stream_sources
 from tributary.sources.streams import read_line_feed
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
 from tributary.streaming.workspace import new_run_folder
 
 TABLE = "text_lines"
-TABLE_GLOB = "text_lines.parquet"
 
 # Football club names matched by club_window_counts, lower-cased, with and
 # without accents; two-word names can never equal a single token.
@@ -47,7 +46,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _table_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_line_feed(spark, tables_dir, file_format="parquet", file_glob=TABLE_GLOB)
+    src, glob = stream_source(spark, tables_dir, TABLE)
+    return read_line_feed(spark, src, file_format="parquet", file_glob=glob)
 
 
 def _feed(spark: SparkSession, source: str, file_format: str, file_glob: str | None) -> DataFrame:
@@ -273,44 +273,50 @@ def _run(spark: SparkSession, name: str) -> tuple[str, str]:
 def digit_suffix_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens ending in a decimal digit, via the stream job over the whole feed."""
     out, ckpt = _run(spark, "digit_suffix_tokens")
-    sinks.run_to_end(digit_suffix_tokens_job(spark, tables_dir, out, ckpt, file_format="parquet", file_glob=TABLE_GLOB))
+    src, glob = stream_source(spark, tables_dir, TABLE)
+    sinks.run_to_end(digit_suffix_tokens_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return spark.read.parquet(out)
 
 
 def nonspace_line_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line's non-space character count, via the stream job."""
     out, ckpt = _run(spark, "nonspace_line_length")
-    sinks.run_to_end(nonspace_line_length_job(spark, tables_dir, out, ckpt, file_format="parquet", file_glob=TABLE_GLOB))
+    src, glob = stream_source(spark, tables_dir, TABLE)
+    sinks.run_to_end(nonspace_line_length_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return spark.read.parquet(out)
 
 
 def vowel_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running vowel histogram over the whole feed, via the stream job."""
     out, ckpt = _run(spark, "vowel_histogram")
-    sinks.run_to_end(vowel_histogram_job(spark, tables_dir, out, ckpt, file_format="parquet", file_glob=TABLE_GLOB))
+    src, glob = stream_source(spark, tables_dir, TABLE)
+    sinks.run_to_end(vowel_histogram_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return sinks.read_changelog_latest(spark, out, ["n_vowels"])
 
 
 def running_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of every distinct token, via the stream job."""
     out, ckpt = _run(spark, "running_word_counts")
-    sinks.run_to_end(running_word_counts_job(spark, tables_dir, out, ckpt, file_format="parquet", file_glob=TABLE_GLOB))
+    src, glob = stream_source(spark, tables_dir, TABLE)
+    sinks.run_to_end(running_word_counts_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return sinks.read_changelog_latest(spark, out, ["token"])
 
 
 def ingest_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table written by the exactly-once ingest job over the whole feed."""
     out, ckpt = _run(spark, "ingest_text_lines")
-    sinks.run_to_end(ingest_text_lines_job(spark, tables_dir, out, ckpt, file_format="parquet", file_glob=TABLE_GLOB))
+    src, glob = stream_source(spark, tables_dir, TABLE)
+    sinks.run_to_end(ingest_text_lines_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return spark.read.parquet(out)
 
 
 def watermarked_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Club-name window counts emitted once per closed window, late lines dropped."""
     out, ckpt = _run(spark, "watermarked_window_counts")
+    src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(
         watermarked_window_counts_job(
-            spark, tables_dir, out, ckpt, trigger="available-now", file_format="parquet", file_glob=TABLE_GLOB
+            spark, src, out, ckpt, trigger="available-now", file_format="parquet", file_glob=glob
         )
     )
     return spark.read.parquet(out)

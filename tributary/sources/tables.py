@@ -16,3 +16,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     filters and column selections reach the scan.
     """
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a stream reads table ``name``: a folder and a file-name filter (or None).
+
+    A table stored as a folder of part files, as large tables are, is
+    streamed from that folder; a table stored as a single file is streamed
+    from its parent folder, keeping only that file name.
+    """
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return path, None
+    return tables_dir.rstrip("/"), f"{name}.parquet"
