@@ -152,7 +152,8 @@ def activity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     The device name is left out: its count grows with the fleet and a
     categorical feature must fit the forest's bins.
     """
-    labelled = checkpointed(labelled_readings(_readings(spark, tables_dir)))
+    features = ("Device", "Index", "gt", "x", "y", "z", "magnitude", "Model")
+    labelled = checkpointed(labelled_readings(_readings(spark, tables_dir)).select(*features))
     held_out = (F.col("Index") % HOLD_OUT_EVERY) == 0
     model, to_text = learning.label_classifier(
         labelled.where(~held_out), "gt", ["x", "y", "z", "magnitude"], ["Model"]
@@ -202,13 +203,15 @@ def filter_activity_job(
     file_glob: str | None = None,
     user: str = USER,
     activities=ACTIVITIES,
+    sampling_ratio: float | None = None,
 ) -> StreamingQuery:
     """Stream job: one file per batch from ``folder`` into the queryable table ``table``.
 
-    The schema is taken from the files already in the folder, then fixed for
-    the stream. The table's files sit at ``table_path``.
+    The schema is taken from the files already in the folder (from a sample
+    of their records when ``sampling_ratio`` is given), then fixed for the
+    stream. The table's files sit at ``table_path``.
     """
-    schema = infer_file_schema(spark, folder, file_format, file_glob)
+    schema = infer_file_schema(spark, folder, file_format, file_glob, sampling_ratio)
     stream = read_file_drop(spark, folder, schema, file_format, file_glob, max_files_per_trigger=1)
     return sinks.named_table(select_activity(stream, user, activities), table, table_path, checkpoint, trigger=trigger)
 

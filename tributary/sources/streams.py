@@ -84,11 +84,25 @@ def read_file_drop(
     return reader.load(folder)
 
 
-def infer_file_schema(spark: SparkSession, folder: str, file_format: str = "json", file_glob: str | None = None) -> StructType:
-    """Schema of the files already in ``folder``, inferred by a batch read."""
+def infer_file_schema(
+    spark: SparkSession,
+    folder: str,
+    file_format: str = "json",
+    file_glob: str | None = None,
+    sampling_ratio: float | None = None,
+) -> StructType:
+    """Schema of the files already in ``folder``, inferred by a batch read.
+
+    Parquet keeps its schema in file footers, so nothing is scanned. JSON
+    inference reads every record unless ``sampling_ratio`` (0 to 1) limits it
+    to a sample, which is much cheaper on a large folder but may miss a field
+    that only rare records carry.
+    """
     reader = spark.read.format(file_format)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if sampling_ratio is not None and file_format == "json":
+        reader = reader.option("samplingRatio", sampling_ratio)
     return reader.load(folder).schema
 
 
