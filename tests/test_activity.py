@@ -12,6 +12,7 @@ from tributary.plans import activity
 from tributary.plans.sql import expected_sql
 
 EXACT = [
+    "activity_dwell_times",
     "infer_activity_schema",
     "activity_json_lines_roundtrip",
     "dedup_activity_readings",
@@ -147,3 +148,21 @@ def test_classifier_beats_majority_label_on_held_out_readings(spark):
     assert accuracy >= majority + 0.2, (accuracy, majority)
     labels = {r.predicted for r in predicted.select("predicted").distinct().collect()}
     assert labels <= {"stand", "sit", "walk", "bike", "stairsup", "stairsdown"}
+
+
+def test_dwell_runs_until_the_next_bout_starts(spark):
+    rows = [
+        ("u", "sit", 100, "d1", 0),
+        ("u", "sit", 900, "d1", 1),
+        ("u", "walk", 2500, "d1", 2),
+        ("u", "sit", 9000, "d1", 3),
+        ("v", "bike", 50, "d2", 0),
+        ("v", "bike", 80, "d2", 1),
+    ]
+    bouts = ops.activity_bouts(_readings(spark, rows), bucket_ms=1000)
+    got = {(r.User, r.gt): (r.n_bouts, r.n_readings, r.dwell_ms, r.longest_bout_ms) for r in ops.dwell_times(bouts).collect()}
+    assert got == {
+        ("u", "sit"): (2, 3, 2400, 2400),
+        ("u", "walk"): (1, 1, 6500, 6500),
+        ("v", "bike"): (1, 2, 30, 30),
+    }

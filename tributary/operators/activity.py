@@ -187,6 +187,29 @@ def activity_transitions(
     )
 
 
+def dwell_times(bouts: DataFrame, user: str = "User", label: str = "gt") -> DataFrame:
+    """Time spent per user and label, from the bouts of ``activity_bouts``.
+
+    A bout lasts from its first reading until the next bout of the same user
+    starts; a user's last bout lasts until its own last reading. Each bout is
+    paired with its successor by a join on (user, ``bout_no`` + 1), so no
+    user's bouts are gathered in one task. Returns ``n_bouts``,
+    ``n_readings``, ``dwell_ms`` (total) and ``longest_bout_ms``.
+    """
+    successors = bouts.select(
+        F.col(user), (F.col("bout_no") - 1).alias("bout_no"), F.col("bout_start").alias("_next_start")
+    )
+    timed = bouts.join(successors, [user, "bout_no"], "left").withColumn(
+        "_dwell", F.coalesce(F.col("_next_start"), F.col("bout_end")) - F.col("bout_start")
+    )
+    return timed.groupBy(user, label).agg(
+        F.count(F.lit(1)).alias("n_bouts"),
+        F.sum("n_readings").cast("bigint").alias("n_readings"),
+        F.sum("_dwell").cast("bigint").alias("dwell_ms"),
+        F.max("_dwell").cast("bigint").alias("longest_bout_ms"),
+    )
+
+
 def arrival_lag(arrival_ms: str = "Arrival_Time", creation_ns: str = "Creation_Time") -> Column:
     """Delay from taking to receiving a reading, in milliseconds, as a double.
 

@@ -130,6 +130,11 @@ def activity_bouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bouts.drop("bout_no")
 
 
+def activity_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time each user spent in each activity, a bout lasting until the next one starts."""
+    return activity.dwell_times(activity.activity_bouts(_distinct(spark, tables_dir)))
+
+
 def activity_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of switches between consecutive activity bouts, and users making them."""
     return activity.activity_transitions(_distinct(spark, tables_dir))
