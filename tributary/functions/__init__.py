@@ -1,7 +1,8 @@
-"""Column expressions: text, money, payloads and time windows."""
+"""Column expressions: text, money, payloads, seeded draws and time windows."""
 
-from tributary.functions.money import exact_sum_cents, exact_total, mean_per_row, to_cents
-from tributary.functions.payload import byte_length, parse_json_object, utf8_text
+from tributary.functions.money import exact_sum_cents, exact_total, mean_per_row, nearest_double_quotient, to_cents
+from tributary.functions.payload import byte_length, json_payload, parse_json_object, utf8_text
+from tributary.functions.seeded import uniform_integer
 from tributary.functions.text import (
     contains_ignoring_case,
     ends_with_digit,
@@ -22,12 +23,15 @@ __all__ = [
     "exact_total",
     "in_vocabulary_ignoring_case",
     "is_unsigned_integer",
+    "json_payload",
     "mean_per_row",
+    "nearest_double_quotient",
     "nonspace_length",
     "parse_json_object",
     "split_on",
     "split_tokens",
     "to_cents",
+    "uniform_integer",
     "unsigned_integer_value",
     "utf8_text",
     "vowel_count",
