@@ -1,5 +1,4 @@
 import datetime as dt
-import math
 import unicodedata
 from collections import Counter, defaultdict
 

@@ -19,7 +19,7 @@ from tributary.sources.schemas import ACTIVITY
 from tributary.sources.streams import infer_file_schema, read_file_drop
 from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
-from tributary.streaming.workspace import checkpointed, new_run_folder
+from tributary.streaming.workspace import checkpointed, new_run_folder, run_folders
 
 TABLE = "activity_readings"
 USER = "a"
@@ -39,11 +39,6 @@ def _distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.distinct_readings(_readings(spark, tables_dir))
 
 
-def _run(spark: SparkSession, name: str) -> tuple[str, str]:
-    folder = new_run_folder(spark, name)
-    return f"{folder}/output", f"{folder}/checkpoint"
-
-
 # ---------------------------------------------------------------- batch queries
 
 def infer_activity_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +59,7 @@ def activity_json_lines_roundtrip(spark: SparkSession, tables_dir: str) -> DataF
 
 def dedup_activity_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (Device, Index), written by the dedup stream job."""
-    out, ckpt = _run(spark, "dedup_activity_readings")
+    out, ckpt = run_folders(spark, "dedup_activity_readings")
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(dedup_readings_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return spark.read.parquet(out)
@@ -169,7 +164,7 @@ def activity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_activity_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current activity of each user, kept by the upsert stream job."""
-    out, ckpt = _run(spark, "latest_activity_per_user")
+    out, ckpt = run_folders(spark, "latest_activity_per_user")
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(latest_activity_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return sinks.read_latest_snapshot(spark, out).select("User", "Device", "gt", "Arrival_Time")
@@ -177,7 +172,7 @@ def latest_activity_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User a's walk and stand readings, via the file-drop stream into a named table."""
-    out, ckpt = _run(spark, "filter_activity_stream")
+    out, ckpt = run_folders(spark, "filter_activity_stream")
     table = "activity_" + out.rsplit("-", 1)[-1].split("/")[0]
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(

@@ -21,7 +21,7 @@ from tributary.sources.schemas import MEASURES_AS_TEXT
 from tributary.sources.streams import broker_source
 from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
-from tributary.streaming.workspace import new_run_folder
+from tributary.streaming.workspace import run_folders
 
 MEASURES = "measure_messages"
 MEASURE_TOPIC = "topic"
@@ -41,11 +41,6 @@ TOPIC_WINDOW = (60, 10)
 LATENESS = "15 minutes"
 
 
-def _run(spark: SparkSession, name: str) -> tuple[str, str]:
-    folder = new_run_folder(spark, name)
-    return f"{folder}/output", f"{folder}/checkpoint"
-
-
 def _measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MEASURES)
 
@@ -72,7 +67,7 @@ def decode_measure_messages_job(
 
 def decode_measure_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered measurement message decoded, via the stream job."""
-    out, ckpt = _run(spark, "decode_measure_messages")
+    out, ckpt = run_folders(spark, "decode_measure_messages")
     src, glob = stream_source(spark, tables_dir, MEASURES)
     sinks.run_to_end(decode_measure_messages_job(spark, src, out, ckpt, file_glob=glob))
     return spark.read.parquet(out)
@@ -111,7 +106,7 @@ def quarantined_measures(df: DataFrame) -> DataFrame:
 
 def measure_messages_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid measurement records, one per distinct message, via the validation job."""
-    out, ckpt = _run(spark, "measure_messages_typed")
+    out, ckpt = run_folders(spark, "measure_messages_typed")
     src, glob = stream_source(spark, tables_dir, MEASURES)
     sinks.run_to_end(validate_measures_job(spark, src, out, ckpt, file_glob=glob))
     return spark.read.parquet(f"{out}/typed").drop(sinks.BATCH_COLUMN)
@@ -119,7 +114,7 @@ def measure_messages_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_measure_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid measurement records and their reasons, via the validation job."""
-    out, ckpt = _run(spark, "quarantine_measure_messages")
+    out, ckpt = run_folders(spark, "quarantine_measure_messages")
     src, glob = stream_source(spark, tables_dir, MEASURES)
     sinks.run_to_end(validate_measures_job(spark, src, out, ckpt, file_glob=glob))
     return spark.read.parquet(f"{out}/quarantine").drop(sinks.BATCH_COLUMN)
@@ -170,7 +165,7 @@ def comma_token_counts_job(
 
 def comma_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of comma-separated payload pieces over all deliveries."""
-    out, ckpt = _run(spark, "comma_token_counts")
+    out, ckpt = run_folders(spark, "comma_token_counts")
     src, glob = stream_source(spark, tables_dir, MEASURES)
     sinks.run_to_end(comma_token_counts_job(spark, src, out, ckpt, file_glob=glob))
     return sinks.read_changelog_latest(spark, out, ["word"])
@@ -285,7 +280,7 @@ def _table_name(prefix: str, folder: str) -> str:
 
 def network_posts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The subscription table of the tagging job over the exported posts."""
-    out, ckpt = _run(spark, "network_posts_table")
+    out, ckpt = run_folders(spark, "network_posts_table")
     table = _table_name("network_posts", out)
     src, glob = stream_source(spark, tables_dir, POSTS)
     sinks.run_to_end(network_posts_table_job(spark, src, table, out, ckpt, file_glob=glob))
@@ -308,7 +303,7 @@ def tag_network_posts_job(
 
 def tag_network_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tagged posts of the three networks, via the tagging stream job."""
-    out, ckpt = _run(spark, "tag_network_posts")
+    out, ckpt = run_folders(spark, "tag_network_posts")
     table = _table_name("tagged_posts", out)
     src, glob = stream_source(spark, tables_dir, POSTS)
     sinks.run_to_end(tag_network_posts_job(spark, src, table, out, ckpt, file_glob=glob))
@@ -332,7 +327,7 @@ def dedup_records_job(
 
 def dedup_broker_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Social post records once each, via the dedup stream job."""
-    out, ckpt = _run(spark, "dedup_broker_records")
+    out, ckpt = run_folders(spark, "dedup_broker_records")
     src, glob = stream_source(spark, tables_dir, POSTS)
     sinks.run_to_end(dedup_records_job(spark, src, out, ckpt, file_glob=glob))
     return spark.read.parquet(out)
@@ -390,7 +385,7 @@ def read_topic_running_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def topic_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: deliveries, distinct records and their payload bytes, via the stream jobs."""
-    out, ckpt = _run(spark, "topic_running_counts")
+    out, ckpt = run_folders(spark, "topic_running_counts")
     src, glob = stream_source(spark, tables_dir, POSTS)
     for query in topic_running_counts_job(spark, src, out, ckpt, file_glob=glob):
         sinks.run_to_end(query)

@@ -21,7 +21,7 @@ from tributary.sources import streams as stream_sources
 from tributary.sources.streams import read_line_feed
 from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
-from tributary.streaming.workspace import new_run_folder
+from tributary.streaming.workspace import run_folders
 
 TABLE = "text_lines"
 
@@ -265,14 +265,9 @@ def watermarked_window_counts_job(
 
 # ---------------------------------------------------------------- stream queries over the table
 
-def _run(spark: SparkSession, name: str) -> tuple[str, str]:
-    folder = new_run_folder(spark, name)
-    return f"{folder}/output", f"{folder}/checkpoint"
-
-
 def digit_suffix_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens ending in a decimal digit, via the stream job over the whole feed."""
-    out, ckpt = _run(spark, "digit_suffix_tokens")
+    out, ckpt = run_folders(spark, "digit_suffix_tokens")
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(digit_suffix_tokens_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return spark.read.parquet(out)
@@ -280,7 +275,7 @@ def digit_suffix_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nonspace_line_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line's non-space character count, via the stream job."""
-    out, ckpt = _run(spark, "nonspace_line_length")
+    out, ckpt = run_folders(spark, "nonspace_line_length")
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(nonspace_line_length_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return spark.read.parquet(out)
@@ -288,7 +283,7 @@ def nonspace_line_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vowel_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running vowel histogram over the whole feed, via the stream job."""
-    out, ckpt = _run(spark, "vowel_histogram")
+    out, ckpt = run_folders(spark, "vowel_histogram")
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(vowel_histogram_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return sinks.read_changelog_latest(spark, out, ["n_vowels"])
@@ -296,7 +291,7 @@ def vowel_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of every distinct token, via the stream job."""
-    out, ckpt = _run(spark, "running_word_counts")
+    out, ckpt = run_folders(spark, "running_word_counts")
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(running_word_counts_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return sinks.read_changelog_latest(spark, out, ["token"])
@@ -304,7 +299,7 @@ def running_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table written by the exactly-once ingest job over the whole feed."""
-    out, ckpt = _run(spark, "ingest_text_lines")
+    out, ckpt = run_folders(spark, "ingest_text_lines")
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(ingest_text_lines_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
     return spark.read.parquet(out)
@@ -312,7 +307,7 @@ def ingest_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watermarked_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Club-name window counts emitted once per closed window, late lines dropped."""
-    out, ckpt = _run(spark, "watermarked_window_counts")
+    out, ckpt = run_folders(spark, "watermarked_window_counts")
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(
         watermarked_window_counts_job(
@@ -324,7 +319,7 @@ def watermarked_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stamp_arrival_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the feed stamped with the time this stream received them."""
-    out, ckpt = _run(spark, "stamp_arrival_time")
+    out, ckpt = run_folders(spark, "stamp_arrival_time")
     feed = _table_feed(spark, tables_dir).select("value")
     stamped = stamp_arrival_time_columns(feed)
     sinks.run_to_end(sinks.append_files(stamped, out, ckpt))
@@ -341,7 +336,7 @@ def batch_preview(spark: SparkSession, tables_dir: str, rows: int = 10) -> DataF
 
     Each micro-batch's preview is also printed to the driver's console.
     """
-    out, ckpt = _run(spark, "batch_preview")
+    out, ckpt = run_folders(spark, "batch_preview")
     found = text.digit_suffix_tokens(_table_feed(spark, tables_dir))
     sinks.run_to_end(sinks.preview_table(found, out, ckpt, rows=rows))
     return spark.read.parquet(out)

@@ -45,6 +45,12 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A fresh output folder and checkpoint folder for one run of stream job ``name``."""
+    folder = new_run_folder(spark, name)
+    return f"{folder}/output", f"{folder}/checkpoint"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the shared checkpoint folder.
 
