@@ -8,6 +8,7 @@ Subpackages:
 * ``sources``    - batch and streaming readers, declared schemas.
 * ``streaming``  - exactly-once sinks and the shared checkpoint folder.
 * ``plans``      - named queries and job entry points over whole tables.
+* ``cli``        - ``python -m tributary <job> ...``: start one job and wait for it.
 """
 
 __version__ = "0.1.0"

@@ -15,6 +15,10 @@ here make the output agree with that log:
   rebuilds the same version.
 * ``named_table`` keeps the rows in a catalog table that can be queried with
   SQL while the stream runs.
+* ``publish_stream`` and ``publish_table`` write broker rows with Spark's
+  Kafka sink (at least once; readers deduplicate on the record identity).
+* ``preview_batches`` and ``preview_table`` show the first rows of every
+  micro-batch.
 """
 
 from __future__ import annotations
