@@ -204,15 +204,18 @@ def filter_activity_job(
     user: str = USER,
     activities=ACTIVITIES,
     sampling_ratio: float | None = None,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
-    """Stream job: one file per batch from ``folder`` into the queryable table ``table``.
+    """Stream job: ``files_per_batch`` files per micro-batch from ``folder`` into table ``table``.
 
-    The schema is taken from the files already in the folder (from a sample
-    of their records when ``sampling_ratio`` is given), then fixed for the
+    One file per batch by default, as the drop is consumed; ``None`` takes
+    every new file in one batch, which suits a backlog of many files. The
+    schema is taken from the files already in the folder (from a sample of
+    their records when ``sampling_ratio`` is given), then fixed for the
     stream. The table's files sit at ``table_path``.
     """
     schema = infer_file_schema(spark, folder, file_format, file_glob, sampling_ratio)
-    stream = read_file_drop(spark, folder, schema, file_format, file_glob, max_files_per_trigger=1)
+    stream = read_file_drop(spark, folder, schema, file_format, file_glob, max_files_per_trigger=files_per_batch)
     return sinks.named_table(select_activity(stream, user, activities), table, table_path, checkpoint, trigger=trigger)
 
 
