@@ -30,9 +30,26 @@ READING_KEY = ("Device", "Index")
 DEFAULT_BUCKET_MS = 1_000
 
 
-def distinct_readings(df: DataFrame, key: Sequence[str] = READING_KEY) -> DataFrame:
-    """One row per reading identity; copies of a reading are identical rows."""
-    return df.dropDuplicates(list(key))
+def distinct_readings(
+    df: DataFrame,
+    key: Sequence[str] = READING_KEY,
+    columns: Sequence[str] | None = None,
+    copies_identical: bool = True,
+) -> DataFrame:
+    """One row per reading identity, with ``columns`` (all by default; must include the key).
+
+    A reading uploaded again is an identical row, so keeping the needed
+    columns and then ``distinct`` leaves one row per reading. Spark plans that
+    as a hash aggregate over the row, about twice as fast as keeping the first
+    row per key, which needs a sort-based aggregate because its buffers hold
+    strings. With ``copies_identical=False`` the first row per ``key`` is kept.
+    """
+    if columns is not None:
+        missing = [k for k in key if k not in columns]
+        if missing:
+            raise ValueError(f"columns must include the reading key, missing {missing}")
+        df = df.select(*columns)
+    return df.distinct() if copies_identical else df.dropDuplicates(list(key))
 
 
 def latest_per_key(

@@ -48,14 +48,18 @@ def label_classifier(
     label: str,
     numeric: Sequence[str],
     categorical: Sequence[str] = (),
-    trees: int = 20,
+    trees: int = 10,
     depth: int = 8,
     seed: int = 11,
+    bins: int = 32,
 ):
     """Fit a random forest predicting ``label`` from numeric and categorical columns.
 
-    Categorical columns are indexed (unseen values get their own index). The
-    fitted pipeline adds ``predicted``, the label as text.
+    Categorical columns are indexed (unseen values get their own index), and
+    each must have at most ``bins`` values. The fitted pipeline adds
+    ``predicted``, the label as text. Fitting costs one pass over the input
+    per tree level for all trees together; on the activity readings accuracy
+    levels off by 10 trees of depth 8.
     """
     indexers = [
         StringIndexer(inputCol=c, outputCol="_ix_" + c, handleInvalid="keep") for c in categorical
@@ -66,7 +70,7 @@ def label_classifier(
     )
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", predictionCol="_predicted",
-        numTrees=trees, maxDepth=depth, seed=seed, maxBins=64,
+        numTrees=trees, maxDepth=depth, seed=seed, maxBins=bins,
     )
     pipeline = Pipeline(stages=[*indexers, label_ix, assembler, forest])
     model = pipeline.fit(train)

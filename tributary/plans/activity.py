@@ -35,8 +35,11 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TABLE)
 
 
-def _distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.distinct_readings(_readings(spark, tables_dir))
+BOUT_COLUMNS = ("User", "gt", "Arrival_Time", "Device", "Index")
+
+
+def _distinct(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    return activity.distinct_readings(_readings(spark, tables_dir), columns=columns)
 
 
 # ---------------------------------------------------------------- batch queries
@@ -75,14 +78,15 @@ def activity_counts_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def activity_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct readings per activity label and one-minute window of arrival time."""
-    return _distinct(spark, tables_dir).groupBy(
+    return _distinct(spark, tables_dir, ("Arrival_Time", "gt", "Device", "Index")).groupBy(
         tumbling_start_millis("Arrival_Time", MINUTE).alias("window_start"), "gt"
     ).agg(F.count(F.lit(1)).alias("n_readings"))
 
 
 def accelerometer_window_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean acceleration per axis, per user and ten-second window of arrival time."""
-    readings = _distinct(spark, tables_dir).where(F.col("User").isNotNull() & F.col("x").isNotNull())
+    columns = ("Arrival_Time", "User", "x", "y", "z", "Device", "Index")
+    readings = _distinct(spark, tables_dir, columns).where(F.col("User").isNotNull() & F.col("x").isNotNull())
     return readings.groupBy(
         tumbling_start_millis("Arrival_Time", TEN_SECONDS).alias("window_start"), "User"
     ).agg(
@@ -104,7 +108,7 @@ def approx_distinct_users_by_window(spark: SparkSession, tables_dir: str) -> Dat
 
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device: readings kept, unset clocks, and approximate median and p99 lag."""
-    readings = _distinct(spark, tables_dir).select(
+    readings = _distinct(spark, tables_dir, ("Device", "Index", "Arrival_Time", "Creation_Time")).select(
         "Device", activity.unset_clock().alias("_bad"), activity.arrival_lag().alias("_lag")
     )
     return readings.groupBy("Device").agg(
@@ -121,23 +125,24 @@ def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def activity_bouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive readings with the same label, per user."""
-    bouts = activity.activity_bouts(_distinct(spark, tables_dir))
+    bouts = activity.activity_bouts(_distinct(spark, tables_dir, BOUT_COLUMNS))
     return bouts.drop("bout_no")
 
 
 def activity_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time each user spent in each activity, a bout lasting until the next one starts."""
-    return activity.dwell_times(activity.activity_bouts(_distinct(spark, tables_dir)))
+    return activity.dwell_times(activity.activity_bouts(_distinct(spark, tables_dir, BOUT_COLUMNS)))
 
 
 def activity_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of switches between consecutive activity bouts, and users making them."""
-    return activity.activity_transitions(_distinct(spark, tables_dir))
+    return activity.activity_transitions(_distinct(spark, tables_dir, BOUT_COLUMNS))
 
 
 def labelled_readings(df: DataFrame) -> DataFrame:
     """Distinct readings with a label and all three axes, plus their magnitude."""
-    labelled = activity.distinct_readings(df).where(
+    columns = ("Device", "Index", "gt", "x", "y", "z", "Model")
+    labelled = activity.distinct_readings(df, columns=columns).where(
         F.col("gt").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull()
     )
     return labelled.withColumn("magnitude", activity.magnitude())
