@@ -156,10 +156,16 @@ def broker_source(
     topics: list[str] | None,
     file_glob: str | None = None,
     file_format: str = "parquet",
+    max_per_trigger: int | None = None,
+    starting_offsets: str = "earliest",
 ) -> DataFrame:
-    """A broker stream from ``kafka://host:port[,host:port]`` or an export folder."""
+    """A broker stream from ``kafka://host:port[,host:port]`` or an export folder.
+
+    ``max_per_trigger`` limits each micro-batch: to that many offsets for a
+    subscription, or that many files for an export folder.
+    """
     if source.startswith("kafka://"):
         if topics is None:
             raise ValueError("a broker subscription needs its topics")
-        return subscribe(spark, source[len("kafka://"):], topics)
-    return read_broker_export(spark, source, file_glob, topics, file_format)
+        return subscribe(spark, source[len("kafka://"):], topics, starting_offsets, max_per_trigger)
+    return read_broker_export(spark, source, file_glob, topics, file_format, max_per_trigger)
