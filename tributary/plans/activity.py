@@ -19,7 +19,7 @@ from tributary.sources.schemas import ACTIVITY
 from tributary.sources.streams import infer_file_schema, read_file_drop
 from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
-from tributary.streaming.workspace import checkpointed, new_run_folder, run_folders
+from tributary.streaming.workspace import checkpointed, new_run_folder, run_folders, run_table_name
 
 TABLE = "activity_readings"
 USER = "a"
@@ -178,7 +178,7 @@ def latest_activity_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User a's walk and stand readings, via the file-drop stream into a named table."""
     out, ckpt = run_folders(spark, "filter_activity_stream")
-    table = "activity_" + out.rsplit("-", 1)[-1].split("/")[0]
+    table = run_table_name("activity")
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(
         filter_activity_job(spark, src, table, out, ckpt, file_format="parquet", file_glob=glob)

@@ -21,7 +21,7 @@ from tributary.sources.schemas import MEASURES_AS_TEXT
 from tributary.sources.streams import broker_source
 from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
-from tributary.streaming.workspace import run_folders
+from tributary.streaming.workspace import run_folders, run_table_name
 
 MEASURES = "measure_messages"
 MEASURE_TOPIC = "topic"
@@ -274,14 +274,10 @@ def network_posts_table_job(
     return sinks.named_table(rows, table, table_path, checkpoint, trigger=trigger)
 
 
-def _table_name(prefix: str, folder: str) -> str:
-    return prefix + "_" + folder.rstrip("/").rsplit("/", 2)[-2].rsplit("-", 1)[-1]
-
-
 def network_posts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The subscription table of the tagging job over the exported posts."""
     out, ckpt = run_folders(spark, "network_posts_table")
-    table = _table_name("network_posts", out)
+    table = run_table_name("network_posts")
     src, glob = stream_source(spark, tables_dir, POSTS)
     sinks.run_to_end(network_posts_table_job(spark, src, table, out, ckpt, file_glob=glob))
     return spark.table(table)
@@ -304,7 +300,7 @@ def tag_network_posts_job(
 def tag_network_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tagged posts of the three networks, via the tagging stream job."""
     out, ckpt = run_folders(spark, "tag_network_posts")
-    table = _table_name("tagged_posts", out)
+    table = run_table_name("tagged_posts")
     src, glob = stream_source(spark, tables_dir, POSTS)
     sinks.run_to_end(tag_network_posts_job(spark, src, table, out, ckpt, file_glob=glob))
     return spark.table(table)

@@ -45,6 +45,11 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_table_name(prefix: str) -> str:
+    """A catalog table name for one run, unique in the session: ``prefix_<12 hex digits>``."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def run_folders(spark: SparkSession, name: str) -> tuple[str, str]:
     """A fresh output folder and checkpoint folder for one run of stream job ``name``."""
     folder = new_run_folder(spark, name)
