@@ -130,6 +130,18 @@ def test_number_window_state_resumes_after_restart(spark, tmp_path):
     assert _rows(again) == _rows(after)
 
 
+def test_closed_windows_resume_after_restart(spark, tmp_path):
+    # Pane and window state both come back from the checkpoint.
+    after, again = _restart(
+        tmp_path, "text_lines", "text_lines.parquet", _line_job(spark, lines.watermarked_window_counts_job),
+        spark.read.parquet,
+    )
+    whole = lines.watermarked_window_counts(spark, _whole_folder(tmp_path, "text_lines", "text_lines.parquet"))
+    assert after.count() > 0
+    assert _rows(after) == _rows(whole)
+    assert _rows(again) == _rows(after)
+
+
 def test_watermark_drops_late_lines_and_closes_windows(spark, tmp_path):
     # Made-up feed: three on-time mentions, then a line an hour late that the
     # one-minute lateness limit must drop.

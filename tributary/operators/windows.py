@@ -153,6 +153,34 @@ def sliding_sum_stream(
     )
 
 
+def sliding_counts_stream_panes(
+    df: DataFrame,
+    ts: str,
+    keys: Sequence[str],
+    size: int,
+    slide: int,
+    name: str = "n",
+) -> DataFrame:
+    """Streaming rows per sliding window and key, summed from slide-wide panes.
+
+    For ``append`` mode on a watermarked stream. A first stateful aggregate
+    counts rows per pane (a tumbling window of ``slide`` seconds) and emits a
+    pane once the watermark passes its end; a second one sums the panes into
+    the ``size / slide`` windows that hold them. Each row updates one pane
+    instead of every window, and a window is still written once, when the
+    watermark passes its end, as with ``sliding_counts_stream``.
+    """
+    panes = df.groupBy(F.window(F.col(ts), _seconds(slide)).alias("_pane"), *keys).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    pane_time = F.window_time(F.col("_pane"))
+    return (
+        panes.groupBy(F.window(pane_time, _seconds(size), _seconds(slide)).alias("_w"), *keys)
+        .agg(F.sum("_n").cast("bigint").alias(name))
+        .select(F.col("_w.end").alias("window_end"), *keys, name)
+    )
+
+
 def tumbling_counts(df: DataFrame, start: Column, keys: Sequence[str], name: str = "n") -> DataFrame:
     """Rows per tumbling window (given by its ``start`` column) and keys."""
     return df.groupBy(start.alias("window_start"), *keys).agg(F.count(F.lit(1)).alias(name))

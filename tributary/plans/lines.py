@@ -255,11 +255,12 @@ def watermarked_window_counts_job(
 
     A window is written once the watermark (newest event time minus
     ``lateness``) passes its end; lines arriving later than that are dropped
-    and the window's state is evicted, so state stays bounded.
+    and the window's state is evicted, so state stays bounded. Windows are
+    summed from 2-second panes, so each line updates one pane's state.
     """
     rows = _club_tokens(_timed_feed(spark, source, file_format, file_glob, lateness))
     size, slide = CLUB_WINDOW
-    counts = windows.sliding_counts_stream(rows, "ts", ["token"], size, slide, lateness=None)
+    counts = windows.sliding_counts_stream_panes(rows, "ts", ["token"], size, slide)
     return sinks.append_files(counts, output, checkpoint, trigger=trigger)
 
 
