@@ -14,6 +14,8 @@ Two plans compute the same sliding-window result:
   into every window that holds it and keeps window state in the state store.
   A watermark bounds that state: rows later than ``lateness`` behind the
   newest event time are dropped, and older windows are evicted.
+* ``sliding_counts_stream_panes`` (append-mode streams): panes first, then
+  windows, as two chained stateful aggregates, so each row updates one pane.
 """
 
 from __future__ import annotations
