@@ -142,6 +142,25 @@ def test_closed_windows_resume_after_restart(spark, tmp_path):
     assert _rows(again) == _rows(after)
 
 
+def test_pane_windows_equal_per_window_counts_in_append_mode(spark, tmp_path):
+    from tributary.operators import windows
+    from tributary.sources.streams import read_line_feed
+    from tributary.sources.tables import stream_source
+
+    src, glob = stream_source(spark, tables("odd"), "text_lines")
+    plans = {
+        "windows": lambda rows: windows.sliding_counts_stream(rows, "ts", ["token"], 30, 2, lateness=None),
+        "panes": lambda rows: windows.sliding_counts_stream_panes(rows, "ts", ["token"], 30, 2),
+    }
+    results = {}
+    for name, plan in plans.items():
+        feed = read_line_feed(spark, src, file_format="parquet", file_glob=glob).withWatermark("ts", "1 minute")
+        out = str(tmp_path / name)
+        sinks.run_to_end(sinks.append_files(plan(lines._club_tokens(feed)), out, out + "-checkpoint"))
+        results[name] = _rows(spark.read.parquet(out))
+    assert results["panes"] == results["windows"] and results["windows"]
+
+
 def test_watermark_drops_late_lines_and_closes_windows(spark, tmp_path):
     # Made-up feed: three on-time mentions, then a line an hour late that the
     # one-minute lateness limit must drop.

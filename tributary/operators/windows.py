@@ -15,7 +15,7 @@ Two plans compute the same sliding-window result:
   A watermark bounds that state: rows later than ``lateness`` behind the
   newest event time are dropped, and older windows are evicted.
 * ``sliding_counts_stream_panes`` (append-mode streams): panes first, then
-  windows, as two chained stateful aggregates, so each row updates one pane.
+  windows, as two chained stateful aggregates, for keys with many rows per pane.
 """
 
 from __future__ import annotations
@@ -170,7 +170,10 @@ def sliding_counts_stream_panes(
     pane once the watermark passes its end; a second one sums the panes into
     the ``size / slide`` windows that hold them. Each row updates one pane
     instead of every window, and a window is still written once, when the
-    watermark passes its end, as with ``sliding_counts_stream``.
+    watermark passes its end, as with ``sliding_counts_stream``. Streaming
+    aggregation already combines rows per micro-batch before its state, so
+    this pays off only when many rows share a pane and key; for sparse keys
+    the second state store costs more than it saves.
     """
     panes = df.groupBy(F.window(F.col(ts), _seconds(slide)).alias("_pane"), *keys).agg(
         F.count(F.lit(1)).alias("_n")
