@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tributary.plans import activity, broker, lines
+from tributary.sources.tables import stream_source
 from tributary.streaming import sinks
 
 
@@ -145,7 +146,6 @@ def test_closed_windows_resume_after_restart(spark, tmp_path):
 def test_pane_windows_equal_per_window_counts_in_append_mode(spark, tmp_path):
     from tributary.operators import windows
     from tributary.sources.streams import read_line_feed
-    from tributary.sources.tables import stream_source
 
     src, glob = stream_source(spark, tables("odd"), "text_lines")
     plans = {
@@ -342,3 +342,21 @@ def test_stream_queries_read_tables_stored_as_folders(spark, tmp_path, table, qu
         os.path.join(folder_tables, f"{table}.parquet")
     )
     assert _rows(query(spark, folder_tables)) == _rows(query(spark, tables("odd")))
+
+
+def test_publish_job_sends_each_valid_record(spark, tmp_path, monkeypatch):
+    # No broker here: the last step, the Kafka write, is replaced by a parquet append.
+    sent = str(tmp_path / "sent")
+
+    def to_files(rows, bootstrap_servers):
+        assert bootstrap_servers == "broker:9092"
+        rows.select("key", "value", "topic").write.mode("append").parquet(sent)
+
+    monkeypatch.setattr(sinks, "publish_table", to_files)
+    src, glob = stream_source(spark, tables("odd"), "measure_messages")
+    query = broker.publish_measure_messages_job(
+        spark, src, "broker:9092", str(tmp_path / "ckpt"), trigger="available-now", file_glob=glob
+    )
+    sinks.run_to_end(query)
+    expected = broker.publish_measure_messages(spark, tables("odd")).select("key", "value", "topic")
+    assert _rows(spark.read.parquet(sent)) == _rows(expected)
