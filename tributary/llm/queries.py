@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import simhash, toxicity
+from tributary.llm import bpe, chat, line_dedup, mixing, page_text, quality, simhash, token_files, toxicity, vectors
 from tributary.sources.tables import read_table
+from tributary.streaming.workspace import new_run_folder
+
+#: Weights that the sources of a corpus take in turn.
+SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
+
+
+def _tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _held_out(doc_id: str = "doc_id"):
@@ -32,3 +43,59 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint in hexadecimal and the smallest id of its near-duplicate group."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    return line_dedup.without_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document, whether it fails the rules on single texts, and whether it is kept."""
+    return quality.quality_verdicts(read_table(spark, tables_dir, "documents")).drop("source")
+
+
+def word_token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded with the word-end tokenizer and decoded again: number of ids, checksums of ids and text."""
+    file = _tokenizer("word_bpe_49k.json")
+    docs = read_table(spark, tables_dir, "documents")
+    encoded = docs.select("doc_id", bpe.encode(F.col("text"), file, words_alone=True).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", bpe.decode(F.col("ids"), file).alias("decoded"))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def conversation_texts(turns: DataFrame) -> DataFrame:
+    """Checksums of the training texts of conversations stored one turn per row, read back from those texts."""
+    return chat.conversation_checksums(chat.format_turn_rows(turns))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", page_text.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written to token files and read back: start, number and checksum of each document's ids."""
+    path = new_run_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"))
+    return token_files.token_checksums(token_files.read_token_files(spark, path))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, group and verdict of every embedding at a cosine of 0.9."""
+    return vectors.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its source's target in a mix of one and a half times all words, and the words the mix takes of it."""
+    placed, spans = mixing.mix(read_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
+    place = ["source", "doc_start"]
+    taken = spans.groupBy(*(F.col(c).alias(f"taken_{c}") for c in place)).agg(F.sum("n_words").alias("taken"))
+    same = (F.col("size") > 0) & F.col("source").eqNullSafe(F.col("taken_source")) & (F.col("doc_start") == F.col("taken_doc_start"))
+    return placed.join(taken, same, "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
