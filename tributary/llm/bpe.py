@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 
 #: The rolling hash covers this many characters; one white-space position in this many ends a chunk.
 HASHED, SPACING = 8, 128
-#: Characters of text whose ids a worker keeps, for chunks and for words.
-KEPT_CHARS = 16_000_000
+#: Characters of text whose ids a worker keeps: of chunks and of words.
+CHUNK_CHARS, WORD_CHARS = 6_000_000, 3_000_000
 
 # Texts of these characters alone are the same in Unicode's composed form, and
 # their words can be told apart without a table of letters.
@@ -50,13 +50,14 @@ def content_chunks(text: str) -> list[str]:
 
 
 class Memory(dict):
-    """Ids by text, emptied when the texts exceed ``KEPT_CHARS`` characters."""
+    """Ids by text, emptied when the texts exceed ``most`` characters."""
 
-    chars = 0
+    def __init__(self, most: int) -> None:
+        self.most, self.chars = most, 0
 
     def keep(self, text: str, ids: bytes) -> bytes:
         self.chars += len(text)
-        if self.chars > KEPT_CHARS:
+        if self.chars > self.most:
             self.clear()
             self.chars = len(text)
         self[text] = ids
@@ -71,7 +72,7 @@ class ChunkEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer, self.words_alone = tokenizer, words_alone
-        self.chunks, self.words = Memory(), Memory()
+        self.chunks, self.words = Memory(CHUNK_CHARS), Memory(WORD_CHARS)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -112,9 +113,14 @@ class ChunkEncoder:
         return b"".join(done)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+@lru_cache(maxsize=2)
 def _encoder(path: str, words_alone: bool) -> ChunkEncoder:
-    return ChunkEncoder(Tokenizer.from_file(path), words_alone)
+    return ChunkEncoder(_tokenizer(path), words_alone)
 
 
 def encode(text: Column, tokenizer_file: str, words_alone: bool = False) -> Column:
@@ -133,7 +139,7 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = _encoder(tokenizer_file, False).tokenizer
+        tokenizer = _tokenizer(tokenizer_file)
         if tokenizer.decoder is not None:
             for batch in batches:
                 yield pd.Series(tokenizer.decode_batch([np.frombuffer(x, dtype="<u4").tolist() for x in batch], skip_special_tokens=False), dtype=object)

@@ -22,8 +22,9 @@ MIN_WORDS = 5
 
 
 def _normal(line: Column) -> Column:
-    """A line in lower case, with single spaces between its words."""
-    return F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
+    """A line with single spaces between its words."""
+    spaced = line.contains("  ") | line.contains("\t") | line.contains("\r")
+    return F.trim(F.when(spaced, F.regexp_replace(line, r"[ \t\r]+", " ")).otherwise(line))
 
 
 def _n_words(normal: Column) -> Column:
@@ -37,16 +38,15 @@ def _without_word(normal: Column, n: Column, i: Column) -> Column:
 
 
 def _half_keys(normal: Column, n: Column) -> Column:
-    """Hashes of the first and last half of the words.
+    """Hashes of the first and the last half of the words, in turn.
 
-    The half is taken of the line's own length and of a length one less, so
-    that a line also shares a key with one that has a word less or more.
+    The half is taken of the line's own length and, where that differs, of a
+    length one less, so that a line also shares a key with one that has a
+    word less or more. Positions without a key are null.
     """
-    keys = []
-    for words in (F.floor(n / 2), F.floor((n - 1) / 2)):
-        size = words.cast("int")
-        keys += [F.xxhash64(size, F.lit(side), F.call_function("substring_index", normal, F.lit(" "), size * side)) for side in (1, -1)]
-    return F.array_distinct(F.array(*keys))
+    half = lambda size, side: F.xxhash64(size, F.lit(side), F.call_function("substring_index", normal, F.lit(" "), size * side))
+    own, less = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
+    return F.array(half(own, 1), half(own, -1), *(F.when(own != less, half(less, side)) for side in (1, -1)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -56,41 +56,44 @@ def _lines(docs: DataFrame) -> DataFrame:
     return normal.withColumn("n", _n_words(F.col("line"))).where(F.col("n") >= MIN_WORDS).withColumn("line_hash", F.xxhash64("line"))
 
 
+def _candidates(lines: DataFrame) -> DataFrame:
+    """``(line_hash, same_first, same_last)``: lines that share a half of their words with a different line, and which half."""
+    halves = lines.select("line_hash", F.posexplode("halves").alias("at", "half")).where("half IS NOT NULL")
+    shared = halves.groupBy("half").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("half")
+    last = F.col("at") % 2 == 1
+    return halves.join(shared, "half", "left_semi").groupBy("line_hash").agg(F.max(~last).alias("same_first"), F.max(last).alias("same_last"))
+
+
 def _edit_keys(lines: DataFrame) -> DataFrame:
-    """Index rows of every line: ``key``, ``whole``, ``word``.
+    """``(line_hash, key, whole, word)``: every line under its own hash and without each word that may be the edited one.
 
     Lines that differ in word ``i`` only meet under the key that leaves out
     word ``i`` of both. A line with one word more than another meets it under
-    the key of the shorter one, where that is ``whole``.
+    the key of the shorter one, which is there as a ``whole``. Where only the
+    first half is shared, the edited word is in the last one, and the reverse.
     """
     less = lambda i: _without_word(F.col("line"), F.col("n"), i)
-    variants = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), F.col("n") - 1),
-            lambda i: F.array(
-                F.struct(F.xxhash64(i, less(i)).alias("key"), F.lit(True).alias("whole"), i.alias("word")),
-                F.struct(F.xxhash64(F.lit(-1), less(i)).alias("key"), F.lit(False).alias("whole"), i.alias("word")),
-            ),
-        )
+    half = F.floor((F.col("n") - 1) / 2).cast("int")
+    low, high = F.when(F.col("same_last"), 0).otherwise(half), F.col("n") - 1 - F.when(F.col("same_first"), 0).otherwise(half)
+    entry = lambda key, whole, word: F.struct(key.alias("key"), F.lit(whole).alias("whole"), word.alias("word"))
+    variants = F.transform(
+        F.sequence(low, high),
+        lambda i: F.transform(F.array(F.xxhash64(less(i))), lambda h: F.array(entry(F.xxhash64(i, h), True, i), entry(F.xxhash64(F.lit(-1), h), False, i)))[0],
     )
-    itself = F.array(F.struct(F.xxhash64(F.lit(-1), F.col("line")).alias("key"), F.lit(True).alias("whole"), F.lit(-1).alias("word")))
-    return lines.select("line_hash", "place", F.explode(F.concat(itself, variants)).alias("v")).select("line_hash", "place", "v.*")
+    itself = F.array(entry(F.xxhash64(F.lit(-1), F.xxhash64("line")), True, F.lit(-1)))
+    return lines.select("line_hash", F.explode(F.concat(itself, F.flatten(variants))).alias("v")).select("line_hash", "v.*")
 
 
 def _near_earlier(lines: DataFrame) -> DataFrame:
-    """Hashes of those distinct ``lines(line_hash, place, line, n)`` that are one edit from an earlier one."""
-    keys = _edit_keys(lines)
+    """Hashes of those distinct ``lines(line_hash, place, line, n, ...)`` that are one edit from an earlier one."""
+    keys = stored(_edit_keys(lines), "edit-keys")
+    met = keys.groupBy("key").agg(F.count("*").alias("n"), F.max("whole").alias("whole")).where("n > 1 AND whole").select("key")
+    members = stored(keys.join(met, "key", "left_semi").join(lines.select("line_hash", "place"), "line_hash"), "edit-groups")
     member = F.struct("place", "line_hash", "word")
-    firsts = keys.groupBy("key").agg(
-        F.min(F.when(F.col("whole"), member)).alias("first_whole"),
-        F.min(F.when(~F.col("whole"), member)).alias("first_part"),
-        F.min("place").alias("first"),
-        F.max("place").alias("last"),
-    )
-    firsts = firsts.where("first < last AND first_whole IS NOT NULL").select("key", "first_whole", "first_part")
-    # A whole line is compared with the first line that holds one word more; all others with the first whole one.
-    first = F.when((F.col("word") == -1), F.col("first_part")).otherwise(F.col("first_whole"))
-    pairs = keys.join(firsts, "key").select("line_hash", "place", "word", first.alias("first")).where("first.place < place")
+    firsts = members.groupBy("key").agg(F.min(F.when(F.col("whole"), member)).alias("first_whole"), F.min(F.when(~F.col("whole"), member)).alias("first_part"))
+    # A line in its own right is compared with the first that holds one word more; all others with the first whole one.
+    first = F.when(F.col("word") == -1, F.col("first_part")).otherwise(F.col("first_whole"))
+    pairs = members.join(firsts, "key").select("line_hash", "place", "word", first.alias("first")).where("first.place < place")
     pairs = pairs.select("line_hash", "word", F.col("first.line_hash").alias("earlier"), F.col("first.word").alias("earlier_word")).distinct()
     side = lambda name: lines.select(F.col("line_hash").alias(name), F.struct("line", "n").alias(f"{name}_line"))
     rest = lambda line, word: F.when(F.col(word) < 0, F.col(f"{line}.line")).otherwise(_without_word(F.col(f"{line}.line"), F.col(f"{line}.n"), F.col(word)))
@@ -106,22 +109,21 @@ def _near_earlier(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places ``(doc_id, line_no)`` of all lines of ``docs(doc_id, text)`` that repeat an earlier line.
 
-    A line repeats another if both are equal in lower case with single spaces,
-    or one word edit apart. Lines are ordered by ``doc_id`` and line number,
-    from 0; a null ``doc_id`` comes first. Lines of fewer than ``MIN_WORDS``
-    words never count.
+    A line repeats another if both are equal with single spaces, or one word
+    edit apart. Lines are ordered by ``doc_id`` and line number, from 0; a
+    null ``doc_id`` comes first. Lines of fewer than ``MIN_WORDS`` words never
+    count.
     """
-    lines = _lines(docs)
-    found = stored(
-        lines.groupBy("line_hash").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.min(_half_keys(F.col("line"), F.col("n"))).alias("halves")),
-        "lines",
+    texts = _lines(docs)
+    lines = stored(texts.select("place", "line_hash", _half_keys(F.col("line"), F.col("n")).alias("halves")), "lines")
+    candidates = (
+        texts.join(_candidates(lines), "line_hash")
+        .groupBy("line_hash", "same_first", "same_last")
+        .agg(F.min("place").alias("place"), F.first("line").alias("line"), F.first("n").alias("n"))
     )
-    halves = found.select("line_hash", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("half")
-    candidates = halves.join(shared, "half", "left_semi").select("line_hash").distinct()
-    texts = lines.join(candidates, "line_hash", "left_semi").groupBy("line_hash").agg(F.min("place").alias("place"), F.first("line").alias("line"), F.first("n").alias("n"))
-    near = _near_earlier(stored(texts, "candidate-lines"))
-    known = found.join(near.withColumn("near", F.lit(True)), "line_hash", "left").where("copies > 1 OR near")
+    near = _near_earlier(stored(candidates, "candidate-lines")).withColumn("near", F.lit(True))
+    firsts = lines.groupBy("line_hash").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+    known = firsts.join(near, "line_hash", "left").where("copies > 1 OR near")
     known = known.select("line_hash", F.when(F.col("near").isNull(), F.col("place")).alias("kept"))
     return lines.select("line_hash", "place").join(known, "line_hash").where("kept IS NULL OR place != kept").select("place.*")
 
