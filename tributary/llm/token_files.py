@@ -91,10 +91,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, start, n_tokens, ids)`` of token files; ``start`` counts the ids of all documents before."""
     files = spark.read.schema(FILE_SCHEMA).orc(path)
-    # One row per file range, so the running total over them is small.
+    # One row per file range, so the running total over them is small enough to broadcast.
     totals = files.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = F.coalesce(F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return files.join(totals.select("part", before.alias("before")), "part").select(
+    return files.join(F.broadcast(totals.select("part", before.alias("before"))), "part").select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids"
     )
 
