@@ -166,3 +166,18 @@ def test_dwell_runs_until_the_next_bout_starts(spark):
         ("u", "walk"): (1, 1, 6500, 6500),
         ("v", "bike"): (1, 2, 30, 30),
     }
+
+
+def test_classifier_takes_any_number_of_categories(spark):
+    from tributary.operators.learning import label_classifier
+
+    rows = [(float(i % 7), f"model-{i % 40}", "even" if i % 40 % 2 == 0 else "odd") for i in range(400)]
+    model, to_text = label_classifier(spark.createDataFrame(rows, "x double, model string, label string"), "label", ["x"], ["model"])
+    assert to_text.transform(model.transform(spark.createDataFrame([(1.0, "unseen")], "x double, model string"))).count() == 1
+
+
+def test_an_empty_user_name_is_a_user(spark):
+    from tributary.operators.sketches import distinct_estimate
+
+    users = spark.createDataFrame([("w", ""), ("w", "a"), ("w", "a"), ("w", None)], "w string, user string")
+    assert distinct_estimate(users, ["w"], "user", "n").first()["n"] == 2

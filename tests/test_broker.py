@@ -186,6 +186,11 @@ CASES = [
     (b"\xef\xbb\xbf{\"idade\": 30}", (None, None, None), "not_object"),
     (b'{"idade": 3', (None, None, None), "not_object"),
     (b"oops", (None, None, None), "not_object"),
+    (b'{"idade": 30, "altura": 170, "peso": 70}}', (None, None, None), "not_object"),
+    (b'{"idade": 30, "altura": 170, "peso": 70} {"x": 1}', (None, None, None), "not_object"),
+    (b'{"idade": 30, "altura": 170, "peso": 70} x}', (None, None, None), "not_object"),
+    (b'{"idade": 30, "altura": 170, "peso": 94.0}', ("30", "170", "94.0"), "not_integer"),
+    (b'{"idade": 30, "altura": 1E2, "peso": 94.50}', ("30", "1E2", "94.50"), "not_integer"),
     (b"[]", (None, None, None), "not_object"),
     (b"null", (None, None, None), "not_object"),
     (b"{}", (None, None, None), "missing_field"),

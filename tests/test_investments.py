@@ -1,3 +1,4 @@
+import json
 import pytest
 
 from tests.conftest import tables
@@ -162,3 +163,16 @@ def test_json_documents_are_arrays_one_per_partition(spark, tmp_path):
         assert text.startswith("[") and text.rstrip().endswith("]") and text.count("\n") > 1
         total += len(json.loads(text))
     assert total == src.count()
+
+
+def test_report_reads_every_record_of_lines_and_documents(spark, tmp_path):
+    from tributary.cli import parser, start
+
+    rows = [{"ano": "2010", "municipio_ibge": 1, "valor": 1.0}, {"ano": "2011", "municipio_ibge": 2, "valor": 3.0}]
+    (tmp_path / "lines.json").write_text("\n".join(json.dumps(r) for r in rows))
+    (tmp_path / "document.json").write_text(json.dumps(rows, indent=1))
+    reports = []
+    for name, form in (("lines", "json-lines"), ("document", "json")):
+        start(spark, parser().parse_args(["investment-report", str(tmp_path / f"{name}.json"), str(tmp_path / name), "--format", form]))
+        reports.append(spark.read.parquet(str(tmp_path / name)).collect())
+    assert reports[0] == reports[1] and reports[0][0][0] == 2.0

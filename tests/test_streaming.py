@@ -1,9 +1,9 @@
 """Stream jobs survive a stop and restart: no row is lost and none is repeated.
 
-Each job first runs over the earlier half of a table (split by its time
-column, so that no row of the second half is late for the watermark), stops,
-and is started again with the same checkpoint after the second half has
-landed in its input folder. Its output must equal one
+Each job first runs over the later half of a table (split by its time column),
+stops, and is started again with the same checkpoint after the earlier half,
+all of it late, has landed in its input folder. Only the job with a lateness
+limit gets the halves in order. Its output must equal one
 run over the whole table. A third run with no new input must change nothing.
 """
 
@@ -29,9 +29,9 @@ TIME_COLUMN = {
 }
 
 
-def _first_half(table: str, folder: str, glob_name: str):
-    """Write the table's earlier half into ``folder``; return a function landing the rest."""
-    data = pq.read_table(os.path.join(tables("odd"), f"{table}.parquet")).sort_by(TIME_COLUMN[table])
+def _first_half(table: str, folder: str, glob_name: str, late: bool):
+    """Write one half of the table into ``folder``, the later one if the rest is to be ``late``; return a function landing the rest."""
+    data = pq.read_table(os.path.join(tables("odd"), f"{table}.parquet")).sort_by([(TIME_COLUMN[table], "descending" if late else "ascending")])
     cut = data.num_rows // 2
     os.makedirs(folder, exist_ok=True)
     pq.write_table(data.slice(0, cut), os.path.join(folder, f"a-{glob_name}"))
@@ -54,11 +54,11 @@ def _whole_folder(tmp_path, table: str, glob_name: str) -> str:
     return folder
 
 
-def _restart(tmp_path, table, glob_name, start, read):
+def _restart(tmp_path, table, glob_name, start, read, late=True):
     """Run ``start`` on half the input, land the rest, run again twice; return the reads."""
     src = str(tmp_path / "in")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    land_rest = _first_half(table, src, glob_name)
+    land_rest = _first_half(table, src, glob_name, late)
     for query in start(src, out, ckpt):
         sinks.run_to_end(query)
     land_rest()
@@ -135,7 +135,7 @@ def test_closed_windows_resume_after_restart(spark, tmp_path):
     # Pane and window state both come back from the checkpoint.
     after, again = _restart(
         tmp_path, "text_lines", "text_lines.parquet", _line_job(spark, lines.watermarked_window_counts_job),
-        spark.read.parquet,
+        spark.read.parquet, late=False,
     )
     whole = lines.watermarked_window_counts(spark, _whole_folder(tmp_path, "text_lines", "text_lines.parquet"))
     assert after.count() > 0
@@ -143,24 +143,6 @@ def test_closed_windows_resume_after_restart(spark, tmp_path):
     assert _rows(again) == _rows(after)
 
 
-def test_pane_windows_equal_per_window_counts_in_append_mode(spark, tmp_path):
-    from tributary.operators import windows
-    from tributary.sources.streams import read_line_feed
-
-    src, glob = stream_source(spark, tables("odd"), "text_lines")
-    plans = {
-        "windows": lambda rows: windows.sliding_counts_stream(rows, "ts", ["token"], 30, 2, lateness=None),
-        "panes": lambda rows: windows.sliding_counts_stream_panes(rows, "ts", ["token"], 30, 2),
-    }
-    results = {}
-    for name, plan in plans.items():
-        feed = read_line_feed(spark, src, file_format="parquet", file_glob=glob).withWatermark("ts", "1 minute")
-        out = str(tmp_path / name)
-        sinks.run_to_end(sinks.append_files(plan(lines._club_tokens(feed)), out, out + "-checkpoint"))
-        results[name] = _rows(spark.read.parquet(out))
-    assert results["panes"] == results["windows"] and results["windows"]
-
-
 def test_watermark_drops_late_lines_and_closes_windows(spark, tmp_path):
     # Made-up feed: three on-time mentions, then a line an hour late that the
     # one-minute lateness limit must drop.
@@ -216,7 +198,7 @@ def test_dedup_readings_resume_without_repeats(spark, tmp_path):
     def start(src, out, ckpt):
         return [activity.dedup_readings_job(spark, src, out, ckpt, file_format="parquet", file_glob=ACTIVITY_GLOB)]
 
-    after, again = _restart(tmp_path, "activity_readings", "activity_readings.parquet", start, spark.read.parquet)
+    after, again = _restart(tmp_path, "activity_readings", "activity_readings.parquet", start, lambda out: spark.read.parquet(out).drop(sinks.BATCH_COLUMN))
     assert after.count() == after.select("Device", "Index").distinct().count()
     whole = spark.read.parquet(os.path.join(tables("odd"), "activity_readings.parquet"))
     assert _rows(after) == _rows(whole.dropDuplicates(["Device", "Index"]))
@@ -309,11 +291,11 @@ def test_broker_dedup_and_running_counts_resume(spark, tmp_path):
     def start(src, out, ckpt):
         return [
             broker.dedup_records_job(spark, src, f"{out}/dedup", f"{ckpt}/dedup", file_glob=POST_GLOB),
-            *broker.topic_running_counts_job(spark, src, f"{out}/counts", f"{ckpt}/counts", file_glob=POST_GLOB),
+            broker.topic_running_counts_job(spark, src, f"{out}/counts", f"{ckpt}/counts", file_glob=POST_GLOB),
         ]
 
     def read(out):
-        return spark.read.parquet(f"{out}/dedup"), broker.read_topic_running_counts(spark, f"{out}/counts")
+        return spark.read.parquet(f"{out}/dedup").drop(sinks.BATCH_COLUMN), broker.read_topic_running_counts(spark, f"{out}/counts")
 
     (dedup, counts), (dedup_again, counts_again) = _restart(
         tmp_path, "network_posts", "network_posts.parquet", start, read

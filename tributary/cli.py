@@ -54,13 +54,16 @@ def parser() -> argparse.ArgumentParser:
     report = commands.add_parser("investment-report", help="one-row investment report from the records")
     report.add_argument("input")
     report.add_argument("output")
-    report.add_argument("--format", default="json", choices=["json", "parquet"])
+    report.add_argument("--format", default="json", choices=["json", "json-lines", "parquet"], help="json: one document per file; json-lines: one record per line")
     for name, (fn, positionals, takes_format) in JOBS.items():
         sub = commands.add_parser(name, help=(fn.__doc__ or "").strip().splitlines()[0])
         for arg in positionals:
             sub.add_argument(arg)
         sub.add_argument("--trigger", help="available-now, once, or an interval such as '5 seconds'")
         sub.add_argument("--glob", help="keep only input files whose name matches")
+        if not takes_format:
+            sub.add_argument("--starting-offsets", help="where a new subscription begins: earliest, latest, or offsets as JSON")
+            sub.add_argument("--max-per-batch", type=int, help="offsets or files per micro-batch")
         if takes_format:
             sub.add_argument("--format", help="input file format: text, json or parquet")
     return top
@@ -69,7 +72,8 @@ def parser() -> argparse.ArgumentParser:
 def start(spark: SparkSession, args: argparse.Namespace) -> list:
     """Start the chosen job; returns its streaming queries (none for the report)."""
     if args.job == "investment-report":
-        investments.run_investment_report(spark, args.input, args.output, input_format=args.format)
+        input_format = args.format.removesuffix("-lines")
+        investments.run_investment_report(spark, args.input, args.output, input_format, multi_line=args.format == "json")
         return []
     fn, positionals, takes_format = JOBS[args.job]
     options = {}
@@ -79,6 +83,10 @@ def start(spark: SparkSession, args: argparse.Namespace) -> list:
         options["file_glob"] = args.glob
     if takes_format and args.format:
         options["file_format"] = args.format
+    if not takes_format and args.starting_offsets:
+        options["starting_offsets"] = args.starting_offsets
+    if not takes_format and args.max_per_batch:
+        options["max_per_trigger"] = args.max_per_batch
     started = fn(spark, *[getattr(args, a) for a in positionals], **options)
     return started if isinstance(started, list) else [started]
 

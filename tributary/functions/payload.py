@@ -36,15 +36,21 @@ def parse_json_object(text: Column | str) -> Column:
     """The text parsed as a VARIANT when it is one JSON object, else null.
 
     Only JSON white space may surround the object: a byte-order mark,
-    truncated JSON, arrays, scalars and ``null`` all give null.
+    truncated JSON, text after the object, arrays, scalars and ``null`` all
+    give null.
     """
     t = _col(text)
     stripped = _strip_json_whitespace(t)
-    parsed = F.try_parse_json(t)
+    # The parser stops after the first value and ignores what follows. Inside an
+    # array that ends with the text's own hash, nothing can follow unnoticed.
+    mark = F.md5(t)
+    array = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]')))
+    parsed = F.try_variant_get(array, "$[0]", "variant")
     is_object = (
         stripped.startswith("{")
         & stripped.endswith("}")
         & F.schema_of_variant(parsed).startswith("OBJECT")
+        & (F.try_variant_get(array, "$[1]", "string") == mark)
     )
     return F.when(is_object, parsed)
 
@@ -59,11 +65,6 @@ def variant_field_kind(obj: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(obj, path, "variant"))
 
 
-def variant_integer(obj: Column, field: str, sql_type: str = "int") -> Column:
-    """The field as an integer of ``sql_type`` when it is a JSON integer."""
-    return F.try_variant_get(obj, "$." + field, sql_type)
-
-
 def json_payload(*columns: Column | str) -> Column:
     """The columns as one JSON object, UTF-8 encoded bytes, for a message payload.
 
@@ -71,3 +72,10 @@ def json_payload(*columns: Column | str) -> Column:
     value leaves its field out, as Spark's JSON writer does.
     """
     return F.encode(F.to_json(F.struct(*[_col(c) for c in columns])), "UTF-8")
+
+
+def number_as_written(text: Column | str, field: str, value: Column) -> Column:
+    """``value``, the text of a JSON number, as it stands in ``text`` (``94.50`` rather than ``94.5``)."""
+    literal = F.regexp_extract(_col(text), rf'"{field}"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)', 1)
+    same = literal.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(r"[.eE]") & same, literal).otherwise(value)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,28 +52,27 @@ def label_classifier(
     depth: int = 8,
     seed: int = 11,
     bins: int = 32,
+    hashed: int = 32,
 ):
     """Fit a random forest predicting ``label`` from numeric and categorical columns.
 
-    Categorical columns are indexed (unseen values get their own index), and
-    each must have at most ``bins`` values. The fitted pipeline adds
+    Categorical columns are hashed into ``hashed`` indicator features, so they
+    may have any number of values, unseen ones included. The fitted pipeline adds
     ``predicted``, the label as text. Fitting costs one pass over the input
     per tree level for all trees together; on the activity readings accuracy
     levels off by 10 trees of depth 8.
     """
-    indexers = [
-        StringIndexer(inputCol=c, outputCol="_ix_" + c, handleInvalid="keep") for c in categorical
-    ]
+    hashers = [FeatureHasher(inputCols=[c], outputCol="_hash_" + c, numFeatures=hashed) for c in categorical]
     label_ix = StringIndexer(inputCol=label, outputCol="_label")
     assembler = VectorAssembler(
-        inputCols=list(numeric) + ["_ix_" + c for c in categorical], outputCol="_features", handleInvalid="keep"
+        inputCols=list(numeric) + ["_hash_" + c for c in categorical], outputCol="_features", handleInvalid="keep"
     )
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", predictionCol="_predicted",
         numTrees=trees, maxDepth=depth, seed=seed, maxBins=bins,
     )
-    pipeline = Pipeline(stages=[*indexers, label_ix, assembler, forest])
+    pipeline = Pipeline(stages=[*hashers, label_ix, assembler, forest])
     model = pipeline.fit(train)
-    labels = model.stages[len(indexers)].labels
+    labels = model.stages[len(hashers)].labels
     to_text = IndexToString(inputCol="_predicted", outputCol="predicted", labels=labels)
     return model, to_text

@@ -12,9 +12,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tributary.functions.payload import byte_length, json_payload, parse_json_object, utf8_text, variant_field_kind
+from tributary.functions.payload import byte_length, json_payload, number_as_written, parse_json_object, utf8_text, variant_field_kind
 from tributary.functions.seeded import uniform_integer
 
 RECORD_KEY = ("topic", "partition", "offset")
@@ -37,12 +37,13 @@ def decode_json_payload(df: DataFrame, schema: StructType, payload: str = "value
     text = utf8_text(payload)
     empty = F.col(payload).isNull() | (F.octet_length(F.col(payload)) == 0)
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    decoded = (
-        F.when(empty, F.lit(None).cast(schema))
-        .when(parse_json_object(text).isNotNull(), F.from_json(text, schema))
-        .otherwise(nulls)
-    )
-    return df.select(*keep, decoded.alias("value"))
+    parsed = df.select(*keep, empty.alias("_empty"), text.alias("_text"), parse_json_object(text).isNotNull().alias("_ok"), F.from_json(text, schema).alias("_fields"))
+    fields = [
+        (number_as_written("_text", f.name, F.col("_fields")[f.name]) if isinstance(f.dataType, StringType) else F.col("_fields")[f.name]).alias(f.name)
+        for f in schema.fields
+    ]
+    decoded = F.when(F.col("_empty"), F.lit(None).cast(schema)).when(F.col("_ok"), F.struct(*fields)).otherwise(nulls)
+    return parsed.select(*keep, decoded.alias("value"))
 
 
 def _is_integer_kind(kind: Column) -> Column:
@@ -69,7 +70,9 @@ def classify_integer_fields(
     a filter placed straight on it is pushed below the parse, and its
     conditional branches then repeat the parse for every use.
     """
-    parsed = df.withColumn("_obj", parse_json_object(utf8_text(payload)))
+    # The parsed value no longer tells 94.0 from 94, so the written text decides.
+    texts = F.from_json(utf8_text(payload), StructType([StructField(name, StringType()) for name in ranges]))
+    parsed = df.withColumn("_obj", parse_json_object(utf8_text(payload))).withColumn("_texts", texts)
     probes = []
     for name in ranges:
         probes.append(variant_field_kind(F.col("_obj"), name).alias("_kind_" + name))
@@ -80,7 +83,7 @@ def classify_integer_fields(
     for name, (lo, hi) in ranges.items():
         kind, value = F.col("_kind_" + name), F.col("_int_" + name)
         missing = missing | kind.isNull() | (kind == "VOID")
-        not_integer = not_integer | ~_is_integer_kind(kind)
+        not_integer = not_integer | ~_is_integer_kind(kind) | ~F.coalesce(F.col("_texts")[name].rlike(r"^-?[0-9]+$"), F.lit(False))
         out_of_range = out_of_range | value.isNull() | (value < lo) | (value > hi)
     reason = (
         F.when(F.col(payload).isNull() | (F.octet_length(F.col(payload)) == 0), F.lit("empty"))

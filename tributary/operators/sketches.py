@@ -27,7 +27,9 @@ HEAVY_ITEMS_TRACKED = 10_000
 
 def distinct_sketch_estimate(column: str, lg_config_k: int = DISTINCT_LG_K):
     """Aggregate: estimated distinct non-null values of ``column`` (bigint)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_config_k)).cast("bigint")
+    # A sketch skips empty strings, so every value is given a first character.
+    value = F.concat(F.lit("="), F.col(column).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).cast("bigint")
 
 
 def distinct_estimate(

@@ -12,10 +12,9 @@ Two plans compute the same sliding-window result:
   however many rows there are.
 * ``*_stream`` (streams): Spark's ``window()``, which copies each input row
   into every window that holds it and keeps window state in the state store.
-  A watermark bounds that state: rows later than ``lateness`` behind the
-  newest event time are dropped, and older windows are evicted.
-* ``sliding_counts_stream_panes`` (append-mode streams): panes first, then
-  windows, as two chained stateful aggregates, for keys with many rows per pane.
+  Without ``lateness`` every row counts. With it a watermark bounds that state:
+  rows later than that behind the newest event time are dropped, and older
+  windows are evicted.
 """
 
 from __future__ import annotations
@@ -61,54 +60,19 @@ def sliding_sum_panes(
     """Per sliding window (and keys): count of non-null ``value`` and its exact sum.
 
     Returns ``window_end``, keys, ``n`` and ``total`` (same type as ``value``'s
-    sum, so decimals stay exact).
+    sum, so decimals stay exact); a sum too large for it is null.
     """
     panes = (
         df.where(F.col(value).isNotNull())
         .select(pane_index(ts, slide).alias("_pane"), *keys, value)
         .groupBy("_pane", *keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.try_sum(value).alias("_s"))
     )
     spread = panes.select(
         F.explode(pane_window_ends("_pane", size, slide)).alias("window_end"), *keys, "_n", "_s"
     )
     return spread.groupBy("window_end", *keys).agg(
-        F.sum("_n").cast("bigint").alias("n"), F.sum("_s").alias("total")
-    )
-
-
-def sliding_means_panes(
-    df: DataFrame,
-    ts: str,
-    values: Sequence[str],
-    size: int,
-    slide: int,
-    count_name: str = "n",
-    prefix: str = "mean_",
-) -> DataFrame:
-    """Per sliding window: row count and the mean of each of ``values``.
-
-    Means are computed from exact per-pane decimal sums when the values are
-    integers; doubles are summed as doubles.
-    """
-    sums = [F.sum(v).alias("_s_" + v) for v in values]
-    panes = (
-        df.select(pane_index(ts, slide).alias("_pane"), *values)
-        .groupBy("_pane")
-        .agg(F.count(F.lit(1)).alias("_n"), *sums)
-    )
-    spread = panes.select(
-        F.explode(pane_window_ends("_pane", size, slide)).alias("window_end"),
-        "_n",
-        *["_s_" + v for v in values],
-    )
-    totals = spread.groupBy("window_end").agg(
-        F.sum("_n").cast("bigint").alias(count_name), *[F.sum("_s_" + v).alias("_s_" + v) for v in values]
-    )
-    return totals.select(
-        "window_end",
-        count_name,
-        *[(F.col("_s_" + v).cast("double") / F.col(count_name)).alias(prefix + v) for v in values],
+        F.sum("_n").cast("bigint").alias("n"), F.when(F.count("_s") == F.count(F.lit(1)), F.try_sum("_s")).alias("total")
     )
 
 
@@ -123,7 +87,7 @@ def sliding_counts_stream(
     keys: Sequence[str],
     size: int,
     slide: int,
-    lateness: str | None = "10 minutes",
+    lateness: str | None = None,
     name: str = "n",
 ) -> DataFrame:
     """Streaming rows per sliding window and key, labelled by ``window_end``."""
@@ -142,7 +106,7 @@ def sliding_sum_stream(
     value: str,
     size: int,
     slide: int,
-    lateness: str | None = "10 minutes",
+    lateness: str | None = None,
 ) -> DataFrame:
     """Streaming count and exact sum of non-null ``value`` per sliding window."""
     if lateness:
@@ -150,47 +114,11 @@ def sliding_sum_stream(
     return (
         df.where(F.col(value).isNotNull())
         .groupBy(sliding_window(ts, size, slide).alias("_w"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"))
+        .agg(F.count(F.lit(1)).alias("n"), F.try_sum(value).alias("total"))
         .select(F.col("_w.end").alias("window_end"), "n", "total")
     )
 
 
-def sliding_counts_stream_panes(
-    df: DataFrame,
-    ts: str,
-    keys: Sequence[str],
-    size: int,
-    slide: int,
-    name: str = "n",
-) -> DataFrame:
-    """Streaming rows per sliding window and key, summed from slide-wide panes.
-
-    For ``append`` mode on a watermarked stream. A first stateful aggregate
-    counts rows per pane (a tumbling window of ``slide`` seconds) and emits a
-    pane once the watermark passes its end; a second one sums the panes into
-    the ``size / slide`` windows that hold them. Each row updates one pane
-    instead of every window, and a window is still written once, when the
-    watermark passes its end, as with ``sliding_counts_stream``. Streaming
-    aggregation already combines rows per micro-batch before its state, so
-    this pays off only when many rows share a pane and key; for sparse keys
-    the second state store costs more than it saves.
-    """
-    panes = df.groupBy(F.window(F.col(ts), _seconds(slide)).alias("_pane"), *keys).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    pane_time = F.window_time(F.col("_pane"))
-    return (
-        panes.groupBy(F.window(pane_time, _seconds(size), _seconds(slide)).alias("_w"), *keys)
-        .agg(F.sum("_n").cast("bigint").alias(name))
-        .select(F.col("_w.end").alias("window_end"), *keys, name)
-    )
-
-
-def tumbling_counts(df: DataFrame, start: Column, keys: Sequence[str], name: str = "n") -> DataFrame:
-    """Rows per tumbling window (given by its ``start`` column) and keys."""
-    return df.groupBy(start.alias("window_start"), *keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def fill_missing_windows(counts: DataFrame, key: str, slide: int, value: str = "n") -> DataFrame:
     """Add ``value`` = 0 rows for every window end a key skips after it first appears.
 

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tributary.functions.timing import epoch_millis_to_timestamp, tumbling_start_millis
+from tributary.functions.timing import tumbling_start_millis
 from tributary.operators import activity, learning, sketches
 from tributary.sources import json_files
 from tributary.sources.schemas import ACTIVITY
 from tributary.sources.streams import infer_file_schema, read_file_drop
 from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
+from tributary.streaming.deliveries import append_first_deliveries
 from tributary.streaming.workspace import checkpointed, new_run_folder, run_folders, run_table_name
 
 TABLE = "activity_readings"
@@ -26,7 +27,6 @@ USER = "a"
 ACTIVITIES = ("walk", "stand")
 MINUTE = 60
 TEN_SECONDS = 10
-LATENESS = "10 minutes"
 LATEST_ORDER = ("Arrival_Time", "Creation_Time", "Index", "Device")
 HOLD_OUT_EVERY = 5  # readings whose Index is a multiple of this are held out
 
@@ -65,7 +65,7 @@ def dedup_activity_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = run_folders(spark, "dedup_activity_readings")
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(dedup_readings_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop(sinks.BATCH_COLUMN)
 
 
 def activity_counts_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,10 +224,6 @@ def filter_activity_job(
     return sinks.named_table(select_activity(stream, user, activities), table, table_path, checkpoint, trigger=trigger)
 
 
-def _event_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("_arrival", epoch_millis_to_timestamp("Arrival_Time"))
-
-
 def dedup_readings_job(
     spark: SparkSession,
     folder: str,
@@ -236,22 +232,15 @@ def dedup_readings_job(
     trigger: str | None = "available-now",
     file_format: str = "json",
     file_glob: str | None = None,
-    lateness: str = LATENESS,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Stream job: append each reading once, however many times it is uploaded.
+    """Stream job: append each reading once, however many times and how late it is uploaded.
 
-    Copies of a reading are identical, arrival time included, so the stream
-    deduplicates on (Device, Index, arrival time) under a watermark on arrival
-    time: state is dropped once the watermark passes, and readings up to
-    ``lateness`` late are still kept.
+    Readings are told apart by device and index; an upload is compared with
+    all readings that arrived in the same hour.
     """
-    stream = _event_time(read_file_drop(spark, folder, ACTIVITY, file_format, file_glob))
-    distinct = (
-        stream.withWatermark("_arrival", lateness)
-        .dropDuplicates(["Device", "Index", "_arrival"])
-        .drop("_arrival")
-    )
-    return sinks.append_files(distinct, output, checkpoint, trigger=trigger)
+    stream = read_file_drop(spark, folder, ACTIVITY, file_format, file_glob, max_files_per_trigger=files_per_batch)
+    return append_first_deliveries(stream, ["Device", "Index"], F.col("Arrival_Time") / 1000, output, checkpoint, trigger)
 
 
 def latest_activity_job(

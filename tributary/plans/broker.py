@@ -5,7 +5,9 @@ topic ``topic`` (age ``idade``, height ``altura`` and weight ``peso``), and
 social posts on topics ``twitter``, ``facebook``, ``instagram`` and
 ``other``. The ``*_job`` functions take a broker source - ``kafka://host:port``
 for a live subscription or a folder of exported records - and output
-locations; queries over the exported tables run them to the end of the data.
+locations. They pass further options on to ``broker_source``:
+``max_per_trigger`` limits a micro-batch and ``starting_offsets`` says where a
+new subscription begins; queries over the exported tables run them to the end of the data.
 """
 
 from __future__ import annotations
@@ -21,11 +23,13 @@ from tributary.sources.schemas import MEASURES_AS_TEXT
 from tributary.sources.streams import broker_source
 from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
+from tributary.streaming.deliveries import append_first_deliveries, write_first_deliveries
 from tributary.streaming.workspace import run_folders, run_table_name
 
 MEASURES = "measure_messages"
 MEASURE_TOPIC = "topic"
 POSTS = "network_posts"
+POST_TOPICS = ("twitter", "facebook", "instagram", "other")
 
 # Inclusive ranges of a valid body measurement: age in years, height in
 # centimetres, weight in kilograms.
@@ -38,13 +42,17 @@ GENERATOR_SEED = 2024  # seed of the synthetic measurement generator
 
 MEASURE_WINDOW = (30, 10)  # seconds: window size, slide
 TOPIC_WINDOW = (60, 10)
-LATENESS = "15 minutes"
 
 
 def _measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MEASURES)
 
 
+def _subscribed(source: str) -> tuple[str, ...] | None:
+    """The post topics for a live subscription; an export folder is read whole."""
+    return POST_TOPICS if source.startswith("kafka://") else None
+
+
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, POSTS)
 
@@ -58,10 +66,10 @@ def decode_measures(df: DataFrame) -> DataFrame:
 
 def decode_measure_messages_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    trigger: str | None = "available-now", file_glob: str | None = None,
+    trigger: str | None = "available-now", file_glob: str | None = None, **source_options,
 ) -> StreamingQuery:
     """Stream job: subscribe to the measurement topic and append decoded rows to files."""
-    stream = broker_source(spark, source, [MEASURE_TOPIC], file_glob)
+    stream = broker_source(spark, source, [MEASURE_TOPIC], file_glob, **source_options)
     return sinks.append_files(decode_measures(stream), output, checkpoint, trigger=trigger)
 
 
@@ -99,11 +107,6 @@ def typed_measures(df: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_measures(df: DataFrame) -> DataFrame:
-    """Invalid measurement records with the first reason they fail and their payload."""
-    return classify_measures(df).where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
-
-
 def measure_messages_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid measurement records, one per distinct message, via the validation job."""
     out, ckpt = run_folders(spark, "measure_messages_typed")
@@ -122,43 +125,36 @@ def quarantine_measure_messages(spark: SparkSession, tables_dir: str) -> DataFra
 
 def validate_measures_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    trigger: str | None = "available-now", file_glob: str | None = None, lateness: str = LATENESS,
+    trigger: str | None = "available-now", file_glob: str | None = None, **source_options,
 ) -> StreamingQuery:
     """Stream job: valid records to ``output/typed``, invalid ones to ``output/quarantine``.
 
-    Deliveries are deduplicated on (topic, partition, offset) and broker
-    time under a watermark, so state stays bounded; each micro-batch then
+    Repeated deliveries are left out, however late they are. Each micro-batch
     writes both tables into its own ``batch_id=N`` folder, replaced if the batch
     runs again, so a restart neither loses nor repeats records.
     """
-    stream = broker_source(spark, source, [MEASURE_TOPIC], file_glob)
-    distinct = stream.withWatermark("timestamp", lateness).dropDuplicates(
-        [*messages.RECORD_KEY, "timestamp"]
-    )
-    classified = messages.classify_integer_fields(distinct, MEASURE_RANGES)
+    stream = broker_source(spark, source, [MEASURE_TOPIC], file_glob, **source_options)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(new: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        classified = messages.classify_integer_fields(new, MEASURE_RANGES).persist()
         try:
-            batch.where(F.col("reason").isNull()).select(
-                "partition", "offset", "timestamp", "idade", "altura", "peso"
-            ).write.mode("overwrite").parquet(f"{output}/typed/batch_id={batch_id}")
-            batch.where(F.col("reason").isNotNull()).select(
-                "partition", "offset", "reason", "value"
-            ).write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
+            for folder, kept, columns in (
+                ("typed", F.col("reason").isNull(), ["partition", "offset", "timestamp", "idade", "altura", "peso"]),
+                ("quarantine", F.col("reason").isNotNull(), ["partition", "offset", "reason", "value"]),
+            ):
+                classified.where(kept).select(*columns).write.mode("overwrite").parquet(f"{output}/{folder}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
-    writer = classified.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return sinks.with_trigger(writer, trigger).start()
+    return write_first_deliveries(stream, messages.RECORD_KEY, F.unix_seconds("timestamp"), checkpoint, write, trigger)
 
 
 def comma_token_counts_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    trigger: str | None = "available-now", file_glob: str | None = None,
+    trigger: str | None = "available-now", file_glob: str | None = None, **source_options,
 ) -> StreamingQuery:
     """Stream job: running count of the comma-separated pieces of every payload."""
-    stream = broker_source(spark, source, [MEASURE_TOPIC], file_glob)
+    stream = broker_source(spark, source, [MEASURE_TOPIC], file_glob, **source_options)
     counts = text.delimited_piece_counts(stream.select(utf8_text("value").alias("text")), "text", ",")
     return sinks.changelog_table(counts, output, checkpoint, output_mode="update", trigger=trigger)
 
@@ -231,7 +227,7 @@ def generate_measure_messages(spark: SparkSession, tables_dir: str, seed: int =
 
 def publish_measure_messages_job(
     spark: SparkSession, source: str, bootstrap_servers: str, checkpoint: str,
-    trigger: str | None = None, file_glob: str | None = None, lateness: str = LATENESS,
+    trigger: str | None = None, file_glob: str | None = None, **source_options,
 ) -> StreamingQuery:
     """Stream job: re-publish each distinct valid measurement record to the measurement topic.
 
@@ -239,20 +235,17 @@ def publish_measure_messages_job(
     records are written to the topic; a batch that runs again after a
     failure is published again (the topic is at-least-once).
     """
-    stream = broker_source(spark, source, [MEASURE_TOPIC], file_glob)
-    distinct = stream.withWatermark("timestamp", lateness).dropDuplicates([*messages.RECORD_KEY, "timestamp"])
-    classified = messages.classify_integer_fields(distinct, MEASURE_RANGES)
+    stream = broker_source(spark, source, [MEASURE_TOPIC], file_glob, **source_options)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def publish(new: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        classified = messages.classify_integer_fields(new, MEASURE_RANGES).persist()
         try:
-            valid = batch.where(F.col("reason").isNull())
+            valid = classified.where(F.col("reason").isNull())
             sinks.publish_table(messages.broker_rows(valid, MEASURE_TOPIC, list(MEASURE_RANGES)), bootstrap_servers)
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
-    writer = classified.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return sinks.with_trigger(writer, trigger).start()
+    return write_first_deliveries(stream, messages.RECORD_KEY, F.unix_seconds("timestamp"), checkpoint, publish, trigger)
 
 
 # ---------------------------------------------------------------- social posts
@@ -266,10 +259,10 @@ def posts_table_rows(df: DataFrame, session_time_zone: str) -> DataFrame:
 
 def network_posts_table_job(
     spark: SparkSession, source: str, table: str, table_path: str, checkpoint: str,
-    trigger: str | None = "available-now", file_glob: str | None = None,
+    trigger: str | None = "available-now", file_glob: str | None = None, **source_options,
 ) -> StreamingQuery:
     """Stream job: the raw subscription rows in a named table queryable while it runs."""
-    stream = broker_source(spark, source, list(NETWORK_TAGS), file_glob)
+    stream = broker_source(spark, source, list(NETWORK_TAGS), file_glob, **source_options)
     rows = posts_table_rows(stream, spark.conf.get("spark.sql.session.timeZone"))
     return sinks.named_table(rows, table, table_path, checkpoint, trigger=trigger)
 
@@ -290,10 +283,10 @@ def tag_posts(df: DataFrame) -> DataFrame:
 
 def tag_network_posts_job(
     spark: SparkSession, source: str, table: str, table_path: str, checkpoint: str,
-    trigger: str | None = "available-now", file_glob: str | None = None,
+    trigger: str | None = "available-now", file_glob: str | None = None, **source_options,
 ) -> StreamingQuery:
     """Stream job: subscribe to the three networks and keep tagged posts in a named table."""
-    stream = broker_source(spark, source, list(NETWORK_TAGS), file_glob)
+    stream = broker_source(spark, source, list(NETWORK_TAGS), file_glob, **source_options)
     return sinks.named_table(tag_posts(stream), table, table_path, checkpoint, trigger=trigger)
 
 
@@ -308,17 +301,15 @@ def tag_network_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_records_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    trigger: str | None = "available-now", file_glob: str | None = None, lateness: str = LATENESS,
+    trigger: str | None = "available-now", file_glob: str | None = None, **source_options,
 ) -> StreamingQuery:
     """Stream job: append each broker record once, however often it is delivered.
 
-    Deliveries of a record are identical, broker time included, so records
-    are deduplicated on (topic, partition, offset, timestamp) under a
-    watermark on the broker time.
+    Records are told apart by topic, partition and offset; a repeated or late
+    delivery is compared with all records of its hour.
     """
-    stream = broker_source(spark, source, None, file_glob)
-    distinct = stream.withWatermark("timestamp", lateness).dropDuplicates([*messages.RECORD_KEY, "timestamp"])
-    return sinks.append_files(distinct, output, checkpoint, trigger=trigger)
+    stream = broker_source(spark, source, _subscribed(source), file_glob, **source_options)
+    return append_first_deliveries(stream, messages.RECORD_KEY, F.unix_seconds("timestamp"), output, checkpoint, trigger)
 
 
 def dedup_broker_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,65 +317,55 @@ def dedup_broker_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = run_folders(spark, "dedup_broker_records")
     src, glob = stream_source(spark, tables_dir, POSTS)
     sinks.run_to_end(dedup_records_job(spark, src, out, ckpt, file_glob=glob))
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop(sinks.BATCH_COLUMN)
 
 
 def topic_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records and null payloads per topic, 60-second windows every 10 seconds."""
     size, slide = TOPIC_WINDOW
-    distinct = messages.distinct_records(_posts(spark, tables_dir))
+    posts = _posts(spark, tables_dir)
+    distinct = posts.select(*messages.RECORD_KEY, "timestamp", F.col("value").isNull().alias("is_null")).distinct()
     sums = windows.sliding_totals_panes(
         distinct, "timestamp", ["topic"], size, slide,
-        {"n": F.lit(1), "n_null_values": F.when(F.col("value").isNull(), 1).otherwise(0)},
+        {"n": F.lit(1), "n_null_values": F.col("is_null").cast("int")},
     )
     return sums.select("window_end", "topic", F.col("n").cast("bigint"), F.col("n_null_values").cast("bigint"))
 
 
 def topic_running_counts_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    trigger: str | None = "available-now", file_glob: str | None = None, lateness: str = LATENESS,
-) -> list[StreamingQuery]:
-    """Stream jobs: running deliveries per topic, and distinct records and bytes per topic.
-
-    Two queries share the source: one counts every delivery, the other
-    counts records after deduplication (on the record key and broker time,
-    under a watermark). Each writes its updated totals to a changelog under
-    ``output``; ``read_topic_running_counts`` joins them by topic.
+    trigger: str | None = "available-now", file_glob: str | None = None, **source_options,
+) -> StreamingQuery:
+    """Stream job: running deliveries, distinct records and payload bytes per topic.
+
+    Each micro-batch writes what it adds to the totals into its own
+    ``batch_id=N`` folder; ``read_topic_running_counts`` adds them up.
     """
-    deliveries = broker_source(spark, source, None, file_glob).groupBy("topic").agg(
-        F.count(F.lit(1)).alias("n_deliveries")
-    )
-    records = (
-        broker_source(spark, source, None, file_glob)
-        .withWatermark("timestamp", lateness)
-        .dropDuplicates([*messages.RECORD_KEY, "timestamp"])
-        .groupBy("topic")
-        .agg(F.count(F.lit(1)).alias("n_records"), F.sum(messages.payload_bytes()).alias("payload_bytes"))
-    )
-    return [
-        sinks.changelog_table(deliveries, f"{output}/deliveries", f"{checkpoint}/deliveries", "update", trigger=trigger),
-        sinks.changelog_table(records, f"{output}/records", f"{checkpoint}/records", "update", trigger=trigger),
-    ]
+    stream = broker_source(spark, source, _subscribed(source), file_glob, **source_options)
+    slim = stream.select(*messages.RECORD_KEY, "timestamp", messages.payload_bytes().alias("bytes"))
+
+    def write(new: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        deliveries = batch.select("topic", F.lit(1).alias("n_deliveries"), F.lit(0).alias("n_records"), F.lit(0).cast("bigint").alias("payload_bytes"))
+        records = new.select("topic", F.lit(0).alias("n_deliveries"), F.lit(1).alias("n_records"), F.col("bytes").alias("payload_bytes"))
+        _topic_sums(deliveries.unionByName(records)).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    return write_first_deliveries(slim, messages.RECORD_KEY, F.unix_seconds("timestamp"), checkpoint, write, trigger)
+
+
+def _topic_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("topic").agg(*(F.sum(c).cast("bigint").alias(c) for c in ("n_deliveries", "n_records", "payload_bytes")))
 
 
 def read_topic_running_counts(spark: SparkSession, output: str) -> DataFrame:
     """Current per-topic totals of ``topic_running_counts_job``."""
-    deliveries = sinks.read_changelog_latest(spark, f"{output}/deliveries", ["topic"])
-    records = sinks.read_changelog_latest(spark, f"{output}/records", ["topic"])
-    return deliveries.join(records, "topic", "full").select(
-        "topic",
-        F.coalesce("n_deliveries", F.lit(0)).cast("bigint").alias("n_deliveries"),
-        F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
-        F.coalesce("payload_bytes", F.lit(0)).cast("bigint").alias("payload_bytes"),
-    )
+    return _topic_sums(spark.read.parquet(output))
 
 
 def topic_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic: deliveries, distinct records and their payload bytes, via the stream jobs."""
+    """Per topic: deliveries, distinct records and their payload bytes, via the stream job."""
     out, ckpt = run_folders(spark, "topic_running_counts")
     src, glob = stream_source(spark, tables_dir, POSTS)
-    for query in topic_running_counts_job(spark, src, out, ckpt, file_glob=glob):
-        sinks.run_to_end(query)
+    sinks.run_to_end(topic_running_counts_job(spark, src, out, ckpt, file_glob=glob))
     return read_topic_running_counts(spark, out)
 
 

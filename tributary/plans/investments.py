@@ -118,8 +118,9 @@ def clean_investments_job(spark: SparkSession, records: DataFrame, output_path:
     quarantined row keeps its reason. Returns both tables read back, with
     ``ok`` restored from the folder names.
     """
-    usable_records(records).write.mode("error").partitionBy("ok").parquet(output_path)
-    back = spark.read.parquet(output_path)
+    usable = usable_records(records)
+    usable.write.mode("error").partitionBy("ok").parquet(output_path)
+    back = spark.read.schema(usable.schema).parquet(output_path)
     return back.select("year", KEY, AMOUNT, F.col("ok").cast("boolean").alias("ok"), "reason")
 
 

@@ -21,7 +21,7 @@ from tributary.sources import streams as stream_sources
 from tributary.sources.streams import read_line_feed
 from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
-from tributary.streaming.workspace import run_folders
+from tributary.streaming.workspace import checkpointed, run_folders
 
 TABLE = "text_lines"
 
@@ -38,7 +38,6 @@ INFO_KEYWORD = "INFO"
 INFO_WINDOW = (20, 2)
 NUMBER_WINDOW = (15, 3)
 MINUTE = 60
-STREAM_LATENESS = "10 minutes"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +107,7 @@ def club_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def club_window_counts_with_zeros(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Club window counts plus 0 rows for windows a name skips after first appearing."""
-    counts = club_window_counts(spark, tables_dir).checkpoint(eager=True)
+    counts = checkpointed(club_window_counts(spark, tables_dir))
     return windows.fill_missing_windows(counts, "token", CLUB_WINDOW[1])
 
 
@@ -120,7 +119,7 @@ def info_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def info_window_counts_with_zeros(spark: SparkSession, tables_dir: str) -> DataFrame:
     """INFO window counts plus 0 rows for windows a spelling skips after first appearing."""
-    counts = info_window_counts(spark, tables_dir).checkpoint(eager=True)
+    counts = checkpointed(info_window_counts(spark, tables_dir))
     return windows.fill_missing_windows(counts, "token", INFO_WINDOW[1])
 
 
@@ -198,8 +197,10 @@ def _timed_feed(
 ) -> DataFrame:
     """The line feed with its event-time watermark set on every line.
 
-    The watermark sits before any filter, so lines that match nothing still
-    move the feed's clock forward and close windows.
+    Without ``lateness`` every line counts, however late, and the state keeps
+    all windows. With it, windows that far behind the newest line are dropped
+    from the state, and so are lines that come later. The watermark sits before
+    any filter, so lines that match nothing still move the clock forward.
     """
     feed = _feed(spark, source, file_format, file_glob)
     return feed.withWatermark("ts", lateness) if lateness else feed
@@ -213,7 +214,7 @@ def _window_job(rows: DataFrame, keys, size, slide, output, checkpoint, trigger)
 def club_window_counts_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     trigger: str | None = "2 seconds", file_format: str = "text", file_glob: str | None = None,
-    lateness: str | None = STREAM_LATENESS,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Stream job: club-name window counts, updated windows written after each batch."""
     rows = _club_tokens(_timed_feed(spark, source, file_format, file_glob, lateness))
@@ -223,7 +224,7 @@ def club_window_counts_job(
 def info_window_counts_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     trigger: str | None = "2 seconds", file_format: str = "text", file_glob: str | None = None,
-    lateness: str | None = STREAM_LATENESS, keyword: str = INFO_KEYWORD,
+    lateness: str | None = None, keyword: str = INFO_KEYWORD,
 ) -> StreamingQuery:
     """Stream job: keyword window counts per spelling, updated after each batch."""
     rows = _info_tokens(_timed_feed(spark, source, file_format, file_glob, lateness), keyword)
@@ -233,7 +234,7 @@ def info_window_counts_job(
 def number_window_mean_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     trigger: str | None = "3 seconds", file_format: str = "text", file_glob: str | None = None,
-    lateness: str | None = STREAM_LATENESS,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Stream job: windowed count and exact sum of integer tokens, updated after each batch."""
     rows = _number_tokens(_timed_feed(spark, source, file_format, file_glob, lateness))
@@ -306,7 +307,10 @@ def ingest_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watermarked_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Club-name window counts emitted once per closed window, late lines dropped."""
+    """Club-name window counts emitted once per closed window, late lines dropped.
+
+    Windows that the newest line has not closed yet are not part of the result.
+    """
     out, ckpt = run_folders(spark, "watermarked_window_counts")
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(

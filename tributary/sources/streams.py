@@ -7,6 +7,8 @@ Each function returns a streaming ``DataFrame``; transformations from
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -153,7 +155,7 @@ def read_broker_export(
 def broker_source(
     spark: SparkSession,
     source: str,
-    topics: list[str] | None,
+    topics: Sequence[str] | None,
     file_glob: str | None = None,
     file_format: str = "parquet",
     max_per_trigger: int | None = None,
@@ -167,5 +169,5 @@ def broker_source(
     if source.startswith("kafka://"):
         if topics is None:
             raise ValueError("a broker subscription needs its topics")
-        return subscribe(spark, source[len("kafka://"):], topics, starting_offsets, max_per_trigger)
+        return subscribe(spark, source[len("kafka://"):], list(topics), starting_offsets, max_per_trigger)
     return read_broker_export(spark, source, file_glob, topics, file_format, max_per_trigger)

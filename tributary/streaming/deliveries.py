@@ -1,0 +1,70 @@
+"""Streams whose rows may arrive more than once, however late.
+
+A watermark bounds the memory of a stream's deduplication by forgetting old
+keys, and so drops or repeats what arrives after them. Here the keys seen so
+far are files instead, one folder per micro-batch, split by the hour of their
+event time. A batch reads the keys of its own hours only, so late rows are
+compared with what they could repeat and no state has to fit in memory.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tributary.streaming.sinks import BATCH_COLUMN, committed_numbers, with_trigger
+
+HOUR = "event_hour"
+
+
+def write_first_deliveries(
+    df: DataFrame,
+    keys: Sequence[str],
+    event_seconds: Column,
+    checkpoint: str,
+    write: Callable[[DataFrame, DataFrame, int], None],
+    trigger: str | None = "available-now",
+) -> StreamingQuery:
+    """Run ``write(new, batch, batch_id)`` for every micro-batch of ``df``.
+
+    ``new`` has the batch's rows whose ``keys`` no earlier batch had, once
+    each; rows with equal keys must be copies. ``event_seconds`` is the
+    row's event time in seconds. A batch that runs again after a failure is
+    compared with the batches before it only, so it gives the same rows; ``write``
+    should replace what it wrote for the same ``batch_id``. Keys are kept
+    beside the checkpoint, in ``<checkpoint>-keys``.
+    """
+    ledger = f"{checkpoint.rstrip('/')}-keys"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        hours = F.floor(event_seconds / 3600).cast("long")
+        new = batch.dropDuplicates(list(keys))
+        earlier = [f"{ledger}/{BATCH_COLUMN}={n}" for n in committed_numbers(spark, ledger, BATCH_COLUMN) if n < batch_id]
+        if earlier:
+            touched = [r[0] for r in batch.select(hours.alias(HOUR)).distinct().collect()]
+            seen = spark.read.option("basePath", ledger).parquet(*earlier).where(F.col(HOUR).isin(touched))
+            new = new.join(seen.select(*keys), list(keys), "left_anti").select(*batch.columns)
+        new.persist()
+        try:
+            write(new, batch, batch_id)
+            new.select(*keys, hours.alias(HOUR)).write.mode("overwrite").partitionBy(HOUR).parquet(f"{ledger}/{BATCH_COLUMN}={batch_id}")
+        finally:
+            new.unpersist()
+
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(run)
+    return with_trigger(writer, trigger).start()
+
+
+def append_first_deliveries(
+    df: DataFrame, keys: Sequence[str], event_seconds: Column, path: str, checkpoint: str, trigger: str | None = "available-now"
+) -> StreamingQuery:
+    """Append every row once to ``path/batch_id=N``, however often and late it is delivered."""
+
+    def write(new: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        new.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+
+    return write_first_deliveries(df, keys, event_seconds, checkpoint, write, trigger)

@@ -15,17 +15,16 @@ here make the output agree with that log:
   rebuilds the same version.
 * ``named_table`` keeps the rows in a catalog table that can be queried with
   SQL while the stream runs.
-* ``publish_stream`` and ``publish_table`` write broker rows with Spark's
-  Kafka sink (at least once; readers deduplicate on the record identity).
-* ``preview_batches`` and ``preview_table`` show the first rows of every
-  micro-batch.
+* ``publish_table`` writes broker rows with Spark's Kafka sink (at least once;
+  readers deduplicate on the record identity).
+* ``preview_table`` shows and keeps the first rows of every micro-batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -110,29 +109,25 @@ def read_changelog_latest(
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col("_latest." + c).alias(c) for c in values])
 
 
-def read_changelog_batch(spark: SparkSession, path: str, batch_id: int, file_format: str = "parquet") -> DataFrame:
-    """The rows one micro-batch wrote to a changelog table."""
-    return spark.read.format(file_format).load(f"{path}/{BATCH_COLUMN}={batch_id}")
-
-
 def _snapshot_path(path: str, version: int) -> str:
     return f"{path}/version={version}"
 
 
-def _committed_versions(spark: SparkSession, path: str) -> list[int]:
+def committed_numbers(spark: SparkSession, path: str, name: str = "version") -> list[int]:
+    """Numbers N of the complete ``name=N`` folders under ``path``, in order."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
         return []
-    versions = []
+    numbers = []
     for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if name.startswith("version="):
+        folder = status.getPath().getName()
+        if folder.startswith(f"{name}="):
             done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(done):
-                versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+                numbers.append(int(folder.split("=", 1)[1]))
+    return sorted(numbers)
 
 
 def upsert_snapshots(
@@ -155,7 +150,7 @@ def upsert_snapshots(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        older = [v for v in _committed_versions(spark, path) if v < batch_id]
+        older = [v for v in committed_numbers(spark, path) if v < batch_id]
         rows = batch
         if older:
             previous = spark.read.parquet(_snapshot_path(path, older[-1]))
@@ -170,7 +165,7 @@ def upsert_snapshots(
 
 def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed version of a table written by ``upsert_snapshots``."""
-    versions = _committed_versions(spark, path)
+    versions = committed_numbers(spark, path)
     if not versions:
         raise FileNotFoundError(f"no committed version under {path}")
     return spark.read.parquet(_snapshot_path(path, versions[-1]))
@@ -199,25 +194,6 @@ def named_table(
     return with_trigger(writer, trigger).toTable(table)
 
 
-def preview_batches(
-    df: DataFrame,
-    rows: int = 10,
-    output_mode: str = "append",
-    trigger: str | None = None,
-    checkpoint: str | None = None,
-) -> StreamingQuery:
-    """Print the first ``rows`` result rows of every micro-batch to the console."""
-    writer = (
-        df.writeStream.format("console")
-        .outputMode(output_mode)
-        .option("numRows", rows)
-        .option("truncate", False)
-    )
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
-
-
 def preview_table(
     df: DataFrame,
     path: str,
@@ -245,30 +221,6 @@ def preview_table(
 KAFKA_COLUMNS = ("key", "value", "topic")
 
 
-def publish_stream(
-    df: DataFrame,
-    bootstrap_servers: str,
-    checkpoint: str,
-    trigger: str | None = None,
-    query_name: str | None = None,
-) -> StreamingQuery:
-    """Publish a stream of ``key``, ``value``, ``topic`` rows with Spark's Kafka sink.
-
-    The sink delivers at least once: after a failure the last micro-batch may
-    be sent again, so readers deduplicate on their record identity. Needs the
-    ``spark-sql-kafka`` package on the classpath.
-    """
-    writer = (
-        df.select(*KAFKA_COLUMNS)
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("checkpointLocation", checkpoint)
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    return with_trigger(writer, trigger).start()
-
-
 def publish_table(df: DataFrame, bootstrap_servers: str) -> None:
     """Publish a table of ``key``, ``value``, ``topic`` rows once, from all partitions in parallel."""
     df.select(*KAFKA_COLUMNS).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
@@ -281,7 +233,3 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     if error is not None:
         raise error
     return query
-
-
-def key_columns(keys: Sequence[str]) -> list[Column]:
-    return [F.col(k) for k in keys]

@@ -2,12 +2,13 @@
 
 Checkpoints and written tables must live in storage every executor and a
 restarted driver can reach. The cluster names that folder in
-``spark.checkpoint.dir``; jobs read it from the session and never fall back
-to a machine-local temporary folder.
+``spark.checkpoint.dir``; jobs read it from the session. Only where driver and
+executors are one process does an unset folder become a temporary one.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -29,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     raises, because a machine-local fallback would be lost with the machine.
     """
     folder = _configured_folder(spark)
-    if not folder and spark.sparkContext.master.startswith("local"):
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tributary-checkpoints-"))
         folder = _configured_folder(spark)
     if not folder:
