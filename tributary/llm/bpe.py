@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 #: The rolling hash covers this many characters; one white-space position in this many ends a chunk.
 HASHED, SPACING = 8, 128
 #: Characters of text whose ids a worker keeps: of chunks and of words.
-CHUNK_CHARS, WORD_CHARS = 6_000_000, 3_000_000
+CHUNK_CHARS, WORD_CHARS = 4_000_000, 2_000_000
 
 # Texts of these characters alone are the same in Unicode's composed form, and
 # their words can be told apart without a table of letters.
