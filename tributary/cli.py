@@ -34,6 +34,7 @@ JOBS: dict[str, tuple[Callable, tuple[str, ...], bool]] = {
     "info-window-counts": (lines.info_window_counts_job, OUTPUT, True),
     "number-window-mean": (lines.number_window_mean_job, OUTPUT, True),
     "watermarked-window-counts": (lines.watermarked_window_counts_job, OUTPUT, True),
+    "service-error-rates": (lines.service_error_rates_job, OUTPUT, True),
     "filter-activity": (activity.filter_activity_job, TABLE, True),
     "dedup-readings": (activity.dedup_readings_job, OUTPUT, True),
     "latest-activity": (activity.latest_activity_job, OUTPUT, True),

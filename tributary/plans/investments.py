@@ -8,9 +8,10 @@ labels of their own. Amounts are summed exactly in cents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.functions.money import exact_sum_cents
 from tributary.operators import reports, sketches
 from tributary.sources import json_files
 from tributary.sources.schemas import INVESTMENTS
@@ -62,6 +63,25 @@ def municipality_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.group_totals(_records(spark, tables_dir), [YEAR, KEY], AMOUNT, total_name="total_valor")
 
 
+def investment_yearly_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total per municipality and calendar year, with the year before and the change, exact to cents.
+
+    Records without a readable year or a municipality are left out. A year
+    without records or amounts leaves the next one without a change.
+    """
+    usable = usable_records(_records(spark, tables_dir)).where("ok")
+    totals = usable.groupBy(KEY, "year").agg(exact_sum_cents(AMOUNT).alias("total"))
+    before = Window.partitionBy(KEY).orderBy("year").rangeBetween(-1, -1)
+    previous = F.max("total").over(before)
+    return totals.withColumn("previous", previous).select(
+        KEY,
+        "year",
+        F.col("total").cast("double").alias("total_valor"),
+        F.col("previous").cast("double").alias("previous_valor"),
+        (F.col("total") - F.col("previous")).cast("double").alias("change_valor"),
+    )
+
+
 def yearly_investment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year label: record count, total and mean per record."""
     return reports.period_summary(_records(spark, tables_dir), AMOUNT, YEAR)

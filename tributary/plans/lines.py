@@ -247,6 +247,30 @@ def read_number_window_mean(spark: SparkSession, output: str) -> DataFrame:
     return _number_means(sinks.read_changelog_latest(spark, output, ["window_end"]))
 
 
+def service_error_rates_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str,
+    trigger: str | None = "5 seconds", file_format: str = "text", file_glob: str | None = None,
+    lateness: str | None = None,
+) -> StreamingQuery:
+    """Stream job: log lines, errors and warnings per service and five minutes, updated after each batch.
+
+    A log line is a level, a clock time and a service, separated by spaces.
+    """
+    pieces = F.split("value", " ")
+    logs = _timed_feed(spark, source, file_format, file_glob, lateness).select(
+        "ts", F.upper(F.get(pieces, F.lit(0))).alias("level"), F.get(pieces, F.lit(1)).alias("clock"), F.get(pieces, F.lit(2)).alias("service")
+    )
+    logs = logs.where(F.col("clock").rlike(r"\A[0-9]{2}:[0-9]{2}:[0-9]{2}\z") & (F.col("service") != ""))
+    rates = logs.groupBy(F.window("ts", "5 minutes").alias("w"), "service").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("level").contains("ERROR")).alias("n_errors"),
+        F.count_if(F.col("level").contains("WARN")).alias("n_warnings"),
+    )
+    rates = rates.select(F.col("w.start").alias("window_start"), "service", "n_lines", "n_errors", "n_warnings")
+    rates = rates.withColumn("error_share", F.col("n_errors") / F.col("n_lines"))
+    return sinks.changelog_table(rates, output, checkpoint, output_mode="update", trigger=trigger)
+
+
 def watermarked_window_counts_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     trigger: str | None = "2 seconds", file_format: str = "text", file_glob: str | None = None,
@@ -306,6 +330,14 @@ def ingest_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def service_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines, errors, warnings and share of errors per service and five minutes, via the stream job."""
+    out, ckpt = run_folders(spark, "service_error_rates")
+    src, glob = stream_source(spark, tables_dir, TABLE)
+    sinks.run_to_end(service_error_rates_job(spark, src, out, ckpt, trigger="available-now", file_format="parquet", file_glob=glob))
+    return sinks.read_changelog_latest(spark, out, ["window_start", "service"])
+
+
 def watermarked_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Club-name window counts emitted once per closed window, late lines dropped.
 
