@@ -50,8 +50,10 @@ def test_chunks_of_a_shared_passage_are_the_same_in_any_text():
 
 def test_encoded_columns_decode_like_the_tokenizer(documents, tokenizer):
     texts = [MIXED, None, "", "word " * 30_000]
-    ids = documents(list(enumerate(texts))).select("doc_id", bpe.encode(F.col("text"), tokenizer_file("word_bpe_49k.json"), True).alias("ids"))
-    rows = ids.select("doc_id", bpe.decode(F.col("ids"), tokenizer_file("word_bpe_49k.json"))).collect()
+    docs, file = documents(list(enumerate(texts))), tokenizer_file("word_bpe_49k.json")
+    rows = bpe.round_trip(docs, file, True).select("doc_id", "decoded").collect()
+    encoded = docs.select("doc_id", bpe.encode(F.col("text"), file, True)).collect()
+    assert sorted(encoded) == sorted(map(tuple, bpe.round_trip(docs, file, True).select("doc_id", "ids").collect()))
     expected = [tokenizer.decode(tokenizer.encode(t or "", add_special_tokens=False).ids, skip_special_tokens=False) for t in texts]
     assert dict(map(tuple, rows)) == dict(enumerate(expected))
 

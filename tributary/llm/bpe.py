@@ -12,14 +12,14 @@ that the worker handles, so no text has to be shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -134,24 +134,34 @@ def encode(text: Column, tokenizer_file: str, words_alone: bool = False) -> Colu
     return ids(text)
 
 
-def decode(ids: Column, tokenizer_file: str) -> Column:
-    """Text of ids in binary form, special tokens included, for tokenizers without a decoder: tokens with a space between."""
+def _decoder(path: str) -> Callable[[list[bytes]], pa.Array]:
+    """Decodes a list of ids in binary form; a tokenizer without a decoder puts a space between tokens."""
+    tokenizer = _tokenizer(path)
+    if tokenizer.decoder is not None:
+        return lambda some: pa.array(tokenizer.decode_batch([np.frombuffer(x, dtype="<u4").tolist() for x in some], skip_special_tokens=False), pa.string())
+    tokens = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
 
-    @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = _tokenizer(tokenizer_file)
-        if tokenizer.decoder is not None:
-            for batch in batches:
-                yield pd.Series(tokenizer.decode_batch([np.frombuffer(x, dtype="<u4").tolist() for x in batch], skip_special_tokens=False), dtype=object)
-            return
-        tokens = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
+    def joined(some: list[bytes]) -> pa.Array:
+        ends = np.cumsum([0, *(len(x) // 4 for x in some)])
+        found = tokens.take(pa.array(np.frombuffer(b"".join(some), dtype="<u4")))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found), " ")
 
-        def joined(some: pd.Series) -> pd.Series:
-            ends = np.cumsum([0, *(len(x) // 4 for x in some)])
-            found = tokens.take(pa.array(np.frombuffer(b"".join(some), dtype="<u4")))
-            return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found), " ").to_pandas()
+    return joined
 
+
+def round_trip(docs: DataFrame, tokenizer_file: str, words_alone: bool = False, rows: int = 200) -> DataFrame:
+    """``(doc_id, ids, decoded)`` of every row of ``docs(doc_id, text)``: its ids as ``encode`` gives them, and their text.
+
+    Special tokens are decoded too. A null text is an empty one. Results leave
+    a task ``rows`` at a time, so that it holds few texts at once.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoded = _encoder(tokenizer_file, words_alone), _decoder(tokenizer_file)
         for batch in batches:
-            yield pd.concat([joined(batch[at : at + 500]) for at in range(0, max(len(batch), 1), 500)], ignore_index=True)
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                ids = [encoder.encode(t) for t in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), decoded(ids)], names=["doc_id", "ids", "decoded"])
 
-    return text(ids)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary, decoded string")

@@ -57,10 +57,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded with the word-end tokenizer and decoded again: number of ids, checksums of ids and text."""
-    file = _tokenizer("word_bpe_49k.json")
     docs = read_table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", bpe.encode(F.col("text"), file, words_alone=True).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode(F.col("ids"), file).alias("decoded"))
+    decoded = bpe.round_trip(docs, _tokenizer("word_bpe_49k.json"), words_alone=True)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
