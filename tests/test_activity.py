@@ -18,6 +18,8 @@ EXACT = [
     "dedup_activity_readings",
     "activity_counts_by_user",
     "activity_window_counts",
+    "live_activity_window_counts",
+    "acceleration_outliers",
     "accelerometer_window_mean",
     "activity_bouts",
     "activity_transitions",

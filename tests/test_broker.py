@@ -3,15 +3,20 @@ import json
 from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
 import pytest
+import regex
 
 from tests.conftest import tables
 from tests.oracle import assert_same
+from tributary.functions.text import hashtags
 from tributary.operators import messages
+from tributary.operators.learning import kmeans_centres
 from tributary.plans import broker
 from tributary.plans.sql import expected_sql
+from tributary.sources.streams import first_offsets
 
-EXACT = ["dedup_broker_records", "partition_offset_ranges", "topic_running_counts", "topic_window_counts"]
+EXACT = ["dedup_broker_records", "partition_offset_ranges", "topic_running_counts", "topic_window_counts", "replay_posts_from_time"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -255,3 +260,61 @@ def test_uniform_integer_depends_only_on_seed_field_and_id(spark):
     assert all(abs(c / 60_000 - 1 / 6) < 0.01 for c in counts.values())
     same = spark.range(60_000).select("id", uniform_integer(3, "die", F.col("id"), 1, 6).alias("v"))
     assert sorted(map(tuple, draws.collect())) == sorted(map(tuple, same.collect()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_trending_hashtags_match_model(spark, scale):
+    posts = Counter()
+    for topic, _, _, value, micros in _records(scale, "network_posts", distinct=True):
+        if topic in broker.NETWORK_TAGS and value is not None:
+            found = regex.findall(r"#([\p{L}\p{M}\p{Nd}_]+)", bytes(value).decode("utf-8", "replace"))
+            posts.update((micros // 3_600_000_000, topic, tag) for tag in {t.lower() for t in found})
+    ranked = defaultdict(list)
+    for (hour, topic, tag), n in sorted(posts.items(), key=lambda x: (-x[1], x[0][2])):
+        ranked[hour, topic].append((tag, n))
+    expected = {(hour, topic, i + 1, tag, n) for (hour, topic), tags in ranked.items() for i, (tag, n) in enumerate(tags[:10])}
+    rows = broker.trending_hashtags(spark, tables(scale)).selectExpr("unix_seconds(window_start) DIV 3600", "topic", "position", "hashtag", "n_posts")
+    assert {tuple(r) for r in rows.collect()} == expected and expected
+
+
+def test_hashtags_of_odd_texts(spark):
+    # Made-up posts.
+    cases = {"#gol, #GOL #x_1": ["gol", "x_1"], "# gol ## #-a": [], "#a#b": ["a", "b"], "#Ação!": ["ação"], "": [], None: None}
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", hashtags("t")).collect()
+    assert {r[0]: r[1] for r in rows} == cases
+
+
+def test_cluster_centres_are_means_of_their_records(spark):
+    centres = broker.measure_cluster_centres(spark, tables("sf0.001")).collect()
+    records = broker.typed_measures(spark.read.parquet(f"{tables('sf0.001')}/measure_messages.parquet")).select("idade", "altura", "peso").toPandas().to_numpy()
+    widths = np.array([40, 100, 70])
+    middles = np.array([[c.idade, c.altura, c.peso] for c in centres]) / widths
+    nearest = (((records / widths)[:, None] - middles) ** 2).sum(axis=2).argmin(axis=1)
+    assert len(centres) == 4 and sum(c.n_records for c in centres) == len(records)
+    for i, middle in enumerate(middles):
+        assert np.linalg.norm((records / widths)[nearest == i].mean(axis=0) - middle) < 0.02
+    assert centres == broker.measure_cluster_centres(spark, tables("sf0.001")).collect()
+
+
+def test_few_distinct_points_are_their_own_centres(spark):
+    points = spark.createDataFrame([(1, 10, 3), (2, 20, 5)], "a int, b int, n long")
+    found = kmeans_centres(points, {"a": 1, "b": 10}, "n", k=4).orderBy("a").collect()
+    assert [tuple(r) for r in found] == [(0, 1.0, 10.0, 3), (1, 2.0, 20.0, 5)]
+    assert kmeans_centres(points.limit(0), {"a": 1, "b": 10}, "n", k=4).count() == 0
+
+
+@pytest.mark.parametrize(
+    "start, expected",
+    [
+        ("earliest", {0: 0, 1: 0}),
+        ("latest", {0: 8, 1: 3}),
+        ("2024-05-06T10:00:00Z", {0: 6, 1: 3}),
+        ('{"t": {"0": 7}}', {0: 7, 1: 0}),
+        ('{"t": {"0": -1, "1": -2}}', {0: 8, 1: 0}),
+    ],
+)
+def test_first_offsets(spark, start, expected):
+    at = lambda hour: dt.datetime(2024, 5, 6, hour, tzinfo=dt.timezone.utc)
+    rows = [("t", 0, 5, at(9)), ("t", 0, 6, at(10)), ("t", 0, 7, at(9)), ("t", 1, 1, at(8)), ("t", 1, 2, at(9))]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp")
+    assert {r.partition: r.first_offset for r in first_offsets(records, start).collect()} == expected

@@ -306,6 +306,43 @@ def test_broker_dedup_and_running_counts_resume(spark, tmp_path):
     assert _rows(dedup_again) == _rows(dedup) and _rows(counts_again) == _rows(counts)
 
 
+def test_live_counts_resume_within_the_lateness_limit(spark, tmp_path):
+    def start(lateness):
+        return lambda src, out, ckpt: [activity.live_activity_counts_job(
+            spark, src, out, ckpt, file_format="parquet", file_glob=ACTIVITY_GLOB, lateness=lateness
+        )]
+
+    def read(out):
+        return activity.read_live_activity_counts(spark, out)
+
+    after, again = _restart(tmp_path / "all", "activity_readings", "activity_readings.parquet", start("3 hours"), read)
+    whole = activity.activity_window_counts(spark, tables("odd"))
+    assert _rows(after) == _rows(whole) and _rows(again) == _rows(after)
+    assert _rows(spark.table("global_temp.live_activity_counts")) == _rows(after)
+    few, _ = _restart(tmp_path / "few", "activity_readings", "activity_readings.parquet", start("1 minute"), read)
+    assert 0 < few.agg(F.sum("n_readings")).first()[0] < whole.agg(F.sum("n_readings")).first()[0]
+
+
+def test_trending_hashtags_resume(spark, tmp_path):
+    def start(src, out, ckpt):
+        return [broker.trending_hashtags_job(spark, src, out, ckpt, file_glob=POST_GLOB)]
+
+    after, again = _restart(tmp_path, "network_posts", "network_posts.parquet", start, lambda out: broker.read_trending_hashtags(spark, out))
+    assert _rows(after) == _rows(broker.trending_hashtags(spark, tables("odd")))
+    assert _rows(again) == _rows(after)
+    assert _rows(spark.table("global_temp.trending_hashtags")) == _rows(after)
+
+
+def test_replay_goes_on_where_it_stopped(spark, tmp_path):
+    def start(src, out, ckpt):
+        return [broker.replay_posts_job(spark, src, out, ckpt, file_glob=POST_GLOB, starting_offsets="earliest")]
+
+    after, again = _restart(tmp_path, "network_posts", "network_posts.parquet", start, spark.read.parquet)
+    whole = spark.read.parquet(os.path.join(tables("odd"), "network_posts.parquet")).where(F.col("topic").isin(list(broker.NETWORK_TAGS)))
+    assert _rows(after) == _rows(whole)
+    assert _rows(again) == _rows(after)
+
+
 @pytest.mark.parametrize(
     "table, query",
     [

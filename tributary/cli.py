@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,7 @@ JOBS: dict[str, tuple[Callable, tuple[str, ...], bool]] = {
     "filter-activity": (activity.filter_activity_job, TABLE, True),
     "dedup-readings": (activity.dedup_readings_job, OUTPUT, True),
     "latest-activity": (activity.latest_activity_job, OUTPUT, True),
+    "live-activity-counts": (activity.live_activity_counts_job, OUTPUT, True),
     "decode-measures": (broker.decode_measure_messages_job, OUTPUT, False),
     "validate-measures": (broker.validate_measures_job, OUTPUT, False),
     "comma-token-counts": (broker.comma_token_counts_job, OUTPUT, False),
@@ -46,8 +48,21 @@ JOBS: dict[str, tuple[Callable, tuple[str, ...], bool]] = {
     "tag-network-posts": (broker.tag_network_posts_job, TABLE, False),
     "dedup-records": (broker.dedup_records_job, OUTPUT, False),
     "topic-running-counts": (broker.topic_running_counts_job, OUTPUT, False),
+    "trending-hashtags": (broker.trending_hashtags_job, OUTPUT, False),
+    "replay-posts": (broker.replay_posts_job, OUTPUT, False),
 }
 
+# Options of the jobs that have a parameter of that name.
+OPTIONS = {
+    "lateness": {"help": "how late a row may be and still count, such as '3 hours'"},
+    "files_per_batch": {"type": int, "help": "new files per micro-batch"},
+    "topics": {"type": lambda names: names.split(","), "help": "topics to read, separated by commas"},
+}
+
+
+def _own_options(job: Callable) -> list[str]:
+    return [name for name in OPTIONS if name in signature(job).parameters]
+
 
 def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="tributary", description="Start one report or stream job.")
@@ -63,10 +78,12 @@ def parser() -> argparse.ArgumentParser:
         sub.add_argument("--trigger", help="available-now, once, or an interval such as '5 seconds'")
         sub.add_argument("--glob", help="keep only input files whose name matches")
         if not takes_format:
-            sub.add_argument("--starting-offsets", help="where a new subscription begins: earliest, latest, or offsets as JSON")
+            sub.add_argument("--starting-offsets", help="where a new subscription begins: earliest, latest, an ISO time, or offsets as JSON")
             sub.add_argument("--max-per-batch", type=int, help="offsets or files per micro-batch")
         if takes_format:
             sub.add_argument("--format", help="input file format: text, json or parquet")
+        for option in _own_options(fn):
+            sub.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
     return top
 
 
@@ -77,7 +94,7 @@ def start(spark: SparkSession, args: argparse.Namespace) -> list:
         investments.run_investment_report(spark, args.input, args.output, input_format, multi_line=args.format == "json")
         return []
     fn, positionals, takes_format = JOBS[args.job]
-    options = {}
+    options = {name: value for name in _own_options(fn) if (value := getattr(args, name)) is not None}
     if args.trigger:
         options["trigger"] = args.trigger
     if args.glob:

@@ -117,3 +117,9 @@ def in_vocabulary_ignoring_case(token: Column | str, vocabulary) -> Column:
     """True when the lower-cased token is one of ``vocabulary`` (lower-cased)."""
     words = sorted({w.lower() for w in vocabulary})
     return F.lower(_col(token)).isin(words)
+
+
+def hashtags(text: Column | str) -> Column:
+    """Distinct hashtags of a text in lower case, without their ``#``: letters, marks, digits and underscores after it."""
+    found = F.regexp_extract_all(_col(text), F.lit(r"#([\p{L}\p{M}\p{Nd}_]+)"), F.lit(1))
+    return F.array_distinct(F.transform(found, F.lower))

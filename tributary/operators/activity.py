@@ -249,3 +249,19 @@ def unset_clock(arrival_ms: str = "Arrival_Time", creation_ns: str = "Creation_T
 def magnitude(x: str = "x", y: str = "y", z: str = "z") -> Column:
     """Length of the acceleration vector, which does not depend on how the phone is held."""
     return F.sqrt(F.col(x) * F.col(x) + F.col(y) * F.col(y) + F.col(z) * F.col(z))
+
+
+def acceleration_outliers(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Readings whose acceleration is over ``deviations`` standard deviations from the mean of their label and phone model.
+
+    ``readings`` are distinct. Those without a label, a model or three finite
+    axes are left out. Means and population standard deviations cover the
+    outliers too; groups without any deviation have none. The statistics are
+    one row per label and model, joined back to the readings.
+    """
+    finite = [F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")) for c in ("x", "y", "z")]
+    usable = readings.where(F.col("gt").isNotNull() & F.col("Model").isNotNull() & finite[0] & finite[1] & finite[2])
+    sized = usable.select("Device", "Index", "User", "gt", "Model", magnitude().alias("magnitude"))
+    usual = sized.groupBy("gt", "Model").agg(F.avg("magnitude").alias("_mean"), F.stddev_pop("magnitude").alias("_deviation"))
+    scored = sized.join(usual.where("_deviation > 0"), ["gt", "Model"]).withColumn("score", (F.col("magnitude") - F.col("_mean")) / F.col("_deviation"))
+    return scored.where(F.abs("score") > deviations).select("Device", "Index", "User", "gt", "Model", "magnitude", "score")

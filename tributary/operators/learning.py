@@ -19,7 +19,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.streaming.workspace import checkpointed
@@ -43,6 +43,31 @@ def kmeans_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int =
     return clustered.drop("_raw", "_features").withColumn("cluster", F.col("cluster").cast("int"))
 
 
+def kmeans_centres(points: DataFrame, scales: dict[str, float], weight: str, k: int, seed: int = 7, starts: int = 3) -> DataFrame:
+    """``(cluster, <features>, <weight>)``: k-means centres of distinct weighted ``points``, with the weight nearest to each.
+
+    ``scales`` maps every feature to the width that counts as distance 1;
+    centres are in the features' own units. The best of ``starts`` runs is
+    taken. ``points`` must be few enough for one task, such as the distinct
+    values of a bounded grid: in one sorted partition all sums have a fixed
+    order, so equal points always give equal centres. Up to ``k`` points are
+    their own centres.
+    """
+    features = list(scales)
+    scaled = points.select(*((F.col(f) / F.lit(float(w))).alias(f) for f, w in scales.items()), F.col(weight).cast("double").alias(weight))
+    vectors = VectorAssembler(inputCols=features, outputCol="_features").transform(scaled.coalesce(1).sortWithinPartitions(*features))
+    base = checkpointed(vectors)
+    columns = [*(F.col(f).cast("double").alias(f) for f in features), F.col(weight).cast("bigint").alias(weight)]
+    if base.count() <= k:
+        return points.select((F.row_number().over(Window.orderBy(*features)) - 1).alias("cluster"), *columns)
+    fit = lambda n: KMeans(featuresCol="_features", predictionCol="cluster", weightCol=weight, k=k, seed=seed + n, maxIter=200, tol=1e-3).fit(base)
+    best = min((fit(n) for n in range(starts)), key=lambda model: model.summary.trainingCost)
+    centres = [(i, *(float(x) * w for x, w in zip(centre, scales.values()))) for i, centre in enumerate(best.clusterCenters())]
+    found = points.sparkSession.createDataFrame(centres, ", ".join(["cluster int", *(f"{f} double" for f in features)]))
+    nearest = best.transform(base).groupBy("cluster").agg(F.sum(weight).cast("bigint").alias(weight))
+    return found.join(nearest, "cluster")
+
+
 def label_classifier(
     train: DataFrame,
     label: str,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tributary.functions.timing import tumbling_start_millis
+from tributary.functions.timing import tumbling_start, tumbling_start_millis
 from tributary.operators import activity, learning, sketches
 from tributary.sources import json_files
 from tributary.sources.schemas import ACTIVITY
@@ -134,6 +134,12 @@ def activity_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.dwell_times(activity.activity_bouts(_distinct(spark, tables_dir, BOUT_COLUMNS)))
 
 
+def acceleration_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose acceleration is far from what is usual for their activity and phone model."""
+    columns = ("Device", "Index", "User", "gt", "Model", "x", "y", "z")
+    return activity.acceleration_outliers(_distinct(spark, tables_dir, columns))
+
+
 def activity_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of switches between consecutive activity bouts, and users making them."""
     return activity.activity_transitions(_distinct(spark, tables_dir, BOUT_COLUMNS))
@@ -175,6 +181,14 @@ def latest_activity_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_latest_snapshot(spark, out).select("User", "Device", "gt", "Arrival_Time")
 
 
+def live_activity_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct readings per activity label and minute, kept by the monitoring stream job."""
+    out, ckpt = run_folders(spark, "live_activity_window_counts")
+    src, glob = stream_source(spark, tables_dir, TABLE)
+    sinks.run_to_end(live_activity_counts_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
+    return read_live_activity_counts(spark, out)
+
+
 def filter_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User a's walk and stand readings, via the file-drop stream into a named table."""
     out, ckpt = run_folders(spark, "filter_activity_stream")
@@ -266,3 +280,45 @@ def latest_activity_job(
         )
 
     return sinks.upsert_snapshots(candidates, output, checkpoint, merge, trigger=trigger)
+
+
+def live_activity_counts_job(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    checkpoint: str,
+    trigger: str | None = "available-now",
+    file_format: str = "json",
+    file_glob: str | None = None,
+    lateness: str = "3 hours",
+    files_per_batch: int | None = 100,
+    view: str = "live_activity_counts",
+) -> StreamingQuery:
+    """Stream job: keep the number of distinct readings per activity label and minute up to date.
+
+    Readings that arrive more than ``lateness`` behind the newest one of the
+    batches before are dropped, which bounds the keys held to tell repeated
+    uploads. Each micro-batch writes what it adds to the counts into its own
+    ``batch_id=N`` folder, replaced if the batch runs again, and prints the
+    newest windows. While the job runs, the session's queries find the counts
+    in ``global_temp.<view>``; ``read_live_activity_counts`` reads them anywhere.
+    """
+    stream = read_file_drop(spark, folder, ACTIVITY, file_format, file_glob, max_files_per_trigger=files_per_batch)
+    arrived = stream.select("Device", "Index", "gt", F.timestamp_millis("Arrival_Time").alias("arrived"))
+    # The watermark also drops what is late by exactly its delay, hence one more millisecond.
+    new = arrived.withWatermark("arrived", f"{lateness} 1 millisecond").dropDuplicates(["Device", "Index", "arrived"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy(tumbling_start("arrived", MINUTE).alias("window_start"), "gt").agg(F.count(F.lit(1)).alias("n_readings"))
+        added.write.mode("overwrite").parquet(f"{output}/{sinks.BATCH_COLUMN}={batch_id}")
+        counts = read_live_activity_counts(batch.sparkSession, output)
+        counts.createOrReplaceGlobalTempView(view)
+        counts.orderBy(F.desc("window_start"), "gt").show(10, truncate=False)
+
+    writer = new.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return sinks.with_trigger(writer, trigger).start()
+
+
+def read_live_activity_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Current counts of ``live_activity_counts_job``."""
+    return spark.read.parquet(output).groupBy("window_start", "gt").agg(F.sum("n_readings").alias("n_readings"))

@@ -12,15 +12,18 @@ new subscription begins; queries over the exported tables run them to the end of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.functions.payload import utf8_text
-from tributary.functions.timing import utc_text
+from tributary.functions.text import hashtags
+from tributary.functions.timing import tumbling_start, utc_text
 from tributary.operators import messages, text, windows
-from tributary.sources.schemas import MEASURES_AS_TEXT
-from tributary.sources.streams import broker_source
+from tributary.sources.schemas import BROKER_RECORD, MEASURES_AS_TEXT
+from tributary.sources.streams import broker_source, replay_broker_export
 from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
 from tributary.streaming.deliveries import append_first_deliveries, write_first_deliveries
@@ -42,6 +45,7 @@ GENERATOR_SEED = 2024  # seed of the synthetic measurement generator
 
 MEASURE_WINDOW = (30, 10)  # seconds: window size, slide
 TOPIC_WINDOW = (60, 10)
+HOUR = 3600
 
 
 def _measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,6 +204,18 @@ def measure_kmeans(spark: SparkSession, tables_dir: str, k: int = 4, seed: int =
     )
 
 
+def measure_cluster_centres(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
+    """Centres of k clusters of the valid measurement records, in their own units, with their record counts.
+
+    A measure's valid range has length 1. Records are counted per distinct
+    measurement first; the valid ranges allow fewer than 300,000 of those.
+    """
+    from tributary.operators.learning import kmeans_centres
+
+    points = typed_measures(_measures(spark, tables_dir)).groupBy(*MEASURE_RANGES).agg(F.count(F.lit(1)).alias("n_records"))
+    return kmeans_centres(points, {name: high - low for name, (low, high) in MEASURE_RANGES.items()}, "n_records", k, seed)
+
+
 def publish_measure_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid measurement records encoded back into messages for the measurement topic.
 
@@ -375,6 +391,69 @@ def post_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.payload_words(distinct).groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def trending_hashtags_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str,
+    trigger: str | None = "available-now", file_glob: str | None = None, view: str = "trending_hashtags", **source_options,
+) -> StreamingQuery:
+    """Stream job: keep the most used hashtags of each social network and hour.
+
+    Each micro-batch adds the hashtags of its new posts, late ones included,
+    in its own ``batch_id=N`` folder. While the job runs, the session's queries
+    find the ranking in ``global_temp.<view>``; ``read_trending_hashtags``
+    reads it anywhere.
+    """
+    stream = broker_source(spark, source, list(NETWORK_TAGS), file_glob, **source_options)
+
+    def write(new: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        tags = new.select(tumbling_start("timestamp", HOUR).alias("window_start"), "topic", F.explode(hashtags(utf8_text("value"))).alias("hashtag"))
+        counts = tags.groupBy("window_start", "topic", "hashtag").agg(F.count(F.lit(1)).alias("n_posts"))
+        counts.write.mode("overwrite").parquet(f"{output}/{sinks.BATCH_COLUMN}={batch_id}")
+        read_trending_hashtags(batch.sparkSession, output).createOrReplaceGlobalTempView(view)
+
+    return write_first_deliveries(stream, messages.RECORD_KEY, F.unix_seconds("timestamp"), checkpoint, write, trigger)
+
+
+def read_trending_hashtags(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
+    """The ``k`` hashtags in most posts per hour and topic, from the output of ``trending_hashtags_job``."""
+    totals = spark.read.parquet(output).groupBy("window_start", "topic", "hashtag").agg(F.sum("n_posts").alias("n_posts"))
+    ranked = totals.withColumn("position", F.row_number().over(Window.partitionBy("window_start", "topic").orderBy(F.desc("n_posts"), "hashtag")))
+    return ranked.where(F.col("position") <= k).select("window_start", "topic", "position", "hashtag", "n_posts")
+
+
+def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most used hashtags of each social network in every hour, via the stream job."""
+    out, ckpt = run_folders(spark, "trending_hashtags")
+    src, glob = stream_source(spark, tables_dir, POSTS)
+    sinks.run_to_end(trending_hashtags_job(spark, src, out, ckpt, file_glob=glob))
+    return read_trending_hashtags(spark, out)
+
+
+def replay_posts_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str,
+    trigger: str | None = "available-now", file_glob: str | None = None,
+    topics: Sequence[str] = tuple(NETWORK_TAGS), starting_offsets: str = "latest", max_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Stream job: append the records of ``topics`` from a chosen starting point on, every delivery of them.
+
+    ``starting_offsets`` is ``latest``, ``earliest``, a time such as
+    ``2024-05-06T10:00:00Z``, or offsets as JSON, ``{"topic": {"0": 23}}``. It
+    counts at the first start only: a restart goes on where the job stopped.
+    """
+    if source.startswith("kafka://"):
+        stream = broker_source(spark, source, topics, max_per_trigger=max_per_trigger, starting_offsets=starting_offsets)
+    else:
+        stream = replay_broker_export(spark, source, topics, starting_offsets, f"{checkpoint.rstrip('/')}-start", file_glob, max_per_trigger)
+    return sinks.append_files(stream, output, checkpoint, trigger=trigger)
+
+
+def replay_posts_from_time(spark: SparkSession, tables_dir: str, start: str = "2024-05-06T10:00:00Z") -> DataFrame:
+    """Social posts of three networks read again from a point in time on, via the stream job."""
+    out, ckpt = run_folders(spark, "replay_posts_from_time")
+    src, glob = stream_source(spark, tables_dir, POSTS)
+    sinks.run_to_end(replay_posts_job(spark, src, out, ckpt, file_glob=glob, starting_offsets=start))
+    return spark.read.schema(BROKER_RECORD).parquet(out)
+
+
 def partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset ranges, distinct records, deliveries and gaps per topic partition of both feeds."""
     cols = ["topic", "partition", "offset"]

@@ -7,13 +7,16 @@ Each function returns a streaming ``DataFrame``; transformations from
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tributary.sources.schemas import BROKER_RECORD, LINES
+from tributary.sources.tables import committed
 
 
 def parse_socket_address(source: str) -> tuple[str, int] | None:
@@ -108,6 +111,14 @@ def infer_file_schema(
     return reader.load(folder).schema
 
 
+def _start_time(starting_offsets: str) -> datetime | None:
+    """The point in time that ``starting_offsets`` names, in UTC unless it says otherwise; None for other forms."""
+    if starting_offsets in ("earliest", "latest") or starting_offsets.lstrip().startswith("{"):
+        return None
+    time = datetime.fromisoformat(starting_offsets)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def subscribe(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -117,17 +128,22 @@ def subscribe(
 ) -> DataFrame:
     """Subscribe to broker topics through Spark's Kafka source.
 
-    Only the listed topics are read, so unwanted topics cost nothing. Rows
+    ``starting_offsets`` is ``earliest``, ``latest``, an ISO time or offsets as
+    JSON. Only the listed topics are read, so unwanted topics cost nothing. Rows
     have the broker record shape of ``BROKER_RECORD`` (plus headers when
     asked). Needs the ``spark-sql-kafka`` package on the classpath.
     """
     names = topics if isinstance(topics, str) else ",".join(topics)
+    time = _start_time(starting_offsets)
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", names)
-        .option("startingOffsets", starting_offsets)
     )
+    if time is None:
+        reader = reader.option("startingOffsets", starting_offsets)
+    else:
+        reader = reader.option("startingTimestamp", int(time.timestamp() * 1000)).option("startingOffsetsByTimestampStrategy", "latest")
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load()
@@ -152,6 +168,56 @@ def read_broker_export(
     return df
 
 
+def first_offsets(records: DataFrame, starting_offsets: str) -> DataFrame:
+    """``(topic, partition, first_offset)``: where reading starts in each partition of ``records``, as a broker decides it.
+
+    For a time that is the smallest offset with a timestamp at or after it.
+    Partitions without such a record start after their last one, as all do for
+    ``latest``. In JSON offsets, -1 stands for latest and -2 for earliest; partitions
+    that they leave out start at the earliest.
+    """
+    end = F.max("offset") + 1
+    time = _start_time(starting_offsets)
+    if time is not None:
+        reached = F.col("timestamp") >= F.timestamp_micros(F.lit(int(time.timestamp() * 1_000_000)))
+        start = F.coalesce(F.min(F.when(reached, F.col("offset"))), end)
+    elif starting_offsets == "latest":
+        start = end
+    elif starting_offsets == "earliest":
+        start = F.lit(0).cast("bigint")
+    else:
+        start = F.lit(-2).cast("bigint")
+        for topic, partitions in json.loads(starting_offsets).items():
+            for partition, offset in partitions.items():
+                start = F.when((F.col("topic") == topic) & (F.col("partition") == int(partition)), F.lit(int(offset)).cast("bigint")).otherwise(start)
+        start = F.when(start == -1, end).when(start == -2, 0).otherwise(start)
+    return records.groupBy("topic", "partition").agg(start.alias("first_offset"))
+
+
+def replay_broker_export(
+    spark: SparkSession,
+    folder: str,
+    topics: Sequence[str],
+    starting_offsets: str,
+    start_path: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream exported records of ``topics`` from a starting point on.
+
+    The first offsets are taken from the files present at the first start and
+    kept at ``start_path``, so that a restart uses the same ones. Partitions
+    that appear later are read whole.
+    """
+    if not committed(spark, start_path):
+        reader = spark.read.schema(BROKER_RECORD)
+        present = (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(folder)
+        first_offsets(present.where(F.col("topic").isin(list(topics))), starting_offsets).write.mode("overwrite").parquet(start_path)
+    starts = spark.read.parquet(start_path)
+    stream = read_broker_export(spark, folder, file_glob, list(topics), max_files_per_trigger=max_files_per_trigger)
+    return stream.join(starts, ["topic", "partition"], "left").where("first_offset IS NULL OR offset >= first_offset").select(*BROKER_RECORD.names)
+
+
 def broker_source(
     spark: SparkSession,
     source: str,

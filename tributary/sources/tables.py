@@ -32,3 +32,9 @@ def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str,
     if fs.getFileStatus(hadoop_path).isDirectory():
         return path, None
     return tables_dir.rstrip("/"), f"{name}.parquet"
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has written a whole table to ``path``."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
