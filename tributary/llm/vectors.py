@@ -95,7 +95,7 @@ def _tiles(vectors: DataFrame, basis: np.ndarray) -> DataFrame:
                 "tile": (part << 32) + made, "low": column("lead")[0].as_py(), "high": column("lead")[-1].as_py(),
                 "ids": column("class_id").to_numpy().astype("<i8").tobytes(), "copies": column("copies").to_numpy().astype("<i8").tobytes(),
                 "units": column("unit").flatten().to_numpy().astype("<f8").tobytes(),
-            }
+            }
             return pa.RecordBatch.from_pylist([values])
 
         for batch in batches:
