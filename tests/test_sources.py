@@ -1,8 +1,11 @@
 """Choosing a source from its address: sockets, folders and broker subscriptions."""
 
+import json
+
 import pytest
 
 from tributary.sources import streams
+from tributary.sources.json_files import read_json_document, write_json_array_documents
 
 
 @pytest.mark.parametrize(
@@ -38,3 +41,13 @@ def test_broker_subscription_uses_the_kafka_source(spark):
         assert "kafka" in str(error).lower()
     else:
         assert df.isStreaming and "value" in df.columns
+
+
+def test_json_documents_have_a_bounded_number_of_rows(spark, tmp_path):
+    for n in (0, 6, 7):
+        path = str(tmp_path / str(n))
+        write_json_array_documents(spark.range(n).coalesce(1), path, rows_per_document=3)
+        documents = [json.loads(f.read_text()) for f in sorted((tmp_path / str(n)).glob("part-*"))]
+        assert sorted(r["id"] for d in documents for r in d) == list(range(n))
+        assert max(map(len, documents)) <= 3
+        assert read_json_document(spark, path, spark.range(0).schema).count() == n

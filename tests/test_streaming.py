@@ -210,7 +210,7 @@ def test_latest_activity_upserts_resume(spark, tmp_path):
         return [activity.latest_activity_job(spark, src, out, ckpt, file_format="parquet", file_glob=ACTIVITY_GLOB)]
 
     def read(out):
-        return sinks.read_latest_snapshot(spark, out).select("User", "Device", "gt", "Arrival_Time")
+        return activity.read_latest_activity(spark, out)
 
     after, again = _restart(tmp_path, "activity_readings", "activity_readings.parquet", start, read)
     whole = activity.latest_activity_per_user(
@@ -220,6 +220,23 @@ def test_latest_activity_upserts_resume(spark, tmp_path):
     assert _rows(again) == _rows(after)
 
 
+def test_upserts_rewrite_only_the_parts_of_their_keys(spark, tmp_path):
+    src, out = tmp_path / "in", str(tmp_path / "out")
+    schema = "k string, n long"
+
+    def upsert(rows, name):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(src / name))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(src))
+        merge = lambda rows: rows.groupBy("k").agg(F.max("n").alias("n"))
+        sinks.run_to_end(sinks.upsert_parts(stream, "k", out, str(tmp_path / "ckpt"), merge, parts=64))
+
+    upsert([(f"key {i}", i) for i in range(100)], "first")
+    upsert([("key 7", 1000), ("key 8", 0)], "second")
+    assert 1 <= len([f for f in os.listdir(f"{out}/version=1") if f.startswith(sinks.PART)]) <= 2
+    table = {r.k: r.n for r in sinks.read_upserted(spark, out, spark.createDataFrame([], schema).schema).collect()}
+    assert table == {f"key {i}": i for i in range(100)} | {"key 7": 1000}
+
+
 def test_filter_activity_table_resumes(spark, tmp_path):
     def start(src, out, ckpt):
         return [activity.filter_activity_job(

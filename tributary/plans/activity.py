@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tributary.functions.timing import tumbling_start, tumbling_start_millis
 from tributary.operators import activity, learning, sketches
@@ -178,7 +179,7 @@ def latest_activity_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = run_folders(spark, "latest_activity_per_user")
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(latest_activity_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
-    return sinks.read_latest_snapshot(spark, out).select("User", "Device", "gt", "Arrival_Time")
+    return read_latest_activity(spark, out)
 
 
 def live_activity_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,13 +266,15 @@ def latest_activity_job(
     trigger: str | None = "available-now",
     file_format: str = "json",
     file_glob: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Stream job: upsert each user's latest reading into a table keyed by User.
 
     Every micro-batch is reduced to one candidate per user and merged with
-    the table's previous version; a late reading never replaces a later one.
+    the parts of the table that hold those users; a late reading never
+    replaces a later one. ``read_latest_activity`` reads the table.
     """
-    stream = read_file_drop(spark, folder, ACTIVITY, file_format, file_glob)
+    stream = read_file_drop(spark, folder, ACTIVITY, file_format, file_glob, max_files_per_trigger=files_per_batch)
     candidates = stream.select("User", "Device", "gt", "Arrival_Time", "Creation_Time", "Index")
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -279,7 +282,13 @@ def latest_activity_job(
             rows, "User", LATEST_ORDER, ("Device", "gt", "Arrival_Time", "Creation_Time", "Index")
         )
 
-    return sinks.upsert_snapshots(candidates, output, checkpoint, merge, trigger=trigger)
+    return sinks.upsert_parts(candidates, "User", output, checkpoint, merge, trigger=trigger)
+
+
+def read_latest_activity(spark: SparkSession, output: str) -> DataFrame:
+    """Current activity of each user, from the output of ``latest_activity_job``."""
+    schema = StructType([f for f in ACTIVITY if f.name in ("User", "Device", "gt", "Arrival_Time")])
+    return sinks.read_upserted(spark, output, schema).select("User", "Device", "gt", "Arrival_Time")
 
 
 def live_activity_counts_job(

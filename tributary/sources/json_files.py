@@ -4,8 +4,8 @@ Spark writes JSON as JSON lines, one object per line, split over many files
 that are read back in parallel. Some producers instead hand over JSON
 documents holding a top-level array. A multi-line JSON file cannot be split,
 so one document is written and read by one task; a table is therefore kept
-as a folder of such documents, one per partition, so that the work stays
-spread over the cluster.
+as a folder of such documents of bounded size, so that the work stays spread
+over the cluster.
 """
 
 from __future__ import annotations
@@ -30,37 +30,35 @@ def read_json_document(spark: SparkSession, path: str, schema: StructType | None
     return reader.json(path)
 
 
-def write_json_array_documents(df: DataFrame, path: str) -> None:
-    """Write the rows as JSON array documents, one per partition, in folder ``path``.
+def write_json_array_documents(df: DataFrame, path: str, rows_per_document: int = 100_000) -> None:
+    """Write the rows as JSON array documents of up to ``rows_per_document`` objects each in folder ``path``.
 
     Each file is a single JSON document: a top-level array spread over many
-    lines, one object per line. The objects are made by ``to_json`` in the
-    JVM; a pandas step per partition only adds the brackets and commas, so
-    the write runs as parallel tasks however many rows there are, and the
-    documents are read back in parallel too (one task per document). Columns
-    whose value is null are left out of an object, as Spark's JSON writer
-    does.
+    lines, one object per line. A reader turns a whole document into rows at
+    once, so their limit keeps a task's memory bounded however large a
+    partition is. The objects are made by ``to_json`` in the JVM; a step per
+    partition only adds the brackets and commas. Columns whose value is null
+    are left out of an object, as Spark's JSON writer does.
     """
 
     def bracket(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # One partition's objects become the lines of one array document: "["
-        # before the first object, a comma before every other one, and a
-        # closing "]" line ("[]" for a partition without rows). Defined here
-        # so that it ships to the Python workers by value.
-        opened = False
+        # Every document takes one line more than it has objects, the closing
+        # bracket; files are cut after as many lines.
+        written = 0
         for batch in batches:
-            objects = batch["j"]
-            if objects.empty:
-                continue
-            lead = pd.Series(",", index=objects.index)
-            if not opened:
-                lead.iloc[0] = "["
-                opened = True
-            yield pd.DataFrame({"value": lead + objects})
-        yield pd.DataFrame({"value": ["]" if opened else "[]"]})
+            lines = []
+            for text in batch["j"]:
+                lines.append(("," if written % rows_per_document else "[") + text)
+                written += 1
+                if written % rows_per_document == 0:
+                    lines.append("]")
+            yield pd.DataFrame({"value": lines}, dtype=object)
+        if written % rows_per_document or not written:
+            yield pd.DataFrame({"value": ["]" if written else "[]"]})
 
     objects = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("j"))
-    objects.mapInPandas(bracket, "value string").write.mode("error").text(path)
+    lines = objects.mapInPandas(bracket, "value string")
+    lines.write.mode("error").option("maxRecordsPerFile", rows_per_document + 1).text(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

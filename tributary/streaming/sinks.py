@@ -10,9 +10,8 @@ here make the output agree with that log:
   ``complete`` aggregate to its own ``batch_id=N`` folder, replacing it if the
   batch is run again; ``read_changelog_latest`` then keeps the newest row of
   every key.
-* ``upsert_snapshots`` merges each micro-batch into a keyed table and writes
-  the result as version N, built from version N-1 only, so a repeated batch
-  rebuilds the same version.
+* ``upsert_parts`` merges each micro-batch into a keyed table and rewrites only
+  the parts of it that the batch's keys fall into.
 * ``named_table`` keeps the rows in a catalog table that can be queried with
   SQL while the stream runs.
 * ``publish_table`` writes broker rows with Spark's Kafka sink (at least once;
@@ -27,6 +26,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -109,10 +109,6 @@ def read_changelog_latest(
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col("_latest." + c).alias(c) for c in values])
 
 
-def _snapshot_path(path: str, version: int) -> str:
-    return f"{path}/version={version}"
-
-
 def committed_numbers(spark: SparkSession, path: str, name: str = "version") -> list[int]:
     """Numbers N of the complete ``name=N`` folders under ``path``, in order."""
     jvm = spark.sparkContext._jvm
@@ -130,45 +126,62 @@ def committed_numbers(spark: SparkSession, path: str, name: str = "version") ->
     return sorted(numbers)
 
 
-def upsert_snapshots(
+PART = "key_part"
+
+
+def _newest_parts(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:
+    """Folder of the newest committed version of every part of a keyed table, of versions below ``before`` if given."""
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    newest = {}
+    for version in committed_numbers(spark, path):
+        if before is None or version < before:
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/version={version}")):
+                name = status.getPath().getName()
+                if name.startswith(f"{PART}="):
+                    newest[int(name.split("=", 1)[1])] = f"{path}/version={version}/{name}"
+    return newest
+
+
+def upsert_parts(
     df: DataFrame,
+    key: str,
     path: str,
     checkpoint: str,
     merge: Callable[[DataFrame], DataFrame],
+    parts: int = 256,
     trigger: str | None = "available-now",
-    output_mode: str = "append",
-    query_name: str | None = None,
 ) -> StreamingQuery:
-    """Upsert each micro-batch into a keyed table kept as numbered versions.
+    """Upsert each micro-batch into a table keyed by ``key``, kept in ``parts`` parts by a hash of the key.
 
-    ``merge`` takes the union of the previous version and the batch (same
-    columns) and returns one row per key. Version N is built from the newest
-    committed version older than N, so a batch that runs again after a
-    failure rebuilds the same version and a restart resumes from the last
-    committed one.
+    ``merge`` takes rows of the table and of the batch (same columns) and
+    returns one row per key. Batch N writes ``path/version=N`` with new versions
+    of the parts that its keys fall into and leaves all others as they are. It
+    builds on versions older than N only, so a batch that runs again after a
+    failure gives the same result. ``parts`` must stay the same for a table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        older = [v for v in committed_numbers(spark, path) if v < batch_id]
-        rows = batch
-        if older:
-            previous = spark.read.parquet(_snapshot_path(path, older[-1]))
-            rows = previous.unionByName(batch.select(*previous.columns))
-        merge(rows).write.mode("overwrite").parquet(_snapshot_path(path, batch_id))
-
-    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
-    if query_name:
-        writer = writer.queryName(query_name)
+        part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+        new = merge(batch).persist()
+        try:
+            touched = [r[0] for r in new.select(part).distinct().collect()]
+            older = _newest_parts(spark, path, before=batch_id)
+            before = [older[p] for p in touched if p in older]
+            rows = merge(spark.read.schema(new.schema).parquet(*before).unionByName(new)) if before else new
+            rows.withColumn(PART, part).repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(f"{path}/version={batch_id}")
+        finally:
+            new.unpersist()
+
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return with_trigger(writer, trigger).start()
 
 
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of a table written by ``upsert_snapshots``."""
-    versions = committed_numbers(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(_snapshot_path(path, versions[-1]))
+def read_upserted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current rows of a table written by ``upsert_parts``; none before its first row."""
+    folders = list(_newest_parts(spark, path).values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def named_table(
