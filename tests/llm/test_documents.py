@@ -145,6 +145,13 @@ def test_disguised_insults_score_high_and_exceptions_low(documents, lexicon):
     assert toxicity.without_toxic(docs, lexicon).columns == docs.columns
 
 
+def test_exceptions_cancel_only_the_entries_inside_them():
+    lexicon = toxicity.Lexicon({"nitwit": 1.0, "award": 2.0}, exceptions=("nitwit award", "award night nitwit"))
+    weight = lambda text: toxicity.weight_per_length(text, lexicon.automaton()) * (1 + len(text) / 1000) ** 0.5
+    texts = ["nitwit award nitwit", "award night nitwit award", "nitwit awards", "award, nitwit award night nitwit", "nitwit award " * 200_000 + "award"]
+    assert [weight(t) for t in texts] == pytest.approx([1, 0, 3, 2, 2])
+
+
 def test_a_lexicon_without_examples_calls_nothing_toxic(spark, documents):
     empty = toxicity.learn_lexicon(spark.createDataFrame([], "text string, toxic int"))
     assert toxicity.without_toxic(documents(ODD), empty).count() == len(ODD)

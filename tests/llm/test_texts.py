@@ -99,6 +99,14 @@ def test_records_of_many_layouts_become_the_same_turns(spark):
     assert [(r["role"], r["text"], r["layout"]) for r in found if r["conv_id"] >= 90] == [(None, '{"other": 1}', None), (None, "no json", None), (None, None, None)]
 
 
+def test_broken_records_stay_as_they_are(spark):
+    # Made-up records: list members of mixed layouts, deep nesting, and half of a surrogate pair.
+    broken = ['{"messages": [{"role": "user"}, {"content": "hi"}]}', '{"messages": [{"role": "user", "content": "hi"}, 5]}', '{"prompt": ' + "[" * 50_000, "[1, 2]", "7"]
+    rows = [(i, 0, r) for i, r in enumerate(broken)] + [(10, 0, r'{"prompt": "a\ud83d", "completion": "\ud83d\ude00"}')]
+    found = sorted((r["conv_id"], r["role"] or "", r["text"]) for r in chat.canonical_turns(spark.createDataFrame(rows, "conv_id long, turn long, record string")).collect())
+    assert found == [(i, "", r) for i, r in enumerate(broken)] + [(10, "assistant", "😀"), (10, "user", "a�")]
+
+
 def test_loss_covers_the_assistant_texts_only(spark):
     # Made-up turns.
     rows = [(1, 1, "assistant", "two </s>"), (1, 0, "user", "one"), (1, 2, None, None), (2, 0, "assistant", "")]

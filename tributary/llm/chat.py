@@ -79,11 +79,21 @@ def _by_fingerprint(layouts: tuple[Layout, ...]) -> dict[int, Layout]:
     return found
 
 
+def _valid(text: str) -> str:
+    """``text`` with unpaired surrogates, which JSON can spell but UTF-8 cannot, as replacement characters."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def record_turns(record: dict, layout: Layout) -> list[tuple[str, str]]:
-    """Role and text of every turn; null becomes empty, and turns of one role that come from one record's parts are joined."""
-    as_text = lambda v: v if isinstance(v, str) else "" if v is None else json.dumps(v, ensure_ascii=False)
+    """Role and text of every turn; null becomes empty, and turns of one role that come from one record's parts are joined.
+
+    Raises ``ValueError`` if a member of the record's list isn't laid out like the others.
+    """
+    as_text = lambda v: _valid(v if isinstance(v, str) else "" if v is None else json.dumps(v, ensure_ascii=False))
     turns: list[tuple[str, str]] = []
     for item in record[layout.items] if layout.items else [record]:
+        if layout.items and not (isinstance(item, dict) and all(p in item for pair in layout.turns for p in pair)):
+            raise ValueError(f"a member of {layout.items!r} has another layout")
         for role, path in layout.turns:
             if path not in item:
                 continue
@@ -100,9 +110,9 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
     """``(conv_id, turn, role, text, layout)`` for the turns of ``records(conv_id, turn, record)``.
 
     ``record`` is a JSON object. ``turn`` is the number of its first turn.
-    Fields that no layout names are ignored. A record of an unknown layout, or
-    one that is no JSON object, gives one turn that holds the record itself,
-    with a null ``role`` and ``layout``.
+    Fields that no layout names are ignored. A record of an unknown or mixed
+    layout, or one that is no JSON object, gives one turn that holds the record
+    itself, with a null ``role`` and ``layout``.
     """
     known = _by_fingerprint(layouts)
     named = {p for layout in layouts for p in layout.paths()}
@@ -114,12 +124,13 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
                 try:
                     record = json.loads(text or "")
                     layout = known.get(fingerprint(field_paths(record) & named))
-                except ValueError:
+                    found = record_turns(record, layout) if layout else []
+                except (ValueError, RecursionError):
                     layout = None
                 if layout is None:
                     out.append((conv_id, first, None, text, None))
                 else:
-                    out += [(conv_id, None if first is None else first + i, role, said, layout.name) for i, (role, said) in enumerate(record_turns(record, layout))]
+                    out += [(conv_id, None if first is None else first + i, role, said, layout.name) for i, (role, said) in enumerate(found)]
             columns = zip(*out) if out else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()))], names=["conv_id", "turn", "role", "text", "layout"])
 

@@ -82,8 +82,13 @@ def weight_per_length(text: str | None, automaton: ahocorasick.Automaton) -> flo
             entries.append((start, weight))
         elif not folded[end + 1 : end + 2].isalnum():
             exempt.append((start, end))
-    if exempt:
-        entries = [(at, w) for at, w in entries if not any(s <= at <= e for s, e in exempt)]
+    if exempt and entries:
+        exempt.sort()
+        starts, ends = np.array(exempt).T
+        places = np.array([at for at, _ in entries])
+        before = np.searchsorted(starts, places, side="right")
+        inside = np.maximum.accumulate(np.r_[-1, ends])[before] >= places
+        entries = [entry for entry, cancelled in zip(entries, inside) if not cancelled]
     return sum(w for _, w in entries) / math.sqrt(1 + len(folded) / 1000)
 
 
