@@ -318,3 +318,16 @@ def test_first_offsets(spark, start, expected):
     rows = [("t", 0, 5, at(9)), ("t", 0, 6, at(10)), ("t", 0, 7, at(9)), ("t", 1, 1, at(8)), ("t", 1, 2, at(9))]
     records = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp")
     assert {r.partition: r.first_offset for r in first_offsets(records, start).collect()} == expected
+
+
+def test_clusters_hold_the_records_nearest_to_their_mean(spark):
+    found = broker.measure_kmeans(spark, tables("sf0.001"), k=4).toPandas()
+    typed = broker.measure_messages_typed(spark, tables("sf0.001")).toPandas()
+    key = ["partition", "offset", "idade", "altura", "peso"]
+    assert sorted(map(tuple, found[key].values.tolist())) == sorted(map(tuple, typed[key].values.tolist()))
+    scaled = (found[["idade", "altura", "peso"]] - found[["idade", "altura", "peso"]].mean()) / found[["idade", "altura", "peso"]].std()
+    centres = scaled.groupby(found["cluster"]).mean()
+    assert len(centres) == 4
+    distances = ((scaled.to_numpy()[:, None, :] - centres.to_numpy()[None]) ** 2).sum(axis=2)
+    # The fit stops before the last few records at the borders have settled.
+    assert (centres.index.to_numpy()[distances.argmin(axis=1)] == found["cluster"]).mean() > 0.95

@@ -2,7 +2,7 @@ import json
 import pytest
 
 from tests.conftest import tables
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck_rows
 from tributary.operators import reports
 from tributary.plans import investments as inv
 from tributary.plans.sql import expected_sql
@@ -176,3 +176,11 @@ def test_report_reads_every_record_of_lines_and_documents(spark, tmp_path):
         start(spark, parser().parse_args(["investment-report", str(tmp_path / f"{name}.json"), str(tmp_path / name), "--format", form]))
         reports.append(spark.read.parquet(str(tmp_path / name)).collect())
     assert reports[0] == reports[1] and reports[0][0][0] == 2.0
+
+
+def test_estimated_municipalities_are_close_to_the_exact_number(spark):
+    for scale in ("odd", "sf0.01"):
+        _, rows = duck_rows("SELECT ano, count(DISTINCT municipio_ibge) FROM investments WHERE ano IS NOT NULL GROUP BY ano", tables(scale))
+        found = {r["ano"]: r["n_municipalities"] for r in inv.approx_distinct_municipalities_by_year(spark, tables(scale)).collect()}
+        assert found.keys() == dict(rows).keys()
+        assert all(found[year] == n if n < 100 else abs(found[year] - n) <= 0.05 * n for year, n in rows)

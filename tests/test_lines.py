@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -195,3 +196,10 @@ def test_nearest_double_quotient_is_correctly_rounded(spark):
     df = spark.createDataFrame([(Decimal(t), n) for t, n in pairs], "t decimal(38,0), n bigint")
     got = [r.q for r in df.select(nearest_double_quotient(F.col("t"), F.col("n")).alias("q")).collect()]
     assert got == [t / n for t, n in pairs]
+
+
+def test_lines_are_stamped_with_the_time_of_their_batch(spark):
+    start = time.time()
+    found = lines.stamp_arrival_time(spark, tables("odd")).collect()
+    assert all(start - 1 <= r["received_at"].timestamp() <= time.time() + 1 for r in found)
+    assert sorted(r["value"] for r in found) == sorted(r["value"] for r in lines.ingest_text_lines(spark, tables("odd")).collect())

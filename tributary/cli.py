@@ -27,6 +27,7 @@ TABLE = ("source", "table", "table_path", "checkpoint")
 # subcommand: (job function, positional arguments, accepts --format)
 JOBS: dict[str, tuple[Callable, tuple[str, ...], bool]] = {
     "digit-suffix-tokens": (lines.digit_suffix_tokens_job, OUTPUT, True),
+    "preview-digit-tokens": (lines.batch_preview_job, OUTPUT, True),
     "nonspace-line-length": (lines.nonspace_line_length_job, OUTPUT, True),
     "vowel-histogram": (lines.vowel_histogram_job, OUTPUT, True),
     "running-word-counts": (lines.running_word_counts_job, OUTPUT, True),
@@ -55,6 +56,7 @@ JOBS: dict[str, tuple[Callable, tuple[str, ...], bool]] = {
 # Options of the jobs that have a parameter of that name.
 OPTIONS = {
     "lateness": {"help": "how late a row may be and still count, such as '3 hours'"},
+    "rows": {"type": int, "help": "rows to show of each micro-batch"},
     "files_per_batch": {"type": int, "help": "new files per micro-batch"},
     "topics": {"type": lambda names: names.split(","), "help": "topics to read, separated by commas"},
 }

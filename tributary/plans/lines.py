@@ -175,6 +175,16 @@ def vowel_histogram_job(
     return sinks.changelog_table(hist, output, checkpoint, output_mode="update", trigger=trigger)
 
 
+def batch_preview_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str,
+    trigger: str | None = "available-now", file_format: str = "text", file_glob: str | None = None,
+    rows: int = 10,
+) -> StreamingQuery:
+    """Stream job: show the first tokens ending in a digit of every batch on the console, and keep them."""
+    found = text.digit_suffix_tokens(_feed(spark, source, file_format, file_glob))
+    return sinks.preview_table(found, output, checkpoint, rows=rows, trigger=trigger)
+
+
 def running_word_counts_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     trigger: str | None = "available-now", file_format: str = "text", file_glob: str | None = None,
@@ -373,6 +383,6 @@ def batch_preview(spark: SparkSession, tables_dir: str, rows: int = 10) -> DataF
     Each micro-batch's preview is also printed to the driver's console.
     """
     out, ckpt = run_folders(spark, "batch_preview")
-    found = text.digit_suffix_tokens(_table_feed(spark, tables_dir))
-    sinks.run_to_end(sinks.preview_table(found, out, ckpt, rows=rows))
+    src, glob = stream_source(spark, tables_dir, TABLE)
+    sinks.run_to_end(batch_preview_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob, rows=rows))
     return spark.read.parquet(out)
