@@ -74,6 +74,12 @@ def test_grouped_totals_aggregate_before_the_shuffle(spark):
     assert "partial_sum" in before_exchange and "partial_count" in before_exchange
 
 
+@pytest.mark.parametrize("query", [broker.post_word_counts, broker.topic_window_counts])
+def test_payloads_are_not_sorted(spark, query):
+    plan = _plan(query(spark, tables("sf0.001")))
+    assert "SortAggregate" not in plan and "Sort [" not in plan
+
+
 def test_window_counts_aggregate_panes_before_spreading(spark):
     plan = _plan(lines.club_window_counts(spark, tables("sf0.001")))
     # The pane aggregate (partial and final) comes before the generator that

@@ -387,7 +387,8 @@ def topic_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per topic over the distinct social posts."""
-    distinct = messages.distinct_records(_posts(spark, tables_dir))
+    # Copies are equal in every column, so whole rows can be hashed; keeping the first payload per key would sort them.
+    distinct = _posts(spark, tables_dir).where(F.col("value").isNotNull()).select(*messages.RECORD_KEY, "value").distinct()
     return messages.payload_words(distinct).groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
