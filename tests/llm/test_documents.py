@@ -59,6 +59,12 @@ def test_repeated_lines_are_those_within_one_edit_of_an_earlier_line(documents):
         assert left[i]["text"] == "\n".join(kept) and left[i]["lines_removed"] == 5 - len(kept)
 
 
+def test_lines_that_differ_in_letter_case_only_are_repeats(documents):
+    docs = documents([(1, "News from the old harbour\nmore"), (2, "NEWS FROM THE  OLD HARBOUR\nless")])
+    assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(2, 0)]
+    assert {r["text"] for r in line_dedup.without_repeated_lines(docs).collect()} == {"News from the old harbour\nmore", "less"}
+
+
 def test_quality_measures_equal_a_plain_count(documents):
     rng = random.Random(5)
     rows = [*ODD, *((10 + i, sentence(rng, rng.randint(0, 12)) + rng.choice(["", "\n# * <x>\n# * <x>", " "]) + sentence(random.Random(i % 4), 8) * rng.randint(0, 3)) for i in range(40))]

@@ -22,9 +22,9 @@ MIN_WORDS = 5
 
 
 def _normal(line: Column) -> Column:
-    """A line with single spaces between its words."""
+    """A line in lower case with single spaces between its words."""
     spaced = line.contains("  ") | line.contains("\t") | line.contains("\r")
-    return F.trim(F.when(spaced, F.regexp_replace(line, r"[ \t\r]+", " ")).otherwise(line))
+    return F.lower(F.trim(F.when(spaced, F.regexp_replace(line, r"[ \t\r]+", " ")).otherwise(line)))
 
 
 def _n_words(normal: Column) -> Column:
@@ -109,8 +109,8 @@ def _near_earlier(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places ``(doc_id, line_no)`` of all lines of ``docs(doc_id, text)`` that repeat an earlier line.
 
-    A line repeats another if both are equal with single spaces, or one word
-    edit apart. Lines are ordered by ``doc_id`` and line number, from 0; a
+    A line repeats another if both are equal in lower case with single spaces,
+    or one word edit apart. Lines are ordered by ``doc_id`` and line number, from 0; a
     null ``doc_id`` comes first. Lines of fewer than ``MIN_WORDS`` words never
     count.
     """
