@@ -48,10 +48,10 @@ def test_repeated_lines_are_those_within_one_edit_of_an_earlier_line(documents):
     earlier, expected = [], set()
     for i, text in docs:
         for n, line in enumerate(text.split("\n")):
-            if len(line.split()) >= line_dedup.MIN_WORDS:
-                if any(word_edits_at_most_one(line, e) for e in earlier):
-                    expected.add((i, n))
-                earlier.append(line)
+            long = [e for e in earlier if min(len(line.split()), len(e.split())) >= line_dedup.MIN_WORDS]
+            if line in earlier or any(word_edits_at_most_one(line, e) for e in long):
+                expected.add((i, n))
+            earlier.append(line)
     assert {tuple(r) for r in line_dedup.repeated_lines(documents(docs)).collect()} == expected
     left = {r["doc_id"]: r for r in line_dedup.without_repeated_lines(documents(docs)).collect()}
     for i, text in docs:
@@ -65,6 +65,11 @@ def test_lines_that_differ_in_letter_case_only_are_repeats(documents):
     assert {r["text"] for r in line_dedup.without_repeated_lines(docs).collect()} == {"News from the old harbour\nmore", "less"}
 
 
+def test_short_lines_repeat_equal_ones_only(documents):
+    docs = documents([(1, "All rights reserved.\n\nHome"), (2, "All rights reserved.\n\nAll rights left."), (3, "Home\n ")])
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 0), (3, 0)}
+
+
 def test_quality_measures_equal_a_plain_count(documents):
     rng = random.Random(5)
     rows = [*ODD, *((10 + i, sentence(rng, rng.randint(0, 12)) + rng.choice(["", "\n# * <x>\n# * <x>", " "]) + sentence(random.Random(i % 4), 8) * rng.randint(0, 3)) for i in range(40))]

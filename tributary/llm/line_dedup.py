@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tributary.llm.storage import stored
 
-#: Shorter lines are left alone: one word is then too large a part of them.
+#: Shorter lines repeat only equal ones: one word is too large a part of them.
 MIN_WORDS = 5
 
 
@@ -50,10 +50,10 @@ def _half_keys(normal: Column, n: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line of at least ``MIN_WORDS`` words: its place, normal form, number of words and hash."""
+    """One row per line with a word: its place, normal form, number of words and hash."""
     split = docs.where("text IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     normal = split.select(F.struct("doc_id", "line_no").alias("place"), _normal(F.col("line")).alias("line"))
-    return normal.withColumn("n", _n_words(F.col("line"))).where(F.col("n") >= MIN_WORDS).withColumn("line_hash", F.xxhash64("line"))
+    return normal.where("line != ''").withColumn("n", _n_words(F.col("line"))).withColumn("line_hash", F.xxhash64("line"))
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
@@ -111,11 +111,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     A line repeats another if both are equal in lower case with single spaces,
     or one word edit apart. Lines are ordered by ``doc_id`` and line number, from 0; a
-    null ``doc_id`` comes first. Lines of fewer than ``MIN_WORDS`` words never
-    count.
+    null ``doc_id`` comes first. Lines of fewer than ``MIN_WORDS`` words repeat
+    equal ones only, and lines without a word never count.
     """
     texts = _lines(docs)
-    lines = stored(texts.select("place", "line_hash", _half_keys(F.col("line"), F.col("n")).alias("halves")), "lines")
+    lines = stored(texts.select("place", "line_hash", F.when(F.col("n") >= MIN_WORDS, _half_keys(F.col("line"), F.col("n"))).alias("halves")), "lines")
     candidates = (
         texts.join(_candidates(lines), "line_hash")
         .groupBy("line_hash", "same_first", "same_last")
