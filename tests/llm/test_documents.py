@@ -59,6 +59,31 @@ def test_repeated_lines_are_those_within_one_edit_of_an_earlier_line(documents):
         assert left[i]["text"] == "\n".join(kept) and left[i]["lines_removed"] == 5 - len(kept)
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_long_lines_may_differ_in_a_tenth_of_their_words(documents):
+    rng, lines = random.Random(9), []
+    base = [sentence(rng, n).split() for n in (19, 20, 25, 31, 48, 70)] + [["again"] * 30, ["to", "and", "fro"] * 9]
+    passage = sentence(rng, 15).split()
+    for i in range(160):
+        words = list(rng.choice(base)) if i % 8 else passage + sentence(rng, 20).split()
+        for _ in range(rng.randint(0, len(words) // 7)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choice([[], ["new"], [sentence(rng, 1)]])
+        lines.append(words)
+    near = lambda a, b: word_edits(a, b) <= max(1, min(len(a), len(b)) // 10)
+    expected = {(i, 0) for i, a in enumerate(lines) if any(near(a, b) for b in lines[:i])}
+    assert 40 < len(expected) < 140
+    assert {tuple(r) for r in line_dedup.repeated_lines(documents([(i, " ".join(w)) for i, w in enumerate(lines)])).collect()} == expected
+
+
 def test_lines_that_differ_in_letter_case_only_are_repeats(documents):
     docs = documents([(1, "News from the old harbour\nmore"), (2, "NEWS FROM THE  OLD HARBOUR\nless")])
     assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(2, 0)]

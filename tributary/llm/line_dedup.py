@@ -1,13 +1,21 @@
 """Near-duplicate lines removed from a corpus, with DataFrame functions only.
 
-Two lines are near duplicates if one word replaced, inserted or deleted turns
-one into the other. Such lines are found by a deletion neighbourhood: every
-line is indexed under the hash of itself without each of its words, and equal
-keys are joined. Lines that cannot have a partner are set aside before: two
-lines within one edit share their first or their last half of words.
-
-Only the earliest line of a key is compared with its other members, so a key
-costs as many comparisons as it has lines, not as many as it has pairs.
+Two lines are near duplicates if few words replaced, inserted or deleted turn
+one into the other: one word for every ten of the shorter line, and one word
+in lines of under twenty.
+
+Lines one edit apart are found by a deletion neighbourhood: every line is
+indexed under the hash of itself without each of its words, and equal keys are
+joined. Lines that cannot have a partner are set aside before: two lines
+within one edit share their first or their last half of words. Only the
+earliest line of a key is compared with its other members, so a key costs as
+many comparisons as it has lines, not as many as it has pairs.
+
+Longer lines are indexed by runs of words. An edit breaks at most ``RUN`` runs,
+so if all runs are put in one order, whatever it is, and each line is indexed
+under a few more of its first ones than its edits can break, near duplicates
+share some. Runs that many lines hold come last in that order. Lines that
+share enough runs are compared by their edit distance in words.
 """
 
 from __future__ import annotations
@@ -19,6 +27,10 @@ from tributary.llm.storage import stored
 
 #: Shorter lines repeat only equal ones: one word is too large a part of them.
 MIN_WORDS = 5
+#: From this length on, lines may differ in a tenth of their words.
+LONG = 20
+#: Words in a run, and runs that two long near duplicates have in common among those they are indexed under.
+RUN, SHARED = 4, 3
 
 
 def _normal(line: Column) -> Column:
@@ -106,23 +118,86 @@ def _near_earlier(lines: DataFrame) -> DataFrame:
     )
 
 
+def _runs(lines: DataFrame) -> DataFrame:
+    """``(line_hash, runs, most)``: hashes of the distinct runs of each long line, and how many of them it is indexed under."""
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    run = lambda h: F.transform(F.sequence(F.lit(0), F.size(h) - RUN), lambda i: F.xxhash64(*(F.get(h, i + j) for j in range(RUN))))
+    runs = F.array_sort(F.array_distinct(F.transform(F.array(hashes), run)[0]))
+    return lines.select("line_hash", runs.alias("runs"), (RUN * F.floor(F.col("n") / 10) + SHARED).cast("int").alias("most"))
+
+
+def _run_keys(lines: DataFrame) -> DataFrame:
+    """``(line_hash, few, run)``: the runs each long line is indexed under; ``few`` if it has no more than these.
+
+    Which runs are common is estimated from one line in 64. That only sets
+    their order, so a wrong estimate costs time but no match.
+    """
+    runs = _runs(lines)
+    seen = runs.where(F.pmod("line_hash", F.lit(64)) == 0).select(F.explode("runs").alias("run")).groupBy("run").count()
+    common = stored(seen.where("count >= 4").select("run"), "common-runs")
+    few = (F.size("runs") < F.col("most")).alias("few")
+    keys = stored(runs.select("line_hash", few, F.explode(F.slice("runs", F.lit(1), F.col("most"))).alias("run")), "run-keys")
+    touched = stored(keys.join(common, "run", "left_semi").select("line_hash").distinct(), "lines-with-common-runs")
+    marked = runs.join(touched, "line_hash", "left_semi").select("line_hash", few, "most", F.explode("runs").alias("run"))
+    marked = marked.join(common.withColumn("common", F.lit(True)), "run", "left").withColumn("common", F.col("common").isNotNull())
+    ordered = marked.groupBy("line_hash", "few", "most").agg(F.array_sort(F.collect_list(F.struct("common", "run"))).alias("runs"))
+    again = stored(ordered.select("line_hash", "few", F.explode(F.slice("runs", F.lit(1), F.col("most"))).alias("r")).select("line_hash", "few", "r.run"), "run-keys-again")
+    return keys.join(touched, "line_hash", "left_anti").select("line_hash", "few", "run").unionAll(again)
+
+
+def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Hashes of those lines in ``pairs(line_hash, earlier, few)``, a row for each common run, that are near duplicates."""
+    # Lines with few different runs may share fewer.
+    likely = stored(pairs.groupBy("line_hash", "earlier").agg(F.count("*").alias("shared"), F.max("few").alias("few")).where((F.col("shared") >= SHARED) | F.col("few")), "likely-pairs")
+    side = lambda name: lines.select(F.col("line_hash").alias(name), F.struct("line", "n").alias(f"{name}_line"))
+    most = F.floor(F.least("line_hash_line.n", "earlier_line.n") / 10).cast("int")
+
+    def letters(line: str, salt: int) -> Column:
+        """A line with one of 2^20 characters for each word."""
+        code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(salt), word), F.lit(1 << 20)) + (1 << 16)), 8, "0")
+        return F.decode(F.unhex(F.array_join(F.transform(F.split(f"{line}.line", " "), code), "")), "UTF-32")
+
+    # Two different words have the same character under both salts once in 2^40 cases.
+    near = [F.call_function("levenshtein", letters("line_hash_line", salt), letters("earlier_line", salt), most) >= 0 for salt in (0, 1)]
+    found = likely.join(side("line_hash"), "line_hash").join(side("earlier"), "earlier")
+    return found.where((F.abs(F.col("line_hash_line.n") - F.col("earlier_line.n")) <= most) & near[0] & near[1]).select("line_hash").distinct()
+
+
+def _long_near_earlier(lines: DataFrame) -> DataFrame:
+    """Hashes of those distinct long ``lines(line_hash, place, line, n)`` that are near duplicates of an earlier one."""
+    keys = _run_keys(lines)
+    met = keys.groupBy("run").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("run")
+    members = stored(keys.join(met, "run", "left_semi").join(lines.select("line_hash", "place"), "line_hash"), "run-groups")
+    pair = lambda earlier: ("line_hash", F.col(f"{earlier}.line_hash").alias("earlier"), (F.col("few") & F.col(f"{earlier}.few")).alias("few"))
+    # Most copies are near the first line of a group; only the others are compared with all earlier ones.
+    member = F.struct("place", "line_hash", "few")
+    firsts = members.groupBy("run").agg(F.min(member).alias("first"))
+    near = stored(_within_edits(members.join(firsts, "run").where("first.place < place").select(*pair("first")), lines), "near-first-lines")
+    others = members.select("run", member.alias("other"))
+    left = members.join(near, "line_hash", "left_anti").join(others, "run").where("other.place < place")
+    return near.unionAll(_within_edits(left.select(*pair("other")), lines))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places ``(doc_id, line_no)`` of all lines of ``docs(doc_id, text)`` that repeat an earlier line.
 
     A line repeats another if both are equal in lower case with single spaces,
-    or one word edit apart. Lines are ordered by ``doc_id`` and line number, from 0; a
-    null ``doc_id`` comes first. Lines of fewer than ``MIN_WORDS`` words repeat
+    or if one word edit for every ten words of the shorter one, and at least
+    one, turns one into the other. Lines are ordered by ``doc_id`` and line
+    number, from 0; a null ``doc_id`` comes first. Lines of fewer than ``MIN_WORDS`` words repeat
     equal ones only, and lines without a word never count.
     """
     texts = _lines(docs)
-    lines = stored(texts.select("place", "line_hash", F.when(F.col("n") >= MIN_WORDS, _half_keys(F.col("line"), F.col("n"))).alias("halves")), "lines")
+    lines = stored(texts.select("place", "line_hash", F.when(F.col("n").between(MIN_WORDS, LONG), _half_keys(F.col("line"), F.col("n"))).alias("halves")), "lines")
     candidates = (
         texts.join(_candidates(lines), "line_hash")
         .groupBy("line_hash", "same_first", "same_last")
         .agg(F.min("place").alias("place"), F.first("line").alias("line"), F.first("n").alias("n"))
     )
-    near = _near_earlier(stored(candidates, "candidate-lines")).withColumn("near", F.lit(True))
-    firsts = lines.groupBy("line_hash").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+    firsts = stored(lines.groupBy("line_hash").agg(F.min("place").alias("place"), F.count("*").alias("copies")), "first-lines")
+    long = texts.where(F.col("n") >= LONG).join(firsts.select("line_hash", "place"), ["line_hash", "place"]).dropDuplicates(["line_hash"])
+    near = _near_earlier(stored(candidates, "candidate-lines")).unionAll(_long_near_earlier(stored(long, "long-lines")))
+    near = near.distinct().withColumn("near", F.lit(True))
     known = firsts.join(near, "line_hash", "left").where("copies > 1 OR near")
     known = known.select("line_hash", F.when(F.col("near").isNull(), F.col("place")).alias("kept"))
     return lines.select("line_hash", "place").join(known, "line_hash").where("kept IS NULL OR place != kept").select("place.*")
