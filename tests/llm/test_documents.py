@@ -212,6 +212,16 @@ def test_mix_meets_its_targets_and_takes_no_word_more_than_twice(documents):
     assert Counter(w for r in mixed.collect() for w in r["text"].split()) == Counter(w for (i, n), k in words.items() for w in [texts[i].split()[n]] * k)
 
 
+def test_small_sources_stay_in_the_mix(documents):
+    rng = random.Random(12)
+    sizes = {"large": 9000, "b": 250, "c": 40, "d": 3, "e": 1}
+    placed, spans = mixing.mix(documents([(i, sentence(rng, n), s) for i, (s, n) in enumerate(sizes.items())]), (1.0,), block_words=1024)
+    targets = {r["source"]: r["target"] for r in placed.collect()}
+    taken = {r["source"]: r["n"] for r in spans.groupBy("source").agg(F.sum("n_words").alias("n")).collect()}
+    assert taken.keys() == sizes.keys()
+    assert all(abs(taken[s] - targets[s]) <= max(1, targets[s] / 8) for s in sizes)
+
+
 def test_targets_above_twice_a_source_are_shared_among_the_others():
     assert mixing.source_targets({"a": 10, "b": 100, None: 100}, (3.0, 1.0, 2.0), 210) == {"a": 20, "b": pytest.approx(190 / 3), None: pytest.approx(380 / 3)}
 

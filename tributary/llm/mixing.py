@@ -1,6 +1,7 @@
-"""Mixing the sources of a corpus to target weights, in blocks of a fixed number of words.
+"""Mixing the sources of a corpus to target weights, in blocks of words.
 
-The documents of a source are laid end to end and cut into blocks. The mix has
+The documents of a source are laid end to end and cut into blocks of one size,
+which is smaller for sources that give few words to the mix. The mix has
 slots for blocks: every output shard draws how many of its slots each source
 gets, and a source's slots run through its blocks in a pseudorandom order,
 again from the start if there are more slots than blocks. Slots and blocks
@@ -22,6 +23,8 @@ from tributary.llm.storage import stored
 
 #: Documents per group within which running totals are taken.
 GROUP = 10_000
+#: Slots that a source fills at least, if its target has as many words.
+LEAST_SLOTS = 16
 
 
 def source_targets(sizes: Mapping[str | None, int], weights: tuple[float, ...], total: float, most: float = 2.0) -> dict[str | None, float]:
@@ -58,6 +61,11 @@ def _laid_out(docs: DataFrame) -> DataFrame:
     return joined.select("doc_id", "source", "size", (F.col("group_start") + F.col("in_group")).alias("doc_start"))
 
 
+def _block_size(target: float, most: int) -> int:
+    """Words in the blocks of a source: ``most``, or less if its ``target`` would not fill ``LEAST_SLOTS`` of them."""
+    return max(1, min(most, int(target / LEAST_SLOTS)))
+
+
 def _stride(blocks: int) -> int:
     """A step without a common factor with ``blocks``, near its golden section, that visits every block once."""
     step = max(1, round(blocks * 0.618))
@@ -75,7 +83,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...], epochs: float = 1.5, block_
     each piece of a document in a slot. The mix has about ``epochs`` times all
     words. A shard's counts are a multinomial draw under the condition that
     all shards together meet the targets, so each source is within a block of
-    its own. No word is taken more than twice. The same rows and ``seed`` give
+    its own. Blocks have ``block_words`` words, or fewer in small sources. No word is taken more than twice. The same rows and ``seed`` give
     the same mix. A null text has no words; null is a source of its own.
     """
     spark = docs.sparkSession
@@ -83,8 +91,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...], epochs: float = 1.5, block_
     sizes = {r["source"]: r["size"] for r in placed.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(sizes, weights, epochs * sum(sizes.values()))
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    blocks = [math.ceil(sizes[s] / block_words) for s in names]
-    slots = [min(round(targets[s] / block_words), 2 * n) for s, n in zip(names, blocks)]
+    lengths = [_block_size(targets[s], block_words) for s in names]
+    blocks = [math.ceil(sizes[s] / length) for s, length in zip(names, lengths)]
+    slots = [min(round(targets[s] / length), 2 * n) for s, n, length in zip(names, blocks, lengths)]
 
     random, left, drawn = np.random.default_rng(seed), np.array(slots, dtype=np.int64), []
     first = np.zeros(len(names), dtype=np.int64)
@@ -94,8 +103,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...], epochs: float = 1.5, block_
         drawn += [(shard, s, int(first[s]), int(c)) for s, c in enumerate(counts) if c]
         first, left = first + counts, left - counts
     plan = spark.createDataFrame(drawn, "shard int, source_no int, first long, n long")
-    facts = [(i, s, sizes[s], float(targets[s]), n, _stride(n), int(random.integers(max(n, 1)))) for i, (s, n) in enumerate(zip(names, blocks))]
-    sources = spark.createDataFrame(facts, "source_no int, name string, source_size long, target double, blocks long, step long, offset long")
+    facts = [(i, s, sizes[s], float(targets[s]), n, _stride(n), int(random.integers(max(n, 1))), length) for i, (s, n, length) in enumerate(zip(names, blocks, lengths))]
+    sources = spark.createDataFrame(facts, "source_no int, name string, source_size long, target double, blocks long, step long, offset long, length long")
 
     known = placed.join(F.broadcast(sources), placed["source"].eqNullSafe(sources["name"]))
     taken = (
@@ -106,10 +115,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...], epochs: float = 1.5, block_
     )
     end = F.col("doc_start") + F.col("size")
     pieces = known.where("size > 0").select(
-        "source_no", "source", "doc_id", "doc_start", end.alias("doc_end"), F.explode(F.sequence(F.floor(F.col("doc_start") / block_words), F.floor((end - 1) / block_words))).alias("block")
+        "source_no", "source", "doc_id", "doc_start", end.alias("doc_end"), "length", F.explode(F.sequence(F.floor(F.col("doc_start") / F.col("length")), F.floor((end - 1) / F.col("length")))).alias("block")
     )
-    low = F.greatest("doc_start", F.col("block") * block_words)
-    high = F.least("doc_end", (F.col("block") + 1) * block_words)
+    low = F.greatest("doc_start", F.col("block") * F.col("length"))
+    high = F.least("doc_end", (F.col("block") + 1) * F.col("length"))
     spans = taken.join(pieces, ["source_no", "block"]).select(
         "shard", "slot", "source", "doc_id", "doc_start", (low - F.col("doc_start")).alias("first_word"), (high - low).alias("n_words")
     )
