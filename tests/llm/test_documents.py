@@ -120,6 +120,15 @@ def test_lines_of_many_documents_of_one_host_are_page_furniture(documents):
     assert kept == {**{i: i >= 4 for i in range(8)}, 100: True}
 
 
+def test_common_lines_are_taken_out_of_the_text(documents):
+    rows = [(i, f"Home  News\nstory number {i}\n\nhome news", "x") for i in range(4)] + [(9, "Home News\nother host", "y"), (10, None, "x")]
+    docs = documents(rows)
+    left = quality.without_common_lines(docs, max_documents=3)
+    assert left.columns == docs.columns
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {**{i: f"story number {i}\n" for i in range(4)}, 9: "Home News\nother host", 10: None}
+    assert {r["doc_id"]: r["furniture"] for r in quality.quality_verdicts(docs, max_documents=3).collect()} == {**dict.fromkeys(range(4), 4), 9: 0, 10: 0}
+
+
 def plain_fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []

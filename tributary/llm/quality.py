@@ -53,8 +53,8 @@ def n_repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < WINDOW, 0).otherwise(_with(windows, counted)).cast("long")
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
-    """``(doc_id, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)`` of every row of ``docs``.
+def text_measures(docs: DataFrame, *kept: str) -> DataFrame:
+    """``(doc_id, source, *kept, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)`` of every row of ``docs``.
 
     ``word_chars`` counts code points in words, ``n_symbols`` the characters
     ``#*$%&|<>``, and ``n_dup_lines`` the lines with a word that equal an
@@ -65,55 +65,58 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return docs.select(
         "doc_id",
         "source",
+        *kept,
         _with(
             words_of(text),
             lambda w: F.struct(F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"), n_repeated_words(w).alias("n_repeat_words")),
         ).alias("words"),
         F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         _with(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
-    ).select("doc_id", "source", "words.n_words", "words.word_chars", "n_symbols", "n_dup_lines", "words.n_repeat_words")
+    ).select("doc_id", "source", *kept, "words.n_words", "words.word_chars", "n_symbols", "n_dup_lines", "words.n_repeat_words")
 
 
-def _document_lines(docs: DataFrame) -> DataFrame:
-    """Distinct lines of each document by hash of host and normal form, with the words they hold in it."""
-    normal = F.lower(F.trim(F.regexp_replace("line", rf"[{SPACE}]+", " ")))
-    lines = docs.select("doc_id", "source", F.explode(F.split("text", "\n")).alias("line")).select("doc_id", "source", normal.alias("line"))
-    words = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
-    return (
-        lines.where("line != ''")
-        .select("doc_id", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull(), "line").alias("line_key"), words.alias("words"))
-        .groupBy("doc_id", "line_key")
-        .agg(F.sum("words").alias("words"))
-    )
+def _line_key(source: Column, line: Column) -> Column:
+    """Hash of a host and a line in lower case with single spaces; null for a line without a word."""
+    normal = F.lower(F.trim(F.regexp_replace(line, rf"[{SPACE}]+", " ")))
+    return _with(normal, lambda found: F.when(found != "", F.xxhash64(F.coalesce(source, F.lit("")), source.isNull(), found)))
+
+
+def _common_lines(docs: DataFrame, max_documents: int) -> DataFrame:
+    """``(common_id, common)``: keys of the lines of each document that over ``max_documents`` documents of its host share."""
+    keys = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: _line_key(F.col("source"), line)))
+    lines = stored(docs.select("doc_id", F.explode(keys).alias("line_key")).where("line_key IS NOT NULL"), "document-lines")
+    common = lines.groupBy("line_key").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents).select("line_key")
+    return lines.join(common, "line_key").groupBy(F.col("doc_id").alias("common_id")).agg(F.collect_set("line_key").alias("common"))
 
 
-def furniture_words(docs: DataFrame, max_documents: int) -> DataFrame:
-    """``(doc_id, furniture)``: words of each document in lines that over ``max_documents`` documents of its host share.
+def without_common_lines(docs: DataFrame, max_documents: int = 50) -> DataFrame:
+    """``docs(doc_id, text, source)`` with the lines taken out of ``text`` that over ``max_documents`` documents of a host share.
 
-    Lines are compared in lower case with single spaces. Documents without
-    such lines are left out. A null ``source`` is a host of its own.
+    Lines are compared in lower case with single spaces. All rows and other
+    columns are kept. A null ``source`` is a host of its own, and a null text
+    stays null.
     """
-    lines = stored(_document_lines(docs), "document-lines")
-    common = lines.groupBy("line_key").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents).select("line_key")
-    return lines.join(common, "line_key").groupBy("doc_id").agg(F.sum("words").alias("furniture"))
+    common = _common_lines(docs.select("doc_id", "source", "text"), max_documents)
+    both = docs.join(common, docs["doc_id"].eqNullSafe(common["common_id"]), "left")
+    own = F.filter(F.split(docs["text"], "\n"), lambda line: ~F.coalesce(F.array_contains(common["common"], _line_key(docs["source"], line)), F.lit(False)))
+    left = F.when(common["common"].isNull(), docs["text"]).otherwise(F.array_join(own, "\n"))
+    return both.select(*(left.alias("text") if c == "text" else docs[c] for c in docs.columns))
 
 
 def quality_verdicts(docs: DataFrame, max_documents: int = 50, min_left: float = 0.5) -> DataFrame:
     """The measures of every row of ``docs(doc_id, text, source)`` with ``base_failed``, ``furniture`` and ``kept``.
 
     A document fails the base rules with fewer than 10 words or with over 20 %
-    of its words in repeated windows. It is kept if it passes them and at
-    least ``min_left`` of its words are left once the lines are gone that more
-    than ``max_documents`` documents of its host share.
+    of its words in repeated windows. It is kept if it passes them and
+    ``without_common_lines`` leaves at least ``min_left`` of its words;
+    ``furniture`` is the number of words that go.
     """
-    measures = text_measures(docs)
-    shared = furniture_words(docs, max_documents).withColumnRenamed("doc_id", "shared_id")
+    left = without_common_lines(text_measures(docs, "text"), max_documents)
+    left = left.withColumn("left", F.size(words_of(F.coalesce("text", F.lit(""))))).drop("text")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    left = F.col("n_words") - F.col("furniture")
     return (
-        measures.join(shared, measures["doc_id"].eqNullSafe(shared["shared_id"]), "left")
-        .drop("shared_id")
-        .withColumn("furniture", F.coalesce("furniture", F.lit(0)))
+        left.withColumn("furniture", F.col("n_words") - F.col("left"))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (left >= min_left * F.col("n_words")))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("left") >= min_left * F.col("n_words")))
+        .drop("left")
     )
