@@ -129,6 +129,14 @@ def test_common_lines_are_taken_out_of_the_text(documents):
     assert {r["doc_id"]: r["furniture"] for r in quality.quality_verdicts(docs, max_documents=3).collect()} == {**dict.fromkeys(range(4), 4), 9: 0, 10: 0}
 
 
+def test_common_lines_are_a_share_of_the_texts_of_a_host(documents):
+    small = [(i, f"menu\nsmall {i}" if i < 11 else f"small {i}", "small") for i in range(50)]
+    large = [(100 + i, f"menu\nlarge {i}" if i < 11 else f"large {i}", "large") for i in range(200)]
+    copies = [(400 + i, "one text\nin many copies", "copies") for i in range(60)]
+    left = {r["doc_id"]: r["text"] for r in quality.without_common_lines(documents(small + large + copies)).collect()}
+    assert left == {i: text.removeprefix("menu\n") if source == "small" else text for i, text, source in small + large + copies}
+
+
 def plain_fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []

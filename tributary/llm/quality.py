@@ -81,29 +81,36 @@ def _line_key(source: Column, line: Column) -> Column:
     return _with(normal, lambda found: F.when(found != "", F.xxhash64(F.coalesce(source, F.lit("")), source.isNull(), found)))
 
 
-def _common_lines(docs: DataFrame, max_documents: int) -> DataFrame:
-    """``(common_id, common)``: keys of the lines of each document that over ``max_documents`` documents of its host share."""
+def _common_lines(docs: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+    """``(common_id, common)``: keys of the lines of each document that too many documents of its host share."""
     keys = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: _line_key(F.col("source"), line)))
-    lines = stored(docs.select("doc_id", F.explode(keys).alias("line_key")).where("line_key IS NOT NULL"), "document-lines")
-    common = lines.groupBy("line_key").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents).select("line_key")
+    host = F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull())
+    lines = docs.select("doc_id", host.alias("host"), F.xxhash64("text").alias("text_hash"), F.explode(keys).alias("line_key"))
+    lines = stored(lines.where("line_key IS NOT NULL"), "document-lines")
+    # Equal texts count once, or each copy of a text would make its lines common.
+    hosts = lines.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
+    counts = lines.select("host", "line_key", "text_hash").distinct().groupBy("host", "line_key").agg(F.count("*").alias("documents"))
+    common = counts.where(F.col("documents") > max_documents).join(hosts, "host").where(F.col("documents") > max_share * F.col("host_documents")).select("line_key")
     return lines.join(common, "line_key").groupBy(F.col("doc_id").alias("common_id")).agg(F.collect_set("line_key").alias("common"))
 
 
-def without_common_lines(docs: DataFrame, max_documents: int = 50) -> DataFrame:
-    """``docs(doc_id, text, source)`` with the lines taken out of ``text`` that over ``max_documents`` documents of a host share.
+def without_common_lines(docs: DataFrame, max_documents: int = 5, max_share: float = 0.1) -> DataFrame:
+    """``docs(doc_id, text, source)`` with the lines taken out of ``text`` that many documents of a host share.
 
-    Lines are compared in lower case with single spaces. All rows and other
+    These are lines in more than ``max_documents`` documents and more than
+    ``max_share`` of all documents of the host. Equal texts count as one
+    document. Lines are compared in lower case with single spaces. All rows and other
     columns are kept. A null ``source`` is a host of its own, and a null text
     stays null.
     """
-    common = _common_lines(docs.select("doc_id", "source", "text"), max_documents)
+    common = _common_lines(docs.select("doc_id", "source", "text"), max_documents, max_share)
     both = docs.join(common, docs["doc_id"].eqNullSafe(common["common_id"]), "left")
     own = F.filter(F.split(docs["text"], "\n"), lambda line: ~F.coalesce(F.array_contains(common["common"], _line_key(docs["source"], line)), F.lit(False)))
     left = F.when(common["common"].isNull(), docs["text"]).otherwise(F.array_join(own, "\n"))
     return both.select(*(left.alias("text") if c == "text" else docs[c] for c in docs.columns))
 
 
-def quality_verdicts(docs: DataFrame, max_documents: int = 50, min_left: float = 0.5) -> DataFrame:
+def quality_verdicts(docs: DataFrame, max_documents: int = 5, min_left: float = 0.5, max_share: float = 0.1) -> DataFrame:
     """The measures of every row of ``docs(doc_id, text, source)`` with ``base_failed``, ``furniture`` and ``kept``.
 
     A document fails the base rules with fewer than 10 words or with over 20 %
@@ -111,7 +118,7 @@ def quality_verdicts(docs: DataFrame, max_documents: int = 50, min_left: float =
     ``without_common_lines`` leaves at least ``min_left`` of its words;
     ``furniture`` is the number of words that go.
     """
-    left = without_common_lines(text_measures(docs, "text"), max_documents)
+    left = without_common_lines(text_measures(docs, "text"), max_documents, max_share)
     left = left.withColumn("left", F.size(words_of(F.coalesce("text", F.lit(""))))).drop("text")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
