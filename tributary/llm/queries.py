@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import bpe, chat, line_dedup, mixing, page_text, quality, simhash, token_files, toxicity, vectors
+from tributary.llm import bpe, chat, line_dedup, mixing, page_text, prefix_trie, quality, simhash, token_files, toxicity, vectors
 from tributary.sources.tables import read_table
 from tributary.streaming.workspace import new_run_folder
 
@@ -72,6 +72,14 @@ def conversation_texts(turns: DataFrame) -> DataFrame:
     return chat.conversation_checksums(chat.format_turn_rows(turns))
 
 
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every node of the trie of ``turns``, with a checksum of the ids of the conversations that end there."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    nodes = trie.nodes.join(prefix_trie.list_checksums(trie.ends), ["a", "b"], "left")
+    counts = ["parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return nodes.select("conv_id", F.col("depth").cast("long").alias("depth"), *counts, F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"))
+
+
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", page_text.main_text(F.col("html")).alias("text"))
