@@ -54,10 +54,9 @@ def test_nodes_equal_those_of_a_plain_trie(spark, seed):
 
 def test_a_full_sketch_changes_no_node(spark, monkeypatch):
     monkeypatch.setattr(screening, "BLOCK", 16)
-    rows = made_up_turns(3, 120)
-    turns = spark.createDataFrame(rows, TURNS)
-    full, exact = (prefix_trie.prefix_trie(turns, None, most).nodes for most in (16, 1 << 20))
-    assert sorted(full.collect()) == sorted(exact.collect())
+    turns = spark.createDataFrame(made_up_turns(3, 120), TURNS)
+    exact, *fuller = (sorted(prefix_trie.prefix_trie(turns, None, most).nodes.collect(), key=repr) for most in (1 << 20, 512, 128, 16))
+    assert fuller == [exact] * 3
 
 
 def test_no_conversations_and_one_conversation(spark):

@@ -87,10 +87,13 @@ def _with_parents(nodes: DataFrame) -> DataFrame:
     parents = nodes.select(F.col("a").alias("parent_a"), F.col("b").alias("parent_b"), F.col("conv_id").alias("parent_conv_id"), "n_children")
     hot, rest = (parents.where(c).drop("n_children") for c in (F.col("n_children") > many, F.col("n_children") <= many))
     below = nodes.where("depth > 0")
+    # A parent that isn't among the nodes is in a tail, so it has the same owner.
+    owner = F.coalesce("parent_conv_id", "conv_id").alias("parent_conv_id")
+    other = below.join(F.broadcast(hot), parent, "left_anti").join(rest, parent, "left")
     return (
         nodes.where("depth = 0").withColumn("parent_conv_id", F.lit(None).cast("long"))
         .unionByName(below.join(F.broadcast(hot), parent))
-        .unionByName(below.join(F.broadcast(hot), parent, "left_anti").join(rest, parent))
+        .unionByName(other.select(*nodes.columns, owner))
     )
 
 
