@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import bpe, chat, line_dedup, mixing, page_text, prefix_trie, quality, simhash, token_files, toxicity, vectors
+from tributary.llm import alignment, bpe, chat, line_dedup, mixing, page_text, prefix_trie, quality, simhash, token_files, toxicity, vectors
+from tributary.llm.storage import stored
 from tributary.sources.tables import read_table
 from tributary.streaming.workspace import new_run_folder
 
@@ -72,6 +73,19 @@ def conversation_texts(turns: DataFrame) -> DataFrame:
     return chat.conversation_checksums(chat.format_turn_rows(turns))
 
 
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer match in every document, and how common these matches are."""
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = alignment.aligned_documents(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    checksum = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.withColumn("groups_sha256", checksum).drop("groups"), "aligned")
+    # Stored, so that Spark knows whether the counts are small enough to broadcast.
+    counts = stored(alignment.linked_documents(aligned), "linked-ids")
+    found = aligned.drop("links").join(alignment.link_strength(aligned, counts), "row", "left")
+    sums = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", *sums, "groups_sha256")
+
+
 def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """Every node of the trie of ``turns``, with a checksum of the ids of the conversations that end there."""
     trie = prefix_trie.prefix_trie(turns, conversations)

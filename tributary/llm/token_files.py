@@ -8,21 +8,19 @@ documents skips most stripes and row groups by their metadata.
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-#: How byte-level tokenizers of this family split text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tributary.llm.byte_level import byte_level_tokenizer
+
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",
@@ -34,31 +32,13 @@ ORC_OPTIONS = {
 FILE_SCHEMA = "part int, doc_id long, start long, n_tokens int, ids array<int>"
 
 
-def _bytes_by_letter() -> dict[str, int]:
-    """The visible letter that stands for each byte in a byte-level vocabulary."""
-    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
-@lru_cache(maxsize=2)
-def byte_level_encoding(tokenizer_file: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a JSON file; its added tokens keep their meaning inside texts."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        described = json.load(file)
-    special = {t["content"]: t["id"] for t in described["added_tokens"]}
-    letters = _bytes_by_letter()
-    ranks = {bytes(letters[c] for c in token): i for token, i in described["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(tokenizer_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-
-
 def _encode_sorted(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Ids of the rows of one range of documents, each with its start within the range."""
-    encoding, part, start = byte_level_encoding(tokenizer_file), TaskContext.get().partitionId(), 0
+    tokenizer, part, start = byte_level_tokenizer(tokenizer_file), TaskContext.get().partitionId(), 0
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             piece = batch.slice(at, rows)
-            ids = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), end_id).astype(np.int32) for t in ((t or "") for t in piece.column(1).to_pylist())]
+            ids = [np.append(tokenizer.ids(t), end_id).astype(np.int32) for t in ((t or "") for t in piece.column(1).to_pylist())]
             sizes = np.array([len(x) for x in ids])
             ends = np.cumsum([0, *sizes])
             yield pa.RecordBatch.from_arrays(
