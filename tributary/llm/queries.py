@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import alignment, bpe, chat, line_dedup, mixing, page_text, prefix_trie, quality, simhash, token_files, toxicity, vectors
+from tributary.llm import alignment, bpe, chat, line_dedup, mixing, page_text, personal_data, prefix_trie, quality, simhash, token_files, toxicity, vectors
 from tributary.llm.storage import stored
 from tributary.sources.tables import read_table
 from tributary.streaming.workspace import new_run_folder
@@ -86,6 +86,12 @@ def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", *sums, "groups_sha256")
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: how much of each kind with a fixed pattern, a checksum of these spans, and all spans."""
+    found = personal_data.listed_spans(personal_data.personal_spans(read_table(spark, tables_dir, "documents")))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("fixed", 256).alias("base_sha256"), "spans")
+
+
 def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """Every node of the trie of ``turns``, with a checksum of the ids of the conversations that end there."""
     trie = prefix_trie.prefix_trie(turns, conversations)
