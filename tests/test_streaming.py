@@ -10,6 +10,7 @@ run over the whole table. A third run with no new input must change nothing.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,7 +87,7 @@ def _line_job(spark, job):
         (lines.digit_suffix_tokens_job, lines.digit_suffix_tokens, "files"),
         (lines.nonspace_line_length_job, lines.nonspace_line_length, "files"),
         (lines.ingest_text_lines_job, lines.ingest_text_lines, "files"),
-        (lines.vowel_histogram_job, lines.vowel_histogram, ("n_vowels",)),
+        (lines.vowel_histogram_job, lines.vowel_histogram, "table"),
         (lines.running_word_counts_job, lines.running_word_counts, ("token",)),
     ],
     ids=["digit_suffix", "nonspace_length", "ingest", "vowel_histogram", "running_word_counts"],
@@ -94,6 +95,9 @@ def _line_job(spark, job):
 def test_line_jobs_resume_after_restart(spark, tmp_path, job, query, read):
     if read == "files":
         reader = spark.read.parquet
+    elif read == "table":
+        def reader(out):
+            return sinks.read_replaced_table(spark, out)
     else:
         def reader(out, keys=read):
             return sinks.read_changelog_latest(spark, out, list(keys))
@@ -104,16 +108,18 @@ def test_line_jobs_resume_after_restart(spark, tmp_path, job, query, read):
 
 
 @pytest.mark.parametrize(
-    "job, query, keys",
+    "job, query, read",
     [
-        (lines.club_window_counts_job, lines.club_window_counts, ["window_end", "token"]),
-        (lines.info_window_counts_job, lines.info_window_counts, ["window_end", "token"]),
+        (lines.club_window_counts_job, lines.club_window_counts, lines.read_club_window_counts),
+        (lines.info_window_counts_job, lines.info_window_counts, lines.read_info_window_counts),
+        (lines.club_window_counts_job, lines.club_window_counts_with_zeros, partial(lines.read_club_window_counts, zeros=True)),
+        (lines.info_window_counts_job, lines.info_window_counts_with_zeros, partial(lines.read_info_window_counts, zeros=True)),
     ],
-    ids=["club", "info"],
+    ids=["club", "info", "club with zeros", "info with zeros"],
 )
-def test_window_state_resumes_after_restart(spark, tmp_path, job, query, keys):
+def test_window_counts_resume_after_restart(spark, tmp_path, job, query, read):
     def reader(out):
-        return sinks.read_changelog_latest(spark, out, keys)
+        return read(spark, out)
 
     after, again = _restart(tmp_path, "text_lines", "text_lines.parquet", _line_job(spark, job), reader)
     whole = query(spark, _whole_folder(tmp_path, "text_lines", "text_lines.parquet"))
@@ -220,23 +226,6 @@ def test_latest_activity_upserts_resume(spark, tmp_path):
     assert _rows(again) == _rows(after)
 
 
-def test_upserts_rewrite_only_the_parts_of_their_keys(spark, tmp_path):
-    src, out = tmp_path / "in", str(tmp_path / "out")
-    schema = "k string, n long"
-
-    def upsert(rows, name):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(src / name))
-        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(src))
-        merge = lambda rows: rows.groupBy("k").agg(F.max("n").alias("n"))
-        sinks.run_to_end(sinks.upsert_parts(stream, "k", out, str(tmp_path / "ckpt"), merge, parts=64))
-
-    upsert([(f"key {i}", i) for i in range(100)], "first")
-    upsert([("key 7", 1000), ("key 8", 0)], "second")
-    assert 1 <= len([f for f in os.listdir(f"{out}/version=1") if f.startswith(sinks.PART)]) <= 2
-    table = {r.k: r.n for r in sinks.read_upserted(spark, out, spark.createDataFrame([], schema).schema).collect()}
-    assert table == {f"key {i}": i for i in range(100)} | {"key 7": 1000}
-
-
 def test_filter_activity_table_resumes(spark, tmp_path):
     def start(src, out, ckpt):
         return [activity.filter_activity_job(

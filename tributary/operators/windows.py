@@ -3,18 +3,17 @@
 Windows are aligned to the epoch and half open. A sliding window of
 ``size`` seconds ends at every multiple of ``slide`` seconds.
 
-Two plans compute the same sliding-window result:
-
-* ``*_panes`` (tables): rows are first aggregated into slide-wide panes, then
-  each pane's partial result is copied to the ``size / slide`` windows that
-  hold it and summed again. The copying happens after the first aggregate has
-  shrunk the data to one row per pane and key, so the fan-out costs little
-  however many rows there are.
-* ``*_stream`` (streams): Spark's ``window()``, which copies each input row
-  into every window that holds it and keeps window state in the state store.
-  Without ``lateness`` every row counts. With it a watermark bounds that state:
-  rows later than that behind the newest event time are dropped, and older
-  windows are evicted.
+Rows are always counted per slide-wide pane first. The partial results are
+then copied to the ``size / slide`` windows that hold the pane and summed
+again. So the copying happens after the data has shrunk to one row per pane and
+key, and the fan-out costs little however many rows there are.
+
+* ``*_panes`` do both steps on tables.
+* A stream may keep what ``pane_counts`` or ``pane_sums`` give for each of its
+  micro-batches. ``window_counts`` and ``window_sums`` make windows of these
+  at any time, late rows included, and the stream needs no state.
+* ``closed_window_counts`` chains two aggregates in the stream itself and gives
+  each window once, when a watermark has passed it.
 """
 
 from __future__ import annotations
@@ -31,6 +30,17 @@ def _seconds(n: int) -> str:
     return f"{int(n)} seconds"
 
 
+def pane_counts(df: DataFrame, ts: str, keys: Sequence[str], slide: int) -> DataFrame:
+    """Rows per slide-wide pane and key: ``pane``, keys, ``n``."""
+    return df.select(pane_index(ts, slide).alias("pane"), *keys).groupBy("pane", *keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def window_counts(panes: DataFrame, keys: Sequence[str], size: int, slide: int, name: str = "n") -> DataFrame:
+    """Rows per sliding window and key, from any number of ``pane_counts`` tables together."""
+    spread = panes.select(F.explode(pane_window_ends("pane", size, slide)).alias("window_end"), *keys, F.col("n").alias("_n"))
+    return spread.groupBy("window_end", *keys).agg(F.sum("_n").cast("bigint").alias(name))
+
+
 def sliding_counts_panes(
     df: DataFrame,
     ts: str,
@@ -40,13 +50,21 @@ def sliding_counts_panes(
     name: str = "n",
 ) -> DataFrame:
     """Rows per sliding window and key: ``window_end``, keys, ``name`` (> 0)."""
-    panes = (
-        df.select(pane_index(ts, slide).alias("_pane"), *keys)
-        .groupBy("_pane", *keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
+    return window_counts(pane_counts(df, ts, keys, slide), keys, size, slide, name)
+
+
+def pane_sums(df: DataFrame, ts: str, value: str, slide: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Per pane and key: how many ``value`` aren't null, ``n``, and their sum, ``total``."""
+    rows = df.where(F.col(value).isNotNull()).select(pane_index(ts, slide).alias("pane"), *keys, value)
+    return rows.groupBy("pane", *keys).agg(F.count(F.lit(1)).alias("n"), F.try_sum(value).alias("total"))
+
+
+def window_sums(panes: DataFrame, size: int, slide: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Count and sum per sliding window and key, from any number of ``pane_sums`` tables together."""
+    spread = panes.select(F.explode(pane_window_ends("pane", size, slide)).alias("window_end"), *keys, F.col("n").alias("_n"), F.col("total").alias("_s"))
+    return spread.groupBy("window_end", *keys).agg(
+        F.sum("_n").cast("bigint").alias("n"), F.when(F.count("_s") == F.count(F.lit(1)), F.try_sum("_s")).alias("total")
     )
-    spread = panes.select(F.explode(pane_window_ends("_pane", size, slide)).alias("window_end"), *keys, "_n")
-    return spread.groupBy("window_end", *keys).agg(F.sum("_n").cast("bigint").alias(name))
 
 
 def sliding_sum_panes(
@@ -62,61 +80,14 @@ def sliding_sum_panes(
     Returns ``window_end``, keys, ``n`` and ``total`` (same type as ``value``'s
     sum, so decimals stay exact); a sum too large for it is null.
     """
-    panes = (
-        df.where(F.col(value).isNotNull())
-        .select(pane_index(ts, slide).alias("_pane"), *keys, value)
-        .groupBy("_pane", *keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.try_sum(value).alias("_s"))
-    )
-    spread = panes.select(
-        F.explode(pane_window_ends("_pane", size, slide)).alias("window_end"), *keys, "_n", "_s"
-    )
-    return spread.groupBy("window_end", *keys).agg(
-        F.sum("_n").cast("bigint").alias("n"), F.when(F.count("_s") == F.count(F.lit(1)), F.try_sum("_s")).alias("total")
-    )
-
+    return window_sums(pane_sums(df, ts, value, slide, keys), size, slide, keys)
 
-def sliding_window(ts: str, size: int, slide: int) -> Column:
-    """Spark's sliding ``window`` column for ``size``/``slide`` seconds."""
-    return F.window(F.col(ts), _seconds(size), _seconds(slide))
 
-
-def sliding_counts_stream(
-    df: DataFrame,
-    ts: str,
-    keys: Sequence[str],
-    size: int,
-    slide: int,
-    lateness: str | None = None,
-    name: str = "n",
-) -> DataFrame:
-    """Streaming rows per sliding window and key, labelled by ``window_end``."""
-    if lateness:
-        df = df.withWatermark(ts, lateness)
-    return (
-        df.groupBy(sliding_window(ts, size, slide).alias("_w"), *keys)
-        .agg(F.count(F.lit(1)).alias(name))
-        .select(F.col("_w.end").alias("window_end"), *keys, name)
-    )
-
-
-def sliding_sum_stream(
-    df: DataFrame,
-    ts: str,
-    value: str,
-    size: int,
-    slide: int,
-    lateness: str | None = None,
-) -> DataFrame:
-    """Streaming count and exact sum of non-null ``value`` per sliding window."""
-    if lateness:
-        df = df.withWatermark(ts, lateness)
-    return (
-        df.where(F.col(value).isNotNull())
-        .groupBy(sliding_window(ts, size, slide).alias("_w"))
-        .agg(F.count(F.lit(1)).alias("n"), F.try_sum(value).alias("total"))
-        .select(F.col("_w.end").alias("window_end"), "n", "total")
-    )
+def closed_window_counts(df: DataFrame, ts: str, keys: Sequence[str], size: int, slide: int, name: str = "n") -> DataFrame:
+    """Rows per sliding window and key of a stream with a watermark on ``ts``, each window once after the watermark has passed it."""
+    panes = df.groupBy(F.window(ts, _seconds(slide)).alias("_pane"), *keys).agg(F.count(F.lit(1)).alias("_n"))
+    windows = panes.groupBy(F.window("_pane", _seconds(size), _seconds(slide)).alias("_w"), *keys).agg(F.sum("_n").alias(name))
+    return windows.select(F.col("_w.end").alias("window_end"), *keys, name)
 
 
 def fill_missing_windows(counts: DataFrame, key: str, slide: int, value: str = "n") -> DataFrame:

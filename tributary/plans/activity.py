@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tributary.functions.timing import tumbling_start, tumbling_start_millis
 from tributary.operators import activity, learning, sketches
@@ -20,7 +19,6 @@ from tributary.sources.schemas import ACTIVITY
 from tributary.sources.streams import infer_file_schema, read_file_drop
 from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
-from tributary.streaming.deliveries import append_first_deliveries
 from tributary.streaming.workspace import checkpointed, new_run_folder, run_folders, run_table_name
 
 TABLE = "activity_readings"
@@ -28,6 +26,7 @@ USER = "a"
 ACTIVITIES = ("walk", "stand")
 MINUTE = 60
 TEN_SECONDS = 10
+LATEST = ("Device", "gt", "Arrival_Time")
 LATEST_ORDER = ("Arrival_Time", "Creation_Time", "Index", "Device")
 HOLD_OUT_EVERY = 5  # readings whose Index is a multiple of this are held out
 
@@ -252,10 +251,10 @@ def dedup_readings_job(
     """Stream job: append each reading once, however many times and how late it is uploaded.
 
     Readings are told apart by device and index; an upload is compared with
-    all readings that arrived in the same hour.
+    all readings before it.
     """
     stream = read_file_drop(spark, folder, ACTIVITY, file_format, file_glob, max_files_per_trigger=files_per_batch)
-    return append_first_deliveries(stream, ["Device", "Index"], F.col("Arrival_Time") / 1000, output, checkpoint, trigger)
+    return sinks.append_once(stream, ["Device", "Index"], output, checkpoint, trigger)
 
 
 def latest_activity_job(
@@ -268,27 +267,19 @@ def latest_activity_job(
     file_glob: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Stream job: upsert each user's latest reading into a table keyed by User.
+    """Stream job: keep each user's latest reading, updated as readings arrive.
 
-    Every micro-batch is reduced to one candidate per user and merged with
-    the parts of the table that hold those users; a late reading never
-    replaces a later one. ``read_latest_activity`` reads the table.
+    A late reading never replaces a later one. Every micro-batch writes the
+    users it had readings of; ``read_latest_activity`` reads the current ones.
     """
     stream = read_file_drop(spark, folder, ACTIVITY, file_format, file_glob, max_files_per_trigger=files_per_batch)
-    candidates = stream.select("User", "Device", "gt", "Arrival_Time", "Creation_Time", "Index")
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return activity.latest_per_key(
-            rows, "User", LATEST_ORDER, ("Device", "gt", "Arrival_Time", "Creation_Time", "Index")
-        )
-
-    return sinks.upsert_parts(candidates, "User", output, checkpoint, merge, trigger=trigger)
+    latest = activity.latest_per_key(stream, "User", LATEST_ORDER, LATEST)
+    return sinks.changelog_table(latest, output, checkpoint, output_mode="update", trigger=trigger)
 
 
 def read_latest_activity(spark: SparkSession, output: str) -> DataFrame:
     """Current activity of each user, from the output of ``latest_activity_job``."""
-    schema = StructType([f for f in ACTIVITY if f.name in ("User", "Device", "gt", "Arrival_Time")])
-    return sinks.read_upserted(spark, output, schema).select("User", "Device", "gt", "Arrival_Time")
+    return sinks.read_changelog_latest(spark, output, ["User"]).select("User", *LATEST)
 
 
 def live_activity_counts_job(
@@ -324,8 +315,7 @@ def live_activity_counts_job(
         counts.createOrReplaceGlobalTempView(view)
         counts.orderBy(F.desc("window_start"), "gt").show(10, truncate=False)
 
-    writer = new.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return sinks.with_trigger(writer, trigger).start()
+    return sinks.write_batches(new, write, checkpoint, trigger)
 
 
 def read_live_activity_counts(spark: SparkSession, output: str) -> DataFrame:

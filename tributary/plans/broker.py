@@ -26,7 +26,6 @@ from tributary.sources.schemas import BROKER_RECORD, MEASURES_AS_TEXT
 from tributary.sources.streams import broker_source, replay_broker_export
 from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
-from tributary.streaming.deliveries import append_first_deliveries, write_first_deliveries
 from tributary.streaming.workspace import run_folders, run_table_name
 
 MEASURES = "measure_messages"
@@ -139,7 +138,7 @@ def validate_measures_job(
     """
     stream = broker_source(spark, source, [MEASURE_TOPIC], file_glob, **source_options)
 
-    def write(new: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    def write(new: DataFrame, batch_id: int) -> None:
         classified = messages.classify_integer_fields(new, MEASURE_RANGES).persist()
         try:
             for folder, kept, columns in (
@@ -150,7 +149,7 @@ def validate_measures_job(
         finally:
             classified.unpersist()
 
-    return write_first_deliveries(stream, messages.RECORD_KEY, F.unix_seconds("timestamp"), checkpoint, write, trigger)
+    return sinks.write_batches(stream.dropDuplicates(messages.RECORD_KEY), write, checkpoint, trigger)
 
 
 def comma_token_counts_job(
@@ -253,7 +252,7 @@ def publish_measure_messages_job(
     """
     stream = broker_source(spark, source, [MEASURE_TOPIC], file_glob, **source_options)
 
-    def publish(new: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    def publish(new: DataFrame, batch_id: int) -> None:
         classified = messages.classify_integer_fields(new, MEASURE_RANGES).persist()
         try:
             valid = classified.where(F.col("reason").isNull())
@@ -261,7 +260,7 @@ def publish_measure_messages_job(
         finally:
             classified.unpersist()
 
-    return write_first_deliveries(stream, messages.RECORD_KEY, F.unix_seconds("timestamp"), checkpoint, publish, trigger)
+    return sinks.write_batches(stream.dropDuplicates(messages.RECORD_KEY), publish, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- social posts
@@ -321,11 +320,11 @@ def dedup_records_job(
 ) -> StreamingQuery:
     """Stream job: append each broker record once, however often it is delivered.
 
-    Records are told apart by topic, partition and offset; a repeated or late
-    delivery is compared with all records of its hour.
+    Records are told apart by topic, partition and offset; a delivery is
+    compared with all records before it, however late it is.
     """
     stream = broker_source(spark, source, _subscribed(source), file_glob, **source_options)
-    return append_first_deliveries(stream, messages.RECORD_KEY, F.unix_seconds("timestamp"), output, checkpoint, trigger)
+    return sinks.append_once(stream, messages.RECORD_KEY, output, checkpoint, trigger)
 
 
 def dedup_broker_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,14 +357,15 @@ def topic_running_counts_job(
     ``batch_id=N`` folder; ``read_topic_running_counts`` adds them up.
     """
     stream = broker_source(spark, source, _subscribed(source), file_glob, **source_options)
-    slim = stream.select(*messages.RECORD_KEY, "timestamp", messages.payload_bytes().alias("bytes"))
+    counted = lambda rows, deliveries, records, size: rows.select("topic", *(F.lit(n).cast("bigint").alias(c) for n, c in ((deliveries, "n_deliveries"), (records, "n_records"))), size.alias("payload_bytes"))
+    slim = stream.select(*messages.RECORD_KEY, messages.payload_bytes().cast("bigint").alias("bytes"))
+    deliveries = counted(slim, 1, 0, F.lit(0).cast("bigint"))
+    records = counted(slim.dropDuplicates(messages.RECORD_KEY), 0, 1, F.col("bytes"))
 
-    def write(new: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        deliveries = batch.select("topic", F.lit(1).alias("n_deliveries"), F.lit(0).alias("n_records"), F.lit(0).cast("bigint").alias("payload_bytes"))
-        records = new.select("topic", F.lit(0).alias("n_deliveries"), F.lit(1).alias("n_records"), F.col("bytes").alias("payload_bytes"))
-        _topic_sums(deliveries.unionByName(records)).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _topic_sums(batch).write.mode("overwrite").parquet(f"{output}/{sinks.BATCH_COLUMN}={batch_id}")
 
-    return write_first_deliveries(slim, messages.RECORD_KEY, F.unix_seconds("timestamp"), checkpoint, write, trigger)
+    return sinks.write_batches(deliveries.union(records), write, checkpoint, trigger)
 
 
 def _topic_sums(rows: DataFrame) -> DataFrame:
@@ -405,13 +405,13 @@ def trending_hashtags_job(
     """
     stream = broker_source(spark, source, list(NETWORK_TAGS), file_glob, **source_options)
 
-    def write(new: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    def write(new: DataFrame, batch_id: int) -> None:
         tags = new.select(tumbling_start("timestamp", HOUR).alias("window_start"), "topic", F.explode(hashtags(utf8_text("value"))).alias("hashtag"))
         counts = tags.groupBy("window_start", "topic", "hashtag").agg(F.count(F.lit(1)).alias("n_posts"))
         counts.write.mode("overwrite").parquet(f"{output}/{sinks.BATCH_COLUMN}={batch_id}")
-        read_trending_hashtags(batch.sparkSession, output).createOrReplaceGlobalTempView(view)
+        read_trending_hashtags(new.sparkSession, output).createOrReplaceGlobalTempView(view)
 
-    return write_first_deliveries(stream, messages.RECORD_KEY, F.unix_seconds("timestamp"), checkpoint, write, trigger)
+    return sinks.write_batches(stream.dropDuplicates(messages.RECORD_KEY), write, checkpoint, trigger)
 
 
 def read_trending_hashtags(spark: SparkSession, output: str, k: int = 10) -> DataFrame:

@@ -9,6 +9,8 @@ are stream jobs run them to the end of the table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -170,9 +172,9 @@ def vowel_histogram_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     trigger: str | None = "available-now", file_format: str = "text", file_glob: str | None = None,
 ) -> StreamingQuery:
-    """Stream job: running vowel histogram, each batch's updated buckets to a changelog."""
+    """Stream job: running vowel histogram, written anew after each batch; ``sinks.read_replaced_table`` reads the current one."""
     hist = text.vowel_histogram(_feed(spark, source, file_format, file_glob))
-    return sinks.changelog_table(hist, output, checkpoint, output_mode="update", trigger=trigger)
+    return sinks.replaced_table(hist, output, checkpoint, trigger=trigger)
 
 
 def batch_preview_job(
@@ -216,45 +218,58 @@ def _timed_feed(
     return feed.withWatermark("ts", lateness) if lateness else feed
 
 
-def _window_job(rows: DataFrame, keys, size, slide, output, checkpoint, trigger) -> StreamingQuery:
-    counts = windows.sliding_counts_stream(rows, "ts", keys, size, slide, lateness=None)
-    return sinks.changelog_table(counts, output, checkpoint, output_mode="update", trigger=trigger)
+def _pane_job(panes: Callable[[DataFrame], DataFrame], feed: DataFrame, output: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
+    """Keep what ``panes`` gives for each micro-batch in its own ``batch_id=N`` folder."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        panes(batch).write.mode("overwrite").parquet(f"{output}/{sinks.BATCH_COLUMN}={batch_id}")
+
+    return sinks.write_batches(feed, write, checkpoint, trigger)
 
 
 def club_window_counts_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     trigger: str | None = "2 seconds", file_format: str = "text", file_glob: str | None = None,
-    lateness: str | None = None,
 ) -> StreamingQuery:
-    """Stream job: club-name window counts, updated windows written after each batch."""
-    rows = _club_tokens(_timed_feed(spark, source, file_format, file_glob, lateness))
-    return _window_job(rows, ["token"], *CLUB_WINDOW, output, checkpoint, trigger)
+    """Stream job: club-name counts per slide, late lines included; ``read_club_window_counts`` gives the current windows."""
+    panes = lambda lines: windows.pane_counts(_club_tokens(lines), "ts", ["token"], CLUB_WINDOW[1])
+    return _pane_job(panes, _feed(spark, source, file_format, file_glob), output, checkpoint, trigger)
+
+
+def read_club_window_counts(spark: SparkSession, output: str, zeros: bool = False) -> DataFrame:
+    """Current window counts of ``club_window_counts_job``, with ``zeros`` also for windows a name skips after first appearing."""
+    counts = windows.window_counts(spark.read.parquet(output), ["token"], *CLUB_WINDOW)
+    return windows.fill_missing_windows(counts, "token", CLUB_WINDOW[1]) if zeros else counts
 
 
 def info_window_counts_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     trigger: str | None = "2 seconds", file_format: str = "text", file_glob: str | None = None,
-    lateness: str | None = None, keyword: str = INFO_KEYWORD,
+    keyword: str = INFO_KEYWORD,
 ) -> StreamingQuery:
-    """Stream job: keyword window counts per spelling, updated after each batch."""
-    rows = _info_tokens(_timed_feed(spark, source, file_format, file_glob, lateness), keyword)
-    return _window_job(rows, ["token"], *INFO_WINDOW, output, checkpoint, trigger)
+    """Stream job: keyword counts per spelling and slide, late lines included; ``read_info_window_counts`` gives the current windows."""
+    panes = lambda lines: windows.pane_counts(_info_tokens(lines, keyword), "ts", ["token"], INFO_WINDOW[1])
+    return _pane_job(panes, _feed(spark, source, file_format, file_glob), output, checkpoint, trigger)
+
+
+def read_info_window_counts(spark: SparkSession, output: str, zeros: bool = False) -> DataFrame:
+    """Current window counts of ``info_window_counts_job``, with ``zeros`` also for windows a spelling skips after first appearing."""
+    counts = windows.window_counts(spark.read.parquet(output), ["token"], *INFO_WINDOW)
+    return windows.fill_missing_windows(counts, "token", INFO_WINDOW[1]) if zeros else counts
 
 
 def number_window_mean_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     trigger: str | None = "3 seconds", file_format: str = "text", file_glob: str | None = None,
-    lateness: str | None = None,
 ) -> StreamingQuery:
-    """Stream job: windowed count and exact sum of integer tokens, updated after each batch."""
-    rows = _number_tokens(_timed_feed(spark, source, file_format, file_glob, lateness))
-    sums = windows.sliding_sum_stream(rows, "ts", "number", *NUMBER_WINDOW, lateness=None)
-    return sinks.changelog_table(sums, output, checkpoint, output_mode="update", trigger=trigger)
+    """Stream job: count and exact sum of integer tokens per slide; ``read_number_window_mean`` gives the current windows."""
+    panes = lambda lines: windows.pane_sums(_number_tokens(lines), "ts", "number", NUMBER_WINDOW[1])
+    return _pane_job(panes, _feed(spark, source, file_format, file_glob), output, checkpoint, trigger)
 
 
 def read_number_window_mean(spark: SparkSession, output: str) -> DataFrame:
-    """The current window means of a ``number_window_mean_job`` changelog."""
-    return _number_means(sinks.read_changelog_latest(spark, output, ["window_end"]))
+    """Current window means of ``number_window_mean_job``."""
+    return _number_means(windows.window_sums(spark.read.parquet(output), *NUMBER_WINDOW))
 
 
 def service_error_rates_job(
@@ -293,8 +308,7 @@ def watermarked_window_counts_job(
     and the window's state is evicted, so state stays bounded.
     """
     rows = _club_tokens(_timed_feed(spark, source, file_format, file_glob, lateness))
-    size, slide = CLUB_WINDOW
-    counts = windows.sliding_counts_stream(rows, "ts", ["token"], size, slide, lateness=None)
+    counts = windows.closed_window_counts(rows, "ts", ["token"], *CLUB_WINDOW)
     return sinks.append_files(counts, output, checkpoint, trigger=trigger)
 
 
@@ -321,7 +335,7 @@ def vowel_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = run_folders(spark, "vowel_histogram")
     src, glob = stream_source(spark, tables_dir, TABLE)
     sinks.run_to_end(vowel_histogram_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
-    return sinks.read_changelog_latest(spark, out, ["n_vowels"])
+    return sinks.read_replaced_table(spark, out)
 
 
 def running_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,25 +10,53 @@ here make the output agree with that log:
   ``complete`` aggregate to its own ``batch_id=N`` folder, replacing it if the
   batch is run again; ``read_changelog_latest`` then keeps the newest row of
   every key.
-* ``upsert_parts`` merges each micro-batch into a keyed table and rewrites only
-  the parts of it that the batch's keys fall into.
+* ``append_once`` appends rows whose key no earlier row had, and
+  ``write_batches`` hands every micro-batch to a function that writes it to
+  folders of its own.
+* ``replaced_table`` keeps the whole result of a small aggregate and drops the
+  older ones.
 * ``named_table`` keeps the rows in a catalog table that can be queried with
   SQL while the stream runs.
 * ``publish_table`` writes broker rows with Spark's Kafka sink (at least once;
   readers deduplicate on the record identity).
-* ``preview_table`` shows and keeps the first rows of every micro-batch.
+* ``preview_table`` shows and keeps the first rows of every micro-batch, and
+  ``console`` only shows them.
+
+Running counts and the keys of rows seen so far are kept by Spark's RocksDB
+state store: on the executors' disks, with changes saved to the checkpoint, so
+state that never expires doesn't have to fit in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB; the session's own settings come back afterwards.
+
+    A query copies the settings when it starts and notes them in its checkpoint.
+    """
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
@@ -65,7 +93,33 @@ def append_files(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return with_trigger(writer, trigger).start()
+    with state_on_disk(df.sparkSession):
+        return with_trigger(writer, trigger).start()
+
+
+def append_once(df: DataFrame, keys: Sequence[str], path: str, checkpoint: str, trigger: str | None = "available-now") -> StreamingQuery:
+    """Append every row once to files under ``path``, however often and late it is delivered. Rows with equal ``keys`` must be copies."""
+    return append_files(df.dropDuplicates(list(keys)), path, checkpoint, trigger=trigger)
+
+
+def write_batches(
+    df: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    trigger: str | None = "available-now",
+    output_mode: str = "append",
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Run ``write(batch, batch_id)`` for every micro-batch.
+
+    A batch that runs again after a failure has the same rows and number, so
+    ``write`` should replace what it wrote for that number.
+    """
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    if query_name:
+        writer = writer.queryName(query_name)
+    with state_on_disk(df.sparkSession):
+        return with_trigger(writer, trigger).start()
 
 
 def _write_batch_folder(path: str, file_format: str) -> Callable[[DataFrame, int], None]:
@@ -89,14 +143,7 @@ def changelog_table(
     A batch run again after a failure overwrites its own folder with the same
     rows, so the table holds each committed batch once.
     """
-    writer = (
-        df.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batch_folder(path, file_format))
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    return with_trigger(writer, trigger).start()
+    return write_batches(df, _write_batch_folder(path, file_format), checkpoint, trigger, output_mode, query_name)
 
 
 def read_changelog_latest(
@@ -109,79 +156,41 @@ def read_changelog_latest(
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col("_latest." + c).alias(c) for c in values])
 
 
-def committed_numbers(spark: SparkSession, path: str, name: str = "version") -> list[int]:
-    """Numbers N of the complete ``name=N`` folders under ``path``, in order."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    numbers = []
-    for status in fs.listStatus(hadoop_path):
-        folder = status.getPath().getName()
-        if folder.startswith(f"{name}="):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                numbers.append(int(folder.split("=", 1)[1]))
-    return sorted(numbers)
-
-
-PART = "key_part"
-
-
-def _newest_parts(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:
-    """Folder of the newest committed version of every part of a keyed table, of versions below ``before`` if given."""
-    jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    newest = {}
-    for version in committed_numbers(spark, path):
-        if before is None or version < before:
-            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/version={version}")):
-                name = status.getPath().getName()
-                if name.startswith(f"{PART}="):
-                    newest[int(name.split("=", 1)[1])] = f"{path}/version={version}/{name}"
-    return newest
-
-
-def upsert_parts(
-    df: DataFrame,
-    key: str,
-    path: str,
-    checkpoint: str,
-    merge: Callable[[DataFrame], DataFrame],
-    parts: int = 256,
-    trigger: str | None = "available-now",
-) -> StreamingQuery:
-    """Upsert each micro-batch into a table keyed by ``key``, kept in ``parts`` parts by a hash of the key.
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def replaced_table(df: DataFrame, path: str, checkpoint: str, trigger: str | None = "available-now", keep: int = 2) -> StreamingQuery:
+    """Keep the whole current result of a small aggregate at ``path``, written anew by every micro-batch.
 
-    ``merge`` takes rows of the table and of the batch (same columns) and
-    returns one row per key. Batch N writes ``path/version=N`` with new versions
-    of the parts that its keys fall into and leaves all others as they are. It
-    builds on versions older than N only, so a batch that runs again after a
-    failure gives the same result. ``parts`` must stay the same for a table.
+    Each result has its own ``batch_id=N`` folder. The last ``keep`` ones stay, so a reader can finish; of
+    older ones, those that this run wrote are deleted. The table's size so doesn't depend on the number of batches.
     """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
-        new = merge(batch).persist()
-        try:
-            touched = [r[0] for r in new.select(part).distinct().collect()]
-            older = _newest_parts(spark, path, before=batch_id)
-            before = [older[p] for p in touched if p in older]
-            rows = merge(spark.read.schema(new.schema).parquet(*before).unionByName(new)) if before else new
-            rows.withColumn(PART, part).repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(f"{path}/version={batch_id}")
-        finally:
-            new.unpersist()
+        folder = f"{path}/{BATCH_COLUMN}={batch_id}"
+        batch.coalesce(1).write.mode("overwrite").parquet(folder)
+        written.append(folder)
+        while len(written) > keep:
+            _delete(batch.sparkSession, written.pop(0))
+
+    return write_batches(df, write, checkpoint, trigger, "complete")
 
-    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return with_trigger(writer, trigger).start()
 
+def read_replaced_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest result in a table written by ``replaced_table``."""
+    results = spark.read.parquet(path)
+    newest = results.agg(F.max(BATCH_COLUMN)).first()[0]
+    return results.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
 
-def read_upserted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current rows of a table written by ``upsert_parts``; none before its first row."""
-    folders = list(_newest_parts(spark, path).values())
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+def console(df: DataFrame, checkpoint: str, rows: int = 10, trigger: str | None = "available-now", output_mode: str = "append") -> StreamingQuery:
+    """Print the first ``rows`` rows of every micro-batch to the console of the job, and keep nothing."""
+    writer = df.writeStream.format("console").outputMode(output_mode).option("checkpointLocation", checkpoint)
+    with state_on_disk(df.sparkSession):
+        return with_trigger(writer.option("numRows", rows).option("truncate", False), trigger).start()
 
 
 def named_table(
@@ -204,7 +213,8 @@ def named_table(
     writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    return with_trigger(writer, trigger).toTable(table)
+    with state_on_disk(spark):
+        return with_trigger(writer, trigger).toTable(table)
 
 
 def preview_table(
@@ -227,8 +237,7 @@ def preview_table(
         batch.limit(rows).write.mode("overwrite").parquet(folder)
         batch.sparkSession.read.parquet(folder).show(rows, truncate=False)
 
-    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
-    return with_trigger(writer, trigger).start()
+    return write_batches(df, write, checkpoint, trigger, output_mode)
 
 
 KAFKA_COLUMNS = ("key", "value", "topic")
