@@ -18,7 +18,7 @@ from inspect import signature
 
 from pyspark.sql import SparkSession
 
-from tributary.plans import activity, broker, investments, lines
+from tributary.plans import activity, broker, investments, lines, watch
 from tributary.streaming import sinks
 
 OUTPUT = ("source", "output", "checkpoint")
@@ -28,6 +28,8 @@ TABLE = ("source", "table", "table_path", "checkpoint")
 JOBS: dict[str, tuple[Callable, tuple[str, ...], bool]] = {
     "digit-suffix-tokens": (lines.digit_suffix_tokens_job, OUTPUT, True),
     "preview-digit-tokens": (lines.batch_preview_job, OUTPUT, True),
+    "print-digit-tokens": (lines.print_digit_suffix_tokens_job, ("source", "checkpoint"), True),
+    "watch-words": (watch.watched_word_counts_job, ("source", "watch_list", "output", "checkpoint"), True),
     "nonspace-line-length": (lines.nonspace_line_length_job, OUTPUT, True),
     "vowel-histogram": (lines.vowel_histogram_job, OUTPUT, True),
     "running-word-counts": (lines.running_word_counts_job, OUTPUT, True),
@@ -41,6 +43,7 @@ JOBS: dict[str, tuple[Callable, tuple[str, ...], bool]] = {
     "dedup-readings": (activity.dedup_readings_job, OUTPUT, True),
     "latest-activity": (activity.latest_activity_job, OUTPUT, True),
     "live-activity-counts": (activity.live_activity_counts_job, OUTPUT, True),
+    "recording-sessions": (activity.recording_sessions_job, OUTPUT, True),
     "decode-measures": (broker.decode_measure_messages_job, OUTPUT, False),
     "validate-measures": (broker.validate_measures_job, OUTPUT, False),
     "comma-token-counts": (broker.comma_token_counts_job, OUTPUT, False),
@@ -50,6 +53,7 @@ JOBS: dict[str, tuple[Callable, tuple[str, ...], bool]] = {
     "dedup-records": (broker.dedup_records_job, OUTPUT, False),
     "topic-running-counts": (broker.topic_running_counts_job, OUTPUT, False),
     "trending-hashtags": (broker.trending_hashtags_job, OUTPUT, False),
+    "mention-responses": (broker.mention_responses_job, OUTPUT, False),
     "replay-posts": (broker.replay_posts_job, OUTPUT, False),
 }
 
@@ -57,6 +61,7 @@ JOBS: dict[str, tuple[Callable, tuple[str, ...], bool]] = {
 OPTIONS = {
     "lateness": {"help": "how late a row may be and still count, such as '3 hours'"},
     "rows": {"type": int, "help": "rows to show of each micro-batch"},
+    "archive": {"help": "folder to which files move that are done"},
     "files_per_batch": {"type": int, "help": "new files per micro-batch"},
     "topics": {"type": lambda names: names.split(","), "help": "topics to read, separated by commas"},
 }

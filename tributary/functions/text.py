@@ -123,3 +123,9 @@ def hashtags(text: Column | str) -> Column:
     """Distinct hashtags of a text in lower case, without their ``#``: letters, marks, digits and underscores after it."""
     found = F.regexp_extract_all(_col(text), F.lit(r"#([\p{L}\p{M}\p{Nd}_]+)"), F.lit(1))
     return F.array_distinct(F.transform(found, F.lower))
+
+
+def mentions(text: Column | str) -> Column:
+    """Distinct authors mentioned in a text in lower case, without their ``@``: letters, marks, digits and underscores after it."""
+    found = F.regexp_extract_all(_col(text), F.lit(r"@([\p{L}\p{M}\p{Nd}_]+)"), F.lit(1))
+    return F.array_distinct(F.transform(found, F.lower))

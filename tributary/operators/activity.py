@@ -265,3 +265,24 @@ def acceleration_outliers(readings: DataFrame, deviations: float = 3.0) -> DataF
     usual = sized.groupBy("gt", "Model").agg(F.avg("magnitude").alias("_mean"), F.stddev_pop("magnitude").alias("_deviation"))
     scored = sized.join(usual.where("_deviation > 0"), ["gt", "Model"]).withColumn("score", (F.col("magnitude") - F.col("_mean")) / F.col("_deviation"))
     return scored.where(F.abs("score") > deviations).select("Device", "Index", "User", "gt", "Model", "magnitude", "score")
+
+
+def active_stretches(df: DataFrame, user: str, time_ms: str, pause_ms: int) -> DataFrame:
+    """Readings per user and stretch of ``pause_ms``: ``stretch``, ``first``, ``last`` and ``n_readings``.
+
+    No pause within a stretch can be long enough to end a session, so only its first and last reading matter.
+    """
+    known = df.where(F.col(user).isNotNull())
+    stretch = F.floor(F.col(time_ms) / pause_ms).alias("stretch")
+    return known.groupBy(user, stretch).agg(F.min(time_ms).alias("first"), F.max(time_ms).alias("last"), F.count(F.lit(1)).alias("n_readings"))
+
+
+def sessions(stretches: DataFrame, user: str, pause_ms: int) -> DataFrame:
+    """Sessions of each user, from any number of ``active_stretches`` tables together: a pause of over ``pause_ms`` ends one."""
+    whole = stretches.groupBy(user, "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_readings").alias("n_readings"))
+    order = Window.partitionBy(user).orderBy("stretch")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(order) > pause_ms, F.lit(True))
+    numbered = whole.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(order))
+    return numbered.groupBy(user, "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n_readings").alias("n_readings")
+    ).drop("session")

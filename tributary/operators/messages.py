@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -170,3 +170,23 @@ def broker_rows(df: DataFrame, topic: str, fields: Sequence[str], keep: Sequence
         json_payload(*fields).alias("value"),
         F.lit(topic).alias("topic"),
     )
+
+
+def first_answers(mentions: DataFrame, posts: DataFrame, seconds: int) -> DataFrame:
+    """``mentions(handle, mentioned_at, ...)`` with ``answered_at``: when that author first posted after it, within ``seconds``.
+
+    ``posts`` has ``author`` and ``posted_at``. Time is cut into stretches of ``seconds``, and a post also
+    stands in the stretch before its own. So an answer is always in the
+    mention's stretch, and a busy author's posts are spread over many tasks.
+    """
+    stretch = lambda at: F.floor(F.unix_micros(at) / (seconds * 1_000_000))
+    own = stretch("posted_at")
+    answers = posts.where("author IS NOT NULL").select("author", "posted_at").distinct().select(
+        F.col("author").alias("handle"), F.explode(F.array(own, own - 1)).alias("stretch"), F.col("posted_at").alias("at"), "posted_at", F.lit(None).alias("mention")
+    )
+    asked = mentions.select("handle", stretch("mentioned_at").alias("stretch"), F.col("mentioned_at").alias("at"), F.lit(None).cast("timestamp").alias("posted_at"), F.struct(*mentions.columns).alias("mention"))
+    # Backwards in time, mentions before posts of the same moment: the last post seen is the next one.
+    back = Window.partitionBy("handle", "stretch").orderBy(F.desc("at"), F.col("posted_at").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = asked.unionByName(answers).withColumn("answer", F.last("posted_at", ignorenulls=True).over(back)).where("mention IS NOT NULL")
+    in_time = F.unix_micros("answer") - F.unix_micros("mention.mentioned_at") <= seconds * 1_000_000
+    return found.select("mention.*", F.when(in_time, F.col("answer")).alias("answered_at"))

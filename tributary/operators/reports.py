@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tributary.functions.money import exact_sum_cents, mean_per_row, to_cents
-from tributary.streaming.workspace import shared_folder
+from tributary.streaming.workspace import checkpointed, shared_folder
 
 
 def group_totals(
@@ -228,3 +228,27 @@ def one_pass_report(
         F.col("top.code").alias(top_name),
         F.transform(F.col("bottom"), lambda b: b["code"]).alias(bottom_name),
     )
+
+
+def concentration(df: DataFrame, key: str, amount: str) -> DataFrame:
+    """Every ``key`` in order of its exact total, largest first, with the sum and share reached so far.
+
+    Rows with a null key or without a finite amount are left out; equal
+    totals are in order of the key. Returns ``position``, the key, ``total``, ``cumulative`` and ``share``, which is
+    null if all amounts add up to 0. Keys are dealt over tasks by ranges of
+    their totals. Each task adds up its own range, and only one sum per task has to be added in order.
+    """
+    usable = df.where(F.col(key).isNotNull() & (F.abs(F.col(amount)) < float("inf")))
+    totals = usable.groupBy(key).agg(exact_sum_cents(amount).alias("total"))
+    ranges = totals.repartitionByRange(F.desc("total"), F.asc(key)).withColumn("range", F.spark_partition_id())
+    ranges = checkpointed(ranges)
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy()
+    sums = ranges.groupBy("range").agg(F.count(F.lit(1)).alias("keys"), F.sum("total").alias("part"))
+    starts = sums.select("range", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(n) for c, n in (("keys", "keys_before"), ("part", "before"))), F.sum("part").over(whole).alias("all"))
+    order = Window.partitionBy("range").orderBy(F.desc("total"), F.asc(key))
+    so_far = (F.col("before") + F.sum("total").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))).cast("double")
+    return ranges.join(starts, "range").select(
+        (F.col("keys_before") + F.row_number().over(order)).alias("position"), key, F.col("total").cast("double").alias("total"),
+        so_far.alias("cumulative"), F.when(F.col("all") != 0, so_far / F.col("all").cast("double")).alias("share"),
+    )

@@ -28,6 +28,7 @@ MINUTE = 60
 TEN_SECONDS = 10
 LATEST = ("Device", "gt", "Arrival_Time")
 LATEST_ORDER = ("Arrival_Time", "Creation_Time", "Index", "Device")
+SESSION_PAUSE = 60_000  # milliseconds; a longer pause between readings ends a session
 HOLD_OUT_EVERY = 5  # readings whose Index is a multiple of this are held out
 
 
@@ -224,6 +225,7 @@ def filter_activity_job(
     activities=ACTIVITIES,
     sampling_ratio: float | None = None,
     files_per_batch: int | None = 1,
+    archive: str | None = None,
 ) -> StreamingQuery:
     """Stream job: ``files_per_batch`` files per micro-batch from ``folder`` into table ``table``.
 
@@ -231,10 +233,12 @@ def filter_activity_job(
     every new file in one batch, which suits a backlog of many files. The
     schema is taken from the files already in the folder (from a sample of
     their records when ``sampling_ratio`` is given), then fixed for the
-    stream. The table's files sit at ``table_path``.
+    stream. The table's files sit at ``table_path``. With ``archive``, files that
+    are done move there; the columns are then those of the readings, as the
+    folder may be empty at a restart.
     """
-    schema = infer_file_schema(spark, folder, file_format, file_glob, sampling_ratio)
-    stream = read_file_drop(spark, folder, schema, file_format, file_glob, max_files_per_trigger=files_per_batch)
+    schema = ACTIVITY if archive else infer_file_schema(spark, folder, file_format, file_glob, sampling_ratio)
+    stream = read_file_drop(spark, folder, schema, file_format, file_glob, files_per_batch, archive)
     return sinks.named_table(select_activity(stream, user, activities), table, table_path, checkpoint, trigger=trigger)
 
 
@@ -321,3 +325,45 @@ def live_activity_counts_job(
 def read_live_activity_counts(spark: SparkSession, output: str) -> DataFrame:
     """Current counts of ``live_activity_counts_job``."""
     return spark.read.parquet(output).groupBy("window_start", "gt").agg(F.sum("n_readings").alias("n_readings"))
+
+
+def recording_sessions_job(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    checkpoint: str,
+    trigger: str | None = "available-now",
+    file_format: str = "json",
+    file_glob: str | None = None,
+    files_per_batch: int | None = 100,
+    view: str = "recording_sessions",
+) -> StreamingQuery:
+    """Stream job: keep the sessions in which each person's phones sent readings, open ones included.
+
+    Each micro-batch writes the stretches of time in which its new readings
+    lie; sessions are made of these when they are read, so a late reading may
+    lengthen or join them. The session's queries find them in ``global_temp.<view>`` while the
+    job runs; ``read_recording_sessions`` reads them anywhere.
+    """
+    stream = read_file_drop(spark, folder, ACTIVITY, file_format, file_glob, max_files_per_trigger=files_per_batch)
+    new = stream.select("User", "Device", "Index", "Arrival_Time").dropDuplicates(["Device", "Index"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stretches = activity.active_stretches(batch, "User", "Arrival_Time", SESSION_PAUSE)
+        stretches.write.mode("overwrite").parquet(f"{output}/{sinks.BATCH_COLUMN}={batch_id}")
+        read_recording_sessions(batch.sparkSession, output).createOrReplaceGlobalTempView(view)
+
+    return sinks.write_batches(new, write, checkpoint, trigger)
+
+
+def read_recording_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """Current sessions of ``recording_sessions_job``."""
+    return activity.sessions(spark.read.parquet(output), "User", SESSION_PAUSE)
+
+
+def recording_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time in which each person's phones kept sending readings, via the stream job."""
+    out, ckpt = run_folders(spark, "recording_sessions")
+    src, glob = stream_source(spark, tables_dir, TABLE)
+    sinks.run_to_end(recording_sessions_job(spark, src, out, ckpt, file_format="parquet", file_glob=glob))
+    return read_recording_sessions(spark, out)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.functions.payload import utf8_text
-from tributary.functions.text import hashtags
+from tributary.functions.text import hashtags, mentions
 from tributary.functions.timing import tumbling_start, utc_text
 from tributary.operators import messages, text, windows
 from tributary.sources.schemas import BROKER_RECORD, MEASURES_AS_TEXT
@@ -45,6 +45,7 @@ GENERATOR_SEED = 2024  # seed of the synthetic measurement generator
 MEASURE_WINDOW = (30, 10)  # seconds: window size, slide
 TOPIC_WINDOW = (60, 10)
 HOUR = 3600
+ANSWER_TIME = 600  # seconds in which a mentioned author's next post counts as an answer
 
 
 def _measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,6 +241,33 @@ def generate_measure_messages(spark: SparkSession, tables_dir: str, seed: int =
     return messages.broker_rows(records, MEASURE_TOPIC, list(MEASURE_RANGES), keep=("partition", "offset", *MEASURE_RANGES))
 
 
+def endless_measurements_job(
+    spark: SparkSession, target: str, checkpoint: str, rows_per_batch: int = 1000,
+    trigger: str | None = "5 seconds", seed: int = GENERATOR_SEED,
+) -> StreamingQuery:
+    """Stream job: keep producing random measurements, ``rows_per_batch`` every time it is triggered.
+
+    ``target`` is ``kafka://host:port`` or a folder. Messages are numbered, and a message's
+    values follow from the seed and its number alone. The checkpoint knows the
+    last number, so a restart goes on after it and repeats no message.
+    """
+    numbers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
+    records = messages.generate_records(numbers.select(F.col("value").alias("number")), ["number"], MEASURE_RANGES, seed)
+    rows = messages.broker_rows(records, MEASURE_TOPIC, list(MEASURE_RANGES), keep=("number", *MEASURE_RANGES))
+    if target.startswith("kafka://"):
+        return sinks.publish_stream(rows, target[len("kafka://"):], checkpoint, trigger)
+    return sinks.append_files(rows, target, checkpoint, trigger=trigger)
+
+
+def endless_measurement_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed of random measurements after two runs of its job, each as long as the topic's deliveries so far."""
+    delivered = _measures(spark, tables_dir).select("partition", "offset").distinct().count()
+    out, ckpt = run_folders(spark, "endless_measurement_feed")
+    for _ in range(2):
+        sinks.run_to_end(endless_measurements_job(spark, out, ckpt, max(delivered, 1), trigger="available-now"))
+    return spark.read.parquet(out)
+
+
 def publish_measure_messages_job(
     spark: SparkSession, source: str, bootstrap_servers: str, checkpoint: str,
     trigger: str | None = None, file_glob: str | None = None, **source_options,
@@ -429,6 +457,44 @@ def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_trending_hashtags(spark, out)
 
 
+def mention_responses_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str,
+    trigger: str | None = "available-now", file_glob: str | None = None, view: str = "mention_responses", **source_options,
+) -> StreamingQuery:
+    """Stream job: keep every mention of an author on the social networks and when that author next posted.
+
+    Each micro-batch writes the mentions in its new posts and who posted when.
+    They are matched when they are read, so late posts count at their own
+    time. The session's queries find the result in ``global_temp.<view>`` while the job runs;
+    ``read_mention_responses`` reads it anywhere.
+    """
+    posts = broker_source(spark, source, list(NETWORK_TAGS), file_glob, **source_options).dropDuplicates(messages.RECORD_KEY)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{sinks.BATCH_COLUMN}={batch_id}"
+        found = batch.select(*messages.RECORD_KEY, F.explode(mentions(utf8_text("value"))).alias("handle"), F.col("timestamp").alias("mentioned_at"))
+        found.write.mode("overwrite").parquet(f"{output}/mentions/{folder}")
+        authors = batch.where("key IS NOT NULL").select(F.lower(utf8_text("key")).alias("author"), F.col("timestamp").alias("posted_at"))
+        authors.write.mode("overwrite").parquet(f"{output}/posts/{folder}")
+        read_mention_responses(batch.sparkSession, output).createOrReplaceGlobalTempView(view)
+
+    return sinks.write_batches(posts, write, checkpoint, trigger)
+
+
+def read_mention_responses(spark: SparkSession, output: str) -> DataFrame:
+    """Mentions so far with the first answer to each, from the output of ``mention_responses_job``."""
+    found, posts = (spark.read.parquet(f"{output}/{name}").drop(sinks.BATCH_COLUMN) for name in ("mentions", "posts"))
+    return messages.first_answers(found, posts, ANSWER_TIME)
+
+
+def mention_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mention of an author on three social networks and when that author next posted, via the stream job."""
+    out, ckpt = run_folders(spark, "mention_responses")
+    src, glob = stream_source(spark, tables_dir, POSTS)
+    sinks.run_to_end(mention_responses_job(spark, src, out, ckpt, file_glob=glob))
+    return read_mention_responses(spark, out)
+
+
 def replay_posts_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     trigger: str | None = "available-now", file_glob: str | None = None,

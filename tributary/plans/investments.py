@@ -184,3 +184,9 @@ def run_investment_report(
     report = reports.one_pass_report(records, KEY, AMOUNT, YEAR, REPORT_YEARS)
     report.coalesce(1).write.mode("error").parquet(output_path)
     return spark.read.parquet(output_path)
+
+
+def investment_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every municipality in order of its total investment, with the sum and share of all investment reached so far."""
+    found = reports.concentration(_records(spark, tables_dir), KEY, AMOUNT)
+    return found.withColumnsRenamed({"total": "total_valor", "cumulative": "cumulative_valor", "share": "cumulative_share"})

@@ -187,6 +187,15 @@ def batch_preview_job(
     return sinks.preview_table(found, output, checkpoint, rows=rows, trigger=trigger)
 
 
+def print_digit_suffix_tokens_job(
+    spark: SparkSession, source: str, checkpoint: str,
+    trigger: str | None = "5 seconds", file_format: str = "text", file_glob: str | None = None,
+    rows: int = 10,
+) -> StreamingQuery:
+    """Stream job: only print the first tokens ending in a digit of every batch."""
+    return sinks.console(text.digit_suffix_tokens(_feed(spark, source, file_format, file_glob)), checkpoint, rows, trigger)
+
+
 def running_word_counts_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     trigger: str | None = "available-now", file_format: str = "text", file_glob: str | None = None,

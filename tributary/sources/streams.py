@@ -74,18 +74,22 @@ def read_file_drop(
     file_format: str = "json",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """Stream the files that land in ``folder``, with a declared schema.
 
     ``max_files_per_trigger`` limits each micro-batch to that many new files.
     ``file_glob`` keeps only matching file names, so several tables may share
-    a folder.
+    a folder. Spark moves files to the folder ``archive``, if given, after the
+    batch that follows theirs has begun, so that the drop and its listings stay small.
     """
     reader = spark.readStream.format(file_format).schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     return reader.load(folder)
 
 

@@ -248,6 +248,12 @@ def publish_table(df: DataFrame, bootstrap_servers: str) -> None:
     df.select(*KAFKA_COLUMNS).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
 
 
+def publish_stream(df: DataFrame, bootstrap_servers: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Publish every new ``key``, ``value``, ``topic`` row of a stream."""
+    writer = df.select(*KAFKA_COLUMNS).writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for a bounded (``available-now``) query and raise its error if any."""
     query.awaitTermination()
