@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tributary.llm import line_dedup, mixing, quality, simhash, toxicity
+from tributary.llm import line_dedup, mixing, quality, queries, simhash, toxicity
 from tributary.llm.components import connected_components
 
 ODD = [(None, "a row without an id at all"), (1, None), (2, ""), (3, " \n\t "), (4, "one"), (4, "one"), (5, "x" * 50_000)]
@@ -229,6 +229,44 @@ def test_mix_meets_its_targets_and_takes_no_word_more_than_twice(documents):
     assert Counter(w for r in mixed.collect() for w in r["text"].split()) == Counter(w for (i, n), k in words.items() for w in [texts[i].split()[n]] * k)
 
 
+def test_repeated_rows_and_ids_add_no_words_to_the_mix(documents):
+    rows = [(1, "a b c d", "x"), (1, "e f g", "x"), (2, "h i", "x"), (2, "h i", "x"), (None, "j", "y"), (3, None, "y")]
+    docs = documents(rows)
+    _, spans = mixing.mix(docs, (1.0,), block_words=2)
+    pieces = mixing.mixed_pieces(docs, (1.0,), block_words=2).collect()
+    assert sum(len(r["text"].split()) for r in pieces) == spans.agg(F.sum("n_words")).first()[0]
+    assert Counter((r["shard"], r["slot"]) for r in pieces) == Counter((r["shard"], r["slot"]) for r in spans.collect())
+    assert {w for r in pieces for w in r["text"].split()} == set("abcdefghij")
+
+
+def test_slots_of_any_number_are_dealt_out_whole():
+    slots = np.array([6_000_000_001, 3_999_999_000, 999, 0, 7])
+    drawn = np.array(list(mixing.shard_counts(slots, 2000, np.random.default_rng(1))))
+    assert (drawn >= 0).all() and (drawn.sum(axis=0) == slots).all()
+    assert drawn.sum(axis=1).max() - drawn.sum(axis=1).min() <= 1
+    assert drawn[:, 0].std() > 100
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 100, 4097])
+def test_blocks_are_permuted_anew_for_every_key(size):
+    orders = [tuple(mixing.permuted(np.arange(size), np.full(size, size), np.full(size, key))) for key in (1, 2, 3)]
+    assert all(sorted(order) == list(range(size)) for order in orders)
+    steps = [{(b - a) % size for a, b in zip(order, order[1:])} for order in orders]
+    assert size < 100 or (len(set(orders)) == 3 and all(len(s) > size / 4 for s in steps))
+
+
+def test_words_taken_of_each_document_are_those_of_the_mix(spark, documents, tmp_path):
+    rows = [(i, sentence(random.Random(i), i % 40), random.Random(-i).choice(["a", "b", None])) for i in range(200)]
+    documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in queries.mixed_sources(spark, str(tmp_path)).collect()}
+    _, spans = mixing.mix(documents(rows), queries.SOURCE_WEIGHTS)
+    taken = Counter()
+    for r in spans.collect():
+        taken[r["doc_id"]] += r["n_words"]
+    assert {i: (r["size"], r["taken"]) for i, r in found.items()} == {i: (len(t.split()), taken[i]) for i, t, _ in rows}
+    assert all(r["taken"] <= 2 * r["size"] for r in found.values())
+
+
 def test_small_sources_stay_in_the_mix(documents):
     rng = random.Random(12)
     sizes = {"large": 9000, "b": 250, "c": 40, "d": 3, "e": 1}

@@ -153,3 +153,23 @@ def test_vector_links_equal_all_pairs(spark):
     found = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in vectors.near_duplicate_vectors(table).collect()}
     assert found == {i: (near[i].sum() - 1, group[i], group[i] == i) for i in range(300)} | {1000 + i: (0, 1000 + i, True) for i in range(6)}
     assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+ARTICLE = "A long enough first paragraph of the story, with words that fill the line well beyond eighty characters."
+
+
+@pytest.mark.parametrize("page", [
+    '<html class="no-menu"><body class="right-sidebar">{}</body></html>',
+    '<body class="comments-open"><div class="content">{}</div></body>',
+    '<body><div class="widget-area"><article>{}</article></div><div class="related"><article>Another story to read</article></div></body>',
+    '<body><div class="related"><main>{}</main></div><section class="comments"><article>A reader says so</article></section></body>',
+])
+def test_names_that_describe_a_layout_hide_no_article(page):
+    body = f"<h1>Title</h1><p>{ARTICLE}</p><p>More</p>"
+    assert page_text.page_text(page.format(body)) == f"Title\n{ARTICLE}\nMore"
+
+
+def test_neighbours_overrule_a_name():
+    html = f"<article><p>{ARTICLE}</p><p class='story-banner'>{ARTICLE}</p><p>{ARTICLE}</p><div class='banner'>Buy now</div><p>End</p></article>"
+    expected = f"{ARTICLE}\n{ARTICLE}\n{ARTICLE}\nEnd"
+    assert page_text.page_text(html) == expected

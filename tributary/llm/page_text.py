@@ -31,11 +31,13 @@ FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead menu modal nav navbar navigation "
     "newsletter notice pagination popup promo promotion related reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that also hold articles or comments of others, each perhaps in an element of its own.
+OTHERS_WORDS = frozenset("comment comments related reply replies respond promo promotion sponsor sponsored".split())
 CONTENT = frozenset(("article", "main"))
 CONTENT_WORDS = frozenset("article content entry main post story text".split())
 
 #: Log-odds that a block is content.
-BASE, IN_FURNITURE, IN_CONTENT, PARAGRAPH, LONG, LINKED = 0.0, -9.0, 4.0, 1.0, 1.0, -4.0
+BASE, IN_FURNITURE, NAMED_FURNITURE, IN_CONTENT, PARAGRAPH, LONG, LINKED = 0.0, -9.0, -3.5, 4.0, 1.0, 1.0, -4.0
 #: What it costs to label neighbours, and successive blocks of a container, differently.
 NEIGHBOURS, SAME_CONTAINER = 0.4, 0.6
 
@@ -53,14 +55,15 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, int, float]] = []  # tag, number, number of its container, odds of its place
+        # Tag, number, number of its container, odds of its place, and whether an article inside is still no content.
+        self.open: list[tuple[str, int, int, float, bool]] = []
         self.seen = self.hidden = self.linked = self.in_link = 0
         self.parts: list[str] = []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, number, container, place = next((x for x in reversed(self.open) if x[0] not in INLINE), ("", 0, 0, BASE))
+            tag, _, container, place, _ = next((x for x in reversed(self.open) if x[0] not in INLINE), ("", 0, 0, BASE, False))
             paragraph = tag == "p" or re.fullmatch(r"h[1-6]", tag) is not None
             odds = place + PARAGRAPH * paragraph + LONG * (len(text) >= 80) + LINKED * min(1.0, self.linked / len(text))
             self.blocks.append(Block(text, odds, container))
@@ -75,18 +78,31 @@ class _Blocks(HTMLParser):
             return
         if tag == "p" and self.open and any(x[0] == "p" for x in self.open):
             self._close("p")
-        names = set(re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-        _, above, container, place = self.open[-1] if self.open else ("", 0, 0, BASE)
-        if tag in FURNITURE or names & FURNITURE_WORDS:
-            place = min(place, BASE) + IN_FURNITURE
-        elif place == BASE and (tag in CONTENT or names & CONTENT_WORDS):
-            place += IN_CONTENT
+        place, firm = self._place(tag, set(re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())))
+        container = self.open[-1][2] if self.open else 0
         self.seen += 1
         inside = tag in INLINE or tag == "p" or re.fullmatch(r"h[1-6]", tag)
-        self.open.append((tag, self.seen, container if inside else self.seen, place))
+        self.open.append((tag, self.seen, container if inside else self.seen, place, firm))
         self.hidden += tag in HIDDEN
         self.in_link += tag == "a"
 
+    def _place(self, tag: str, names: set[str]) -> tuple[float, bool]:
+        """Odds of what is inside an element, and whether an article in it is still no content.
+
+        Names of the whole page describe its layout, such as a sidebar on the
+        right, and so may names of a wrapper around the article.
+        """
+        place, firm = self.open[-1][3:] if self.open else (BASE, False)
+        if tag in ("html", "body"):
+            return place, firm
+        if tag in FURNITURE:
+            return min(place, BASE) + IN_FURNITURE, True
+        if names & FURNITURE_WORDS:
+            return min(place, BASE) + NAMED_FURNITURE, firm or bool(names & OTHERS_WORDS)
+        if tag == "main" or (tag == "article" and not firm):
+            return BASE + IN_CONTENT, False
+        return place + IN_CONTENT * (place == BASE and (tag in CONTENT or bool(names & CONTENT_WORDS))), firm
+
     def _close(self, tag: str) -> None:
         while self.open:
             last = self.open.pop()[0]
