@@ -55,7 +55,7 @@ def kmeans_centres(points: DataFrame, scales: dict[str, float], weight: str, k:
     """
     features = list(scales)
     scaled = points.select(*((F.col(f) / F.lit(float(w))).alias(f) for f, w in scales.items()), F.col(weight).cast("double").alias(weight))
-    vectors = VectorAssembler(inputCols=features, outputCol="_features").transform(scaled.coalesce(1).sortWithinPartitions(*features))
+    vectors = VectorAssembler(inputCols=features, outputCol="_features").transform(scaled.repartition(1).sortWithinPartitions(*features))
     base = checkpointed(vectors)
     columns = [*(F.col(f).cast("double").alias(f) for f in features), F.col(weight).cast("bigint").alias(weight)]
     if base.count() <= k:
