@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.storage import stored
+from tributary.llm.storage import discard, stored
 
 #: Shorter lines repeat only equal ones: one word is too large a part of them.
 MIN_WORDS = 5
@@ -31,6 +31,10 @@ MIN_WORDS = 5
 LONG = 20
 #: Words in a run, and runs that two long near duplicates have in common among those they are indexed under.
 RUN, SHARED = 4, 3
+#: Bits of the filter that tells which keys more than one line may have. Its rows hold 64 each, so they can be broadcast.
+FILTER_BITS = 1 << 26
+#: Bits of the set of common runs, which is part of the expression that orders a line's runs.
+COMMON_BITS = 1 << 20
 
 
 def _normal(line: Column) -> Column:
@@ -61,6 +65,13 @@ def _half_keys(normal: Column, n: Column) -> Column:
     return F.array(half(own, 1), half(own, -1), *(F.when(own != less, half(less, side)) for side in (1, -1)))
 
 
+def _sharing(rows: DataFrame, key: str, shared: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``shared``, and a few more, without shuffling them."""
+    word, bit = _bit(F.col(key), FILTER_BITS)
+    filled = shared.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return rows.join(F.broadcast(filled), (word == filled["word"]) & (filled["bits"].bitwiseAND(bit) != 0), "left_semi")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line with a word: its place, normal form, number of words and hash."""
     split = docs.where("text IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -100,7 +111,8 @@ def _near_earlier(lines: DataFrame) -> DataFrame:
     """Hashes of those distinct ``lines(line_hash, place, line, n, ...)`` that are one edit from an earlier one."""
     keys = stored(_edit_keys(lines), "edit-keys")
     met = keys.groupBy("key").agg(F.count("*").alias("n"), F.max("whole").alias("whole")).where("n > 1 AND whole").select("key")
-    members = stored(keys.join(met, "key", "left_semi").join(lines.select("line_hash", "place"), "line_hash"), "edit-groups")
+    members = stored(_sharing(keys, "key", met).join(lines.select("line_hash", "place"), "line_hash"), "edit-groups")
+    discard(keys)
     member = F.struct("place", "line_hash", "word")
     firsts = members.groupBy("key").agg(F.min(F.when(F.col("whole"), member)).alias("first_whole"), F.min(F.when(~F.col("whole"), member)).alias("first_part"))
     # A line in its own right is compared with the first that holds one word more; all others with the first whole one.
@@ -109,40 +121,53 @@ def _near_earlier(lines: DataFrame) -> DataFrame:
     pairs = pairs.select("line_hash", "word", F.col("first.line_hash").alias("earlier"), F.col("first.word").alias("earlier_word")).distinct()
     side = lambda name: lines.select(F.col("line_hash").alias(name), F.struct("line", "n").alias(f"{name}_line"))
     rest = lambda line, word: F.when(F.col(word) < 0, F.col(f"{line}.line")).otherwise(_without_word(F.col(f"{line}.line"), F.col(f"{line}.n"), F.col(word)))
-    return (
-        pairs.join(side("line_hash"), "line_hash")
-        .join(side("earlier"), "earlier")
-        .where(rest("line_hash_line", "word") == rest("earlier_line", "earlier_word"))
-        .select("line_hash")
-        .distinct()
-    )
+    both = pairs.join(side("line_hash"), "line_hash").join(side("earlier"), "earlier")
+    near = stored(both.where(rest("line_hash_line", "word") == rest("earlier_line", "earlier_word")).select("line_hash").distinct(), "near-lines")
+    discard(members)
+    return near
 
 
-def _runs(lines: DataFrame) -> DataFrame:
-    """``(line_hash, runs, most)``: hashes of the distinct runs of each long line, and how many of them it is indexed under."""
-    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+def _run_hashes(line: Column) -> Column:
+    """Hashes of all runs of a line's words."""
+    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
     run = lambda h: F.transform(F.sequence(F.lit(0), F.size(h) - RUN), lambda i: F.xxhash64(*(F.get(h, i + j) for j in range(RUN))))
-    runs = F.array_sort(F.array_distinct(F.transform(F.array(hashes), run)[0]))
-    return lines.select("line_hash", runs.alias("runs"), (RUN * F.floor(F.col("n") / 10) + SHARED).cast("int").alias("most"))
+    return F.transform(F.array(hashes), run)[0]
 
 
-def _run_keys(lines: DataFrame) -> DataFrame:
-    """``(line_hash, few, run)``: the runs each long line is indexed under; ``few`` if it has no more than these.
+def _bit(key: Column, bits: int) -> tuple[Column, Column]:
+    """Where a key stands in a set of ``bits`` bits: the number of a 64-bit word, and the bit in it."""
+    slot = key.bitwiseAND(bits - 1)
+    return F.shiftright(slot, 6).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+
+
+def _common_runs(lines: DataFrame) -> Column:
+    """The runs that many lines hold, as a set of ``COMMON_BITS`` bits in a list of 64-bit words.
 
-    Which runs are common is estimated from one line in 64. That only sets
-    their order, so a wrong estimate costs time but no match.
+    They are estimated from one line in 64. That only sets the order of runs,
+    so a wrong estimate costs time but no match.
     """
-    runs = _runs(lines)
-    seen = runs.where(F.pmod("line_hash", F.lit(64)) == 0).select(F.explode("runs").alias("run")).groupBy("run").count()
-    common = stored(seen.where("count >= 4").select("run"), "common-runs")
-    few = (F.size("runs") < F.col("most")).alias("few")
-    keys = stored(runs.select("line_hash", few, F.explode(F.slice("runs", F.lit(1), F.col("most"))).alias("run")), "run-keys")
-    touched = stored(keys.join(common, "run", "left_semi").select("line_hash").distinct(), "lines-with-common-runs")
-    marked = runs.join(touched, "line_hash", "left_semi").select("line_hash", few, "most", F.explode("runs").alias("run"))
-    marked = marked.join(common.withColumn("common", F.lit(True)), "run", "left").withColumn("common", F.col("common").isNotNull())
-    ordered = marked.groupBy("line_hash", "few", "most").agg(F.array_sort(F.collect_list(F.struct("common", "run"))).alias("runs"))
-    again = stored(ordered.select("line_hash", "few", F.explode(F.slice("runs", F.lit(1), F.col("most"))).alias("r")).select("line_hash", "few", "r.run"), "run-keys-again")
-    return keys.join(touched, "line_hash", "left_anti").select("line_hash", "few", "run").unionAll(again)
+    seen = lines.where(F.pmod("line_hash", F.lit(64)) == 0).select(F.explode(F.array_distinct(_run_hashes(F.col("line")))).alias("run"))
+    word, bit = _bit(F.col("run"), COMMON_BITS)
+    filled = seen.groupBy("run").count().where("count >= 4").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect()
+    words = [0] * (COMMON_BITS // 64)
+    for row in filled:
+        words[row["word"]] = row["bits"]
+    return F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
+
+
+def _run_keys(lines: DataFrame) -> DataFrame:
+    """``(line_hash, few, run)``: the runs each long line is indexed under, rare ones first; ``few`` if it has no more than these."""
+    common = _common_runs(lines)
+
+    def ordered(run: Column) -> Column:
+        word, bit = _bit(run, COMMON_BITS)
+        return F.shiftrightunsigned(run, 2) + F.when(F.get(common, word).bitwiseAND(bit) != 0, F.lit(1 << 62)).otherwise(F.lit(0))
+
+    runs = F.sort_array(F.array_distinct(F.transform(_run_hashes(F.col("line")), ordered)))
+    most = (RUN * F.floor(F.col("n") / 10) + SHARED).cast("int")
+    chosen = lines.select("line_hash", most.alias("most"), F.slice(runs, F.lit(1), most).alias("runs"))
+    chosen = chosen.select("line_hash", (F.size("runs") < F.col("most")).alias("few"), "runs")
+    return stored(chosen.select("line_hash", "few", F.explode("runs").alias("run")), "run-keys")
 
 
 def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -166,8 +191,9 @@ def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 def _long_near_earlier(lines: DataFrame) -> DataFrame:
     """Hashes of those distinct long ``lines(line_hash, place, line, n)`` that are near duplicates of an earlier one."""
     keys = _run_keys(lines)
-    met = keys.groupBy("run").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("run")
-    members = stored(keys.join(met, "run", "left_semi").join(lines.select("line_hash", "place"), "line_hash"), "run-groups")
+    met = keys.groupBy("run").count().where("count > 1").select("run")
+    members = stored(_sharing(keys, "run", met).join(lines.select("line_hash", "place"), "line_hash"), "run-groups")
+    discard(keys)
     pair = lambda earlier: ("line_hash", F.col(f"{earlier}.line_hash").alias("earlier"), (F.col("few") & F.col(f"{earlier}.few")).alias("few"))
     # Most copies are near the first line of a group; only the others are compared with all earlier ones.
     member = F.struct("place", "line_hash", "few")
@@ -175,7 +201,9 @@ def _long_near_earlier(lines: DataFrame) -> DataFrame:
     near = stored(_within_edits(members.join(firsts, "run").where("first.place < place").select(*pair("first")), lines), "near-first-lines")
     others = members.select("run", member.alias("other"))
     left = members.join(near, "line_hash", "left_anti").join(others, "run").where("other.place < place")
-    return near.unionAll(_within_edits(left.select(*pair("other")), lines))
+    rest = stored(_within_edits(left.select(*pair("other")), lines), "near-other-lines")
+    discard(members)
+    return near.unionAll(rest)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -123,8 +123,10 @@ def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     """Links ``(a, b)`` that connect the distinct values of ``fingerprint`` as all pairs within ``distance`` do."""
     if not 0 <= distance <= 3:
         raise ValueError("two halves with one blanked bit find up to three differing bits")
-    keys = prints.select("fingerprint").distinct().select(F.explode(_blanked_halves(F.col("fingerprint"))).alias("key"), "fingerprint")
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Distinct fingerprints are few bytes that many tasks have to turn into keys.
+    different = prints.select("fingerprint").distinct().repartition(parts)
+    keys = different.select(F.explode(_blanked_halves(F.col("fingerprint"))).alias("key"), "fingerprint")
     return (
         keys.repartition(parts, "key")
         .sortWithinPartitions("key")

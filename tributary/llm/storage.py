@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from tributary.streaming.workspace import new_run_folder
 
 
+_written: dict[str, str] = {}
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet to the shared checkpoint folder and read back.
 
@@ -16,4 +19,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_run_folder(df.sparkSession, name)
     df.write.parquet(path)
+    _written[path.rsplit("/", 1)[1]] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` wrote in this run. All that was made of them must be stored itself.
+
+    Spark deletes shuffle files once nothing refers to their step any more,
+    which it only notices when the driver's memory is tidied; so that is asked for, too.
+    """
+    for spark in {table.sparkSession for table in tables}:
+        spark.sparkContext._jvm.System.gc()
+    for table in tables:
+        for folder in {file.rsplit("/", 2)[1] for file in table.inputFiles()} & _written.keys():
+            path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_written.pop(folder))
+            path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.llm.storage import stored
+
 #: Letters of other alphabets that look like Latin ones.
 HOMOGLYPHS = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "х": "x", "у": "y", "і": "i", "ј": "j", "ѕ": "s", "к": "k", "м": "m", "т": "t",
@@ -153,13 +155,13 @@ def _fit_line(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return max(float(beta[0]), 0.0), float(beta[1])
 
 
-def learn_lexicon(labelled: DataFrame, sample_rows: int = 10_000, max_beginnings: int = 20_000, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, sample_rows: int = 10_000, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """A lexicon from ``labelled(text, toxic)``, where ``toxic`` is 1 or 0.
 
     It is fitted on about ``sample_rows`` distinct labelled texts, chosen by a
     hash of the text. A word beginning becomes an entry if it is at least 20
     times as frequent among toxic texts and a likelihood-ratio test rules out
-    chance; the ``max_beginnings`` clearest are looked at. Those with under a
+    chance. Those with under a
     twentieth of the evidence of the clearest are left out: they are mostly
     words of a few toxic texts that were copied many times. Rows without a text or a
     label are left out. Without a toxic or a harmless example every text gets
@@ -170,7 +172,7 @@ def learn_lexicon(labelled: DataFrame, sample_rows: int = 10_000, max_beginnings
     n = usable.count()
     if n > sample_rows:
         chosen = chosen.where(F.col("pick") < int(1_000_000 * sample_rows / n))
-    chosen = chosen.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    chosen = stored(chosen.groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-texts")
     totals = {r["toxic"]: r["n"] for r in chosen.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(totals) < 2:
         return Lexicon({}, exceptions)
@@ -186,7 +188,6 @@ def learn_lexicon(labelled: DataFrame, sample_rows: int = 10_000, max_beginnings
         .withColumn("evidence", 2 * (part(F.col("toxic"), share) + part(F.col("other"), 1 - share)))
         .where((F.col("weight") >= math.log(20)) & (F.col("evidence") >= 30))
         .orderBy(F.desc("evidence"), "stem")
-        .limit(max_beginnings)
         .collect()
     )
     weights = _distinct_entries({r["stem"]: (r["toxic"], r["weight"]) for r in rows if r["evidence"] >= rows[0]["evidence"] / 20})
