@@ -185,7 +185,10 @@ def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     # Two different words have the same character under both salts once in 2^40 cases.
     near = [F.call_function("levenshtein", letters("line_hash_line", salt), letters("earlier_line", salt), most) >= 0 for salt in (0, 1)]
     found = likely.join(side("line_hash"), "line_hash").join(side("earlier"), "earlier")
-    return found.where((F.abs(F.col("line_hash_line.n") - F.col("earlier_line.n")) <= most) & near[0] & near[1]).select("line_hash").distinct()
+    found = found.where((F.abs(F.col("line_hash_line.n") - F.col("earlier_line.n")) <= most) & near[0] & near[1])
+    found = stored(found.select("line_hash").distinct(), "near-long-lines")
+    discard(likely)
+    return found
 
 
 def _long_near_earlier(lines: DataFrame) -> DataFrame:
@@ -198,10 +201,10 @@ def _long_near_earlier(lines: DataFrame) -> DataFrame:
     # Most copies are near the first line of a group; only the others are compared with all earlier ones.
     member = F.struct("place", "line_hash", "few")
     firsts = members.groupBy("run").agg(F.min(member).alias("first"))
-    near = stored(_within_edits(members.join(firsts, "run").where("first.place < place").select(*pair("first")), lines), "near-first-lines")
+    near = _within_edits(members.join(firsts, "run").where("first.place < place").select(*pair("first")), lines)
     others = members.select("run", member.alias("other"))
     left = members.join(near, "line_hash", "left_anti").join(others, "run").where("other.place < place")
-    rest = stored(_within_edits(left.select(*pair("other")), lines), "near-other-lines")
+    rest = _within_edits(left.select(*pair("other")), lines)
     discard(members)
     return near.unionAll(rest)
 
