@@ -11,11 +11,14 @@ within one edit share their first or their last half of words. Only the
 earliest line of a key is compared with its other members, so a key costs as
 many comparisons as it has lines, not as many as it has pairs.
 
-Longer lines are indexed by runs of words. An edit breaks at most ``RUN`` runs,
-so if all runs are put in one order, whatever it is, and each line is indexed
-under a few more of its first ones than its edits can break, near duplicates
-share some. Runs that many lines hold come last in that order. Lines that
-share enough runs are compared by their edit distance in words.
+Longer lines may differ in several words, so whole segments are deleted from
+them: a line is cut before words that begin with certain letters, and each of
+its keys is what a deletion of all segments but one leaves. An edit changes at
+most two segments. So if all segments are put in one order, whatever it is, and
+each line is indexed under a few more of its first ones than its edits can
+change, near duplicates share some. Short segments, and those that many lines
+hold, come last in that order. Lines that share enough segments are compared by
+their edit distance in words.
 """
 
 from __future__ import annotations
@@ -29,11 +32,15 @@ from tributary.llm.storage import discard, stored
 MIN_WORDS = 5
 #: From this length on, lines may differ in a tenth of their words.
 LONG = 20
-#: Words in a run, and runs that two long near duplicates have in common among those they are indexed under.
-RUN, SHARED = 4, 3
+#: Where long lines are cut: before words that begin with a letter of the first half of the alphabet, or a low digit.
+CUT = " (?=[a-mа-лα-κ0-4])"
+#: Segments that two long near duplicates have in common among those they are indexed under.
+SHARED = 2
+#: Words in the runs that stand in for segments where a line has too few.
+RUN = 4
 #: Bits of the filter that tells which keys more than one line may have. Its rows hold 64 each, so they can be broadcast.
 FILTER_BITS = 1 << 26
-#: Bits of the set of common runs, which is part of the expression that orders a line's runs.
+#: Bits of the set of common segments, which is part of the expression that orders a line's segments.
 COMMON_BITS = 1 << 20
 
 
@@ -140,70 +147,79 @@ def _bit(key: Column, bits: int) -> tuple[Column, Column]:
     return F.shiftright(slot, 6).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
 
 
-def _common_runs(lines: DataFrame) -> Column:
-    """The runs that many lines hold, as a set of ``COMMON_BITS`` bits in a list of 64-bit words.
+def _common_segments(lines: DataFrame) -> Column:
+    """The segments that many lines hold, as a set of ``COMMON_BITS`` bits in a list of 64-bit words.
 
-    They are estimated from one line in 64. That only sets the order of runs,
-    so a wrong estimate costs time but no match.
+    They are estimated from one line in 64. That only sets the order of
+    segments, so a wrong estimate costs time but no match.
     """
-    seen = lines.where(F.pmod("line_hash", F.lit(64)) == 0).select(F.explode(F.array_distinct(_run_hashes(F.col("line")))).alias("run"))
-    word, bit = _bit(F.col("run"), COMMON_BITS)
-    filled = seen.groupBy("run").count().where("count >= 4").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect()
+    hashes = F.transform(F.split("line", CUT), lambda segment: F.xxhash64(segment))
+    seen = lines.where(F.pmod("line_hash", F.lit(64)) == 0).select(F.explode(F.array_distinct(hashes)).alias("segment"))
+    word, bit = _bit(F.col("segment"), COMMON_BITS)
+    filled = seen.groupBy("segment").count().where("count >= 4").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect()
     words = [0] * (COMMON_BITS // 64)
     for row in filled:
         words[row["word"]] = row["bits"]
     return F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
 
 
-def _run_keys(lines: DataFrame) -> DataFrame:
-    """``(line_hash, few, run)``: the runs each long line is indexed under, rare ones first; ``few`` if it has no more than these."""
-    common = _common_runs(lines)
+def _segment_keys(lines: DataFrame) -> DataFrame:
+    """``(line_hash, few, key)``: the segments each long line is indexed under; ``few`` if it has no more than these.
 
-    def ordered(run: Column) -> Column:
-        word, bit = _bit(run, COMMON_BITS)
-        return F.shiftrightunsigned(run, 2) + F.when(F.get(common, word).bitwiseAND(bit) != 0, F.lit(1 << 62)).otherwise(F.lit(0))
+    Where a line has so few segments that its edits may change them all, runs of its words are added.
+    """
+    common = _common_segments(lines)
+
+    def ordered(segment: Column) -> Column:
+        """A segment's hash below two bits for its rank: long ones first, short or common ones last."""
+        word, bit = _bit(F.xxhash64(segment), COMMON_BITS)
+        rank = F.when(F.get(common, word).bitwiseAND(bit) != 0, 3).otherwise(3 - F.least(F.lit(3), F.floor(F.length(segment) / 8)))
+        return F.shiftrightunsigned(F.xxhash64(segment), 3) + F.shiftleft(rank.cast("long"), 61)
 
-    runs = F.sort_array(F.array_distinct(F.transform(_run_hashes(F.col("line")), ordered)))
-    most = (RUN * F.floor(F.col("n") / 10) + SHARED).cast("int")
-    chosen = lines.select("line_hash", most.alias("most"), F.slice(runs, F.lit(1), most).alias("runs"))
-    chosen = chosen.select("line_hash", (F.size("runs") < F.col("most")).alias("few"), "runs")
-    return stored(chosen.select("line_hash", "few", F.explode("runs").alias("run")), "run-keys")
+    first = lambda keys, most: F.slice(F.sort_array(F.array_distinct(keys)), F.lit(1), most.cast("int"))
+    edits = F.floor(F.col("n") / 10)
+    cut = lines.select("line_hash", "n", "line", F.split("line", CUT).alias("segments"))
+    keys = first(F.transform("segments", ordered), 2 * edits + SHARED)
+    chosen = cut.select("line_hash", F.when(F.size("segments") <= 2 * edits, first(_run_hashes(F.col("line")), RUN * edits + 1)).alias("runs"), keys.alias("keys"), (2 * edits + SHARED).alias("most"))
+    all_keys = F.when(F.col("runs").isNull(), F.col("keys")).otherwise(F.concat("keys", "runs"))
+    return stored(chosen.select("line_hash", (F.size("keys") < F.col("most")).alias("few"), F.explode(all_keys).alias("key")), "segment-keys")
 
 
 def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Hashes of those lines in ``pairs(line_hash, earlier, few)``, a row for each common run, that are near duplicates."""
-    # Lines with few different runs may share fewer.
+    """Hashes of those lines in ``pairs(line_hash, earlier, few)``, a row for each common key, that are near duplicates."""
+    # Lines with few different segments may share fewer.
     likely = stored(pairs.groupBy("line_hash", "earlier").agg(F.count("*").alias("shared"), F.max("few").alias("few")).where((F.col("shared") >= SHARED) | F.col("few")), "likely-pairs")
-    side = lambda name: lines.select(F.col("line_hash").alias(name), F.struct("line", "n").alias(f"{name}_line"))
-    most = F.floor(F.least("line_hash_line.n", "earlier_line.n") / 10).cast("int")
 
-    def letters(line: str, salt: int) -> Column:
+    def letters(salt: int) -> Column:
         """A line with one of 2^20 characters for each word."""
         code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(salt), word), F.lit(1 << 20)) + (1 << 16)), 8, "0")
-        return F.decode(F.unhex(F.array_join(F.transform(F.split(f"{line}.line", " "), code), "")), "UTF-32")
+        return F.decode(F.unhex(F.array_join(F.transform(F.split("line", " "), code), "")), "UTF-32")
 
     # Two different words have the same character under both salts once in 2^40 cases.
-    near = [F.call_function("levenshtein", letters("line_hash_line", salt), letters("earlier_line", salt), most) >= 0 for salt in (0, 1)]
-    found = likely.join(side("line_hash"), "line_hash").join(side("earlier"), "earlier")
-    found = found.where((F.abs(F.col("line_hash_line.n") - F.col("earlier_line.n")) <= most) & near[0] & near[1])
+    compared = _sharing(lines, "line_hash", likely.select(F.explode(F.array("line_hash", "earlier")).alias("line_hash")))
+    compared = stored(compared.dropDuplicates(["line_hash"]).select("line_hash", F.struct("n", letters(0).alias("a"), letters(1).alias("b")).alias("line")), "compared-lines")
+    side = lambda name: compared.select(F.col("line_hash").alias(name), F.col("line").alias(f"{name}_line"))
+    most = F.floor(F.least("line_hash_line.n", "earlier_line.n") / 10).cast("int")
+    near = [F.call_function("levenshtein", F.col(f"line_hash_line.{code}"), F.col(f"earlier_line.{code}"), most) >= 0 for code in "ab"]
+    found = likely.join(side("line_hash"), "line_hash").join(side("earlier"), "earlier").where(near[0] & near[1])
     found = stored(found.select("line_hash").distinct(), "near-long-lines")
-    discard(likely)
+    discard(likely, compared)
     return found
 
 
-def _long_near_earlier(lines: DataFrame) -> DataFrame:
-    """Hashes of those distinct long ``lines(line_hash, place, line, n)`` that are near duplicates of an earlier one."""
-    keys = _run_keys(lines)
-    met = keys.groupBy("run").count().where("count > 1").select("run")
-    members = stored(_sharing(keys, "run", met).join(lines.select("line_hash", "place"), "line_hash"), "run-groups")
+def _long_near_earlier(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Hashes of those long ``lines(line_hash, line, n)`` that are near duplicates of an earlier one; ``firsts`` has their first places."""
+    keys = _segment_keys(lines)
+    met = keys.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("key")
+    members = stored(_sharing(keys, "key", met).distinct().join(firsts.select("line_hash", "place", "n"), "line_hash"), "segment-groups")
     discard(keys)
     pair = lambda earlier: ("line_hash", F.col(f"{earlier}.line_hash").alias("earlier"), (F.col("few") & F.col(f"{earlier}.few")).alias("few"))
-    # Most copies are near the first line of a group; only the others are compared with all earlier ones.
-    member = F.struct("place", "line_hash", "few")
-    firsts = members.groupBy("run").agg(F.min(member).alias("first"))
-    near = _within_edits(members.join(firsts, "run").where("first.place < place").select(*pair("first")), lines)
-    others = members.select("run", member.alias("other"))
-    left = members.join(near, "line_hash", "left_anti").join(others, "run").where("other.place < place")
+    # Most copies are near the first line of a group that is as long as they are; only the others are compared with all earlier ones.
+    member = F.struct("place", "line_hash", "few", "n")
+    first = members.groupBy("key", "n").agg(F.min(member).alias("first"))
+    near = _within_edits(members.join(first, ["key", "n"]).where("first.place < place").select(*pair("first")), lines)
+    left = members.join(near, "line_hash", "left_anti").join(members.select("key", member.alias("other")), "key")
+    left = left.where((F.col("other.place") < F.col("place")) & (F.abs(F.col("n") - F.col("other.n")) <= F.floor(F.least("n", "other.n") / 10)))
     rest = _within_edits(left.select(*pair("other")), lines)
     discard(members)
     return near.unionAll(rest)
@@ -218,20 +234,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     number, from 0; a null ``doc_id`` comes first. Lines of fewer than ``MIN_WORDS`` words repeat
     equal ones only, and lines without a word never count.
     """
-    texts = _lines(docs)
-    lines = stored(texts.select("place", "line_hash", F.when(F.col("n").between(MIN_WORDS, LONG), _half_keys(F.col("line"), F.col("n"))).alias("halves")), "lines")
+    halves = F.when(F.col("n").between(MIN_WORDS, LONG), _half_keys(F.col("line"), F.col("n")))
+    lines = stored(_lines(docs).withColumn("halves", halves), "lines")
+    firsts = stored(lines.groupBy("line_hash").agg(F.min("place").alias("place"), F.max("n").alias("n"), F.count("*").alias("copies")), "first-lines")
+    short = lines.where(F.col("n").between(MIN_WORDS, LONG))
     candidates = (
-        texts.join(_candidates(lines), "line_hash")
+        short.join(_candidates(short), "line_hash")
         .groupBy("line_hash", "same_first", "same_last")
         .agg(F.min("place").alias("place"), F.first("line").alias("line"), F.first("n").alias("n"))
     )
-    firsts = stored(lines.groupBy("line_hash").agg(F.min("place").alias("place"), F.count("*").alias("copies")), "first-lines")
-    long = texts.where(F.col("n") >= LONG).join(firsts.select("line_hash", "place"), ["line_hash", "place"]).dropDuplicates(["line_hash"])
-    near = _near_earlier(stored(candidates, "candidate-lines")).unionAll(_long_near_earlier(stored(long, "long-lines")))
+    near = _near_earlier(stored(candidates, "candidate-lines")).unionAll(_long_near_earlier(lines.where(F.col("n") >= LONG), firsts))
     near = near.distinct().withColumn("near", F.lit(True))
     known = firsts.join(near, "line_hash", "left").where("copies > 1 OR near")
     known = known.select("line_hash", F.when(F.col("near").isNull(), F.col("place")).alias("kept"))
-    return lines.select("line_hash", "place").join(known, "line_hash").where("kept IS NULL OR place != kept").select("place.*")
+    repeated = stored(lines.select("line_hash", "place").join(known, "line_hash").where("kept IS NULL OR place != kept").select("place.*"), "repeated-lines")
+    discard(lines, firsts)
+    return repeated
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
