@@ -82,8 +82,9 @@ def _sharing(rows: DataFrame, key: str, shared: DataFrame) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line with a word: its place, normal form, number of words and hash."""
     split = docs.where("text IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    split = split.where(F.trim("line", F.lit(" \t\r")) != "")
     normal = split.select(F.struct("doc_id", "line_no").alias("place"), _normal(F.col("line")).alias("line"))
-    return normal.where("line != ''").withColumn("n", _n_words(F.col("line"))).withColumn("line_hash", F.xxhash64("line"))
+    return normal.withColumn("n", _n_words(F.col("line"))).withColumn("line_hash", F.xxhash64("line"))
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
@@ -147,14 +148,19 @@ def _bit(key: Column, bits: int) -> tuple[Column, Column]:
     return F.shiftright(slot, 6).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
 
 
+def _ranked(segment: Column) -> Column:
+    """A segment's hash below two bits that put long segments first and short ones last."""
+    rank = 3 - F.least(F.lit(3), F.shiftright(F.length(segment), 3))
+    return F.shiftrightunsigned(F.xxhash64(segment), 3) + F.shiftleft(rank.cast("long"), 61)
+
+
 def _common_segments(lines: DataFrame) -> Column:
     """The segments that many lines hold, as a set of ``COMMON_BITS`` bits in a list of 64-bit words.
 
     They are estimated from one line in 64. That only sets the order of
     segments, so a wrong estimate costs time but no match.
     """
-    hashes = F.transform(F.split("line", CUT), lambda segment: F.xxhash64(segment))
-    seen = lines.where(F.pmod("line_hash", F.lit(64)) == 0).select(F.explode(F.array_distinct(hashes)).alias("segment"))
+    seen = lines.where(F.pmod("line_hash", F.lit(64)) == 0).select(F.explode(F.array_distinct(F.transform(F.split("line", CUT), _ranked))).alias("segment"))
     word, bit = _bit(F.col("segment"), COMMON_BITS)
     filled = seen.groupBy("segment").count().where("count >= 4").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect()
     words = [0] * (COMMON_BITS // 64)
@@ -170,16 +176,14 @@ def _segment_keys(lines: DataFrame) -> DataFrame:
     """
     common = _common_segments(lines)
 
-    def ordered(segment: Column) -> Column:
-        """A segment's hash below two bits for its rank: long ones first, short or common ones last."""
-        word, bit = _bit(F.xxhash64(segment), COMMON_BITS)
-        rank = F.when(F.get(common, word).bitwiseAND(bit) != 0, 3).otherwise(3 - F.least(F.lit(3), F.floor(F.length(segment) / 8)))
-        return F.shiftrightunsigned(F.xxhash64(segment), 3) + F.shiftleft(rank.cast("long"), 61)
+    def common_last(key: Column) -> Column:
+        word, bit = _bit(key, COMMON_BITS)
+        return F.when(F.get(common, word).bitwiseAND(bit) != 0, key.bitwiseOR(3 << 61)).otherwise(key)
 
     first = lambda keys, most: F.slice(F.sort_array(F.array_distinct(keys)), F.lit(1), most.cast("int"))
     edits = F.floor(F.col("n") / 10)
     cut = lines.select("line_hash", "n", "line", F.split("line", CUT).alias("segments"))
-    keys = first(F.transform("segments", ordered), 2 * edits + SHARED)
+    keys = first(F.transform(F.transform("segments", _ranked), common_last), 2 * edits + SHARED)
     chosen = cut.select("line_hash", F.when(F.size("segments") <= 2 * edits, first(_run_hashes(F.col("line")), RUN * edits + 1)).alias("runs"), keys.alias("keys"), (2 * edits + SHARED).alias("most"))
     all_keys = F.when(F.col("runs").isNull(), F.col("keys")).otherwise(F.concat("keys", "runs"))
     return stored(chosen.select("line_hash", (F.size("keys") < F.col("most")).alias("few"), F.explode(all_keys).alias("key")), "segment-keys")
@@ -237,13 +241,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     halves = F.when(F.col("n").between(MIN_WORDS, LONG), _half_keys(F.col("line"), F.col("n")))
     lines = stored(_lines(docs).withColumn("halves", halves), "lines")
     firsts = stored(lines.groupBy("line_hash").agg(F.min("place").alias("place"), F.max("n").alias("n"), F.count("*").alias("copies")), "first-lines")
+    long_near = _long_near_earlier(lines.where(F.col("n") >= LONG), firsts)
     short = lines.where(F.col("n").between(MIN_WORDS, LONG))
     candidates = (
         short.join(_candidates(short), "line_hash")
         .groupBy("line_hash", "same_first", "same_last")
         .agg(F.min("place").alias("place"), F.first("line").alias("line"), F.first("n").alias("n"))
     )
-    near = _near_earlier(stored(candidates, "candidate-lines")).unionAll(_long_near_earlier(lines.where(F.col("n") >= LONG), firsts))
+    near = _near_earlier(stored(candidates, "candidate-lines")).unionAll(long_near)
     near = near.distinct().withColumn("near", F.lit(True))
     known = firsts.join(near, "line_hash", "left").where("copies > 1 OR near")
     known = known.select("line_hash", F.when(F.col("near").isNull(), F.col("place")).alias("kept"))
@@ -261,6 +266,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     empty). Rows that repeat a ``doc_id`` lose the same line numbers.
     """
     gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")).select(F.col("doc_id").alias("gone_id"), "gone")
+    gone = stored(gone, "lines-to-remove")  # Spark then knows whether it is small enough to broadcast.
     both = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left")
     lines = F.split(docs["text"], "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone["gone"])
