@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.storage import discard, stored
+from tributary.llm.storage import discard, free_shuffles, stored
 
 #: Shorter lines repeat only equal ones: one word is too large a part of them.
 MIN_WORDS = 5
@@ -75,7 +75,8 @@ def _half_keys(normal: Column, n: Column) -> Column:
 def _sharing(rows: DataFrame, key: str, shared: DataFrame) -> DataFrame:
     """The ``rows`` whose ``key`` is in ``shared``, and a few more, without shuffling them."""
     word, bit = _bit(F.col(key), FILTER_BITS)
-    filled = shared.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    filled = stored(shared.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")), "shared-keys")
+    free_shuffles(rows.sparkSession)
     return rows.join(F.broadcast(filled), (word == filled["word"]) & (filled["bits"].bitwiseAND(bit) != 0), "left_semi")
 
 
@@ -170,7 +171,7 @@ def _common_segments(lines: DataFrame) -> Column:
 
 
 def _segment_keys(lines: DataFrame) -> DataFrame:
-    """``(line_hash, few, key)``: the segments each long line is indexed under; ``few`` if it has no more than these.
+    """``(line_hash, few, keys)``: the segments each long line is indexed under; ``few`` if it has no more than these.
 
     Where a line has so few segments that its edits may change them all, runs of its words are added.
     """
@@ -186,7 +187,7 @@ def _segment_keys(lines: DataFrame) -> DataFrame:
     keys = first(F.transform(F.transform("segments", _ranked), common_last), 2 * edits + SHARED)
     chosen = cut.select("line_hash", F.when(F.size("segments") <= 2 * edits, first(_run_hashes(F.col("line")), RUN * edits + 1)).alias("runs"), keys.alias("keys"), (2 * edits + SHARED).alias("most"))
     all_keys = F.when(F.col("runs").isNull(), F.col("keys")).otherwise(F.concat("keys", "runs"))
-    return stored(chosen.select("line_hash", (F.size("keys") < F.col("most")).alias("few"), F.explode(all_keys).alias("key")), "segment-keys")
+    return stored(chosen.select("line_hash", (F.size("keys") < F.col("most")).alias("few"), all_keys.alias("keys")), "segment-keys")
 
 
 def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -213,10 +214,11 @@ def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _long_near_earlier(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """Hashes of those long ``lines(line_hash, line, n)`` that are near duplicates of an earlier one; ``firsts`` has their first places."""
-    keys = _segment_keys(lines)
+    indexed = _segment_keys(lines)
+    keys = indexed.select("line_hash", "few", F.explode("keys").alias("key"))
     met = keys.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("key")
     members = stored(_sharing(keys, "key", met).distinct().join(firsts.select("line_hash", "place", "n"), "line_hash"), "segment-groups")
-    discard(keys)
+    discard(indexed)
     pair = lambda earlier: ("line_hash", F.col(f"{earlier}.line_hash").alias("earlier"), (F.col("few") & F.col(f"{earlier}.few")).alias("few"))
     # Most copies are near the first line of a group that is as long as they are; only the others are compared with all earlier ones.
     member = F.struct("place", "line_hash", "few", "n")
@@ -239,7 +241,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     equal ones only, and lines without a word never count.
     """
     halves = F.when(F.col("n").between(MIN_WORDS, LONG), _half_keys(F.col("line"), F.col("n")))
-    lines = stored(_lines(docs).withColumn("halves", halves), "lines")
+    lines = stored(_lines(docs).withColumn("halves", halves), "lines", compression="zstd")
     firsts = stored(lines.groupBy("line_hash").agg(F.min("place").alias("place"), F.max("n").alias("n"), F.count("*").alias("copies")), "first-lines")
     long_near = _long_near_earlier(lines.where(F.col("n") >= LONG), firsts)
     short = lines.where(F.col("n").between(MIN_WORDS, LONG))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tributary.streaming.workspace import new_run_folder
 
@@ -10,7 +10,7 @@ from tributary.streaming.workspace import new_run_folder
 _written: dict[str, str] = {}
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet to the shared checkpoint folder and read back.
 
     Later steps read only the columns they need, and a lost executor costs a
@@ -18,19 +18,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder is emptied, because the returned DataFrame reads them lazily.
     """
     path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     _written[path.rsplit("/", 1)[1]] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished steps deleted.
+
+    Spark deletes them once nothing refers to their step any more, which it
+    only notices when the driver's memory is tidied; so that is asked for.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def discard(*tables: DataFrame) -> None:
-    """Delete tables that ``stored`` wrote in this run. All that was made of them must be stored itself.
+    """Delete tables that ``stored`` wrote in this run, and the shuffle files of finished steps.
 
-    Spark deletes shuffle files once nothing refers to their step any more,
-    which it only notices when the driver's memory is tidied; so that is asked for, too.
+    All that was made of the tables must be stored itself.
     """
-    for spark in {table.sparkSession for table in tables}:
-        spark.sparkContext._jvm.System.gc()
+    free_shuffles(tables[0].sparkSession)
     for table in tables:
         for folder in {file.rsplit("/", 2)[1] for file in table.inputFiles()} & _written.keys():
             path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_written.pop(folder))
