@@ -55,6 +55,32 @@ def parse_json_object(text: Column | str) -> Column:
     return F.when(is_object, parsed)
 
 
+def json_field_types(text: Column | str) -> Column:
+    """``(field, json_type)`` of every top-level field when the text is one JSON object, else null.
+
+    Types are string, integer (no fraction or exponent), decimal, boolean,
+    null, object and array. A repeated field name counts once. Integers of
+    more than 38 digits are called decimal.
+    """
+    t = _col(text)
+    # The hash of the text comes after it, so nothing can follow the object unnoticed.
+    mark = F.md5(t)
+    wrapped = F.concat(F.lit('{"fields":'), t, F.lit(',"mark":"'), mark, F.lit('"}'))
+    parsed = F.from_json(wrapped, "fields map<string,variant>, mark string", {"allowNonNumericNumbers": "false"})
+    kind = lambda field: F.coalesce(F.schema_of_variant(F.element_at(parsed["fields"], field)), F.lit("VOID"))
+
+    def json_type(name: Column) -> Column:
+        # Numbers beyond 18 digits are decimals without a fraction in VARIANT.
+        whole = (name == "BIGINT") | name.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$")
+        found = F.when(whole, "integer").when(name.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "decimal")
+        for start, called in {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}.items():
+            found = found.when(name.startswith(start), called)
+        return found
+
+    types = F.transform(F.array_distinct(F.map_keys(parsed["fields"])), lambda f: F.struct(f.alias("field"), json_type(kind(f)).alias("json_type")))
+    return F.when((parsed["mark"] == mark) & (F.size(F.json_object_keys(wrapped)) == 2), types)
+
+
 def variant_field_kind(obj: Column, field: str) -> Column:
     """The VARIANT type name of ``obj.field``: BIGINT, STRING, VOID, ... or null.
 

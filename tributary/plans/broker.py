@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tributary.functions.payload import utf8_text
+from tributary.functions.payload import json_field_types, utf8_text
 from tributary.functions.text import hashtags, mentions
 from tributary.functions.timing import tumbling_start, utc_text
 from tributary.operators import messages, text, windows
@@ -127,6 +127,23 @@ def quarantine_measure_messages(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(f"{out}/quarantine").drop(sinks.BATCH_COLUMN)
 
 
+def payload_profile(records: DataFrame) -> DataFrame:
+    """Fields and JSON types in the payloads of broker records, with the number of records and the time they were seen in.
+
+    Repeated deliveries count once. Payloads that are not one JSON object in UTF-8 are left out.
+    """
+    distinct = records.dropDuplicates(["topic", "partition", "offset"]).where(F.is_valid_utf8(F.col("value").cast("string")))
+    fields = distinct.select("timestamp", F.inline(json_field_types(F.col("value").cast("string"))))
+    return fields.groupBy("field", "json_type").agg(
+        F.count("*").alias("n_records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+
+
+def measure_payload_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the measurement messages carry and with which JSON types, to choose a schema and notice changes."""
+    return payload_profile(_measures(spark, tables_dir))
+
+
 def validate_measures_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     trigger: str | None = "available-now", file_glob: str | None = None, **source_options,
