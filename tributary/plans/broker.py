@@ -22,11 +22,12 @@ from tributary.functions.payload import json_field_types, utf8_text
 from tributary.functions.text import hashtags, mentions
 from tributary.functions.timing import tumbling_start, utc_text
 from tributary.operators import messages, text, windows
+from tributary.operators.ranking import attention_scores
 from tributary.sources.schemas import BROKER_RECORD, MEASURES_AS_TEXT
 from tributary.sources.streams import broker_source, replay_broker_export
 from tributary.sources.tables import read_table, stream_source
 from tributary.streaming import sinks
-from tributary.streaming.workspace import run_folders, run_table_name
+from tributary.streaming.workspace import checkpointed, run_folders, run_table_name
 
 MEASURES = "measure_messages"
 MEASURE_TOPIC = "topic"
@@ -512,6 +513,27 @@ def mention_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_mention_responses(spark, out)
 
 
+def rank_authors(posts: DataFrame) -> DataFrame:
+    """``(author, n_mentions, score)`` of everyone who posts or is mentioned in ``posts``, a table of broker records.
+
+    A mention weighs more when it comes from an author who gets much attention
+    and mentions few others. Mentions of oneself and by unknown authors don't count.
+    """
+    distinct = posts.where(F.col("topic").isin(*NETWORK_TAGS)).dropDuplicates(messages.RECORD_KEY)
+    said = checkpointed(distinct.select(F.lower(utf8_text("key")).alias("source"), mentions(utf8_text("value")).alias("handles")))
+    found = said.select("source", F.explode("handles").alias("target"))
+    nodes = said.select(F.col("source").alias("node")).unionAll(found.select("target")).where("node IS NOT NULL").distinct()
+    links = checkpointed(found.where("source != target").groupBy("source", "target").agg(F.count("*").alias("weight")))
+    mentioned = links.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("n_mentions"))
+    ranked = attention_scores(nodes, links).join(mentioned, "node", "left")
+    return ranked.select(F.col("node").alias("author"), F.coalesce("n_mentions", F.lit(0)).alias("n_mentions"), "score")
+
+
+def author_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors of the social networks by the attention that mentions give them."""
+    return rank_authors(_posts(spark, tables_dir))
+
+
 def replay_posts_job(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     trigger: str | None = "available-now", file_glob: str | None = None,
