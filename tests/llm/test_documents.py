@@ -84,6 +84,21 @@ def test_long_lines_may_differ_in_a_tenth_of_their_words(documents):
     assert {tuple(r) for r in line_dedup.repeated_lines(documents([(i, " ".join(w)) for i, w in enumerate(lines)])).collect()} == expected
 
 
+def test_long_lines_with_the_same_frequent_words_are_not_all_compared(documents, monkeypatch):
+    rng, written, store = random.Random(4), [], line_dedup.stored
+    words = [sentence(rng, 1) for _ in range(40)]
+    docs = documents([(i, " ".join(rng.choices(words, k=40))) for i in range(400)])
+
+    def counted(table, name, **options):
+        table = store(table, name, **options)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    assert line_dedup.repeated_lines(docs).count() == 0
+    assert max(written) < 10 * 400
+
+
 def test_lines_that_differ_in_letter_case_only_are_repeats(documents):
     docs = documents([(1, "News from the old harbour\nmore"), (2, "NEWS FROM THE  OLD HARBOUR\nless")])
     assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(2, 0)]

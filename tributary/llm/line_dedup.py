@@ -11,13 +11,14 @@ within one edit share their first or their last half of words. Only the
 earliest line of a key is compared with its other members, so a key costs as
 many comparisons as it has lines, not as many as it has pairs.
 
-Longer lines may differ in several words, so whole segments are deleted from
-them: a line is cut before words that begin with certain letters, and each of
-its keys is what a deletion of all segments but one leaves. An edit changes at
-most two segments. So if all segments are put in one order, whatever it is, and
+Longer lines may differ in several words, so they are indexed under runs of
+four words. A word is marked if it comes before both its neighbours in an order
+of all words, long ones first, and each marked word gives the run that begins
+one word before it. As two neighbours are never both marked, an edit changes at
+most two of these runs. So if all runs are put in one order, whatever it is, and
 each line is indexed under a few more of its first ones than its edits can
-change, near duplicates share some. Short segments, and those that many lines
-hold, come last in that order. Lines that share enough segments are compared by
+change, near duplicates share some. Runs around short words, and those that many
+lines hold, come last in that order. Lines that share enough runs are compared by
 their edit distance in words.
 """
 
@@ -32,15 +33,13 @@ from tributary.llm.storage import discard, free_shuffles, stored
 MIN_WORDS = 5
 #: From this length on, lines may differ in a tenth of their words.
 LONG = 20
-#: Where long lines are cut: before words that begin with a letter of the first half of the alphabet, or a low digit.
-CUT = " (?=[a-mа-лα-κ0-4])"
-#: Segments that two long near duplicates have in common among those they are indexed under.
+#: Runs that two long near duplicates have in common among those they are indexed under.
 SHARED = 2
-#: Words in the runs that stand in for segments where a line has too few.
+#: Words in the runs that long lines are indexed under.
 RUN = 4
 #: Bits of the filter that tells which keys more than one line may have. Its rows hold 64 each, so they can be broadcast.
 FILTER_BITS = 1 << 26
-#: Bits of the set of common segments, which is part of the expression that orders a line's segments.
+#: Bits of the set of common runs, which is part of the expression that orders a line's runs.
 COMMON_BITS = 1 << 20
 
 
@@ -136,11 +135,9 @@ def _near_earlier(lines: DataFrame) -> DataFrame:
     return near
 
 
-def _run_hashes(line: Column) -> Column:
-    """Hashes of all runs of a line's words."""
-    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
-    run = lambda h: F.transform(F.sequence(F.lit(0), F.size(h) - RUN), lambda i: F.xxhash64(*(F.get(h, i + j) for j in range(RUN))))
-    return F.transform(F.array(hashes), run)[0]
+def _run(hashes: Column, at: Column) -> Column:
+    """Hash of the ``RUN`` words from number ``at`` on."""
+    return F.xxhash64(*(F.get(hashes, at + i) for i in range(RUN)))
 
 
 def _bit(key: Column, bits: int) -> tuple[Column, Column]:
@@ -149,50 +146,61 @@ def _bit(key: Column, bits: int) -> tuple[Column, Column]:
     return F.shiftright(slot, 6).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
 
 
-def _ranked(segment: Column) -> Column:
-    """A segment's hash below two bits that put long segments first and short ones last."""
-    rank = 3 - F.least(F.lit(3), F.shiftright(F.length(segment), 3))
-    return F.shiftrightunsigned(F.xxhash64(segment), 3) + F.shiftleft(rank.cast("long"), 61)
+def _ranked(word: Column) -> Column:
+    """A word's hash below two bits that put long words first and short ones last."""
+    rank = 3 - F.least(F.lit(3), F.shiftright(F.length(word), 2))
+    return F.shiftrightunsigned(F.xxhash64(word), 3) + F.shiftleft(rank.cast("long"), 61)
 
 
-def _common_segments(lines: DataFrame) -> Column:
-    """The segments that many lines hold, as a set of ``COMMON_BITS`` bits in a list of 64-bit words.
+def _marked_runs(lines: DataFrame) -> DataFrame:
+    """``lines(line_hash, n, line)`` with ``edits``, hashes of their ``words``, and ``marked``, the hashes of the runs around marked words."""
+    hashed = lines.select("line_hash", "n", F.floor(F.col("n") / 10).cast("int").alias("edits"), F.transform(F.split("line", " "), _ranked).alias("words"))
+    word = lambda i: F.get("words", i)
+    places = F.filter(F.sequence(F.lit(1), F.col("n") - RUN + 1), lambda i: (word(i) < word(i - 1)) & (word(i) <= word(i + 1)))
+    # The rank of the marked word stays on top, so that runs around long words come first.
+    around = F.transform("places", lambda i: F.shiftrightunsigned(_run(F.col("words"), i - 1), 3) + word(i).bitwiseAND(3 << 61))
+    return hashed.select("*", places.alias("places")).select("line_hash", "n", "edits", "words", around.alias("marked"))
+
+
+def _common_runs(runs: DataFrame) -> Column:
+    """The runs that many lines hold, as a set of ``COMMON_BITS`` bits in a list of 64-bit words.
 
     They are estimated from one line in 64. That only sets the order of
-    segments, so a wrong estimate costs time but no match.
+    runs, so a wrong estimate costs time but no match.
     """
-    seen = lines.where(F.pmod("line_hash", F.lit(64)) == 0).select(F.explode(F.array_distinct(F.transform(F.split("line", CUT), _ranked))).alias("segment"))
-    word, bit = _bit(F.col("segment"), COMMON_BITS)
-    filled = seen.groupBy("segment").count().where("count >= 4").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect()
+    seen = runs.where(F.pmod("line_hash", F.lit(64)) == 0).select(F.explode(F.array_distinct("marked")).alias("run"))
+    word, bit = _bit(F.col("run"), COMMON_BITS)
+    filled = seen.groupBy("run").count().where("count >= 4").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect()
     words = [0] * (COMMON_BITS // 64)
     for row in filled:
         words[row["word"]] = row["bits"]
     return F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
 
 
-def _segment_keys(lines: DataFrame) -> DataFrame:
-    """``(line_hash, few, keys)``: the segments each long line is indexed under; ``few`` if it has no more than these.
+def _run_keys(lines: DataFrame) -> DataFrame:
+    """``(line_hash, few, keys)``: the runs each long line is indexed under; ``few`` if it has no more than these.
 
-    Where a line has so few segments that its edits may change them all, runs of its words are added.
+    Where a line has so few marked words that its edits may change the runs around all of them, other runs are added.
     """
-    common = _common_segments(lines)
+    runs = _marked_runs(lines)
+    common = _common_runs(runs)
 
     def common_last(key: Column) -> Column:
         word, bit = _bit(key, COMMON_BITS)
         return F.when(F.get(common, word).bitwiseAND(bit) != 0, key.bitwiseOR(3 << 61)).otherwise(key)
 
-    first = lambda keys, most: F.slice(F.sort_array(F.array_distinct(keys)), F.lit(1), most.cast("int"))
-    edits = F.floor(F.col("n") / 10)
-    cut = lines.select("line_hash", "n", "line", F.split("line", CUT).alias("segments"))
-    keys = first(F.transform(F.transform("segments", _ranked), common_last), 2 * edits + SHARED)
-    chosen = cut.select("line_hash", F.when(F.size("segments") <= 2 * edits, first(_run_hashes(F.col("line")), RUN * edits + 1)).alias("runs"), keys.alias("keys"), (2 * edits + SHARED).alias("most"))
-    all_keys = F.when(F.col("runs").isNull(), F.col("keys")).otherwise(F.concat("keys", "runs"))
-    return stored(chosen.select("line_hash", (F.size("keys") < F.col("most")).alias("few"), all_keys.alias("keys")), "segment-keys")
+    first = lambda keys, most: F.slice(F.sort_array(F.array_distinct(keys)), F.lit(1), most)
+    most = 2 * F.col("edits") + SHARED
+    others = F.transform(F.sequence(F.lit(0), F.col("n") - RUN), lambda i: _run(F.col("words"), i))
+    others = F.when(F.size("marked") <= 2 * F.col("edits"), first(others, RUN * F.col("edits") + 1))
+    chosen = runs.select("line_hash", most.alias("most"), first(F.transform("marked", common_last), most).alias("keys"), others.alias("others"))
+    all_keys = F.when(F.col("others").isNull(), F.col("keys")).otherwise(F.concat("keys", "others"))
+    return stored(chosen.select("line_hash", (F.size("keys") < F.col("most")).alias("few"), all_keys.alias("keys")), "run-keys")
 
 
 def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Hashes of those lines in ``pairs(line_hash, earlier, few)``, a row for each common key, that are near duplicates."""
-    # Lines with few different segments may share fewer.
+    # Lines with few different runs may share fewer.
     likely = stored(pairs.groupBy("line_hash", "earlier").agg(F.count("*").alias("shared"), F.max("few").alias("few")).where((F.col("shared") >= SHARED) | F.col("few")), "likely-pairs")
 
     def letters(salt: int) -> Column:
@@ -214,10 +222,10 @@ def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _long_near_earlier(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """Hashes of those long ``lines(line_hash, line, n)`` that are near duplicates of an earlier one; ``firsts`` has their first places."""
-    indexed = _segment_keys(lines)
+    indexed = _run_keys(lines)
     keys = indexed.select("line_hash", "few", F.explode("keys").alias("key"))
     met = keys.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("key")
-    members = stored(_sharing(keys, "key", met).distinct().join(firsts.select("line_hash", "place", "n"), "line_hash"), "segment-groups")
+    members = stored(_sharing(keys, "key", met).distinct().join(firsts.select("line_hash", "place", "n"), "line_hash"), "run-groups")
     discard(indexed)
     pair = lambda earlier: ("line_hash", F.col(f"{earlier}.line_hash").alias("earlier"), (F.col("few") & F.col(f"{earlier}.few")).alias("few"))
     # Most copies are near the first line of a group that is as long as they are; only the others are compared with all earlier ones.
