@@ -311,3 +311,9 @@ def test_spanning_links_join_what_all_pairs_join():
     values = np.array([0, 1, 3, 7, 15, 31, 1 << 40, (1 << 40) + 1, 1 << 60], dtype=np.uint64)
     links = [(int(a), int(b)) for p in simhash.linking_pairs(values, 1) for a, b in zip(*p)]
     assert len(links) == 8 and all((a ^ b).bit_count() <= 1 for a, b in links)
+
+
+def test_slots_of_a_mix_are_not_broadcast(documents):
+    _, spans = mixing.mix(documents([(i, "some words of a text " * 20, "x") for i in range(50)]), (1.0,))
+    plan = spans._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [source_no" in plan

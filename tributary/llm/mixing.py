@@ -155,7 +155,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...], epochs: float = 1.5, block_
     known = placed.join(F.broadcast(sources), placed["source"].eqNullSafe(sources["name"]))
     taken = (
         plan.join(F.broadcast(sources), "source_no")
-        .repartition("shard", "source_no")
+        .repartition(shards, "shard", "source_no")
         .select("shard", "source_no", "blocks", "key", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot"))
         .select("shard", "source_no", "slot", _block(F.col("slot"), F.col("blocks"), F.col("key")).alias("block"))
     )
@@ -165,7 +165,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...], epochs: float = 1.5, block_
     )
     low = F.greatest("doc_start", F.col("block") * F.col("length"))
     high = F.least("doc_end", (F.col("block") + 1) * F.col("length"))
-    spans = taken.join(pieces, ["source_no", "block"]).select(
+    # Spark takes the slots for as small as the plan they are made of, and would broadcast them all.
+    spans = taken.hint("merge").join(pieces, ["source_no", "block"]).select(
         "shard", "slot", "source", "doc_id", "row_hash", "doc_start", (low - F.col("doc_start")).alias("first_word"), (high - low).alias("n_words")
     )
     return known.select("doc_id", "source", "size", "source_size", "target", "doc_start"), spans
