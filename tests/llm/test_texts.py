@@ -173,3 +173,17 @@ def test_neighbours_overrule_a_name():
     html = f"<article><p>{ARTICLE}</p><p class='story-banner'>{ARTICLE}</p><p>{ARTICLE}</p><div class='banner'>Buy now</div><p>End</p></article>"
     expected = f"{ARTICLE}\n{ARTICLE}\n{ARTICLE}\nEnd"
     assert page_text.page_text(html) == expected
+
+
+def test_vectors_are_compared_in_passes_of_few_tiles(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE_ROWS", 10)
+    monkeypatch.setattr(vectors, "PAIRS_AT_ONCE", 8)
+    passes, free = [], vectors.free_shuffles
+    monkeypatch.setattr(vectors, "free_shuffles", lambda session: (passes.append(1), free(session)))
+    rng = np.random.default_rng(2)
+    rows = np.repeat(rng.normal(size=(20, 6)), 4, axis=0) + rng.normal(size=(80, 6)) * 0.3
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in vectors.near_duplicate_vectors(table).collect()}
+    assert found == dict(enumerate(((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()))
+    assert len(passes) > 1

@@ -5,10 +5,13 @@ hold most of what tells them apart. Tiles of vectors are compared pairwise.
 Each comparison first adds up the products of the leading dimensions. What the
 remaining ones can still add is at most the product of both remaining lengths,
 so most pairs are given up early; only pairs that reach the end are links.
+Pairs of tiles are shuffled in several passes, so that the disk space they take
+grows with the number of vectors and not with its square.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,9 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.components import connected_components
-from tributary.llm.storage import stored
+from tributary.llm.storage import discard, free_shuffles, stored
+from tributary.streaming.workspace import new_run_folder
 
 TILE_ROWS, BLOCK_ROWS, DIMENSIONS_PER_STEP = 4096, 512, 16
+#: Pairs of tiles that are shuffled at once, or half as many as there are tiles if that is more.
+PAIRS_AT_ONCE = 64
 #: Vectors from which the principal components are taken. They only set the order of the work, not its result.
 SAMPLE_ROWS = 10_000
 
@@ -148,9 +154,15 @@ def _compare(tiles: DataFrame, basis: np.ndarray, threshold: float) -> DataFrame
                 for a, b in ties:
                     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.zeros(len(a), dtype=np.int64))], names=["a", "b", "links"])
 
-    pairs = _tile_pairs(tiles, threshold)
-    rows = pairs.join(side("a"), "a").join(side("b"), "b")
-    return rows.repartition("a", "b").mapInArrow(compare, "a long, b long, links long")
+    spark, path, schema = tiles.sparkSession, new_run_folder(tiles.sparkSession, "comparisons"), "a long, b long, links long"
+    pairs = stored(_tile_pairs(tiles, threshold), "tile-pairs")
+    passes = max(1, math.ceil(pairs.count() / max(PAIRS_AT_ONCE, tiles.count() // 2)))
+    for number in range(passes):
+        some = F.broadcast(pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(passes)) == number))
+        rows = side("a").join(some, "a").join(side("b").join(some, "b"), ["a", "b"])
+        rows.mapInArrow(compare, schema).write.mode("append").parquet(path)
+        free_shuffles(spark)
+    return spark.read.schema(schema).parquet(path)
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -170,7 +182,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     rows = vectors.select("vec_id", F.when(F.col("vec_id").isNotNull() & usable & (size > 0), F.transform(x, lambda v: v / size)).alias("unit"))
     classes = stored(rows.where("unit IS NOT NULL").groupBy("unit").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")), "vectors")
     basis = principal_components(classes)
-    found = stored(_compare(stored(_tiles(classes, basis), "tiles"), basis, threshold), "comparisons")
+    tiles = stored(_tiles(classes, basis), "tiles")
+    found = _compare(tiles, basis, threshold)
+    discard(tiles)
     counts = found.where("b IS NULL").groupBy(F.col("a").alias("class_id")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("b IS NOT NULL").select("a", "b"))
     placed = (
