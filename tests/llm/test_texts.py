@@ -187,3 +187,18 @@ def test_vectors_are_compared_in_passes_of_few_tiles(spark, monkeypatch):
     found = {r["vec_id"]: r["n_links"] for r in vectors.near_duplicate_vectors(table).collect()}
     assert found == dict(enumerate(((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()))
     assert len(passes) > 1
+
+
+def test_single_precision_vectors_are_not_stored_in_double_precision(spark, monkeypatch):
+    written, store = {}, vectors.stored
+
+    def measured(table, name, **options):
+        table = store(table, name, **options)
+        written[name] = sum(os.path.getsize(f.removeprefix("file://")) for f in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(vectors, "stored", measured)
+    rows = np.random.default_rng(8).normal(size=(2000, 64)).astype("float32")
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    assert vectors.near_duplicate_vectors(table).where("n_links > 0").count() == 0
+    assert written["vectors"] < 1.5 * rows.nbytes and written["tiles"] < 1.5 * rows.nbytes

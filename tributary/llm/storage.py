@@ -10,16 +10,19 @@ from tributary.streaming.workspace import new_run_folder
 _written: dict[str, str] = {}
 
 
-def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy", free: bool = False) -> DataFrame:
     """``df`` written once as Parquet to the shared checkpoint folder and read back.
 
     Later steps read only the columns they need, and a lost executor costs a
     re-read rather than a recomputation. The files stay until the shared
-    folder is emptied, because the returned DataFrame reads them lazily.
+    folder is emptied, because the returned DataFrame reads them lazily. With
+    ``free``, the shuffle files of finished steps are deleted afterwards.
     """
     path = new_run_folder(df.sparkSession, name)
     df.write.parquet(path, compression=compression)
     _written[path.rsplit("/", 1)[1]] = path
+    if free:
+        free_shuffles(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,7 +6,9 @@ Each comparison first adds up the products of the leading dimensions. What the
 remaining ones can still add is at most the product of both remaining lengths,
 so most pairs are given up early; only pairs that reach the end are links.
 Pairs of tiles are shuffled in several passes, so that the disk space they take
-grows with the number of vectors and not with its square.
+grows with the number of vectors and not with its square. Vectors are stored and
+shuffled as they came, with their length, and scaled where they are used: single
+precision then takes half the space of the scaled double precision.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.components import connected_components
@@ -87,10 +89,15 @@ def near_pairs(a: np.ndarray, b: np.ndarray, basis: np.ndarray, threshold: float
                 yield p[exact], q[exact]
 
 
+def _scaled(column: str = "vector", size: str = "size") -> Column:
+    """A vector in double precision, scaled to length one."""
+    return F.transform(column, lambda v: v.cast("double") / F.col(size))
+
+
 def _tiles(vectors: DataFrame, basis: np.ndarray) -> DataFrame:
-    """``(tile, low, high, ids, copies, units)``: up to ``TILE_ROWS`` vectors per row, ordered by their first component."""
+    """``(tile, low, high, ids, copies, sizes, values)``: up to ``TILE_ROWS`` vectors per row, ordered by their first component."""
     first = [float(x) for x in basis[:, 0]]
-    lead = F.aggregate(F.zip_with("unit", F.array(*map(F.lit, first)), lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    lead = F.aggregate(F.zip_with(_scaled(), F.array(*map(F.lit, first)), lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, made, held = TaskContext.get().partitionId(), 0, []
@@ -100,7 +107,7 @@ def _tiles(vectors: DataFrame, basis: np.ndarray) -> DataFrame:
             values = {
                 "tile": (part << 32) + made, "low": column("lead")[0].as_py(), "high": column("lead")[-1].as_py(),
                 "ids": column("class_id").to_numpy().astype("<i8").tobytes(), "copies": column("copies").to_numpy().astype("<i8").tobytes(),
-                "units": column("unit").flatten().to_numpy().astype("<f8").tobytes(),
+                "sizes": column("size").to_numpy().astype("<f8").tobytes(), "values": column("vector").flatten().to_numpy().tobytes(),
             }
             return pa.RecordBatch.from_pylist([values])
 
@@ -114,7 +121,7 @@ def _tiles(vectors: DataFrame, basis: np.ndarray) -> DataFrame:
             yield tile(pa.Table.from_batches(held))
 
     ordered = vectors.withColumn("lead", lead).repartitionByRange("lead", "class_id").sortWithinPartitions("lead", "class_id")
-    return ordered.select("class_id", "copies", "unit", "lead").mapInArrow(pack, "tile long, low double, high double, ids binary, copies binary, units binary")
+    return ordered.select("class_id", "copies", "size", "vector", "lead").mapInArrow(pack, "tile long, low double, high double, ids binary, copies binary, sizes binary, values binary")
 
 
 def _tile_pairs(tiles: DataFrame, threshold: float) -> DataFrame:
@@ -128,10 +135,13 @@ def _tile_pairs(tiles: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(numbered.select("number", F.col("tile").alias("b")), "number").select("a", "b")
 
 
-def _compare(tiles: DataFrame, basis: np.ndarray, threshold: float) -> DataFrame:
-    """``(a, b, links)``: per class ``a``, how many vectors of other classes it links with (``b`` null), and links that tie it to ``b``."""
+def _compare(tiles: DataFrame, basis: np.ndarray, threshold: float, kind: str) -> DataFrame:
+    """``(a, b, links)``: per class ``a``, how many vectors of other classes it links with (``b`` null), and links that tie it to ``b``.
+
+    ``kind`` is the number type of the vectors, ``float`` or ``double``.
+    """
     dims = len(basis)
-    side = lambda name: tiles.select(F.col("tile").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("ids", "copies", "units")))
+    side = lambda name: tiles.select(F.col("tile").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("ids", "copies", "sizes", "values")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = lambda value: np.frombuffer(value.as_py(), dtype="<i8")
@@ -139,7 +149,8 @@ def _compare(tiles: DataFrame, basis: np.ndarray, threshold: float) -> DataFrame
             for row in range(batch.num_rows):
                 at = lambda name: batch.column(batch.schema.get_field_index(name))[row]
                 ids, copies = [numbers(at(f"{s}_ids")) for s in "ab"], [numbers(at(f"{s}_copies")) for s in "ab"]
-                units = [np.frombuffer(at(f"{s}_units").as_py(), dtype="<f8").reshape(-1, dims) for s in "ab"]
+                values = [np.frombuffer(at(f"{s}_values").as_py(), dtype={"float": "<f4", "double": "<f8"}[kind]).reshape(-1, dims) for s in "ab"]
+                units = [v.astype("<f8") / np.frombuffer(at(f"{s}_sizes").as_py(), dtype="<f8")[:, None] for s, v in zip("ab", values)]
                 same, found = at("a").as_py() == at("b").as_py(), [np.zeros(len(x), dtype=np.int64) for x in ids]
                 ties = []
                 for p, q in near_pairs(*units, basis, threshold):
@@ -176,24 +187,29 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     All others must have the same number of dimensions. Equal vectors are
     compared once and counted as often as they occur.
     """
+    same = ["hash_a", "hash_b"]
     x = F.transform("embedding", lambda v: v.cast("double"))
     usable = F.coalesce(F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))), F.lit(False))
     size = F.sqrt(F.aggregate(x, F.lit(0.0), lambda total, v: total + v * v))
-    rows = vectors.select("vec_id", F.when(F.col("vec_id").isNotNull() & usable & (size > 0), F.transform(x, lambda v: v / size)).alias("unit"))
-    classes = stored(rows.where("unit IS NOT NULL").groupBy("unit").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")), "vectors")
-    basis = principal_components(classes)
-    tiles = stored(_tiles(classes, basis), "tiles")
-    found = _compare(tiles, basis, threshold)
+    kind = "float" if vectors.schema["embedding"].dataType.elementType.simpleString() == "float" else "double"
+    kept = vectors.select("vec_id", F.col("embedding").cast(f"array<{kind}>").alias("vector"), F.when(F.col("vec_id").isNotNull() & usable & (size > 0), size).alias("size"))
+    # Two hashes stand for a scaled vector wherever equal ones have to meet.
+    rows = kept.select("*", *(F.when(F.col("size").isNotNull(), F.xxhash64(F.lit(salt), _scaled())).alias(name) for salt, name in enumerate(same)))
+    grouped = rows.where("size IS NOT NULL").groupBy(*same).agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"), F.first(F.struct("size", "vector")).alias("one"))
+    classes = stored(grouped.select(*same, "class_id", "copies", "one.*"), "vectors", free=True)
+    basis = principal_components(classes.select(_scaled().alias("unit")))
+    tiles = stored(_tiles(classes, basis), "tiles", free=True)
+    found = _compare(tiles, basis, threshold, kind)
     discard(tiles)
     counts = found.where("b IS NULL").groupBy(F.col("a").alias("class_id")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("b IS NOT NULL").select("a", "b"))
     placed = (
         classes.join(counts, "class_id", "left")
         .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-        .select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "class_id").alias("component_id"))
+        .select(*same, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "class_id").alias("component_id"))
     )
     return (
-        rows.join(placed, "unit", "left")
+        rows.select("vec_id", *same).join(placed, same, "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )
