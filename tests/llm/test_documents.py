@@ -99,6 +99,21 @@ def test_long_lines_with_the_same_frequent_words_are_not_all_compared(documents,
     assert max(written) < 10 * 400
 
 
+def test_long_lines_that_only_share_a_passage_are_not_compared(documents, monkeypatch):
+    rng, written, store = random.Random(6), [], line_dedup.stored
+    passage = sentence(rng, 12)
+    docs = documents([(i, f"{passage} {sentence(rng, n)}") for i, n in enumerate([20] * 90 + [60] * 30)])
+
+    def counted(table, name, **options):
+        table = store(table, name, **options)
+        written.extend([table.count()] if name == "likely-pairs" else [])
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    assert line_dedup.repeated_lines(docs).count() == 0
+    assert len(written) == 2 and max(written) < 20
+
+
 def test_lines_that_differ_in_letter_case_only_are_repeats(documents):
     docs = documents([(1, "News from the old harbour\nmore"), (2, "NEWS FROM THE  OLD HARBOUR\nless")])
     assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(2, 0)]

@@ -19,7 +19,8 @@ most two of these runs. So if all runs are put in one order, whatever it is, and
 each line is indexed under a few more of its first ones than its edits can
 change, near duplicates share some. Runs around short words, and those that many
 lines hold, come last in that order. Lines that share enough runs are compared by
-their edit distance in words.
+a sketch of their words, of which an edit changes at most two bits, and those that
+pass by their edit distance in words.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ def _sharing(rows: DataFrame, key: str, shared: DataFrame) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line with a word: its place, normal form, number of words and hash."""
     split = docs.where("text IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    split = split.where(F.trim("line", F.lit(" \t\r")) != "")
+    split = split.where(F.ltrim("line", F.lit(" \t\r")) != "")
     normal = split.select(F.struct("doc_id", "line_no").alias("place"), _normal(F.col("line")).alias("line"))
     return normal.withColumn("n", _n_words(F.col("line"))).withColumn("line_hash", F.xxhash64("line"))
 
@@ -153,13 +154,27 @@ def _ranked(word: Column) -> Column:
 
 
 def _marked_runs(lines: DataFrame) -> DataFrame:
-    """``lines(line_hash, n, line)`` with ``edits``, hashes of their ``words``, and ``marked``, the hashes of the runs around marked words."""
-    hashed = lines.select("line_hash", "n", F.floor(F.col("n") / 10).cast("int").alias("edits"), F.transform(F.split("line", " "), _ranked).alias("words"))
+    """``lines(line_hash, place, n, line)`` with ``edits``, hashes of their ``words``, and ``marked``, the hashes of the runs around marked words."""
+    hashed = lines.select("line_hash", "place", "n", F.floor(F.col("n") / 10).cast("int").alias("edits"), F.transform(F.split("line", " "), _ranked).alias("words"))
     word = lambda i: F.get("words", i)
     places = F.filter(F.sequence(F.lit(1), F.col("n") - RUN + 1), lambda i: (word(i) < word(i - 1)) & (word(i) <= word(i + 1)))
     # The rank of the marked word stays on top, so that runs around long words come first.
     around = F.transform("places", lambda i: F.shiftrightunsigned(_run(F.col("words"), i - 1), 3) + word(i).bitwiseAND(3 << 61))
-    return hashed.select("*", places.alias("places")).select("line_hash", "n", "edits", "words", around.alias("marked"))
+    return hashed.select("*", places.alias("places")).select("line_hash", "place", "n", "edits", "words", around.alias("marked"))
+
+
+def _sketch(words: Column) -> Column:
+    """One bit for each of 64 groups of words: whether their number in the line is odd."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", one, word.bitwiseAND(63).cast("int"))))
+
+
+def _may_be_near(line: str, earlier: str) -> Column:
+    """Whether ``earlier`` comes first, and neither lengths nor sketches rule out that both are near duplicates."""
+    of = lambda name: (F.col(f"{line}.{name}"), F.col(f"{earlier}.{name}"))
+    (place, earlier_place), (n, earlier_n), (sketch, earlier_sketch) = of("place"), of("n"), of("sketch")
+    edits = F.floor(F.least(n, earlier_n) / 10)
+    return (earlier_place < place) & (F.abs(n - earlier_n) <= edits) & (F.bit_count(sketch.bitwiseXOR(earlier_sketch)) <= 2 * edits)
 
 
 def _common_runs(runs: DataFrame) -> Column:
@@ -178,7 +193,7 @@ def _common_runs(runs: DataFrame) -> Column:
 
 
 def _run_keys(lines: DataFrame) -> DataFrame:
-    """``(line_hash, few, keys)``: the runs each long line is indexed under; ``few`` if it has no more than these.
+    """``(line_hash, place, n, sketch, few, keys)``: the runs each long line is indexed under; ``few`` if it has no more than these.
 
     Where a line has so few marked words that its edits may change the runs around all of them, other runs are added.
     """
@@ -193,9 +208,9 @@ def _run_keys(lines: DataFrame) -> DataFrame:
     most = 2 * F.col("edits") + SHARED
     others = F.transform(F.sequence(F.lit(0), F.col("n") - RUN), lambda i: _run(F.col("words"), i))
     others = F.when(F.size("marked") <= 2 * F.col("edits"), first(others, RUN * F.col("edits") + 1))
-    chosen = runs.select("line_hash", most.alias("most"), first(F.transform("marked", common_last), most).alias("keys"), others.alias("others"))
+    chosen = runs.select("line_hash", "place", "n", _sketch(F.col("words")).alias("sketch"), most.alias("most"), first(F.transform("marked", common_last), most).alias("keys"), others.alias("others"))
     all_keys = F.when(F.col("others").isNull(), F.col("keys")).otherwise(F.concat("keys", "others"))
-    return stored(chosen.select("line_hash", (F.size("keys") < F.col("most")).alias("few"), all_keys.alias("keys")), "run-keys")
+    return stored(chosen.select("line_hash", "place", "n", "sketch", (F.size("keys") < F.col("most")).alias("few"), all_keys.alias("keys")), "run-keys")
 
 
 def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -221,20 +236,23 @@ def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _long_near_earlier(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Hashes of those long ``lines(line_hash, line, n)`` that are near duplicates of an earlier one; ``firsts`` has their first places."""
-    indexed = _run_keys(lines)
-    keys = indexed.select("line_hash", "few", F.explode("keys").alias("key"))
-    met = keys.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("key")
-    members = stored(_sharing(keys, "key", met).distinct().join(firsts.select("line_hash", "place", "n"), "line_hash"), "run-groups")
+    """Hashes of those long ``lines(line_hash, place, line, n)`` that are near duplicates of an earlier one; ``firsts`` has their first places."""
+    # Copies of a line have its keys, so most are left out; the join below drops the rest.
+    at = F.xxhash64("place").alias("at")
+    indexed = _run_keys(_sharing(lines.select("*", at), "at", firsts.where(F.col("n") >= LONG).select(at)))
+    keys = indexed.select(F.struct("place", "line_hash", "few", "n", "sketch").alias("member"), F.explode("keys").alias("key"))
+    met = keys.groupBy("key").count().where("count > 1").select("key")
+    first_places = firsts.select("line_hash", "place")
+    is_first = (F.col("member.line_hash") == first_places["line_hash"]) & (F.col("member.place") == first_places["place"])
+    members = stored(_sharing(keys, "key", met).join(first_places, is_first, "left_semi"), "run-groups")
     discard(indexed)
-    pair = lambda earlier: ("line_hash", F.col(f"{earlier}.line_hash").alias("earlier"), (F.col("few") & F.col(f"{earlier}.few")).alias("few"))
+    pair = (F.col("member.line_hash").alias("line_hash"), F.col("other.line_hash").alias("earlier"), (F.col("member.few") & F.col("other.few")).alias("few"))
     # Most copies are near the first line of a group that is as long as they are; only the others are compared with all earlier ones.
-    member = F.struct("place", "line_hash", "few", "n")
-    first = members.groupBy("key", "n").agg(F.min(member).alias("first"))
-    near = _within_edits(members.join(first, ["key", "n"]).where("first.place < place").select(*pair("first")), lines)
-    left = members.join(near, "line_hash", "left_anti").join(members.select("key", member.alias("other")), "key")
-    left = left.where((F.col("other.place") < F.col("place")) & (F.abs(F.col("n") - F.col("other.n")) <= F.floor(F.least("n", "other.n") / 10)))
-    rest = _within_edits(left.select(*pair("other")), lines)
+    first = members.groupBy("key", F.col("member.n").alias("n")).agg(F.min("member").alias("other"))
+    same_group = (members["key"] == first["key"]) & (F.col("member.n") == first["n"])
+    near = _within_edits(members.join(first, same_group).where(_may_be_near("member", "other")).select(*pair), lines)
+    left = members.join(near, F.col("member.line_hash") == near["line_hash"], "left_anti").join(members.select("key", F.col("member").alias("other")), "key")
+    rest = _within_edits(left.where(_may_be_near("member", "other")).select(*pair), lines)
     discard(members)
     return near.unionAll(rest)
 
