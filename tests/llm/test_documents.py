@@ -114,6 +114,25 @@ def test_long_lines_that_only_share_a_passage_are_not_compared(documents, monkey
     assert len(written) == 2 and max(written) < 20
 
 
+def test_long_lines_with_many_runs_in_common_are_one_pair(documents, monkeypatch):
+    rng, counts, compare = random.Random(8), [], line_dedup._within_edits
+    base, lines = sentence(rng, 60).split(), []
+    for _ in range(40):
+        words = list(base)
+        for at in rng.sample(range(60), 5):
+            words[at] = sentence(rng, 1)
+        lines.append(words)
+
+    def counted(pairs, lines):
+        counts.append((pairs.count(), pairs.select("line_hash", "earlier").distinct().count()))
+        return compare(pairs, lines)
+
+    monkeypatch.setattr(line_dedup, "_within_edits", counted)
+    expected = {(i, 0) for i, a in enumerate(lines) if any(word_edits(a, b) <= 6 for b in lines[:i])}
+    assert {tuple(r) for r in line_dedup.repeated_lines(documents([(i, " ".join(w)) for i, w in enumerate(lines)])).collect()} == expected
+    assert len(counts) == 2 and all(rows == different > 0 for rows, different in counts)
+
+
 def test_lines_that_differ_in_letter_case_only_are_repeats(documents):
     docs = documents([(1, "News from the old harbour\nmore"), (2, "NEWS FROM THE  OLD HARBOUR\nless")])
     assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(2, 0)]

@@ -156,11 +156,13 @@ def _ranked(word: Column) -> Column:
 def _marked_runs(lines: DataFrame) -> DataFrame:
     """``lines(line_hash, place, n, line)`` with ``edits``, hashes of their ``words``, and ``marked``, the hashes of the runs around marked words."""
     hashed = lines.select("line_hash", "place", "n", F.floor(F.col("n") / 10).cast("int").alias("edits"), F.transform(F.split("line", " "), _ranked).alias("words"))
-    word = lambda i: F.get("words", i)
-    places = F.filter(F.sequence(F.lit(1), F.col("n") - RUN + 1), lambda i: (word(i) < word(i - 1)) & (word(i) <= word(i + 1)))
-    # The rank of the marked word stays on top, so that runs around long words come first.
-    around = F.transform("places", lambda i: F.shiftrightunsigned(_run(F.col("words"), i - 1), 3) + word(i).bitwiseAND(3 << 61))
-    return hashed.select("*", places.alias("places")).select("line_hash", "place", "n", "edits", "words", around.alias("marked"))
+
+    def around(word: Column, i: Column) -> Column:
+        marked = (word < F.get("words", i - 1)) & (word <= F.get("words", i + 1)) & (i <= F.col("n") - RUN + 1)
+        # The rank of the marked word stays on top, so that runs around long words come first.
+        return F.when(marked, F.shiftrightunsigned(_run(F.col("words"), i - 1), 3) + word.bitwiseAND(3 << 61))
+
+    return hashed.withColumn("marked", F.array_compact(F.transform("words", around)))
 
 
 def _sketch(words: Column) -> Column:
@@ -214,9 +216,8 @@ def _run_keys(lines: DataFrame) -> DataFrame:
 
 
 def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Hashes of those lines in ``pairs(line_hash, earlier, few)``, a row for each common key, that are near duplicates."""
-    # Lines with few different runs may share fewer.
-    likely = stored(pairs.groupBy("line_hash", "earlier").agg(F.count("*").alias("shared"), F.max("few").alias("few")).where((F.col("shared") >= SHARED) | F.col("few")), "likely-pairs")
+    """Hashes of those lines in ``pairs(line_hash, earlier)`` that are near duplicates."""
+    likely = stored(pairs, "likely-pairs")
 
     def letters(salt: int) -> Column:
         """A line with one of 2^20 characters for each word."""
@@ -237,23 +238,32 @@ def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _long_near_earlier(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """Hashes of those long ``lines(line_hash, place, line, n)`` that are near duplicates of an earlier one; ``firsts`` has their first places."""
-    # Copies of a line have its keys, so most are left out; the join below drops the rest.
+    # Copies of a line have its keys, so most are left out; the grouping below drops the rest.
     at = F.xxhash64("place").alias("at")
     indexed = _run_keys(_sharing(lines.select("*", at), "at", firsts.where(F.col("n") >= LONG).select(at)))
     keys = indexed.select(F.struct("place", "line_hash", "few", "n", "sketch").alias("member"), F.explode("keys").alias("key"))
     met = keys.groupBy("key").count().where("count > 1").select("key")
-    first_places = firsts.select("line_hash", "place")
-    is_first = (F.col("member.line_hash") == first_places["line_hash"]) & (F.col("member.place") == first_places["place"])
-    members = stored(_sharing(keys, "key", met).join(first_places, is_first, "left_semi"), "run-groups")
+    enough = (F.size("keys") >= SHARED) | F.col("member.few")  # Lines with few different runs may share fewer.
+    by_line = lambda rows: rows.groupBy("member.line_hash").agg(F.min("member").alias("member"), F.collect_set("key").alias("keys")).where(enough).select("member", "keys")
+    # Half of a key tells these few runs apart; lines that meet by chance are compared in vain.
+    groups = stored(by_line(_sharing(keys, "key", met).withColumn("key", F.col("key").bitwiseAND((1 << 31) - 1).cast("int"))), "run-groups")
     discard(indexed)
-    pair = (F.col("member.line_hash").alias("line_hash"), F.col("other.line_hash").alias("earlier"), (F.col("member.few") & F.col("other.few")).alias("few"))
-    # Most copies are near the first line of a group that is as long as they are; only the others are compared with all earlier ones.
-    first = members.groupBy("key", F.col("member.n").alias("n")).agg(F.min("member").alias("other"))
-    same_group = (members["key"] == first["key"]) & (F.col("member.n") == first["n"])
-    near = _within_edits(members.join(first, same_group).where(_may_be_near("member", "other")).select(*pair), lines)
-    left = members.join(near, F.col("member.line_hash") == near["line_hash"], "left_anti").join(members.select("key", F.col("member").alias("other")), "key")
-    rest = _within_edits(left.where(_may_be_near("member", "other")).select(*pair), lines)
-    discard(members)
+    members = groups.select("member", F.explode("keys").alias("key"))
+    # Most copies are near the first line of a group; only the others are compared with all earlier ones.
+    first = members.groupBy("key").agg(F.min("member").alias("other"))
+    later = stored(members.join(first, "key").where("other.place < member.place"), "later-lines")
+    pair = (F.col("member.line_hash").alias("line_hash"), F.col("other.line_hash").alias("earlier"))
+    near = _within_edits(later.where(_may_be_near("member", "other")).select(*pair).distinct(), lines)
+    left = stored(by_line(later.join(near, F.col("member.line_hash") == near["line_hash"], "left_anti")), "lines-left")
+    discard(later)
+    left = left.select("member", F.col("keys").alias("member_keys"), F.explode("keys").alias("key"))
+    others = groups.select(F.col("member").alias("other"), F.col("keys").alias("other_keys"), F.explode("keys").alias("key"))
+    # Two lines that share several runs are a pair under the first of these only.
+    shared = F.array_intersect("member_keys", "other_keys")
+    once = (F.get(shared, F.lit(0)) == F.col("key")) & ((F.size(shared) >= SHARED) | (F.col("member.few") & F.col("other.few")))
+    rest = left.join(_sharing(others, "key", left.select("key")), "key").where(_may_be_near("member", "other") & once)
+    rest = _within_edits(rest.select(*pair), lines)
+    discard(groups)
     return near.unionAll(rest)
 
 
